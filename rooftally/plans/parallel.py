@@ -1,0 +1,21 @@
+"""Running independent Spark actions side by side, so that small writes do not queue up."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from rooftally.sources.tables import parallel_small_writes
+
+T = TypeVar("T")
+
+_MAX_AT_ONCE = 8
+
+
+def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run the actions concurrently. Returns, or raises the first error, once all have ended."""
+    with parallel_small_writes(spark), ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
