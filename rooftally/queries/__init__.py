@@ -7,10 +7,10 @@ Where SQL can state a query's result, ``sql/`` has it for DuckDB under the query
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
 from pkgutil import iter_modules
-from string import Template
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +27,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def duckdb_sql(name: str) -> str:
-    """The statement in ``sql/<name>.sql``, with each ``$other`` replaced by that file's."""
-    template = Template((resources.files(__name__) / "sql" / f"{name}.sql").read_text("utf-8"))
-    return template.substitute({other: f"({duckdb_sql(other)})" for other in template.get_identifiers()})
+    """The SQL of a query or of a shared part, with each ``$other`` filled in from its own file."""
+    folder = resources.files(__name__) / "sql"
+    file = folder / f"{name}.sql"
+    if not file.is_file():
+        file = folder / "parts" / f"{name}.sql"
+    return re.sub(r"\$(\w+)", lambda part: f"({duckdb_sql(part[1])})", file.read_text("utf-8"))
