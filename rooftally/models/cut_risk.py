@@ -29,6 +29,9 @@ _FEATURES = {
     "cut_lately": f"if(datediff(snapshot_date, last_cut) < {HORIZON_DAYS}, 1.0D, 0.0D)",
 }
 
+# A little smoothing keeps the fit finite where a group has only one outcome.
+_SHARE_CUT = "(sum(cut) + 0.01D) / (sum(examples) + 0.1D) AS share_cut"
+
 
 def predict(listings: DataFrame, runs: DataFrame, cutoff: date) -> DataFrame:
     """Score each city's last snapshot up to the cutoff, using nothing that is dated after it.
@@ -56,7 +59,7 @@ def predict(listings: DataFrame, runs: DataFrame, cutoff: date) -> DataFrame:
     scored = F.when(is_scored, F.struct(*LISTING_DAY, "was_cut")).alias("scored")
     features = [F.expr(f"{formula} AS {name}") for name, formula in _FEATURES.items()]
     counted = materialize(
-        days.groupBy(scored, *features).agg(
+        days.groupBy(scored, "snapshot_date", *features).agg(
             F.count("outcome").alias("examples"), F.sum("outcome").alias("cut")
         )
     )
@@ -79,13 +82,8 @@ def roc_area(predictions: DataFrame) -> DataFrame:
 
 
 def _score(rows: DataFrame, counted: DataFrame) -> DataFrame:
-    examples = materialize(
-        counted.groupBy(*_FEATURES).agg(
-            F.sum("examples").alias("weight"),
-            # A little smoothing keeps the fit finite when a group has only one outcome.
-            F.expr("(sum(cut) + 0.01D) / (sum(examples) + 0.1D) AS share_cut"),
-        )
-    )
+    weight = F.sum("examples").alias("weight")
+    examples = materialize(counted.groupBy(*_FEATURES).agg(weight, F.expr(_SHARE_CUT)))
     if examples.count() <= len(_FEATURES):
         # Too little history to learn from: assume that each seller keeps the pace so far.
         daily = F.expr("least(0.01 + cut_rate / 40, 1)")
@@ -94,4 +92,19 @@ def _score(rows: DataFrame, counted: DataFrame) -> DataFrame:
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="share_cut", weightCol="weight", predictionCol="chance", regParam=0.001
     )
-    return regression.fit(assembler.transform(examples)).transform(assembler.transform(rows))
+    model = regression.fit(assembler.transform(examples))
+    return _at_typical_level(model.transform(assembler.transform(rows)), counted)
+
+
+def _at_typical_level(scores: DataFrame, counted: DataFrame) -> DataFrame:
+    """Scale the odds so that on the whole they are those of the median week.
+
+    A wave of cuts across the market raises every seller's record at once. The regression takes
+    that for a habit of each, and would expect too many cuts afterwards.
+    """
+    weeks = counted.groupBy("snapshot_date").agg(F.expr(_SHARE_CUT))
+    typical = weeks.agg(F.median("share_cut")).first()[0]
+    expected = scores.agg(F.avg("chance")).first()[0]
+    factor = typical / (1 - typical) * (1 - expected) / expected
+    chance = F.col("chance")
+    return scores.withColumn("chance", chance * factor / (1 - chance + chance * factor))

@@ -61,7 +61,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.selectExpr("city", f"node AS {column}", "component AS _label")
     joined = lookup(frame, renamed, ["city", column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(frame.columns)
 
 
 def _union_find(edges: DataFrame) -> DataFrame:

@@ -89,10 +89,7 @@ def district_prices(listings: DataFrame, runs: DataFrame, districts: DataFrame)
     )
     catalogue = finished_rows(districts, runs).distinct()
     return catalogue.join(totals, [*DAY, "district"], "left").selectExpr(
-        *DAY,
-        "position",
-        "slug",
-        "district",
+        *catalogue.columns,
         "coalesce(listing_count, 0) AS listing_count",
         "if(listing_count IS NULL, 0, avg_unit_price) AS avg_unit_price",
     )
