@@ -3,5 +3,3 @@
 Captured pages become validated snapshots; snapshots become change tables, market statistics,
 trends, digests and maps. City and date are columns, so one plan covers any number of both.
 """
-
-__version__ = "0.1.0"

@@ -46,13 +46,17 @@ def days_frame(spark: SparkSession, days: Iterable[Day]) -> DataFrame:
 
 def on_days(days: Iterable[Day]) -> Column:
     """A filter for the rows of these days that prunes partitions and Parquet row groups."""
-    dates = defaultdict(list)
-    for day in sorted(days):
-        dates[day.city].append(f"DATE'{day.date.isoformat()}'")
+    days = set(days)
+    firsts = sorted(day for day in days if day.before not in days)
+    lasts = sorted(day for day in days if day.after not in days)
+    # Cities mostly run on the same dates, so a few stretches of dates cover years of them all.
+    stretches = defaultdict(list)
+    for first, last in zip(firsts, lasts):
+        stretches[first.date, last.date].append(first.city)
     return _any_of(
         [
-            (F.col("city") == city) & F.expr(f"snapshot_date IN ({', '.join(literals)})")
-            for city, literals in dates.items()
+            F.expr(f"snapshot_date BETWEEN DATE'{start}' AND DATE'{end}'") & F.col("city").isin(cities)
+            for (start, end), cities in stretches.items()
         ]
     )
 

@@ -32,13 +32,13 @@ _TOKEN = re.compile(
     r"""(<(?:
         /[^>]*>?
       | (?i:script(?=[\s/>]).*?(?:</script\s*>|\Z))
-      | [a-zA-Z][^>=]*(?:=\s*(?:"[^"]*"|'[^']*'|)[^>=]*)*>?
+      | [a-zA-Z][^>=]*(?:=\s*(?:"[^"]*"?|'[^']*'?|)[^>=]*)*>?
       | !--.*?(?:-->|\Z)
       | [!?][^>]*>?
     ))""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_TAG_NAME = re.compile(r"<(/?[a-zA-Z][^\s/>]*)", re.ASCII)
+_TAG_NAME = re.compile(r"<(/?[a-zA-Z][^\s/>]*|)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 
 # An element, as the positions of its start and end among a page's tags.
@@ -133,13 +133,20 @@ def page_reader(picks: Sequence[Pick]) -> Callable[[str], list]:
     readers = [(pick.read, pick.is_array) for pick in picks]
 
     def read_page(html: str) -> list:
-        parts = _TOKEN.split(html)
+        # Cutting at every angle bracket is far cheaper than the pattern, and is right as long as
+        # each piece in brackets turns out to be one whole tag.
+        parts = html.replace("<", "\0<").replace(">", ">\0").split("\0")
+        outline = tuple(map(outline_tag, parts[1::2]))
+        if len(parts) % 2 == 0 or not all(outline):
+            parts = _TOKEN.split(html)
+            outline = tuple(map(outline_tag, parts[1::2]))
         tags, texts = parts[1::2], parts[2::2]
-        row = []
-        for (read, is_array), spans in zip(readers, locate(tuple(map(outline_tag, tags)))):
-            values = [span and read(tags, texts, span) for span in spans]
-            row.append(values if is_array else values[0])
-        return row
+        return [
+            [span and read(tags, texts, span) for span in spans]
+            if is_array
+            else spans[0] and read(tags, texts, spans[0])
+            for (read, is_array), spans in zip(readers, locate(outline))
+        ]
 
     return read_page
 
@@ -152,7 +159,7 @@ def _text_nodes(texts: list[str], span: _Span) -> list[str]:
 def _decode(raw: str) -> str:
     try:
         return unescape(raw)
-    except ValueError:  # a character reference with thousands of digits
+    except ValueError:  # a numeric entity with thousands of digits
         return raw
 
 
@@ -161,23 +168,24 @@ def _attributes(tag: str) -> dict[str, str]:
     return {name.lower(): _decode("".join(value)) for name, *value in reversed(found)}
 
 
-def _fits(step: Step, attributes: dict[str, str]) -> bool:
-    classes = attributes.get("class", "").split()
-    if step.css_class and step.css_class not in (*classes, " ".join(classes)):
-        return False
-    return step.attribute is None or step.attribute in attributes.items()
-
-
 def _outline_tag(steps: list[Step], tag: str) -> str:
-    """A tag reduced to ``name``, ``/name`` or ``name/``, then the numbers of the steps it fits."""
-    named = _TAG_NAME.match(tag)
-    name = named[1].lower() if named and tag.endswith(">") else ""
-    if name in ("", "script"):
+    """A tag reduced to ``name``, ``/name`` or ``name/``, then the numbers of the steps it fits.
+
+    Anything but exactly one finished tag, comment or script has no outline.
+    """
+    whole = _TOKEN.match(tag + "<")
+    if not whole or whole.end() != len(tag):
         return ""
-    attributes = _attributes(tag) if any(step.tag == name for step in steps) else {}
-    fitted = [str(n) for n, step in enumerate(steps) if step.tag == name and _fits(step, attributes)]
-    is_empty = name in _VOID or (tag.endswith("/>") and _ATTRIBUTE.sub("", tag).endswith("/>"))
-    return " ".join([name + "/" if is_empty else name, *fitted])
+    name = _TAG_NAME.match(tag)[1].lower()
+    fitted = [(str(number), step) for number, step in enumerate(steps) if step.tag == name]
+    if fitted and any(step.css_class or step.attribute for _, step in fitted):
+        attributes = _attributes(tag)
+        classes = attributes.get("class", "").split()
+        shown = {None, *classes, " ".join(classes), *attributes.items()}
+        fitted = [(n, step) for n, step in fitted if step.css_class in shown and step.attribute in shown]
+    if name in _VOID or name == "script" or (tag.endswith("/>") and _ATTRIBUTE.sub("", tag).endswith("/>")):
+        name += "/"
+    return " ".join([name or "!/", *dict(fitted)])
 
 
 def _locate(

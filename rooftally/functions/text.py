@@ -36,10 +36,10 @@ def after(text: Column, mark: str) -> Column:
     return F.when(position > 0, F.substr(text, position + len(mark)))
 
 
-def labelled(text: Column, label: str) -> Column:
-    """What follows a label, up to its next occurrence or the end; null without the label."""
-    piece = F.substring_index(F.substring_index(text, label, 2), label, -1)
-    return F.when(F.contains(text, F.lit(label)), piece)
+def labelled(text: Column, label: str, stop: str | None = None) -> Column:
+    """What follows a label, up to the stop mark, its next occurrence or the end; null without it."""
+    piece = after(text, label)
+    return before(before(piece, stop) if stop else piece, label)
 
 
 def read_as(text: Column, data_type: str) -> Column:

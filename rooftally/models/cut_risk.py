@@ -7,6 +7,7 @@ first, and the logistic regression iterates over those counts instead of over th
 
 from datetime import date
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from rooftally.days import on_days
 from rooftally.operators.calendar import latest_days
 from rooftally.operators.lifecycle import price_moves
-from rooftally.schemas import LISTING, LISTING_DAY
+from rooftally.schemas import BY_LISTING, LISTING_DAY
 from rooftally.sources.scratch import materialize
 
 HORIZON_DAYS = 7
@@ -38,8 +39,8 @@ def predict(listings: DataFrame, runs: DataFrame, cutoff: date) -> DataFrame:
 
     ``was_cut`` tells whether a later row did cut the price, so that the score can be judged.
     """
-    so_far = Window.partitionBy(LISTING).orderBy("snapshot_date")
-    from_the_end = Window.partitionBy(LISTING).orderBy(F.desc("snapshot_date"))
+    so_far = Window.partitionBy(BY_LISTING).orderBy("snapshot_date")
+    from_the_end = Window.partitionBy(BY_LISTING).orderBy(F.desc("snapshot_date"))
     later = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
     cut_date = F.expr("if(move < 0, snapshot_date, NULL)")
     is_scored = on_days(latest_days(runs.where(F.col("snapshot_date") <= cutoff)))
@@ -68,17 +69,13 @@ def predict(listings: DataFrame, runs: DataFrame, cutoff: date) -> DataFrame:
 
 
 def roc_area(predictions: DataFrame) -> DataFrame:
-    """The number of each outcome and the area under the ROC curve, ties counting half."""
-    scores = predictions.groupBy("cut_probability").agg(
-        F.count_if("was_cut").alias("cut"), F.expr("count_if(NOT was_cut) AS kept")
-    )
-    # There are no more scores than combinations of features, however many listings there are.
-    kept_so_far = F.sum("kept").over(Window.orderBy("cut_probability"))
-    return scores.withColumn("kept_below", kept_so_far - F.col("kept") / 2).selectExpr(
-        "sum(cut) AS cut",
-        "sum(kept) AS kept",
-        "try_divide(sum(cut * kept_below), double(sum(cut)) * sum(kept)) AS roc_area",
-    )
+    """The number of each outcome and, if both occur, the area under the ROC curve."""
+    scores = predictions.groupBy("cut_probability", F.col("was_cut").cast("double").alias("label")).count()
+    scores = materialize(scores)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="cut_probability", weightCol="count", numBins=0)
+    area = F.when(F.expr("cut > 0 AND kept > 0"), evaluator.evaluate(scores))
+    outcomes = scores.selectExpr("sum(if(label = 1, count, 0)) AS cut", "sum(if(label = 0, count, 0)) AS kept")
+    return outcomes.withColumn("roc_area", area)
 
 
 def _score(rows: DataFrame, counted: DataFrame) -> DataFrame:
@@ -104,7 +101,7 @@ def _at_typical_level(scores: DataFrame, counted: DataFrame) -> DataFrame:
     """
     weeks = counted.groupBy("snapshot_date").agg(F.expr(_SHARE_CUT))
     typical = weeks.agg(F.median("share_cut")).first()[0]
-    expected = scores.agg(F.avg("chance")).first()[0]
+    expected = scores.agg(F.avg("chance")).first()[0] or typical
     factor = typical / (1 - typical) * (1 - expected) / expected
     chance = F.col("chance")
     return scores.withColumn("chance", chance * factor / (1 - chance + chance * factor))

@@ -14,7 +14,7 @@ from rooftally.operators import discovery
 from rooftally.operators.details import accepted, deciding_captures
 from rooftally.operators.geocoding import with_address
 from rooftally.operators.joins import lookup
-from rooftally.schemas import CAPTURE, DAY, FIGURE, LISTING_DAY
+from rooftally.schemas import BY_LISTING_DAY, CAPTURE, DAY, FIGURE, LISTING_DAY
 from rooftally.sources.scratch import materialize
 
 
@@ -155,7 +155,7 @@ def removal_causes(
     holds the snapshots of those yesterdays that were not captured.
     """
     captures = deciding_captures(details).select(*LISTING_DAY, "attempt", "total_price", "reject_reason")
-    seen = materialize(ids.withColumn("is_found", F.lit(True)).join(captures, LISTING_DAY, "full"))
+    seen = materialize(ids.withColumn("is_found", F.lit(True)).join(captures, BY_LISTING_DAY, "full"))
     columns = [*LISTING_DAY, "total_price"]
     earlier = (
         accepted(seen.where("is_found AND attempt IS NOT NULL"))
@@ -171,7 +171,7 @@ def removal_causes(
         WHEN attempt IS NOT NULL AND reject_reason IS NULL THEN 'search_missed'
         ELSE 'delisted' END AS cause"""
     return (
-        earlier.join(seen.drop("total_price").hint("merge"), LISTING_DAY, "left")
+        earlier.join(seen.drop("total_price").hint("merge"), BY_LISTING_DAY, "left")
         .selectExpr(*columns, cause, "if(is_found, reject_reason, NULL) AS reject_reason")
         .where("cause IS NOT NULL")
     )
@@ -207,13 +207,13 @@ def label_drift(blocks: DataFrame) -> DataFrame:
 
 def _listing_outcomes(results: DataFrame, details: DataFrame, bands: DataFrame) -> DataFrame:
     """Each discovered ID with the attempts at its page and, if one is valid, that one's ``place``."""
-    found = discovery.sightings(results, bands).groupBy(LISTING_DAY).agg(F.count("*").alias("times_seen"))
-    tried = details.groupBy(LISTING_DAY).agg(
+    found = discovery.sightings(results, bands).groupBy(BY_LISTING_DAY).agg(F.count("*").alias("times_seen"))
+    tried = details.groupBy(BY_LISTING_DAY).agg(
         F.expr("count(DISTINCT attempt) AS attempts"),
         F.bool_or("has_body").alias("is_fetched"),
         F.expr("min_by(struct(district, community), if(reject_reason IS NULL, attempt, NULL)) AS place"),
     )
-    return found.join(tried.hint("merge"), LISTING_DAY, "left")
+    return found.join(tried.hint("merge"), BY_LISTING_DAY, "left")
 
 
 def _parsed_addresses(outcomes: DataFrame, cities: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rooftally import schemas
 from rooftally.functions.markup import attribute, every, first, pick_elements, text, text_node
 from rooftally.functions.text import after, before, labelled, read_as, trim
 from rooftally.operators.pages import of_kind
-from rooftally.schemas import CAPTURE, LISTING_DAY
+from rooftally.schemas import BY_LISTING_DAY, CAPTURE
 
 # The site's labels for the fields that are one line of the base block.
 BASE_LABELS = {
@@ -125,7 +125,7 @@ def block_labels(pages: DataFrame) -> DataFrame:
 
 def deciding_captures(details: DataFrame) -> DataFrame:
     """For each listing and day, its first valid capture, or failing that its last rejected one."""
-    preference = Window.partitionBy(LISTING_DAY).orderBy(
+    preference = Window.partitionBy(BY_LISTING_DAY).orderBy(
         F.expr("if(reject_reason IS NULL, attempt, NULL)").asc_nulls_last(), F.desc("attempt"), "url"
     )
     ranked = details.withColumn("choice", F.row_number().over(preference))
@@ -137,7 +137,7 @@ def resolve_listings(ids: DataFrame, details: DataFrame) -> DataFrame:
     reason = F.expr("if(attempt IS NULL, 'not_captured', reject_reason)")
     # Both sides grow with the listings, and both are already partitioned by the join key.
     captures = deciding_captures(details).hint("merge")
-    return ids.join(captures, LISTING_DAY, "left").withColumn("reject_reason", reason)
+    return ids.join(captures, BY_LISTING_DAY, "left").withColumn("reject_reason", reason)
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -178,12 +178,12 @@ def _headline() -> dict[str, Column]:
 
 def _base_attributes() -> dict[str, Column]:
     block = F.col("base_block")
-    floor = labelled(block, FLOOR_LABEL)
+    floor = labelled(block, FLOOR_LABEL, "(")
     storeys = before(after(block, STOREYS_START), STOREYS_END)
     return _typed(
-        {"floor_band": before(floor, "("), "total_floors": F.when(floor.isNotNull(), storeys)}
-        | {name: before(labelled(block, label), AREA_UNIT) for name, label in AREA_LABELS.items()}
-        | {name: before(labelled(block, label), "\n") for name, label in BASE_LABELS.items()}
+        {"floor_band": floor, "total_floors": F.when(floor.isNotNull(), storeys)}
+        | {name: labelled(block, label, AREA_UNIT) for name, label in AREA_LABELS.items()}
+        | {name: labelled(block, label, "\n") for name, label in BASE_LABELS.items()}
     )
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from rooftally import schemas
 from rooftally.functions.numbers import hundredths, percent
 from rooftally.operators.calendar import compared_days, finished_rows, run_calendar
-from rooftally.operators.joins import broadcast_if_small
-from rooftally.schemas import DAY, LISTING, LISTING_DAY
-from rooftally.sources.scratch import materialize
+from rooftally.operators.joins import fetch
+from rooftally.schemas import BY_LISTING, BY_LISTING_DAY, DAY, LISTING, LISTING_DAY
 
 # The change that each change table holds.
 TABLE_CHANGE = {"added": "added", "removed": "removed", "drops": "drop", "rises": "rise"}
@@ -42,7 +41,7 @@ def compare(listings: DataFrame, days: DataFrame, *fields: str) -> DataFrame:
     )
     paired = (
         listings.join(sides, DAY)
-        .groupBy("city", F.col("report_date").alias("snapshot_date"), "listing_id")
+        .groupBy(*BY_LISTING, F.col("report_date").alias("snapshot_date"))
         .agg(
             *[F.expr(f"max(if(is_today, {name}, NULL)) AS {name}") for name in fields],
             *[F.expr(f"max(if(is_today, NULL, {name})) AS old_{name}") for name in fields],
@@ -79,13 +78,8 @@ def full_rows(listings: DataFrame, changes: DataFrame) -> DataFrame:
         "change_pct",
         "old_unit_price",
     )
-    return (
-        listings.selectExpr(*schemas.LISTINGS)
-        .join(broadcast_if_small(materialize(wanted)), LISTING_DAY)
-        .drop("snapshot_date")
-        .withColumnRenamed("report_date", "snapshot_date")
-        .distinct()
-    )
+    rows = fetch(listings.selectExpr(*schemas.LISTINGS), wanted, BY_LISTING_DAY)
+    return rows.drop("snapshot_date").withColumnRenamed("report_date", "snapshot_date")
 
 
 def change_table(rows: DataFrame, table: str) -> DataFrame:
@@ -132,22 +126,9 @@ def steepest_drops(listings: DataFrame, runs: DataFrame, top: int = 10) -> DataF
         .withColumn("drop_rank", F.row_number().over(steepest_first))
         .where(F.col("drop_rank") <= top)
     )
-    return (
-        listings.select(*LISTING_DAY, "district", "community")
-        .join(broadcast_if_small(materialize(ranked)), LISTING_DAY)
-        .select(
-            *DAY,
-            "drop_rank",
-            "listing_id",
-            "district",
-            "community",
-            "total_price",
-            "old_total_price",
-            "change_amount",
-            "change_pct",
-        )
-        .distinct()
-    )
+    cuts = ["total_price", "old_total_price", "change_amount", "change_pct"]
+    placed = fetch(listings.select(*LISTING_DAY, "district", "community"), ranked, BY_LISTING_DAY)
+    return placed.select(*DAY, "drop_rank", "listing_id", "district", "community", *cuts)
 
 
 def attribute_changes(listings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -158,7 +139,7 @@ def attribute_changes(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """
     wordings = (
         finished_rows(listings, runs)
-        .groupBy(*LISTING, F.expr("unix_date(snapshot_date) >> 6 AS page"), *DESCRIPTIVE_FIELDS)
+        .groupBy(*BY_LISTING, F.expr("unix_date(snapshot_date) >> 6 AS page"), *DESCRIPTIVE_FIELDS)
         .agg(F.expr("bit_or(1L << (unix_date(snapshot_date) & 63)) AS days"))
     )
     turns = """concat(
@@ -169,7 +150,7 @@ def attribute_changes(listings: DataFrame, runs: DataFrame) -> DataFrame:
     as_text = ", ".join(f"CAST({name} AS string)" for name in DESCRIPTIVE_FIELDS)
     edits = (
         wordings.selectExpr(*LISTING, "page", f"array({as_text}) AS wording", f"inline({turns})")
-        .groupBy(*LISTING, F.expr("date_from_unix_date(page * 64 + offset) AS snapshot_date"))
+        .groupBy(*BY_LISTING, F.expr("date_from_unix_date(page * 64 + offset) AS snapshot_date"))
         .agg(
             F.expr("max(if(begins, NULL, wording)) AS old_value"),
             F.expr("max(if(begins, wording, NULL)) AS new_value"),

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.markup import attribute, every, first, pick_elements
 from rooftally.functions.urls import SITE, band_url, result_page_url
+from rooftally.operators.joins import lookup
 from rooftally.operators.ordered import running_totals
 from rooftally.operators.overview import district_catalog
 from rooftally.operators.pages import of_kind
-from rooftally.schemas import CAPTURE, DAY, LISTING_DAY
+from rooftally.schemas import BY_LISTING_DAY, CAPTURE, DAY, LISTING_DAY
 from rooftally.sources.scratch import materialize
 
 # The site splits a district's search into this many price bands.
 BANDS = 8
 
-PAGE = [*DAY, "slug", "band", "page_no"]
+BAND = [*DAY, "slug", "band"]
+PAGE = [*BAND, "page_no"]
 
 # The link of each item on a result page.
 _ITEM_LINKS = attribute("href", every("li", "clear"), first("div", "title"), first("a"))
@@ -109,13 +111,9 @@ def result_items(results: DataFrame) -> DataFrame:
 
 def pages_read(results: DataFrame, bands: DataFrame) -> DataFrame:
     """The ``ids`` of each expected page, from its first capture that has any."""
-    return (
-        results.groupBy(PAGE)
-        .agg(F.expr("min_by(ids, if(size(ids) > 0, attempt, NULL)) AS ids"))
-        .join(bands.select(*DAY, "slug", "band", "position", "pages_expected"), PAGE[:-1])
-        .where("ids IS NOT NULL AND page_no BETWEEN 1 AND pages_expected")
-        .drop("pages_expected")
-    )
+    pages = results.groupBy(PAGE).agg(F.expr("min_by(ids, if(size(ids) > 0, attempt, NULL)) AS ids"))
+    searched = lookup(pages, bands.select(*BAND, "position", "pages_expected"), BAND)
+    return searched.where("ids IS NOT NULL AND page_no BETWEEN 1 AND pages_expected").drop("pages_expected")
 
 
 def sightings(results: DataFrame, bands: DataFrame) -> DataFrame:
@@ -127,14 +125,14 @@ def sightings(results: DataFrame, bands: DataFrame) -> DataFrame:
 
 def listing_ids(results: DataFrame, bands: DataFrame) -> DataFrame:
     """The distinct IDs of each day, for jobs to which their order does not matter."""
-    return sightings(results, bands).select(LISTING_DAY).distinct()
+    return sightings(results, bands).select(BY_LISTING_DAY).distinct()
 
 
 def ranked_listing_ids(results: DataFrame, bands: DataFrame) -> DataFrame:
     """The distinct IDs of each day, numbered in the order in which the search meets them."""
     firsts = (
         sightings(results, bands)
-        .groupBy(LISTING_DAY)
+        .groupBy(BY_LISTING_DAY)
         .agg(
             F.expr("min(struct(position, band, page_no, item_no, slug)) AS first"),
             F.count("*").alias("times_seen"),

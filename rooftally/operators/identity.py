@@ -16,7 +16,7 @@ from rooftally.functions.numbers import hundredths
 from rooftally.operators.calendar import finished_rows
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import lookup
-from rooftally.schemas import COMMUNITY, LISTING
+from rooftally.schemas import BY_LISTING, COMMUNITY, LISTING
 from rooftally.sources.scratch import materialize
 
 # Two listings can be the same home only if they agree in these fields, and nearly in area.
@@ -157,7 +157,7 @@ def _first_and_last_rows(listings: DataFrame, runs: DataFrame) -> DataFrame:
     fields = [*HOME_FIELDS, "gross_area", "total_price"]
     return (
         finished_rows(listings, runs)
-        .groupBy(LISTING)
+        .groupBy(BY_LISTING)
         .agg(
             F.min("snapshot_date").alias("first_seen"),
             F.max("snapshot_date").alias("last_seen"),

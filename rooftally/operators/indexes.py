@@ -71,7 +71,7 @@ def repeat_index(listings: DataFrame, runs: DataFrame) -> DataFrame:
     size of the calendar, not of the district.
     """
     district = ["city", "district"]
-    listing = Window.partitionBy(*district, "listing_id")
+    listing = Window.partitionBy("listing_id", *district)
     by_day = listing.orderBy("day_no")
     rows = materialize(
         listings.where("total_price > 0")
@@ -98,7 +98,7 @@ def repeat_index(listings: DataFrame, runs: DataFrame) -> DataFrame:
         if(next <=> day_no + 1, NULL, struct(day_no + 1 AS day, -1 AS sign))))"""
     ties = (
         rows.selectExpr(*district, "listing_id", "sightings", f"explode({turns}) AS turn")
-        .groupBy(*district, "listing_id", "sightings")
+        .groupBy("listing_id", *district, "sightings")
         .agg(F.collect_list("turn").alias("turns"))
         .selectExpr(*district, "sightings", "turns", "explode(turns) AS one")
         .selectExpr(*district, "sightings", "one", "explode(turns) AS other")

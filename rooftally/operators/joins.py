@@ -14,13 +14,28 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_FIELD = 16
 
+# The 64-bit words of a Bloom filter. With their index they take 32 MB, for any number of keys.
+_FILTER_WORDS = 1 << 21
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if it measures small, else for a sort-merge join.
 
-    Use it where the join key is too fine to be hot; otherwise use :func:`lookup`.
+def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the few ``wanted`` keys to their wide rows, without copies and without moving the rest.
+
+    If the keys measure too large to broadcast, a Bloom filter of them is broadcast instead, and
+    only the rows that pass it are shuffled.
     """
-    return F.broadcast(table) if _is_small(table) else table.hint("merge")
+    keys = list(keys)
+    wanted = materialize(wanted)
+    if _is_small(wanted):
+        return rows.join(F.broadcast(wanted), keys).distinct()
+
+    code = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({code} >> 12, {_FILTER_WORDS})")
+    bits = f"(1L << ({code} & 63)) | (1L << ({code} >> 6 & 63))"
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
+    passed = probed.where(f"(({bits}) & ~_bits) = 0").select(rows.columns)
+    return passed.distinct().join(wanted.hint("merge"), keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,9 +52,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     hot = F.broadcast(_hot_keys(rows, keys))
     tasks = F.coalesce("_tasks", F.lit(1))
-    salted = rows.join(hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), tasks).alias("_salt")
-    )
+    # A null key matches nothing, so its rows may go anywhere.
+    code, has_key = F.xxhash64(*rows.columns), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    salt = F.when(F.expr(has_key), F.pmod(code, tasks)).otherwise(code)
+    salted = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
     copied = table.join(hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), tasks - 1)).alias("_salt")
     )

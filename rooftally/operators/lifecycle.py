@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import percent
 from rooftally.operators.calendar import finished_rows, run_calendar, snapshots
-from rooftally.schemas import DAY, LISTING, LISTING_DAY
+from rooftally.schemas import BY_LISTING, DAY, LISTING, LISTING_DAY
 
 
 def price_moves(listings: DataFrame, runs: DataFrame, *fields: str) -> DataFrame:
     """Each snapshot row with its ``move``: its price less that of the listing's previous row."""
-    by_date = Window.partitionBy(LISTING).orderBy("snapshot_date")
+    by_date = Window.partitionBy(BY_LISTING).orderBy("snapshot_date")
     move = F.col("total_price") - F.lag("total_price").over(by_date)
     return snapshots(listings, runs, "total_price", *fields).withColumn("move", move)
 
@@ -24,7 +24,7 @@ def spells(listings: DataFrame, runs: DataFrame, bridged_days: int = 1) -> DataF
     A failed page makes a listing vanish for a day, so an absence of up to ``bridged_days`` finished
     days does not end a stay. Days that never finished are no absence at all.
     """
-    by_day = Window.partitionBy(LISTING).orderBy("day_no")
+    by_day = Window.partitionBy(BY_LISTING).orderBy("day_no")
     continues = F.col("day_no") - F.lag("day_no").over(by_day) <= bridged_days + 1
     return (
         listings.join(run_calendar(runs), DAY)
@@ -47,7 +47,7 @@ def spells(listings: DataFrame, runs: DataFrame, bridged_days: int = 1) -> DataF
 
 def price_paths(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per listing on how its seller has moved the asking price."""
-    by_date = Window.partitionBy(LISTING).orderBy("snapshot_date")
+    by_date = Window.partitionBy(BY_LISTING).orderBy("snapshot_date")
     return (
         price_moves(listings, runs)
         .where("move IS NULL OR move != 0")
@@ -82,7 +82,7 @@ def survival(listings: DataFrame, runs: DataFrame) -> DataFrame:
     endings = calendar.selectExpr("city", "snapshot_date AS last_seen", "next_run AS ended_on")
     durations = (
         finished_rows(listings, runs)
-        .groupBy(LISTING)
+        .groupBy(BY_LISTING)
         .agg(
             F.min("snapshot_date").alias("first_seen"),
             F.max("snapshot_date").alias("last_seen"),

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.schemas import AREA, DAY, LISTING, LISTING_DAY, PRICE
+from rooftally.schemas import AREA, BY_LISTING, DAY, LISTING, LISTING_DAY, PRICE
 
 _LATEST_FIELDS = {"district": "string", "community": "string", "total_price": PRICE, "gross_area": AREA}
 
@@ -52,7 +52,7 @@ def merge_current(state: DataFrame, listings: DataFrame, days: DataFrame) -> Dat
         state.select(*CURRENT_LISTINGS)
         .withColumn("is_active", F.lit(False))
         .unionByName(sightings)
-        .groupBy(LISTING)
+        .groupBy(BY_LISTING)
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
@@ -79,7 +79,7 @@ def merge_price_versions(state: DataFrame, listings: DataFrame, days: DataFrame)
         .select(stretch)
         .distinct()
     )
-    by_date = Window.partitionBy(LISTING).orderBy("valid_from")
+    by_date = Window.partitionBy(BY_LISTING).orderBy("valid_from")
     continues = (F.lag("valid_to").over(by_date) == F.col("valid_from")) & (
         F.lag("total_price").over(by_date) == F.col("total_price")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rooftally.operators.joins import lookup
 from rooftally.sources.scratch import materialize
 
-# The most rows of one group whose values Spark's exact median may hold as they are.
+# The most rows of one group whose values a task may hold to find their median.
 MEDIAN_ROWS = 20_000
 
 # Median buckets per factor of e, so that a bucket spans 0.1% of its values.
@@ -53,37 +53,55 @@ def aggregate_with_median(
 ) -> DataFrame:
     """Group rows, giving the exact ``median`` of a decimal column beside the other aggregates.
 
-    Spark's exact median keeps each distinct value of a group in one task's memory. So for a large
-    group, a histogram first finds a narrow range around the median, and all values are clamped to
-    it. That leaves few distinct values and cannot move the median.
+    The groups are counted first. A small one is sorted in a task. For a large one, a histogram
+    finds a narrow range around the median and all values are clamped to it, which cannot move the
+    median and leaves only a few distinct values to count.
 
     Keys and values must not be null. ``rows`` is read several times, so materialize it first.
     """
     group = list(group)
     decimal = rows.schema[value].dataType
     units = (F.col(value) * 10**decimal.scale).cast("bigint")
-
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") > rows_per_task))
-    if not large.isEmpty():
-        ranges = _median_ranges(lookup(rows.select(*group, value), large, group), group, units)
-        rows = lookup(rows, ranges, group, "left")
-        units = F.least(F.greatest(units, "_low"), "_high")
-
-    half_unit = Decimal(5).scaleb(-decimal.scale - 1)
-    median = (F.median(units) * 2).cast("bigint") * half_unit
-    median_type = f"decimal({decimal.precision + 1},{decimal.scale + 1})"
-    return rows.groupBy(group).agg(median.cast(median_type).alias("median"), *aggregates)
-
-
-def _median_ranges(rows: DataFrame, group: list[str], units: Column) -> DataFrame:
-    """The least and greatest value in the buckets that hold each group's middle rows."""
-    bucket = F.floor(F.asinh(units) * _BUCKETS_PER_LOG_UNIT).alias("_bucket")
-    return (
-        rows.groupBy(*group, "_rows", bucket)
-        .agg(F.count("*").alias("_size"), F.min(units).alias("_low"), F.max(units).alias("_high"))
-        .withColumn("_through", F.sum("_size").over(Window.partitionBy(group).orderBy("_bucket")))
-        .where("2 * (_through - _size) <= _rows AND 2 * _through >= _rows")
-        .groupBy(group)
-        .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    median = F.col("_middle") * Decimal(5).scaleb(-decimal.scale - 1)
+    median = median.cast(f"decimal({decimal.precision + 1},{decimal.scale + 1})")
+
+    counted = rows.groupBy(group).agg(F.count("*").alias("_rows"), *aggregates)
+    large = materialize(counted.where(F.col("_rows") > rows_per_task))
+    if large.isEmpty():
+        groups = _small_groups(rows, group, units, aggregates)
+    else:
+        sizes = large.select(*group, "_rows")
+        values = lookup(rows.select(*group, units.alias("_units")), sizes, group)
+        small = _small_groups(lookup(rows, sizes, group, "anti"), group, units, aggregates)
+        groups = small.unionByName(large.drop("_rows").join(_middle_of_large_groups(values, group), group))
+    return groups.select(*group, median.alias("median"), *groups.drop(*group, "_middle").columns)
+
+
+def _small_groups(rows: DataFrame, group: list[str], units: Column, aggregates: Sequence[Column]) -> DataFrame:
+    """The aggregates, and as ``_middle`` the sum of the two middle values, which may be one row."""
+    # Spark sorts the rows of such an aggregate by group, which a leading hash makes cheap.
+    listed = rows.groupBy(F.xxhash64(*group).alias("_hash"), *group).agg(
+        F.sort_array(F.collect_list(units)).alias("_sorted"), *aggregates
     )
+    middle = F.expr("_sorted[int((size(_sorted) - 1) div 2)] + _sorted[int(size(_sorted) div 2)]")
+    return listed.withColumn("_middle", middle).drop("_hash", "_sorted")
+
+
+def _middle_of_large_groups(values: DataFrame, group: list[str]) -> DataFrame:
+    """Each group's ``_middle``, from ``_units`` and the group's number of ``_rows``."""
+
+    def middle_range(counts: DataFrame, bucket: Column) -> DataFrame:
+        through = F.sum("_size").over(Window.partitionBy(group).orderBy("_bucket"))
+        return (
+            counts.groupBy(*group, "_rows", bucket.alias("_bucket"))
+            .agg(F.sum("count").alias("_size"), F.min("_units").alias("_low"), F.max("_units").alias("_high"))
+            .withColumn("_through", through)
+            .where("2 * (_through - _size) <= _rows AND 2 * _through >= _rows")
+            .groupBy(group)
+            .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+        )
+
+    counts = materialize(values.groupBy(*group, "_rows", "_units").count())
+    ranges = middle_range(counts, F.floor(F.asinh("_units") * _BUCKETS_PER_LOG_UNIT))
+    clamped = lookup(counts, ranges, group).withColumn("_units", F.expr("least(greatest(_units, _low), _high)"))
+    return middle_range(clamped, F.col("_units")).selectExpr(*group, "_low + _high AS _middle")

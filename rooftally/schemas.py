@@ -12,6 +12,10 @@ LISTING_DAY = [*DAY, "listing_id"]
 COMMUNITY = ["city", "district", "community"]
 CAPTURE = [*DAY, "url", "attempt"]
 
+# The listing keys for windows and other sorts, which are fastest if the first column varies most.
+BY_LISTING = ["listing_id", "city"]
+BY_LISTING_DAY = [*BY_LISTING, "snapshot_date"]
+
 PRICE = "decimal(12,2)"
 AREA = "decimal(10,2)"
 FIGURE = "decimal(18,2)"

@@ -11,12 +11,20 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily job has more generated classes than the default cache holds, and needs no class
+    # loader of its own to compile them against.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# One machine and small files: split the files finely enough to keep every core busy.
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    # Small files are split finely enough to keep every core busy, and small tasks get small pages.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.buffer.pageSize": "4m",
+    # Hadoop starts a chmod process for each local file, and writes a checksum file beside it.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -Djdk.lang.Process.launchMechanism=vfork",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 

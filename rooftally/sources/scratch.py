@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on one machine may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not current or urlsplit(configured).path.rstrip("/") + "/" not in current:
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rooftally-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rooftally-"))
     return context.getCheckpointDir()
 
 

@@ -7,7 +7,7 @@ from rooftally import schemas
 from rooftally.days import days_frame, days_of
 from rooftally.functions.numbers import avg_unit_price, percent
 from rooftally.plans import reports
-from rooftally.schemas import AREA, DAY, FIGURE, LISTING, LISTING_DAY, PRICE
+from rooftally.schemas import AREA, BY_LISTING, DAY, FIGURE, LISTING, LISTING_DAY, PRICE
 from rooftally.sources.scratch import materialize
 from rooftally.sources.tables import CityTable
 from rooftally.streaming.base import DayLogJob, StreamJob
@@ -92,7 +92,7 @@ class PriceAlerts(StreamJob):
         return self._alerts.read()
 
     def _new_lows(self, logged: DataFrame) -> DataFrame:
-        by_date = Window.partitionBy(LISTING).orderBy("snapshot_date")
+        by_date = Window.partitionBy(BY_LISTING).orderBy("snapshot_date")
         earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
         return (
             _first_asked(logged)

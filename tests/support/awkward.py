@@ -15,11 +15,11 @@ from tests.support.tables import day, listing, moment, runs
 CITIES = {"aa": "甲", "bb": "甲", "007": "丙", "zz": None}
 DISTRICTS = [("n", "north"), ("s", "south"), ("n2", "North"), ("t", "total_count"), ("d", "a.b `c`")]
 COMMUNITIES = ["elms", "Elms ", "ＥＬＭＳ", "·", " ", '水岸,"东"', "𠀀苑", "ｚ"] + [f"c{n}" for n in range(12)]
-TEXTS = [None, "", " ", "　", "暂无数据", " a ", 'x,"y"\nz', "a\r\nb\r", "\\", '\\"', "#", "null", '""']
+TEXTS = [None, "", " ", "\u3000", "暂无数据", " a ", 'x,"y"\nz', "a\r\nb\r", "\\", '\\"', "#", "null", '""']
 PRICES = ["0", "-5", "0.01", "100", "95", "200", "799", "800", "801", "320", "318", "8000"]
 AREAS = ["0", "-0.3", "45", "49.5", "49.99", "50", "50.5", "50.51", "51", "51.5", "55", "55.01"]
 NUMBER_TEXTS = [
-    *["100", " 95\n", "+7", "-3", "0", "0.125", "0.135", "0.12500001", "　8\xa0", "0099.5"],
+    *["100", " 95\n", "+7", "-3", "0", "0.125", "0.135", "0.12500001", "\u30008\xa0", "0099.5"],
     *["nan", "inf", "1e3", "1,280", "1_000", "５", ".5", "5.", "", "9999999999.995"],
 ]
 

@@ -88,7 +88,8 @@ def test_the_price_model_beats_district_medians_on_held_out_homes(spark, large_d
     homes = priced_homes(large_dir).merge(predicted, on=["city", "listing_id"], validate="1:1")
     rates = (homes.total_price / homes.gross_area).where(~homes.held_out)
     baseline = rates.groupby([homes.city, homes.district]).transform("median") * homes.gross_area
-    errors = [(guess / homes.total_price - 1).abs()[homes.held_out].median() for guess in (homes.predicted_price, baseline)]
+    guesses = (homes.predicted_price, baseline)
+    errors = [(guess / homes.total_price - 1).abs()[homes.held_out].median() for guess in guesses]
     assert errors[0] <= 0.8 * errors[1]
     (reported,) = evaluation(warehouse, "asking_price")
     assert [reported["model_error"], reported["baseline_error"]] == pytest.approx(errors, rel=0.02)
@@ -96,8 +97,10 @@ def test_the_price_model_beats_district_medians_on_held_out_homes(spark, large_d
 
 def test_held_out_prices_do_not_reach_the_price_model(spark, sample_dir, tmp_path):
     rows = read_table(sample_dir, "listings")
-    altered = [row | {"total_price": row["total_price"] * 3, "unit_price": None} if row["listing_id"] % 5 == 0 else row for row in rows]
-    folder = write_tables(tmp_path, listings=altered, runs=read_table(sample_dir, "runs"))
+    for row in rows:
+        if row["listing_id"] % 5 == 0:
+            row |= {"total_price": row["total_price"] * 3, "unit_price": None}
+    folder = write_tables(tmp_path, listings=rows, runs=read_table(sample_dir, "runs"))
     assert_same_rows(*(estimates.asking_price_model(spark, data).drop("total_price") for data in (folder, sample_dir)))
 
 
@@ -160,7 +163,8 @@ def test_the_deal_forecast_beats_the_mean_and_ignores_the_week_it_predicts(spark
 
 
 def test_unknown_days_do_not_pull_a_forecast_towards_zero(spark, tmp_path):
-    deals = [runs(number)[0] | {"slug": "n", "deals": count} for number, count in [(1, 10), (2, None), (9, 10), (30, 1)]]
+    reported = {1: 10, 2: None, 9: 10, 30: 1}
+    deals = [runs(number)[0] | {"slug": "n", "deals": count} for number, count in reported.items()]
     forecasts = estimates.deal_forecast(spark, write_tables(tmp_path, district_deals=deals)).collect()
     assert [row.forecast for row in forecasts] == pytest.approx([10] * 7)
 
@@ -179,6 +183,7 @@ def test_every_priced_home_gets_an_estimate_on_awkward_data(spark, awkward_dir,
 def test_the_models_cope_with_next_to_no_data(spark, tmp_path, ids, price):
     rows = [listing(number, listing_id) for number in (1, 8) for listing_id in ids]
     folder = write_tables(tmp_path, listings=rows, runs=runs(1, 8))
-    assert [row.predicted_price for row in estimates.asking_price_model(spark, folder).collect()] == pytest.approx([price] * len(ids))
+    predicted = [row.predicted_price for row in estimates.asking_price_model(spark, folder).collect()]
+    assert predicted == pytest.approx([price] * len(ids))
     assert {row.segment for row in estimates.market_segments(spark, folder).collect()} == {0}
     assert all(0 < row.cut_probability < 1 for row in estimates.price_cut_risk(spark, folder).collect())

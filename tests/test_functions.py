@@ -16,7 +16,7 @@ from tests.support.tables import settings
 READINGS = {
     "decimal(12,2)": {
         " 500\n": Decimal(500),
-        "　-1.5\xa0": Decimal("-1.5"),
+        "\u3000-1.5\xa0": Decimal("-1.5"),
         "+007": Decimal(7),
         "0.125": Decimal("0.12"),
         "0.135": Decimal("0.14"),
@@ -88,7 +88,12 @@ def test_a_url_must_fit_a_shape_whole(spark):
 
 @pytest.mark.parametrize(
     ("here", "there", "metres"),
-    [((0, 0), (0, 1), 111195), ((179.999, 0), (-179.999, 0), 222), ((0, 90), (120, 90), 0), ((0, 0), (180, 0), 20015087)],
+    [
+        ((0, 0), (0, 1), 111_195),
+        ((179.999, 0), (-179.999, 0), 222),
+        ((0, 90), (120, 90), 0),
+        ((0, 0), (180, 0), 20_015_087),
+    ],
 )
 def test_great_circle_distance(spark, here, there, metres):
     ends = [sphere.position(F.lit(lng), F.lit(lat)) for lng, lat in (here, there)]

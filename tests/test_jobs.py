@@ -124,7 +124,8 @@ def test_a_backfill_stores_what_the_queries_compute(spark, awkward_dir, warehous
     assert_same_rows(warehouse.history.read(), sql_rows(awkward_dir, "stats_history"))
     assert_same_rows(warehouse.digests.read(), sql_rows(awkward_dir, "daily_digest"))
     assert_same_rows(warehouse.district_trend.read(), sql_rows(awkward_dir, "district_trend"))
-    for table, query in zip(warehouse.changes.values(), ["added_listings", "removed_listings", "price_drops", "price_rises"]):
+    queries = ["added_listings", "removed_listings", "price_drops", "price_rises"]
+    for table, query in zip(warehouse.changes.values(), queries):
         assert_same_rows(table.read(), sql_rows(awkward_dir, query))
 
 
@@ -144,7 +145,8 @@ def test_a_restatement_touches_only_the_rerun_day_and_the_next(spark, rerun, war
     before = files_under(warehouse.root)
     storage.restate_after_rerun(spark, rerun, warehouse.root)
 
-    touched = {path.parent.parent.name for path, _ in before.items() ^ files_under(warehouse.root).items() if path.suffix == ".parquet"}
+    changed = before.items() ^ files_under(warehouse.root).items()
+    touched = {path.parent.parent.name for path, _ in changed if path.suffix == ".parquet"}
     assert touched == {f"snapshot_date={day(2)}", f"snapshot_date={day(3)}"}
     assert values(warehouse.changes["drops"].read(), "snapshot_date") == [(day(4),)]
     assert warehouse.changes["rises"].read().isEmpty()

@@ -31,6 +31,13 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, how)
     assert largest < 900
 
 
+def test_a_fetch_too_large_to_broadcast_still_finds_every_row_once(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("id div 2 AS key", "string(id div 2) AS text")
+    wanted = spark.range(-15_000, 15_000, 7).selectExpr("id AS key", "-id AS note")
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(joins.fetch(rows, wanted, ["key"]), rows.join(wanted, "key").distinct())
+
+
 def test_broadcasting_goes_by_measured_bytes_not_rows(spark):
     def plan(text_length: int) -> str:
         table = spark.range(10).select("id", F.repeat(F.lit("x"), text_length).alias("text"))
@@ -49,7 +56,8 @@ def test_medians_are_exact_for_groups_of_any_size(spark, rows_per_task):
         lambda: 5_000_000 + random.randint(0, 40),
         lambda: random.choice([-1, 0, 10**9]),
     ]
-    groups = dict(enumerate([Decimal(draw()) / 100 for _ in range(size)] for draw in draws for size in (1, 2, 51, 400, 401)))
+    sizes = (1, 2, 51, 400, 401)
+    groups = dict(enumerate([Decimal(draw()) / 100 for _ in range(size)] for draw in draws for size in sizes))
     rows = spark.createDataFrame([(key, v) for key, group in groups.items() for v in group], "key int, v decimal(12,2)")
     medians = ordered.aggregate_with_median(rows, ["key"], "v", F.max("v"), rows_per_task=rows_per_task)
     assert {key: tuple(rest) for key, *rest in medians.collect()} == {
@@ -115,7 +123,8 @@ def look_alike_dir(tmp_path_factory) -> str:
     for listing_id in range(700):
         start, area = random.randrange(150), str(Decimal(random.randrange(5000, 9500)) / 100)
         rows += [listing(start + n, listing_id, str(random.randint(90, 110)), area) for n in {0, random.randrange(9)}]
-    rows += [listing(160, 1000 + n, str(100 + n), str(Decimal(random.randrange(900, 2400)) / 20)) for n in range(300)]
+    for n in range(300):
+        rows.append(listing(160, 1000 + n, str(100 + n), str(Decimal(random.randrange(900, 2400)) / 20)))
     return write_tables(tmp_path_factory.mktemp("look_alike"), listings=rows, runs=runs(*range(161)))
 
 
@@ -124,7 +133,9 @@ def test_look_alike_homes_are_matched_as_if_all_pairs_were_tried(spark, look_ali
     assert_same_rows(all_queries()[name](spark, look_alike_dir), sql_rows(look_alike_dir, name))
 
 
-@pytest.mark.parametrize("name", ["daily_stats", "price_drops", "geocode_enrich", "price_outliers", "nearby_communities"])
+@pytest.mark.parametrize(
+    "name", ["daily_stats", "price_drops", "geocode_enrich", "price_outliers", "nearby_communities"]
+)
 def test_results_do_not_depend_on_broadcasting(spark, awkward_dir, name):
     with settings(spark, NO_BROADCAST):
         assert_same_rows(all_queries()[name](spark, awkward_dir), sql_rows(awkward_dir, name))

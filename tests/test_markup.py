@@ -47,6 +47,8 @@ def test_picks_agree_with_a_full_element_tree(html):
         ('<b>a<i class="cut', "a"),
         ("<b>a<!-- never closed </b>b", "a"),
         ("<b>a<script>never closed </b>b", "a"),
+        ('<b title="<!--">a</b>-->', "a"),
+        ("<b>a > b<!-- > <b> -->c", "a > bc"),
         ("<b", None),
         ('{"code": 503}', None),
     ],
@@ -62,6 +64,6 @@ def test_time_grows_only_linearly_on_hostile_pages(filler):
     assert time.perf_counter() - started < 5
 
 
-def test_an_endless_character_reference_does_not_fail_the_page():
-    reference = "&#" + "1" * 5000
-    assert page_reader([text(first("b"))])(f"<b>{reference}") == [reference]
+def test_an_endless_entity_does_not_fail_the_page():
+    entity = "&#" + "1" * 5000
+    assert page_reader([text(first("b"))])(f"<b>{entity}") == [entity]
