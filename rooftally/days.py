@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.functions.text import literal
 from rooftally.schemas import DAY
 
 
@@ -36,6 +37,11 @@ def days_of(frame: DataFrame) -> set[Day]:
     return {Day(*row) for row in frame.select(*DAY).distinct().collect()}
 
 
+def newest_days(days: Iterable[Day]) -> set[Day]:
+    """Each city's last day."""
+    return set({day.city: day for day in sorted(days)}.values())
+
+
 def days_frame(spark: SparkSession, days: Iterable[Day]) -> DataFrame:
     """The days as a frame of ``city`` and ``snapshot_date``."""
     days = sorted(days)
@@ -53,17 +59,8 @@ def on_days(days: Iterable[Day]) -> Column:
     stretches = defaultdict(list)
     for first, last in zip(firsts, lasts):
         stretches[first.date, last.date].append(first.city)
-    return _any_of(
-        [
-            F.expr(f"snapshot_date BETWEEN DATE'{start}' AND DATE'{end}'") & F.col("city").isin(cities)
-            for (start, end), cities in stretches.items()
-        ]
-    )
-
-
-def _any_of(conditions: list[Column]) -> Column:
-    """The conditions joined as a balanced tree, which stays shallow for any number of cities."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+    terms = [
+        f"snapshot_date BETWEEN DATE'{start}' AND DATE'{end}' AND city IN ({', '.join(map(literal, cities))})"
+        for (start, end), cities in stretches.items()
+    ]
+    return F.expr(" OR ".join(terms) or "false")

@@ -1 +1,5 @@
-"""Column expressions shared by the operators, and the one helper that reads HTML."""
+"""Column expressions shared by the operators, and the one helper that reads HTML.
+
+The expressions take their operands as SQL text, usually a column name, and hand Spark one string.
+Building them operator by operator would cost hundreds of calls into the JVM for every plan.
+"""

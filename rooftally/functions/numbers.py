@@ -1,7 +1,5 @@
 """Exact arithmetic for prices and percentages."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,36 +9,32 @@ from rooftally.schemas import FIGURE
 YUAN_PER_PRICE_UNIT = 10_000
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """The quotient of integers or decimals, rounded half-even to 2 places; null for a zero divisor.
 
     Spark's decimal division rounds on its own, which can turn a near tie into a tie. So the
     quotient is taken in whole half-hundredths, and a remainder moves it off the tie.
     """
-    divisor = F.when(denominator != 0, denominator)
-    halves = numerator * 200
-    off_tie = (F.signum(halves % divisor) * F.signum(divisor)).cast("bigint")
-    quarters = F.call_function("div", halves, divisor) * 2 + off_tie
-    return F.bround(quarters * Decimal("0.0025"), 2).try_cast(FIGURE)
+    halves, divisor = f"(({numerator}) * 200)", f"if(({denominator}) = 0, NULL, {denominator})"
+    off_tie = f"bigint(sign({halves} % {divisor}) * sign({divisor}))"
+    return F.expr(f"try_cast(bround(({halves} div {divisor} * 2 + {off_tie}) * 0.0025, 2) AS {FIGURE})")
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> Column:
     """The part in points of the whole: 5.00 stands for 5%."""
-    return ratio(part * 100, whole)
+    return ratio(f"({part}) * 100", whole)
 
 
-def price_per_m2(price: Column, area: Column) -> Column:
+def price_per_m2(price: str, area: str) -> Column:
     """Yuan per square metre."""
-    return ratio(price * YUAN_PER_PRICE_UNIT, area)
+    return ratio(f"({price}) * {YUAN_PER_PRICE_UNIT}", area)
 
 
-def avg_unit_price(
-    price: Column | str = "total_price", area: Column | str = "gross_area"
-) -> Column:
+def avg_unit_price(price: str = "total_price", area: str = "gross_area") -> Column:
     """Aggregate: summed prices over summed areas, so that large homes weigh more."""
-    return price_per_m2(F.sum(price), F.sum(area)).alias("avg_unit_price")
+    return price_per_m2(f"sum({price})", f"sum({area})").alias("avg_unit_price")
 
 
-def hundredths(value: Column) -> Column:
-    """A decimal with two places as an integer, which is exact and cheaper to compute with."""
-    return (value * 100).cast("bigint")
+def hundredths(value: str) -> str:
+    """SQL for a decimal with two places as an integer, which is exact and cheaper to compute with."""
+    return f"bigint({value} * 100)"

@@ -9,28 +9,27 @@ EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
 
 
-def position(lng: Column | str, lat: Column | str) -> Column:
+def position(lng: str, lat: str) -> Column:
     """A point as ``struct<x, y, z>`` in metres from the earth's centre.
 
     A grid over these coordinates needs no special case at the poles or the date line.
     """
-    longitude, latitude = F.radians(lng), F.radians(lat)
-    from_axis = F.cos(latitude) * EARTH_RADIUS_M
-    return F.struct(
-        (from_axis * F.cos(longitude)).alias("x"),
-        (from_axis * F.sin(longitude)).alias("y"),
-        (F.sin(latitude) * EARTH_RADIUS_M).alias("z"),
+    from_axis = f"{EARTH_RADIUS_M} * cos(radians({lat}))"
+    return F.expr(
+        f"""struct({from_axis} * cos(radians({lng})) AS x,
+                   {from_axis} * sin(radians({lng})) AS y,
+                   {EARTH_RADIUS_M} * sin(radians({lat})) AS z)"""
     )
 
 
-def length(x: Column, y: Column, z: Column) -> Column:
-    """The length of a vector."""
-    return F.sqrt(x * x + y * y + z * z)
+def length(component: str) -> str:
+    """SQL for the length of a vector, whose components are SQL with ``{0}`` in place of the axis."""
+    return f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in AXES)})"
 
 
-def chord(here: Column, there: Column) -> Column:
-    """The straight line between two positions, in metres. It is never longer than the arc."""
-    return length(*(here[axis] - there[axis] for axis in AXES))
+def chord(here: str, there: str) -> str:
+    """SQL for the straight line between two positions. It is never longer than the arc."""
+    return length(f"{here}.{{0}} - {there}.{{0}}")
 
 
 def chord_of_arc(metres: float) -> float:
@@ -38,7 +37,7 @@ def chord_of_arc(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
 
 
-def distance_m(here: Column, there: Column) -> Column:
+def distance_m(here: str, there: str) -> Column:
     """The great-circle distance between two positions, in whole metres."""
-    half_angle = F.asin(F.least(chord(here, there) / (2 * EARTH_RADIUS_M), F.lit(1.0)))
-    return F.round(half_angle * (2 * EARTH_RADIUS_M)).cast("int")
+    diameter = 2 * EARTH_RADIUS_M
+    return F.expr(f"int(rint({diameter} * asin(least({chord(here, there)} / {diameter}, 1))))")

@@ -20,55 +20,72 @@ WHITE_SPACE = "".join(
 )
 
 
-def trim(text: Column) -> Column:
-    """The text without Unicode white space at either end; Spark's own trim knows only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def literal(value: str) -> str:
+    """A text as a SQL string literal. Braces are escaped, or Spark would expand ``${name}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
-def before(text: Column, mark: str) -> Column:
-    """The text up to the first mark, or all of it if there is none."""
-    return F.substring_index(text, mark, 1)
+def trim(text: str) -> Column:
+    """The text without Unicode white space at either end; Spark's own trim knows only spaces."""
+    return F.expr(_trim(text))
 
 
-def after(text: Column, mark: str) -> Column:
-    """All that follows the first mark, or null if there is none."""
-    position = F.instr(text, mark)
-    return F.when(position > 0, F.substr(text, position + len(mark)))
+def between(text: str, start: str, stop: str) -> Column:
+    """What follows the first start mark, up to the next stop mark or the end; null without it."""
+    return F.expr(_before(_after(text, start), stop))
 
 
-def labelled(text: Column, label: str, stop: str | None = None) -> Column:
-    """What follows a label, up to the stop mark, its next occurrence or the end; null without it."""
-    piece = after(text, label)
-    return before(before(piece, stop) if stop else piece, label)
+def labelled(text: str, label: str, stop: str = "\n", trimmed: bool = False) -> Column:
+    """The value after a label, or null without the label.
 
+    A label owns the text up to its next occurrence or the end. That text, ``trimmed`` first if
+    asked, is cut before the stop mark.
+    """
+    piece = _after(text, label)
+    if trimmed:
+        piece = _trim(_before(piece, label))
+    return F.expr(_before(_before(piece, stop), label))
 
-def read_as(text: Column, data_type: str) -> Column:
-    """Read text as ``string``, ``int``, ``bigint``, ``date`` or ``decimal(p,s)``.
+
+def read_as(text: str, data_type: str) -> Column:
+    """Read text as ``int``, ``bigint``, ``date`` or ``decimal(p,s)``.
 
     This is stricter than a cast. Apart from padding, a number is ASCII digits with an optional
     sign and, for decimals, a fraction, and it must fit the type. A date is a real yyyy-mm-dd.
     So ``nan``, ``1e3``, ``1,280`` and ``2024-3`` are all null.
     """
-    if data_type == "string":
-        return text
     if data_type == "date":
-        return _whole(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}").try_cast("date")
-    if data_type in ("int", "bigint"):
-        return _whole(text, "[+-]?[0-9]++").try_cast(data_type)
-    if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type):
-        return _read_decimal(text, *map(int, decimal.groups()))
-    raise ValueError(f"cannot read text as {data_type}")
+        value = _whole(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    elif data_type in ("int", "bigint"):
+        value = _whole(text, "[+-]?[0-9]++")
+    elif decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type):
+        value = _rounded(_whole(text, r"[+-]?[0-9]++(?:\.[0-9]++)?"), *map(int, decimal.groups()))
+    else:
+        raise ValueError(f"cannot read text as {data_type}")
+    return F.expr(f"try_cast({value} AS {data_type})")
+
+
+def _trim(text: str) -> str:
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+
+def _before(text: str, mark: str) -> str:
+    return f"substring_index({text}, {literal(mark)}, 1)"
+
+
+def _after(text: str, mark: str) -> str:
+    return f"substr({text}, nullif(instr({text}, {literal(mark)}), 0) + {len(mark)})"
 
 
-def _whole(text: Column, pattern: str) -> Column:
+def _whole(text: str, pattern: str) -> str:
     """The trimmed text if the pattern matches all of it, else null."""
-    return F.nullif(F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1), F.lit(""))
+    padded = literal(rf"(?U)\A\s*+({pattern})\s*+\z")
+    return f"nullif(regexp_extract({text}, {padded}, 1), '')"
 
 
-def _read_decimal(text: Column, precision: int, scale: int) -> Column:
+def _rounded(number: str, precision: int, scale: int) -> str:
     # A cast rounds half up. Half-even needs only the first surplus digit and whether any later
     # one is non-zero, so the fraction is shortened to those two and the cast stays exact.
-    number = _whole(text, r"[+-]?[0-9]++(?:\.[0-9]++)?")
-    shortened = F.regexp_replace(number, rf"(\.[0-9]{{{scale + 1}}})0*+([1-9]?)[0-9]*+", "$1$2")
-    exact = shortened.try_cast(f"decimal({precision + 2},{scale + 2})")
-    return F.bround(exact, scale).try_cast(f"decimal({precision},{scale})")
+    fraction = literal(rf"(\.[0-9]{{{scale + 1}}})0*+([1-9]?)[0-9]*+")
+    shortened = f"regexp_replace({number}, {fraction}, '$1$2')"
+    return f"bround(try_cast({shortened} AS decimal({precision + 2},{scale + 2})), {scale})"

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rooftally.functions.text import literal
+
 # Each city has its own host under this domain.
 SITE = "homes.example"
 
@@ -32,18 +34,18 @@ _PARTS = {
 }
 
 
-def page_kind(url: Column) -> Column:
+def page_kind(url: str) -> Column:
     """The kind of page behind a URL, or ``other``."""
-    kind = F
-    for name, shape in PAGE_SHAPES.items():
-        kind = kind.when(url.rlike(rf"{_HOST}{shape}\z"), name)
-    return kind.otherwise("other")
+    patterns = {kind: literal(rf"{_HOST}{shape}\z") for kind, shape in PAGE_SHAPES.items()}
+    cases = " ".join(f"WHEN {url} RLIKE {pattern} THEN '{kind}'" for kind, pattern in patterns.items())
+    return F.expr(f"CASE {cases} ELSE 'other' END")
 
 
-def url_part(url: Column, kind: Column, part: str) -> Column:
+def url_part(url: str, kind: str, part: str) -> Column:
     """A URL's ``slug``, ``band``, ``page_no`` or ``listing_id``; null if absent or too large."""
     pattern, data_type, kinds = _PARTS[part]
-    return F.when(kind.isin(kinds), F.regexp_extract(url, pattern, 1).try_cast(data_type))
+    value = f"try_cast(regexp_extract({url}, {literal(pattern)}, 1) AS {data_type})"
+    return F.expr(f"if({kind} IN ({', '.join(map(literal, kinds))}), {value}, NULL)")
 
 
 def band_url(site: str = SITE) -> Column:

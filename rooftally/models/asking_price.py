@@ -96,7 +96,7 @@ def _with_effects(rated: DataFrame) -> DataFrame:
 
 
 def _with_features(homes: DataFrame) -> DataFrame:
-    inputs = {f"{name}_value": trim(F.col(name)) for name in ATTRIBUTES}
+    inputs = {f"{name}_value": trim(name) for name in ATTRIBUTES}
     inputs["log_area"] = F.ln("gross_area")
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
     return hasher.transform(homes.withColumns(inputs))

@@ -40,12 +40,13 @@ def predict(listings: DataFrame, runs: DataFrame, cutoff: date) -> DataFrame:
     ``was_cut`` tells whether a later row did cut the price, so that the score can be judged.
     """
     so_far = Window.partitionBy(BY_LISTING).orderBy("snapshot_date")
-    from_the_end = Window.partitionBy(BY_LISTING).orderBy(F.desc("snapshot_date"))
-    later = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cut_date = F.expr("if(move < 0, snapshot_date, NULL)")
     is_scored = on_days(latest_days(runs.where(F.col("snapshot_date") <= cutoff)))
     is_example = F.date_add("snapshot_date", HORIZON_DAYS) <= cutoff
-    cut_soon = F.datediff(F.min(cut_date).over(later), "snapshot_date") <= HORIZON_DAYS
+    # The days within the horizon are among that many next rows.
+    next_cut = F.min(cut_date).over(so_far.rowsBetween(1, HORIZON_DAYS))
+    cut_soon = F.datediff(next_cut, "snapshot_date") <= HORIZON_DAYS
 
     days = price_moves(listings, runs, "listed_date").withColumns(
         {
@@ -53,7 +54,7 @@ def predict(listings: DataFrame, runs: DataFrame, cutoff: date) -> DataFrame:
             "days_seen": F.count("*").over(so_far),
             "last_cut": F.max(cut_date).over(so_far),
             "outcome": F.when(is_example, F.when(cut_soon, 1).otherwise(0)),
-            "was_cut": F.coalesce(F.max(cut_date).over(later) > cutoff, F.lit(False)),
+            "was_cut": F.coalesce(F.max(cut_date).over(ever) > cutoff, F.lit(False)),
         }
     )
     # One aggregation keeps the rows to be scored apart and folds all others into counts.

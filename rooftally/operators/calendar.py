@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.days import Day, days_of, on_days
+from rooftally.operators.joins import join_dimension
 from rooftally.schemas import DAY, LISTING_DAY
 
 # Rows from which a price per square metre can be worked out.
@@ -48,7 +49,7 @@ def latest_days(runs: DataFrame) -> set[Day]:
 
 def finished_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that lie on finished days, with any copies still among them."""
-    return rows.join(runs, DAY, "semi")
+    return join_dimension(rows, runs.select(DAY), DAY, "semi")
 
 
 def snapshots(listings: DataFrame, runs: DataFrame, *fields: str) -> DataFrame:

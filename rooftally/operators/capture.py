@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import percent
-from rooftally.functions.text import trim
+from rooftally.functions.text import WHITE_SPACE, literal
 from rooftally.functions.urls import SITE, detail_url
 from rooftally.operators import discovery
 from rooftally.operators.details import accepted, deciding_captures
 from rooftally.operators.geocoding import with_address
-from rooftally.operators.joins import lookup
+from rooftally.operators.joins import join_dimension, lookup
 from rooftally.schemas import BY_LISTING_DAY, CAPTURE, DAY, FIGURE, LISTING_DAY
 from rooftally.sources.scratch import materialize
 
@@ -112,7 +112,7 @@ def funnel(
         .distinct()
         .join(totals, DAY, "left")
         .fillna(0, steps)
-        .withColumn("parsed_pct", percent(F.col("parsed_count"), F.col("id_count")))
+        .withColumn("parsed_pct", percent("parsed_count", "id_count"))
     )
 
 
@@ -162,7 +162,7 @@ def removal_causes(
         .select(columns)
         .union(stored.select(columns))
         .withColumn("snapshot_date", F.date_add("snapshot_date", 1))
-        .join(days, DAY, "semi")
+        .transform(join_dimension, days, DAY, "semi")
         .distinct()
     )
     cause = """CASE
@@ -185,8 +185,9 @@ def label_drift(blocks: DataFrame) -> DataFrame:
     block, label = ["city", "block"], ["city", "block", "label"]
     # Nearly all pages show one of a few lists of labels, so the lists are counted first.
     lists = materialize(blocks.groupBy(*DAY, "block", "labels").agg(F.count("*").alias("pages")))
+    trimmed = f"transform(labels, label -> btrim(label, {literal(WHITE_SPACE)}))"
     shown = (
-        lists.withColumn("label", F.explode(F.array_distinct(F.transform("labels", trim))))
+        lists.selectExpr("*", f"explode(array_distinct({trimmed})) AS label")
         .where("label != ''")
         .groupBy(*label, "snapshot_date")
         .agg(F.sum("pages").alias("with_label"))
@@ -200,7 +201,7 @@ def label_drift(blocks: DataFrame) -> DataFrame:
         .join(totals, block)
         .join(shown, [*label, "snapshot_date"], "left")
         .selectExpr(*DAY, "block", "label", "captures", "coalesce(with_label, 0) AS with_label")
-        .withColumn("share_pct", percent(F.col("with_label"), F.col("captures")))
+        .withColumn("share_pct", percent("with_label", "captures"))
         .withColumn("share_change", change.cast(FIGURE))
     )
 

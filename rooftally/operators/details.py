@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally import schemas
 from rooftally.functions.markup import attribute, every, first, pick_elements, text, text_node
-from rooftally.functions.text import after, before, labelled, read_as, trim
+from rooftally.functions.text import between, labelled, read_as
 from rooftally.operators.pages import of_kind
 from rooftally.schemas import BY_LISTING_DAY, CAPTURE
 
@@ -82,7 +82,7 @@ def read_details(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     details = of_kind(pages, "detail", "listing_id").selectExpr("*", "html IS NOT NULL AS has_body")
     keep = [*CAPTURE, "listing_id", "has_body", *carry]
     fields = _headline() | _base_attributes() | _utilities() | _transaction_attributes()
-    typed = pick_elements(details, _PICKS, keep).withColumns(fields)
+    typed = _with_fields(pick_elements(details, _PICKS, keep), fields)
     return typed.selectExpr(*keep, *fields, f"{_REJECT_REASON} AS reject_reason")
 
 
@@ -155,48 +155,43 @@ def _pick(pages: DataFrame, names: Sequence[str]) -> DataFrame:
     return pick_elements(of_kind(pages, "detail").where("html IS NOT NULL"), picks, CAPTURE)
 
 
-def _per_capture(picked: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    return picked.withColumns(fields).select(*CAPTURE, *fields).distinct()
+def _per_capture(picked: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    return _with_fields(picked, texts).selectExpr(*CAPTURE, *texts).distinct()
 
 
-def _typed(texts: dict[str, Column]) -> dict[str, Column]:
-    return {name: read_as(value, schemas.LISTING_FIELDS[name]) for name, value in texts.items()}
+def _with_fields(picked: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    """Add the fields that ``texts`` cuts out, each with the type that it has in a listing."""
+    typed = {name: read_as(name, kind) for name, kind in schemas.TYPED_FIELDS.items() if name in texts}
+    return picked.withColumns(texts).withColumns(typed)
 
 
 def _headline() -> dict[str, Column]:
-    return _typed(
-        {
-            "total_price": F.col("price_text"),
-            "unit_price": F.replace("unit_price_text", F.lit(PRICE_UNIT)),
-            "layout": F.col("layout"),
-            "community": F.col("community"),
-            "district": F.get("places", 0),
-            "subarea": F.get("places", 1),
-        }
-    )
+    return {
+        "total_price": F.expr("price_text"),
+        "unit_price": F.expr(f"replace(unit_price_text, '{PRICE_UNIT}')"),
+        "layout": F.expr("layout"),
+        "community": F.expr("community"),
+        "district": F.expr("get(places, 0)"),
+        "subarea": F.expr("get(places, 1)"),
+    }
 
 
 def _base_attributes() -> dict[str, Column]:
-    block = F.col("base_block")
-    floor = labelled(block, FLOOR_LABEL, "(")
-    storeys = before(after(block, STOREYS_START), STOREYS_END)
-    return _typed(
-        {"floor_band": floor, "total_floors": F.when(floor.isNotNull(), storeys)}
-        | {name: labelled(block, label, AREA_UNIT) for name, label in AREA_LABELS.items()}
-        | {name: labelled(block, label, "\n") for name, label in BASE_LABELS.items()}
-    )
+    has_floor = F.expr(f"contains(base_block, '{FLOOR_LABEL}')")
+    return {
+        "floor_band": labelled("base_block", FLOOR_LABEL, stop="("),
+        "total_floors": F.when(has_floor, between("base_block", STOREYS_START, STOREYS_END)),
+        **{name: labelled("base_block", label, stop=AREA_UNIT) for name, label in AREA_LABELS.items()},
+        **{name: labelled("base_block", label) for name, label in BASE_LABELS.items()},
+    }
 
 
 def _utilities() -> dict[str, Column]:
-    return {name: F.coalesce(name, F.lit(residential)) for name, (_, residential) in TARIFFS.items()}
+    return {name: F.expr(f"coalesce({name}, '{residential}')") for name, (_, residential) in TARIFFS.items()}
 
 
 def _transaction_attributes() -> dict[str, Column]:
     # These values stand on the line below their label, hence the trim before the cut.
-    block = F.col("transaction_block")
-    return _typed(
-        {
-            name: before(trim(labelled(block, label)), "\n")
-            for name, label in TRANSACTION_LABELS.items()
-        }
-    )
+    return {
+        name: labelled("transaction_block", label, trimmed=True) for name, label in TRANSACTION_LABELS.items()
+    }

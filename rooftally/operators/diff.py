@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rooftally import schemas
 from rooftally.functions.numbers import hundredths, percent
 from rooftally.operators.calendar import compared_days, finished_rows, run_calendar
-from rooftally.operators.joins import fetch
+from rooftally.operators.joins import fetch, join_dimension
 from rooftally.schemas import BY_LISTING, BY_LISTING_DAY, DAY, LISTING, LISTING_DAY
 
 # The change that each change table holds.
@@ -40,7 +40,7 @@ def compare(listings: DataFrame, days: DataFrame, *fields: str) -> DataFrame:
         "stack(2, snapshot_date, true, yesterday, false) AS (snapshot_date, is_today)",
     )
     paired = (
-        listings.join(sides, DAY)
+        join_dimension(listings, sides, DAY)
         .groupBy(*BY_LISTING, F.col("report_date").alias("snapshot_date"))
         .agg(
             *[F.expr(f"max(if(is_today, {name}, NULL)) AS {name}") for name in fields],
@@ -56,10 +56,8 @@ def compare(listings: DataFrame, days: DataFrame, *fields: str) -> DataFrame:
                 ELSE 'unchanged' END AS change_type""",
         "nullif(abs(total_price - old_total_price), 0) AS change_amount",
     )
-    return classified.withColumn(
-        "change_pct",
-        percent(hundredths(F.col("change_amount")), hundredths(F.col("old_total_price"))),
-    )
+    change_pct = percent(hundredths("change_amount"), hundredths("old_total_price"))
+    return classified.withColumn("change_pct", change_pct)
 
 
 def full_rows(listings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ def changes_since_previous_run(listings: DataFrame, runs: DataFrame) -> DataFram
     return (
         compare(listings, pairs)
         .where("change_type != 'unchanged'")
-        .join(pairs, DAY)
+        .transform(join_dimension, pairs, DAY)
         .selectExpr(
             *LISTING_DAY,
             "yesterday AS previous_date",

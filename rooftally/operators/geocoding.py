@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.text import read_as
-from rooftally.operators.joins import lookup
+from rooftally.functions.text import literal, read_as
+from rooftally.operators.joins import join_dimension, lookup
 from rooftally.schemas import COMMUNITY, DEGREES
 from rooftally.sources.scratch import materialize
 
@@ -12,7 +12,7 @@ from rooftally.sources.scratch import materialize
 def with_address(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the ``address`` that the geocoder is asked for; it is null in an unknown city."""
     address = "concat(city_name, '市', district, '区', community) AS address"
-    return rows.join(cities, "city", "left").selectExpr(*rows.columns, address)
+    return join_dimension(rows, cities, ["city"], "left").selectExpr(*rows.columns, address)
 
 
 def addresses(listings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -34,7 +34,6 @@ def read_replies(replies: DataFrame) -> DataFrame:
 
     The geocoder answers with longitude 0 when it does not know an address.
     """
-    content = F.regexp_replace("body", r"(?s)<!--.*?(?:-->|\z)|<!\[CDATA\[|\]\]>", "")
     status = """CASE WHEN NOT has_body THEN 'no_body'
                      WHEN lng IS NULL OR lat IS NULL THEN 'unreadable'
                      WHEN lng = 0 THEN 'zero'
@@ -44,8 +43,8 @@ def read_replies(replies: DataFrame) -> DataFrame:
             "address",
             "attempt",
             F.isnotnull("body").alias("has_body"),
-            _coordinate(content, "lng"),
-            _coordinate(content, "lat"),
+            _coordinate("lng"),
+            _coordinate("lat"),
         )
         .distinct()
         .withColumn("status", F.expr(status))
@@ -95,7 +94,9 @@ def _first_good(read: DataFrame) -> DataFrame:
     )
 
 
-def _coordinate(content: Column, tag: str) -> Column:
+def _coordinate(tag: str) -> Column:
+    comments_and_wrappers = literal(r"(?s)<!--.*?(?:-->|\z)|<!\[CDATA\[|\]\]>")
+    content = f"regexp_replace(body, {comments_and_wrappers}, '')"
     # Only the first such element counts, and only if it is closed: a cut-off number is wrong.
-    element = rf"<{tag}(?:\s[^<>]*+)?/?>(?:([^<]*+)</{tag}\s*>)?"
-    return read_as(F.regexp_extract(content, element, 1), DEGREES).alias(tag)
+    element = literal(rf"<{tag}(?:\s[^<>]*+)?/?>(?:([^<]*+)</{tag}\s*>)?")
+    return read_as(f"regexp_extract({content}, {element}, 1)", DEGREES).alias(tag)

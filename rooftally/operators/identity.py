@@ -169,13 +169,13 @@ def _first_and_last_rows(listings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _described(ends: DataFrame, row: str) -> DataFrame:
     """Each listing as its first or last row shows it. ``kind`` is a join key that matches nulls."""
-    size = hundredths(F.col(f"{row}.gross_area"))
-    return ends.select(
+    size = hundredths(f"{row}.gross_area")
+    return ends.selectExpr(
         *LISTING,
         "first_seen",
         "last_seen",
-        F.to_json(F.struct(*[f"{row}.{name}" for name in HOME_FIELDS])).alias("kind"),
-        size.alias("size"),
-        F.floor(size / (_TOLERANCE + 1)).alias("cell"),
+        f"to_json(struct({', '.join(f'{row}.{name}' for name in HOME_FIELDS)})) AS kind",
+        f"{size} AS size",
+        f"floor({size} / {_TOLERANCE + 1}) AS cell",
         f"{row}.total_price",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.numbers import avg_unit_price
 from rooftally.operators.calendar import compared_days, run_calendar
 from rooftally.operators.diff import compare
+from rooftally.operators.joins import join_dimension
 from rooftally.schemas import DAY, FIGURE, LISTING_DAY
 from rooftally.sources.scratch import materialize
 
@@ -37,8 +38,8 @@ def matched_index(listings: DataFrame, runs: DataFrame) -> DataFrame:
 def mix_split(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each day's move in the average price, split into removals, repricing and additions."""
 
-    def of_kept(name: str):
-        return F.expr(f"if(change_type IN ('added', 'removed'), NULL, {name})")
+    def of_kept(name: str) -> str:
+        return f"if(change_type IN ('added', 'removed'), NULL, {name})"
 
     days = compared_days(runs)
     averages = (
@@ -74,8 +75,7 @@ def repeat_index(listings: DataFrame, runs: DataFrame) -> DataFrame:
     listing = Window.partitionBy("listing_id", *district)
     by_day = listing.orderBy("day_no")
     rows = materialize(
-        listings.where("total_price > 0")
-        .join(run_calendar(runs), DAY)
+        join_dimension(listings.where("total_price > 0"), run_calendar(runs), DAY)
         .select(*LISTING_DAY, "district", "day_no", "total_price")
         .distinct()
         .select(

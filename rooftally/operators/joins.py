@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_FIELD = 16
 
+# How many times larger than its files a table is taken to be when it has not been measured.
+_COMPRESSION = 64
+
 # The 64-bit words of a Bloom filter. With their index they take 32 MB, for any number of keys.
 _FILTER_WORDS = 1 << 21
 
@@ -62,6 +65,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_dimension(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` for a table of days, cities or districts, which does not grow with the listings.
+
+    Its files are nearly always so small that it can be broadcast without a job to measure it.
+    """
+    planned_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if planned_bytes * _COMPRESSION <= _broadcast_limit(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that would fill over half a shuffle partition: at most two per partition."""
     slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -72,11 +90,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _is_small(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     for column in table.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(octet_length({column.name}), 0)")
         elif not isinstance(column.dataType, AtomicType):
             sizes.append(f"coalesce(octet_length(to_json({column.name})), 0)")
-    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= limit
+    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= _broadcast_limit(table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import percent
 from rooftally.operators.calendar import finished_rows, run_calendar, snapshots
+from rooftally.operators.joins import join_dimension
 from rooftally.schemas import BY_LISTING, DAY, LISTING, LISTING_DAY
 
 
@@ -27,7 +28,7 @@ def spells(listings: DataFrame, runs: DataFrame, bridged_days: int = 1) -> DataF
     by_day = Window.partitionBy(BY_LISTING).orderBy("day_no")
     continues = F.col("day_no") - F.lag("day_no").over(by_day) <= bridged_days + 1
     return (
-        listings.join(run_calendar(runs), DAY)
+        join_dimension(listings, run_calendar(runs), DAY)
         .select(*LISTING_DAY, "total_price", "day_no", "days_after")
         .distinct()
         .withColumn("starts", F.when(continues, 0).otherwise(1))
@@ -67,7 +68,7 @@ def price_paths(listings: DataFrame, runs: DataFrame) -> DataFrame:
                 " AS days_to_first_drop"
             ),
         )
-        .withColumn("net_change_pct", percent(F.expr("last_price - first_price"), F.col("first_price")))
+        .withColumn("net_change_pct", percent("last_price - first_price", "first_price"))
     )
 
 
@@ -88,8 +89,8 @@ def survival(listings: DataFrame, runs: DataFrame) -> DataFrame:
             F.max("snapshot_date").alias("last_seen"),
             F.min_by("district", "snapshot_date").alias("district"),
         )
-        .join(arrivals, ["city", "first_seen"], "semi")
-        .join(endings, ["city", "last_seen"])
+        .transform(join_dimension, arrivals, ["city", "first_seen"], "semi")
+        .transform(join_dimension, endings, ["city", "last_seen"])
         .withColumn("duration_days", F.expr("datediff(coalesce(ended_on, last_seen), first_seen)"))
         .groupBy("city", "district", "duration_days")
         .agg(F.count("ended_on").alias("ended"), F.expr("count_if(ended_on IS NULL) AS censored"))

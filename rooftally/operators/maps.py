@@ -66,10 +66,10 @@ def doubtful_coordinates(
         )
     )
     sharing = communities.groupBy(point).agg(F.expr("count(*) - 1 AS shared_with"))
-    distance = distance_m(position("lng", "lat"), position("centre_lng", "centre_lat"))
     return (
         lookup(lookup(communities, centres, district), sharing.where("shared_with > 0"), point, "left")
-        .withColumn("distance_m", distance)
+        .withColumns({"here": position("lng", "lat"), "centre": position("centre_lng", "centre_lat")})
+        .withColumn("distance_m", distance_m("here", "centre"))
         .selectExpr(
             *COMMUNITY,
             "lng",

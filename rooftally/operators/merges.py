@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.operators.joins import join_dimension
 from rooftally.schemas import AREA, BY_LISTING, DAY, LISTING, LISTING_DAY, PRICE
 
 _LATEST_FIELDS = {"district": "string", "community": "string", "total_price": PRICE, "gross_area": AREA}
@@ -35,7 +36,7 @@ PRICE_VERSIONS = {
 def merge_current(state: DataFrame, listings: DataFrame, days: DataFrame) -> DataFrame:
     """One row per listing ever seen: new ones added, seen ones updated, absent ones inactive."""
     sightings = (
-        listings.join(days, DAY)
+        join_dimension(listings, days, DAY)
         .select(*LISTING_DAY, *_LATEST_FIELDS, "days_after")
         .distinct()
         .selectExpr(
@@ -72,9 +73,10 @@ def merge_price_versions(state: DataFrame, listings: DataFrame, days: DataFrame)
     """
     stretch = [*LISTING, "total_price", "valid_from", "valid_to"]
     load_start = days.where("day_no = 1").selectExpr("city", "snapshot_date AS load_start")
-    stored = state.join(load_start, "city").withColumn("valid_to", F.coalesce("valid_to", "load_start"))
+    stored = join_dimension(state, load_start, ["city"])
+    stored = stored.withColumn("valid_to", F.coalesce("valid_to", "load_start"))
     sightings = (
-        listings.join(days, DAY)
+        join_dimension(listings, days, DAY)
         .withColumnsRenamed({"snapshot_date": "valid_from", "next_run": "valid_to"})
         .select(stretch)
         .distinct()

@@ -37,9 +37,9 @@ def read_overview(pages: DataFrame) -> DataFrame:
     """One row per city, day and URL, with what its first usable capture shows, else nulls."""
     shown = {
         "links": F.expr("filter(arrays_zip(hrefs, names), a -> startswith(a.hrefs, '/ershoufang'))"),
-        "advertised_count": read_as(F.col("total"), "bigint"),
-        "total_pages": read_as(F.get_json_object("paging", "$.totalPage"), "int"),
-        "deals": read_as(F.col("deals"), "bigint"),
+        "advertised_count": read_as("total", "bigint"),
+        "total_pages": read_as("get_json_object(paging, '$.totalPage')", "int"),
+        "deals": read_as("deals", "bigint"),
         "counters": F.col("counters"),
     }
     captures = classify(pick_elements(pages, _PICKS, CAPTURE), "slug", "band").withColumns(shown)
@@ -98,7 +98,7 @@ def market_counters(overview: DataFrame) -> DataFrame:
     return overview.where("kind = 'city_market'").select(
         *DAY,
         *[
-            read_as(F.get("counters", place), data_type).alias(name)
+            read_as(f"get(counters, {place})", data_type).alias(name)
             for place, (name, data_type) in enumerate(schemas.SITE_COUNTERS.items())
         ],
     )

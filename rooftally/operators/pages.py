@@ -9,9 +9,8 @@ from rooftally.schemas import CAPTURE
 
 def classify(pages: DataFrame, *parts: str) -> DataFrame:
     """Add each page's ``kind`` and the named parts of its URL."""
-    url, kind = F.col("url"), F.col("kind")
-    classified = pages.withColumn("kind", page_kind(url))
-    return classified.withColumns({part: url_part(url, kind, part) for part in parts})
+    classified = pages.withColumn("kind", page_kind("url"))
+    return classified.withColumns({part: url_part("url", "kind", part) for part in parts})
 
 
 def of_kind(pages: DataFrame, kind: str, *parts: str) -> DataFrame:

@@ -35,20 +35,18 @@ def nearest_places(places: DataFrame, k: int, radius_m: int) -> DataFrame:
     )
     widest = radius_m + 1.0
     sides = [widest / 2**level for level in range(max(1, int(math.log2(widest))))]
-    gridded = targets.withColumn("side", F.explode(F.lit(sides))).withColumn(
-        "cell", _cell(F.col("at"), F.col("side"))
-    )
+    gridded = targets.withColumn("side", F.explode(F.lit(sides))).withColumn("cell", _cell("side"))
 
     grid = ["city", "side", "cell"]
     nearest_first = Window.partitionBy(_POINT).orderBy("distance_m", "neighbour_address")
     around_points = (
         _search_cells(gridded, k, widest)
         .join(gridded.selectExpr(*grid, "address", "at AS there").hint("merge"), grid)
-        .where(chord(F.col("at"), F.col("there")) <= F.col("reach"))
+        .where(f"{chord('at', 'there')} <= reach")
         .select(
             *_POINT,
             F.col("address").alias("neighbour_address"),
-            distance_m(F.col("at"), F.col("there")).alias("distance_m"),
+            distance_m("at", "there").alias("distance_m"),
         )
         .where(F.col("distance_m") <= radius_m)
         .withColumn("nth", F.row_number().over(nearest_first))
@@ -101,7 +99,7 @@ def neighbourhoods(
     cores = materialize(
         places.join(is_full, PLACE, "semi")
         .withColumn("at", position("lng", "lat"))
-        .withColumn("node", _cell(F.col("at"), F.lit(side)).cast("string"))
+        .withColumn("node", _cell(f"{side}D").cast("string"))
     )
     components = connected_components(_near_cells(cores, side, reach, points_per_cell))
     cores = materialize(
@@ -126,8 +124,9 @@ def neighbourhoods(
     )
 
 
-def _cell(at: Column, side: Column) -> Column:
-    return F.struct(*[F.floor(at[axis] / side).alias(axis) for axis in AXES])
+def _cell(side: str) -> Column:
+    """The cube of this side that holds the position ``at``."""
+    return F.expr(f"struct({', '.join(f'floor(at.{axis} / {side}) AS {axis}' for axis in AXES)})")
 
 
 def _cells_between(frame: DataFrame, low: str, high: str, name: str) -> DataFrame:
@@ -147,16 +146,14 @@ def _search_cells(gridded: DataFrame, k: int, widest: float) -> DataFrame:
     grid = ["city", "side", "cell"]
     extent = [F.expr(f"{end}(at.{axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
     crowded = gridded.groupBy(grid).agg(F.count("*").alias("size"), *extent).where(f"size > {k:d}")
-    farthest = length(
-        *[F.expr(f"greatest(at.{axis} - min_{axis}, max_{axis} - at.{axis})") for axis in AXES]
-    )
+    farthest = length("greatest(at.{0} - min_{0}, max_{0} - at.{0})")
     # The extra metre takes in places that tie after rounding.
     searches = (
         lookup(gridded.where("nth = 1"), crowded, grid, "left")
         .groupBy(*_POINT, "at")
         .agg(
-            F.least(F.expr("min(if(size IS NULL, NULL, side))"), F.lit(widest)).alias("side"),
-            F.least(F.min(farthest) + 1.01, F.lit(widest)).alias("reach"),
+            F.expr(f"least(min(if(size IS NULL, NULL, side)), {widest}D) AS side"),
+            F.expr(f"least(min({farthest}) + 1.01, {widest}D) AS reach"),
         )
     )
     return _cells_between(
@@ -176,15 +173,13 @@ def _near_cells(cores: DataFrame, side: float, reach: float, points_per_cell: in
     pairs = _cells_between(cells, "cell.{0} - 2", "cell.{0} + 2", "far_cell").where("cell < far_cell")
     pairs = pairs.join(_far_side(cells), ["city", "far_cell"])
 
-    gap = length(*[F.expr(f"greatest(abs(cell.{axis} - far_cell.{axis}) - 1, 0)") for axis in AXES])
-    is_near = F.exists(
-        "points", lambda here: F.exists("far_points", lambda there: chord(here, there) < reach)
-    )
+    gap = length("greatest(abs(cell.{0} - far_cell.{0}) - 1, 0)")
+    is_near = f"exists(points, here -> exists(far_points, there -> {chord('here', 'there')} < {reach}D))"
     edge, edges = ["city", "node", "other"], None
     while True:
         tried = materialize(
-            pairs.where(gap * side < reach).select(
-                *edge, "cell", "far_cell", "has_more", "far_has_more", is_near.alias("is_near")
+            pairs.where(f"{gap} * {side}D < {reach}D").selectExpr(
+                *edge, "cell", "far_cell", "has_more", "far_has_more", f"{is_near} AS is_near"
             )
         )
         found = tried.where("is_near").select(edge)
@@ -204,9 +199,9 @@ def _near_cells(cores: DataFrame, side: float, reach: float, points_per_cell: in
 def _cell_points(points: DataFrame, side: float, limit: int) -> DataFrame:
     """Each occupied cell with up to ``limit`` of its ``points``, and whether it ``has_more``."""
     scattered = Window.partitionBy("city", "node", "cell").orderBy(F.xxhash64("at"), "at")
-    parent = F.struct(*[F.shiftright(f"cell.{axis}", 1).alias(axis) for axis in AXES])
+    parent = F.expr(f"struct({', '.join(f'shiftright(cell.{axis}, 1) AS {axis}' for axis in AXES)})")
     return materialize(
-        points.withColumn("cell", _cell(F.col("at"), F.lit(side)))
+        points.withColumn("cell", _cell(f"{side}D"))
         .withColumn("nth", F.row_number().over(scattered))
         .where(F.col("nth") <= limit + 1)
         .groupBy("city", "node", "cell")

@@ -7,8 +7,9 @@ from rooftally import schemas
 from rooftally.functions.numbers import avg_unit_price, percent, ratio
 from rooftally.operators.calendar import finished_rows, run_calendar, snapshots
 from rooftally.operators.diff import compare
+from rooftally.operators.joins import join_dimension
 from rooftally.operators.ordered import aggregate_with_median
-from rooftally.schemas import DAY, FIGURE
+from rooftally.schemas import DAY
 from rooftally.sources.scratch import materialize
 
 # Places within a city, from large to small.
@@ -62,9 +63,9 @@ def city_deals(runs: DataFrame, districts: DataFrame, district_deals: DataFrame)
     """Each finished day's ``deal_count``: the deals of its catalogue's districts, unknown as 0."""
     return (
         runs.select(DAY)
-        .join(districts.select(*DAY, "position", "slug"), DAY, "left")
-        .join(district_deals, [*DAY, "slug"], "left")
         .distinct()
+        .join(districts.distinct(), DAY, "left")
+        .join(district_deals.distinct(), [*DAY, "slug"], "left")
         .groupBy(DAY)
         .agg(F.expr("coalesce(sum(deals), 0) AS deal_count"))
     )
@@ -104,7 +105,7 @@ def days_of_supply(prices: DataFrame, district_deals: DataFrame) -> DataFrame:
         .groupBy(*DAY, "slug")
         .agg(F.count("*").alias("deal_days"), F.sum("deals").alias("deals_7d"))
     )
-    lasts = ratio(F.expr("listing_count * deal_days"), F.col("deals_7d"))
+    lasts = ratio("listing_count * deal_days", "deals_7d")
     return (
         prices.join(past_week, [*DAY, "slug"], "left")
         .fillna(0, ["deal_days", "deals_7d"])
@@ -148,7 +149,7 @@ def weekly_districts(listings: DataFrame, runs: DataFrame) -> DataFrame:
     days = run_calendar(runs)
     changes = (
         compare(listings, days, "district", "gross_area")
-        .join(days.select(*DAY, "yesterday"), DAY)
+        .transform(join_dimension, days.select(*DAY, "yesterday"), DAY)
         .selectExpr(
             "city",
             "coalesce(district, old_district) AS district",
@@ -168,8 +169,8 @@ def weekly_districts(listings: DataFrame, runs: DataFrame) -> DataFrame:
     week_before = (
         Window.partitionBy("city", "district").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     )
-    earlier = F.max("avg_unit_price").over(week_before)
-    return weeks.withColumn("price_change_pct", percent(F.col("avg_unit_price") - earlier, earlier))
+    weeks = weeks.withColumn("earlier", F.max("avg_unit_price").over(week_before))
+    return weeks.withColumn("price_change_pct", percent("avg_unit_price - earlier", "earlier")).drop("earlier")
 
 
 def inventory_age(listings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -183,7 +184,8 @@ def inventory_age(listings: DataFrame, runs: DataFrame) -> DataFrame:
         snapshots(listings, runs, "district", "listed_date", "total_price", "gross_area")
         .groupBy(*DAY, "district", band.otherwise("181+").alias("age_band"))
         .agg(F.count("*").alias("listing_count"), avg_unit_price())
-        .withColumn("share_pct", percent(F.col("listing_count"), district_rows))
+        .withColumn("district_rows", district_rows)
+        .withColumn("share_pct", percent("listing_count", "district_rows"))
         .select(*DAY, "district", "age_band", "listing_count", "share_pct", "avg_unit_price")
     )
 
@@ -196,8 +198,8 @@ def _change_counts() -> list[Column]:
 
 
 def _mean_change(change: str) -> Column:
-    points = F.expr(f"if(change_type = '{change}', change_pct, NULL)")
-    return ratio(F.sum(points), F.count(points)).cast(FIGURE).alias(f"mean_{change}_pct")
+    points = f"if(change_type = '{change}', change_pct, NULL)"
+    return ratio(f"sum({points})", f"count({points})").alias(f"mean_{change}_pct")
 
 
 def _names_down_to_depth(otherwise: Column) -> dict[str, Column]:

@@ -24,7 +24,7 @@ def attribute_premiums(listings: DataFrame, runs: DataFrame) -> DataFrame:
     levels = homes.groupBy(COMMUNITY).agg(
         F.expr("CAST(sum(total_price) AS double) / sum(gross_area) AS level")
     )
-    value = F.coalesce(F.nullif(trim(F.col("value")), F.lit("")), F.lit(NO_DATA))
+    value = F.coalesce(F.nullif(trim("value"), F.lit("")), F.lit(NO_DATA))
     return (
         lookup(homes, levels, COMMUNITY)
         .unpivot(["city", "total_price", "gross_area", "level"], PREMIUM_ATTRIBUTES, "attribute", "value")
@@ -46,7 +46,7 @@ def comparables(listings: DataFrame, runs: DataFrame, area_pct: int = 10) -> Dat
     peers = [*COMMUNITY, "layout"]
     fields = ["district", "community", "layout", "total_price", "gross_area"]
     homes = current_listings(listings.where(IS_PRICED), runs, *fields)
-    homes = materialize(homes.withColumn("size", hundredths(F.col("gross_area"))))
+    homes = materialize(homes.withColumn("size", F.expr(hundredths("gross_area"))))
     sizes = homes.groupBy(*peers, "size").agg(
         F.count("*").alias("homes"), F.sum("total_price").alias("prices"), F.sum("gross_area").alias("areas")
     )
@@ -79,7 +79,7 @@ def comparables(listings: DataFrame, runs: DataFrame, area_pct: int = 10) -> Dat
 def price_outliers(listings: DataFrame, runs: DataFrame, factor: int = 2, min_peers: int = 5) -> DataFrame:
     """The listings whose price per m² is off their community's median that day by over ``factor``."""
     peers = [*COMMUNITY, "snapshot_date"]
-    rate = price_per_m2(hundredths(F.col("total_price")), hundredths(F.col("gross_area")))
+    rate = price_per_m2(hundredths("total_price"), hundredths("gross_area"))
     fields = ["district", "community", "total_price", "gross_area"]
     rows = snapshots(listings.where(IS_PRICED), runs, *fields)
     rows = materialize(rows.select(*peers, "listing_id", rate.alias("price_per_m2")))

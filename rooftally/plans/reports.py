@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally import schemas
-from rooftally.days import Day, days_frame, on_days
+from rooftally.days import Day, days_frame, days_of, newest_days, on_days
 from rooftally.operators import diff, history, stats
 from rooftally.plans.parallel import together
 from rooftally.schemas import DAY
@@ -88,23 +88,20 @@ def publish(warehouse: Warehouse, sheets: DataFrame, catalogue: DataFrame, days:
     """Carry the days' stored snapshots and statistics into the history, trends and digests."""
     if not days:
         return
-    spark = warehouse.spark
-    daily = warehouse.stats.read(days)
-    prices = stats.district_prices(warehouse.snapshots.read(days), days_frame(spark, days), catalogue)
-    together(
-        spark,
-        partial(update_history, warehouse, sheets, daily, days),
-        partial(update_district_history, warehouse, sheets, prices, days),
-        partial(warehouse.digests.replace, history.digest(daily), days),
-    )
-
-    cities = sorted({day.city for day in days})
-    city_days = warehouse.history.read().where(F.col("city").isin(cities))
-    district_days = warehouse.district_history.read()
-    current = district_days.join(history.newest(city_days.where("source = 'computed'")), DAY, "semi")
-    district_trend = history.district_trend(district_days, current)
-    together(
-        spark,
-        partial(warehouse.city_trend.replace_cities, history.city_trend(city_days), cities),
-        partial(warehouse.district_trend.replace_cities, district_trend, cities),
-    )
+    spark, cities = warehouse.spark, sorted({day.city for day in days})
+    in_cities, daily = F.col("city").isin(cities), warehouse.stats.read(days)
+
+    def publish_cities() -> None:
+        update_history(warehouse, sheets, daily, days)
+        trend = history.city_trend(warehouse.history.read().where(in_cities))
+        warehouse.city_trend.replace_cities(trend, cities)
+
+    def publish_districts() -> None:
+        prices = stats.district_prices(warehouse.snapshots.read(days), days_frame(spark, days), catalogue)
+        update_district_history(warehouse, sheets, prices, days)
+        prices = warehouse.district_history.read().where(in_cities)
+        trend = history.district_trend(prices, prices.where(on_days(newest)))
+        warehouse.district_trend.replace_cities(trend, cities)
+
+    newest = newest_days(days | days_of(warehouse.history.read().where("source = 'computed'")))
+    together(spark, publish_districts, publish_cities, lambda: warehouse.digests.replace(history.digest(daily), days))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rooftally.days import Day, days_frame, on_days
 from rooftally.operators import merges
 from rooftally.operators.calendar import run_calendar
+from rooftally.operators.joins import join_dimension
 from rooftally.schemas import Schema
 from rooftally.sources.warehouse import Warehouse
 
@@ -58,7 +59,7 @@ class ListingState:
             .groupBy("city")
             .agg(F.max("snapshot_date").alias("loaded_through"), F.count("*").alias("days_loaded"))
         )
-        self._table.replace_cities(merged.join(loaded, "city"), {day.city for day in new})
+        self._table.replace_cities(join_dimension(merged, loaded, ["city"]), {day.city for day in new})
         return new
 
 

@@ -72,6 +72,7 @@ _PRICE_CHANGE_FIELDS = {
 
 # total_price is in 10,000 yuan, unit_price in yuan per square metre, areas in square metres.
 LISTING_FIELDS = _PLACE_FIELDS | {"total_price": PRICE, "unit_price": PRICE} | _HOME_FIELDS
+TYPED_FIELDS = {name: kind for name, kind in LISTING_FIELDS.items() if kind != "string"}
 LISTINGS = LISTING_IDS | LISTING_FIELDS
 PRICE_CHANGES = LISTING_IDS | _PLACE_FIELDS | _PRICE_CHANGE_FIELDS | _HOME_FIELDS
 CHANGE_TABLES = {

@@ -114,8 +114,8 @@ class DayTable(_Table):
 
     def replace(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make ``rows``, which must lie on these days, the days' whole content."""
-        if self._date_folders(day.date for day in days):
-            self._overwrite(rows, replaced=self.read(days))
+        if self._date_folders(day.date for day in days) and not (stored := self.read(days)).isEmpty():
+            self._overwrite(rows, replaced=stored)
         elif days:
             self._write(rows, "overwrite")
 

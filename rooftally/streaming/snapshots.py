@@ -104,7 +104,7 @@ class PriceAlerts(StreamJob):
             )
             .where("total_price < previous_low")
             .where(f"total_price * 100 <= peak_price * {100 - self.min_off_peak_pct}")
-            .withColumn("off_peak_pct", percent(F.expr("peak_price - total_price"), F.col("peak_price")))
+            .withColumn("off_peak_pct", percent("peak_price - total_price", "peak_price"))
         )
 
     @property

@@ -5,7 +5,6 @@ from decimal import Decimal
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rooftally.functions import sphere, text, urls
 from rooftally.functions.numbers import ratio
@@ -45,7 +44,7 @@ def any_ansi_mode(spark, request):
 @pytest.mark.parametrize("data_type", READINGS)
 def test_only_plain_numbers_and_real_dates_are_readable(spark, any_ansi_mode, data_type):
     texts = spark.createDataFrame([(value,) for value in READINGS[data_type]], "text string")
-    read = texts.select("text", text.read_as(F.col("text"), data_type))
+    read = texts.select("text", text.read_as("text", data_type))
     assert dict(read.collect()) == READINGS[data_type]
 
 
@@ -55,14 +54,19 @@ def test_ratio_rounds_the_exact_quotient_half_even(spark, any_ansi_mode):
     huge = Decimal(8 * 10**17)
     pairs += [(sign * (huge / 8 + Decimal(nudge)), huge) for sign in (1, -1) for nudge in ("0", "0.01", "-0.01")]
     rows = spark.createDataFrame(pairs, "a decimal(22,2), b decimal(22,2)")
-    for a, b, result in rows.select("a", "b", ratio(F.col("a"), F.col("b"))).collect():
+    for a, b, result in rows.select("a", "b", ratio("a", "b")).collect():
         assert result == quotient(a, b)
 
 
 def test_a_label_owns_the_text_up_to_its_next_occurrence(spark):
     expected = {"xKEYa\nbKEYc": "a\nb", "KEY": "", "KEYKEY": "", "KE": None, None: None}
     texts = spark.createDataFrame([(value,) for value in expected], "text string")
-    assert dict(texts.select("text", text.labelled(F.col("text"), "KEY")).collect()) == expected
+    assert dict(texts.select("text", text.labelled("text", "KEY", stop="!")).collect()) == expected
+
+
+@pytest.mark.parametrize("value", ["it's", "\\", "\\n\n", '"', "100\\%", "--", "${spark.app.name}", text.WHITE_SPACE])
+def test_any_text_survives_as_a_sql_literal(spark, value):
+    assert spark.range(1).selectExpr(text.literal(value)).first()[0] == value
 
 
 def test_a_url_must_fit_a_shape_whole(spark):
@@ -96,5 +100,5 @@ def test_a_url_must_fit_a_shape_whole(spark):
     ],
 )
 def test_great_circle_distance(spark, here, there, metres):
-    ends = [sphere.position(F.lit(lng), F.lit(lat)) for lng, lat in (here, there)]
-    assert spark.range(1).select(sphere.distance_m(*ends)).first()[0] == metres
+    ends = {"here": sphere.position(*map(str, here)), "there": sphere.position(*map(str, there))}
+    assert spark.range(1).withColumns(ends).select(sphere.distance_m("here", "there")).first()[0] == metres
