@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -128,7 +129,7 @@ def page_reader(picks: Sequence[Pick]) -> Callable[[str], list]:
     most pages cost little more than being split.
     """
     steps = list(dict.fromkeys(step for pick in picks for step in pick.path))
-    outline_tag = lru_cache(maxsize=4096)(partial(_outline_tag, steps))
+    outline_tag = lru_cache(maxsize=1024)(partial(_outline_tag, steps))
     locate = lru_cache(maxsize=512)(partial(_locate, picks, steps))
     readers = [(pick.read, pick.is_array) for pick in picks]
 
@@ -136,8 +137,8 @@ def page_reader(picks: Sequence[Pick]) -> Callable[[str], list]:
         # Cutting at every angle bracket is far cheaper than the pattern, and is right as long as
         # each piece in brackets turns out to be one whole tag.
         parts = html.replace("<", "\0<").replace(">", ">\0").split("\0")
-        outline = tuple(map(outline_tag, parts[1::2]))
-        if len(parts) % 2 == 0 or not all(outline):
+        outline = tuple(takewhile(bool, map(outline_tag, parts[1::2])))
+        if len(parts) != 2 * len(outline) + 1:
             parts = _TOKEN.split(html)
             outline = tuple(map(outline_tag, parts[1::2]))
         tags, texts = parts[1::2], parts[2::2]

@@ -26,6 +26,22 @@ def needed_days(days: Set[Day], finished: Set[Day]) -> set[Day]:
     return {day for report in days for day in (report, report.before) if day in finished}
 
 
+def gather_snapshots(
+    inputs: Inputs, warehouse: Warehouse, days: Set[Day], in_warehouse: Set[Day]
+) -> tuple[DataFrame, set[Day]]:
+    """The rows that the reports of ``days`` read, and the finished days that they come from.
+
+    A yesterday that the warehouse lacks is taken from the input snapshots, if it finished there.
+    """
+    own = needed_days(days, in_warehouse)
+    rows = warehouse.snapshots.read(own).selectExpr(*schemas.LISTINGS)
+    lacking = {day.before for day in days} - own
+    earlier = lacking & days_of(inputs.runs) if lacking else set()
+    if earlier:
+        rows = rows.unionByName(inputs.listings.where(on_days(earlier)))
+    return rows, own | earlier
+
+
 def stored_site_figures(inputs: Inputs) -> DataFrame:
     """The deals and counters that the site reported on each finished input day."""
     deals = stats.city_deals(inputs.runs, inputs.districts, inputs.district_deals)
