@@ -55,8 +55,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     hot = F.broadcast(_hot_keys(rows, keys))
     tasks = F.coalesce("_tasks", F.lit(1))
+    # The partition number spreads copies of one row, and unlike a random salt survives a retry.
+    code = F.xxhash64(F.spark_partition_id(), *rows.columns)
     # A null key matches nothing, so its rows may go anywhere.
-    code, has_key = F.xxhash64(*rows.columns), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     salt = F.when(F.expr(has_key), F.pmod(code, tasks)).otherwise(code)
     salted = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
     copied = table.join(hot, keys, "left").select(

@@ -19,9 +19,15 @@ from tests.support.tables import assert_same_rows, listing, runs, settings, sql_
 NO_BROADCAST = {joins.BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, how):
-    rows = spark.range(9000).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id % 700 END AS key", "id")
+@pytest.mark.parametrize(
+    ("how", "hot_key", "hot_id"),
+    [*((how, "0", "id") for how in ("inner", "left", "semi", "anti")), ("left", "NULL", "id"), ("left", "0", "0")],
+)
+def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, how, hot_key, hot_id):
+    rows = spark.range(0, 9000, 1, 100).selectExpr(
+        f"CASE WHEN id % 2 = 0 THEN {hot_key} WHEN id > 9 THEN id % 700 END AS key",
+        f"if(id % 2 = 0, {hot_id}, id) AS id",
+    )
     table = spark.range(600).selectExpr("id AS key", "id * 2 AS value")
     layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
     with settings(spark, NO_BROADCAST | layout):
