@@ -31,8 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the queries."""
-    for name, query in all_queries().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    lines = [f"{name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()]
+    print("\n".join(lines))
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -57,7 +57,7 @@ def compare(listings: DataFrame, days: DataFrame, *fields: str) -> DataFrame:
         "nullif(abs(total_price - old_total_price), 0) AS change_amount",
     )
     change_pct = percent(hundredths("change_amount"), hundredths("old_total_price"))
-    return classified.withColumn("change_pct", change_pct)
+    return classified.withColumn("change_pct", F.when(F.isnotnull("change_amount"), change_pct))
 
 
 def full_rows(listings: DataFrame, changes: DataFrame) -> DataFrame:

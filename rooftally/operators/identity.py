@@ -2,7 +2,8 @@
 
 Homes that look alike can be a large share of a city, so they are never paired. Their areas are cut
 into cells just over the tolerance wide: homes of one cell always match in area, and homes of the
-cell next to it can be judged by that cell's least and greatest area.
+cell next to it can be judged by that cell's least and greatest area. A cell is summed up by date
+before any join, so it has a row per calendar day at most, however many homes it holds.
 """
 
 import unicodedata

@@ -88,6 +88,8 @@ def neighbourhoods(
     places form a cluster, named by their smallest address. A ``border`` place joins the cluster of
     its nearest core place within the radius. The rest is ``noise``.
     """
+    if min_places < 2:
+        raise ValueError("a neighbourhood needs at least two places")
     places = materialize(places.select(*_POINT, "address"))
     # A place is core if this list is full. If it is not, the list holds all its near places.
     nearest = materialize(nearest_places(places, min_places - 1, radius_m))

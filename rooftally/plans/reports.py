@@ -106,6 +106,7 @@ def publish(warehouse: Warehouse, sheets: DataFrame, catalogue: DataFrame, days:
         return
     spark, cities = warehouse.spark, sorted({day.city for day in days})
     in_cities, daily = F.col("city").isin(cities), warehouse.stats.read(days)
+    newest = newest_days(days | days_of(warehouse.history.read().where("source = 'computed'")))
 
     def publish_cities() -> None:
         update_history(warehouse, sheets, daily, days)
@@ -119,5 +120,7 @@ def publish(warehouse: Warehouse, sheets: DataFrame, catalogue: DataFrame, days:
         trend = history.district_trend(prices, prices.where(on_days(newest)))
         warehouse.district_trend.replace_cities(trend, cities)
 
-    newest = newest_days(days | days_of(warehouse.history.read().where("source = 'computed'")))
-    together(spark, publish_districts, publish_cities, lambda: warehouse.digests.replace(history.digest(daily), days))
+    def publish_digests() -> None:
+        warehouse.digests.replace(history.digest(daily), days)
+
+    together(spark, publish_districts, publish_cities, publish_digests)

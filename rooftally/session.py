@@ -1,5 +1,7 @@
 """A Spark session for the command line and for tests. The library works with any session."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -17,13 +19,18 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12"
+if sys.platform == "linux":
+    # Hadoop starts a chmod process for each local file that it writes.
+    _LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
     # Small files are split finely enough to keep every core busy, and small tasks get small pages.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.buffer.pageSize": "4m",
-    # Hadoop starts a chmod process for each local file, and writes a checksum file beside it.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -Djdk.lang.Process.launchMechanism=vfork",
+    # No checksum file beside each local file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
