@@ -4,9 +4,9 @@ Such a list is as long as the calendar at most, however many listings there are.
 application turns it into literal filters, so Spark skips the files of all other days.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import product, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import literal
 from rooftally.schemas import DAY
 
+_EPOCH = date(1970, 1, 1)
+
 
 class Day(NamedTuple):
     """One run: a city on a date."""
@@ -51,16 +53,26 @@ def days_frame(spark: SparkSession, days: Iterable[Day]) -> DataFrame:
 
 
 def on_days(days: Iterable[Day]) -> Column:
-    """A filter for the rows of these days that prunes partitions and Parquet row groups."""
+    """A filter for the rows of these days, at the cost of three set lookups per row.
+
+    The lists of cities and dates skip Parquet row groups. Their combinations are then narrowed to
+    the days themselves, by naming either those or the rest, whichever are fewer.
+    """
     days = set(days)
-    firsts = sorted(day for day in days if day.before not in days)
-    lasts = sorted(day for day in days if day.after not in days)
-    # Cities mostly run on the same dates, so a few stretches of dates cover years of them all.
-    stretches = defaultdict(list)
-    for first, last in zip(firsts, lasts):
-        stretches[first.date, last.date].append(first.city)
+    if not days:
+        return F.lit(False)
+    cities, dates = sorted({day.city for day in days}), sorted({day.date for day in days})
     terms = [
-        f"snapshot_date BETWEEN DATE'{start}' AND DATE'{end}' AND city IN ({', '.join(map(literal, cities))})"
-        for (start, end), cities in stretches.items()
+        _is_in("city", map(literal, cities)),
+        _is_in("snapshot_date", (f"DATE'{value}'" for value in dates)),
     ]
-    return F.expr(" OR ".join(terms) or "false")
+    if rest := set(starmap(Day, product(cities, dates))) - days:
+        named = min(days, rest, key=len)
+        keys = (literal(f"{(day.date - _EPOCH).days}/{day.city}") for day in sorted(named))
+        is_named = _is_in("concat(string(unix_date(snapshot_date)), '/', city)", keys)
+        terms.append(is_named if named is days else f"NOT {is_named}")
+    return F.expr(" AND ".join(terms))
+
+
+def _is_in(value: str, literals: Iterable[str]) -> str:
+    return f"{value} IN ({', '.join(literals)})"
