@@ -156,14 +156,17 @@ def _name_key(name: Column) -> Column:
 
 def _first_and_last_rows(listings: DataFrame, runs: DataFrame) -> DataFrame:
     fields = [*HOME_FIELDS, "gross_area", "total_price"]
+    # Folding a listing's unchanged days by hashing leaves few rows for the aggregate that must sort.
     return (
         finished_rows(listings, runs)
+        .groupBy(*BY_LISTING, *fields)
+        .agg(F.min("snapshot_date").alias("since"), F.max("snapshot_date").alias("through"))
         .groupBy(BY_LISTING)
         .agg(
-            F.min("snapshot_date").alias("first_seen"),
-            F.max("snapshot_date").alias("last_seen"),
-            F.min_by(F.struct(*fields), "snapshot_date").alias("first"),
-            F.max_by(F.struct(*fields), "snapshot_date").alias("last"),
+            F.min("since").alias("first_seen"),
+            F.max("through").alias("last_seen"),
+            F.min_by(F.struct(*fields), "since").alias("first"),
+            F.max_by(F.struct(*fields), "through").alias("last"),
         )
     )
 

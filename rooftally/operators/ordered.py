@@ -1,7 +1,6 @@
 """Running totals and exact medians for groups too large for one task."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from rooftally.operators.joins import lookup
 from rooftally.sources.scratch import materialize
 
-# The most rows of one group whose values a task may hold to find their median.
-MEDIAN_ROWS = 20_000
+# The most rows of one group that a task may sort to find their median.
+MEDIAN_ROWS = 50_000
 
 # Median buckets per factor of e, so that a bucket spans 0.1% of its values.
 _BUCKETS_PER_LOG_UNIT = 1000
@@ -49,59 +48,61 @@ def aggregate_with_median(
     group: Sequence[str],
     value: str,
     *aggregates: Column,
+    weight: str = "1",
     rows_per_task: int = MEDIAN_ROWS,
 ) -> DataFrame:
     """Group rows, giving the exact ``median`` of a decimal column beside the other aggregates.
 
     The groups are counted first. A small one is sorted in a task. For a large one, a histogram
     finds a narrow range around the median and all values are clamped to it, which cannot move the
-    median and leaves only a few distinct values to count.
+    median and leaves only a few distinct values to sort.
 
-    Keys and values must not be null. ``rows`` is read several times, so materialize it first.
+    A row stands for ``weight`` equal values. Keys and values must not be null. ``rows`` is read
+    several times, so materialize it first.
     """
-    group = list(group)
-    decimal = rows.schema[value].dataType
-    units = (F.col(value) * 10**decimal.scale).cast("bigint")
-    median = F.col("_middle") * Decimal(5).scaleb(-decimal.scale - 1)
-    median = median.cast(f"decimal({decimal.precision + 1},{decimal.scale + 1})")
-
-    counted = rows.groupBy(group).agg(F.count("*").alias("_rows"), *aggregates)
-    large = materialize(counted.where(F.col("_rows") > rows_per_task))
+    group, decimal = list(group), rows.schema[value].dataType
+    rows = rows.selectExpr("*", f"{weight} AS _weight", f"{value} AS _low", f"{value} AS _high")
+
+    counted = rows.groupBy(group).agg(F.count("*").alias("_rows"))
+    large = materialize(counted.where(F.col("_rows") > rows_per_task).select(group))
     if large.isEmpty():
-        groups = _small_groups(rows, group, units, aggregates)
+        groups = _middle_range(rows, group, *aggregates)
     else:
-        sizes = large.select(*group, "_rows")
-        values = lookup(rows.select(*group, units.alias("_units")), sizes, group)
-        small = _small_groups(lookup(rows, sizes, group, "anti"), group, units, aggregates)
-        groups = small.unionByName(large.drop("_rows").join(_middle_of_large_groups(values, group), group))
-    return groups.select(*group, median.alias("median"), *groups.drop(*group, "_middle").columns)
-
-
-def _small_groups(rows: DataFrame, group: list[str], units: Column, aggregates: Sequence[Column]) -> DataFrame:
-    """The aggregates, and as ``_middle`` the sum of the two middle values, which may be one row."""
-    # Spark sorts the rows of such an aggregate by group, which a leading hash makes cheap.
-    listed = rows.groupBy(F.xxhash64(*group).alias("_hash"), *group).agg(
-        F.sort_array(F.collect_list(units)).alias("_sorted"), *aggregates
+        of_large = lookup(rows, large, group, "semi")
+        bucket = F.expr(f"floor(asinh(double({value}) * {10**decimal.scale}) * {_BUCKETS_PER_LOG_UNIT})")
+        ranges = _middle_range(_pooled(of_large, group, bucket), group)
+        bounded = lookup(rows, ranges.selectExpr(*group, "_low AS _from", "_high AS _to"), group)
+        clamped = _pooled(bounded, group, F.expr(f"least(greatest({value}, _from), _to)"))
+        middles = _middle_range(clamped.withColumns(dict.fromkeys(["_low", "_high"], F.col("_pool"))), group)
+        if aggregates:
+            middles = middles.join(of_large.groupBy(group).agg(*aggregates), group)
+        groups = _middle_range(lookup(rows, large, group, "anti"), group, *aggregates).unionByName(middles)
+
+    median = f"CAST((_low + _high) * 0.5 AS decimal({decimal.precision + 1},{decimal.scale + 1})) AS median"
+    return groups.selectExpr(*group, median, f"* EXCEPT ({', '.join(group)}, _low, _high)")
+
+
+def _pooled(rows: DataFrame, group: list[str], pool: Column) -> DataFrame:
+    """One row per group and ``_pool`` of neighbouring values."""
+    return rows.groupBy(*group, pool.alias("_pool")).agg(
+        F.expr("sum(_weight) AS _weight"), F.expr("min(_low) AS _low"), F.expr("max(_high) AS _high")
     )
-    middle = F.expr("_sorted[int((size(_sorted) - 1) div 2)] + _sorted[int(size(_sorted) div 2)]")
-    return listed.withColumn("_middle", middle).drop("_hash", "_sorted")
-
-
-def _middle_of_large_groups(values: DataFrame, group: list[str]) -> DataFrame:
-    """Each group's ``_middle``, from ``_units`` and the group's number of ``_rows``."""
-
-    def middle_range(counts: DataFrame, bucket: Column) -> DataFrame:
-        through = F.sum("_size").over(Window.partitionBy(group).orderBy("_bucket"))
-        return (
-            counts.groupBy(*group, "_rows", bucket.alias("_bucket"))
-            .agg(F.sum("count").alias("_size"), F.min("_units").alias("_low"), F.max("_units").alias("_high"))
-            .withColumn("_through", through)
-            .where("2 * (_through - _size) <= _rows AND 2 * _through >= _rows")
-            .groupBy(group)
-            .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
-        )
 
-    counts = materialize(values.groupBy(*group, "_rows", "_units").count())
-    ranges = middle_range(counts, F.floor(F.asinh("_units") * _BUCKETS_PER_LOG_UNIT))
-    clamped = lookup(counts, ranges, group).withColumn("_units", F.expr("least(greatest(_units, _low), _high)"))
-    return middle_range(clamped, F.col("_units")).selectExpr(*group, "_low + _high AS _middle")
+
+def _middle_range(rows: DataFrame, group: list[str], *aggregates: Column) -> DataFrame:
+    """For each group, from ``_low`` to ``_high`` over the one or two rows that hold its middle."""
+    by_value = Window.partitionBy(group).orderBy("_low")
+    weights = {
+        name: F.sum("_weight").over(by_value.rowsBetween(Window.unboundedPreceding, end))
+        for name, end in (("_through", Window.currentRow), ("_total", Window.unboundedFollowing))
+    }
+    is_middle = "2 * (_through - _weight) <= _total AND 2 * _through >= _total"
+    return (
+        rows.withColumns(weights)
+        .groupBy(group)
+        .agg(
+            F.expr(f"min(if({is_middle}, _low, NULL)) AS _low"),
+            F.expr(f"max(if({is_middle}, _high, NULL)) AS _high"),
+            *aggregates,
+        )
+    )

@@ -116,21 +116,25 @@ def days_of_supply(prices: DataFrame, district_deals: DataFrame) -> DataFrame:
 
 def price_rollup(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Daily supply and prices of each city, district, sub-area and community."""
-    rows = snapshots(listings, runs, *PLACE_LEVELS, "total_price", "gross_area").drop("listing_id")
+    group = [*DAY, "depth", *PLACE_LEVELS]
+    # Asking prices are round, so counting equal ones leaves few rows of even the largest place.
     # Names below a level are blank while grouping, because the groups are also join keys.
-    by_level = (
-        materialize(rows)
+    prices = (
+        snapshots(listings, runs, *PLACE_LEVELS, "total_price", "gross_area")
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(PLACE_LEVELS)))))
         .withColumns(_names_down_to_depth(otherwise=F.lit("")))
+        .groupBy(*group, "total_price")
+        .agg(F.count("*").alias("homes"), F.sum("gross_area").alias("areas"))
     )
     groups = aggregate_with_median(
-        by_level,
-        [*DAY, "depth", *PLACE_LEVELS],
+        materialize(prices),
+        group,
         "total_price",
-        F.count("*").alias("listing_count"),
-        avg_unit_price(),
+        F.sum("homes").alias("listing_count"),
+        avg_unit_price("total_price * CAST(homes AS decimal(12,0))", "areas"),
         F.min("total_price").alias("min_price"),
         F.max("total_price").alias("max_price"),
+        weight="homes",
     )
     return groups.withColumns(_names_down_to_depth(otherwise=F.lit(None))).select(
         *DAY,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.numbers import YUAN_PER_PRICE_UNIT, avg_unit_price, hundredths, price_per_m2
 from rooftally.functions.text import NO_DATA, trim
-from rooftally.operators.calendar import IS_PRICED, current_listings, snapshots
+from rooftally.operators.calendar import IS_PRICED, current_listings, finished_rows
 from rooftally.operators.joins import lookup
 from rooftally.operators.ordered import aggregate_with_median, running_totals
 from rooftally.schemas import COMMUNITY, LISTING, LISTING_DAY
@@ -80,23 +80,20 @@ def price_outliers(listings: DataFrame, runs: DataFrame, factor: int = 2, min_pe
     """The listings whose price per m² is off their community's median that day by over ``factor``."""
     peers = [*COMMUNITY, "snapshot_date"]
     rate = price_per_m2(hundredths("total_price"), hundredths("gross_area"))
-    fields = ["district", "community", "total_price", "gross_area"]
-    rows = snapshots(listings.where(IS_PRICED), runs, *fields)
-    rows = materialize(rows.select(*peers, "listing_id", rate.alias("price_per_m2")))
-    # A community whose prices all lie within the factor of each other needs no median.
+    rows = finished_rows(listings.where(IS_PRICED), runs).select(*peers, "listing_id", rate.alias("price_per_m2"))
+    # Most communities are too small or too even to have an outlier. Copies cannot hide one from
+    # this test, so only the rows of the others need to be shuffled.
     spread = (
         rows.groupBy(peers)
-        .agg(
-            F.count("*").alias("peer_count"),
-            (F.max("price_per_m2") > F.min("price_per_m2") * factor).alias("is_spread"),
-        )
-        .where(f"is_spread AND peer_count >= {min_peers:d}")
+        .agg(F.expr(f"count(*) >= {min_peers:d} AND max(price_per_m2) > min(price_per_m2) * {factor} AS is_spread"))
+        .where("is_spread")
     )
-    suspects = materialize(lookup(rows, spread, peers))
+    suspects = materialize(lookup(rows, spread, peers, "semi").distinct())
+    medians = aggregate_with_median(suspects, peers, "price_per_m2", F.count("*").alias("peer_count"))
     direction = f"""CASE WHEN price_per_m2 > median * {factor} THEN 'high'
                          WHEN price_per_m2 * {factor} < median THEN 'low' END AS direction"""
     return (
-        lookup(suspects, aggregate_with_median(suspects, peers, "price_per_m2"), peers)
+        lookup(suspects, medians.where(F.col("peer_count") >= min_peers), peers)
         .selectExpr(*LISTING_DAY, "price_per_m2", "median AS median_per_m2", "peer_count", direction)
         .where("direction IS NOT NULL")
     )

@@ -55,7 +55,8 @@ def test_broadcasting_goes_by_measured_bytes_not_rows(spark):
 
 
 @pytest.mark.parametrize("rows_per_task", [0, 50, 10**6])
-def test_medians_are_exact_for_groups_of_any_size(spark, rows_per_task):
+@pytest.mark.parametrize("counted_first", [False, True])
+def test_medians_are_exact_for_groups_of_any_size(spark, rows_per_task, counted_first):
     random = Random(5)
     draws = [
         lambda: random.randint(-(10**11), 10**11),
@@ -65,7 +66,8 @@ def test_medians_are_exact_for_groups_of_any_size(spark, rows_per_task):
     sizes = (1, 2, 51, 400, 401)
     groups = dict(enumerate([Decimal(draw()) / 100 for _ in range(size)] for draw in draws for size in sizes))
     rows = spark.createDataFrame([(key, v) for key, group in groups.items() for v in group], "key int, v decimal(12,2)")
-    medians = ordered.aggregate_with_median(rows, ["key"], "v", F.max("v"), rows_per_task=rows_per_task)
+    rows, weight = (rows.groupBy("key", "v").count(), "count") if counted_first else (rows, "1")
+    medians = ordered.aggregate_with_median(rows, ["key"], "v", F.max("v"), weight=weight, rows_per_task=rows_per_task)
     assert {key: tuple(rest) for key, *rest in medians.collect()} == {
         key: (statistics.median(group), max(group)) for key, group in groups.items()
     }
