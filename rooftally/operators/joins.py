@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from rooftally.sources.files import planned_bytes
 from rooftally.sources.scratch import materialize
 
 # The session setting for the largest table, in measured bytes, that may be broadcast.
@@ -72,8 +73,7 @@ def join_dimension(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
     Its files are nearly always so small that it can be broadcast without a job to measure it.
     """
-    planned_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if planned_bytes * _COMPRESSION <= _broadcast_limit(table):
+    if planned_bytes(table) * _COMPRESSION <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
 

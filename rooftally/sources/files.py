@@ -1,6 +1,6 @@
-"""Looking at folders on whichever file system Spark reads: local, HDFS or an object store."""
+"""Looking at files on whichever file system Spark reads: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -17,6 +17,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def planned_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which it takes from the files without a job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

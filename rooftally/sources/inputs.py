@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally import schemas
-from rooftally.sources.files import is_folder
+from rooftally.sources.files import is_folder, planned_bytes
+
+_SMALL_CAPTURE_BYTES = 1 << 30
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
     """A scan of pages in enough partitions to keep the cores busy.
 
-    HTML compresses so well that a small capture fits in far fewer file splits than there are
-    cores. Only then are the pages shuffled.
+    HTML compresses so well that a small capture can fit in far fewer row groups than there are
+    cores. Only then are the pages shuffled; a large capture is parsed where it is read.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() * 2 > cores else pages.repartition(cores, "url")
+    if planned_bytes(pages) > _SMALL_CAPTURE_BYTES:
+        return pages
+    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism)
 
 
 def _table(name: str, description: str) -> property:
