@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,6 +18,8 @@ _SETTINGS = {
     # loader of its own to compile them against.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Most aggregates here have about a group per row, so a small first-level map only adds code.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12"
@@ -30,6 +33,8 @@ _LOCAL_SETTINGS = {
     # Small files are split finely enough to keep every core busy, and small tasks get small pages.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.buffer.pageSize": "4m",
+    # Listing a local folder is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     # No checksum file beside each local file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }

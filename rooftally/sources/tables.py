@@ -18,6 +18,9 @@ from rooftally.schemas import Schema, ddl
 from rooftally.sources.files import child_names
 from rooftally.sources.scratch import materialize
 
+# Spark reads the folder of an empty text as a null, and a city is never null.
+STORED_CITY = "coalesce(city, '') AS city"
+
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -71,7 +74,8 @@ class _Table:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).format(self.file_format)
         reader = reader.options(basePath=self.path, **self.read_options)
-        return reader.load([f"{self.path}/{name}" for name in folders]).selectExpr(*self.schema)
+        columns = [STORED_CITY if name == "city" else name for name in self.schema]
+        return reader.load([f"{self.path}/{name}" for name in folders]).selectExpr(*columns)
 
     def _real(self, rows: DataFrame) -> DataFrame:
         required = next(name for name in self.schema if name not in self.partition_by)

@@ -76,10 +76,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def add_file(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
-    """Let more rows arrive in an input table."""
+    """Let more rows arrive in an input table, all at once, because a stream may be watching it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid4().hex}.parquet")
+    hidden = table / f".{uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(table / hidden.name[1:])
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
