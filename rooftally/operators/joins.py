@@ -45,15 +45,21 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a table with few rows per key.
 
-    The table is computed once and measured. A small one is broadcast. A large one is joined by a
-    shuffle in which the rows of each hot key are salted over several tasks, and only that key's
-    table rows are copied to them. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    The table is computed once and measured. A small one is broadcast, and a large one is joined by
+    :func:`salted_join`. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    keys = list(keys)
     table = materialize(table)
     if _is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by a shuffle in which the rows of each hot key are spread over several tasks.
+
+    Only that key's table rows are copied to them. ``rows`` is read twice, first to count its keys.
+    """
+    keys = list(keys)
     hot = F.broadcast(_hot_keys(rows, keys))
     tasks = F.coalesce("_tasks", F.lit(1))
     # The partition number spreads copies of one row, and unlike a random salt survives a retry.

@@ -17,6 +17,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    (file_system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def planned_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which it takes from the files without a job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
