@@ -12,9 +12,10 @@ AXES = ("x", "y", "z")
 def position(lng: str, lat: str) -> Column:
     """A point as ``struct<x, y, z>`` in metres from the earth's centre.
 
-    A grid over these coordinates needs no special case at the poles or the date line.
+    A grid over these coordinates needs no special case at the poles or the date line. A pole is one
+    position, whatever longitude comes with it.
     """
-    from_axis = f"{EARTH_RADIUS_M} * cos(radians({lat}))"
+    from_axis = f"if(abs({lat}) % 180 = 90, 0, {EARTH_RADIUS_M} * cos(radians({lat})))"
     return F.expr(
         f"""struct({from_axis} * cos(radians({lng})) AS x,
                    {from_axis} * sin(radians({lng})) AS y,

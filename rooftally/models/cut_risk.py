@@ -30,8 +30,10 @@ _FEATURES = {
     "cut_lately": f"if(datediff(snapshot_date, last_cut) < {HORIZON_DAYS}, 1.0D, 0.0D)",
 }
 
-# A little smoothing keeps the fit finite where a group has only one outcome.
-_SHARE_CUT = "(sum(cut) + 0.01D) / (sum(examples) + 0.1D) AS share_cut"
+# The prior: a tenth of an example, of which a tenth is a cut. It is added to every group of examples,
+# which keeps the fit finite where a group has only one outcome.
+_PRIOR_WEIGHT = _PRIOR_SHARE = 0.1
+_SHARE_CUT = f"(sum(cut) + {_PRIOR_WEIGHT * _PRIOR_SHARE}D) / (sum(examples) + {_PRIOR_WEIGHT}D) AS share_cut"
 
 
 def predict(listings: DataFrame, runs: DataFrame, cutoff: date) -> DataFrame:
@@ -81,11 +83,13 @@ def roc_area(predictions: DataFrame) -> DataFrame:
 
 def _score(rows: DataFrame, counted: DataFrame) -> DataFrame:
     weight = F.sum("examples").alias("weight")
-    examples = materialize(counted.groupBy(*_FEATURES).agg(weight, F.expr(_SHARE_CUT)))
-    if examples.count() <= len(_FEATURES):
-        # Too little history to learn from: assume that each seller keeps the pace so far.
-        daily = F.expr("least(0.01 + cut_rate / 40, 1)")
-        return rows.withColumn("chance", 1 - F.pow(1 - daily, HORIZON_DAYS))
+    examples = counted.groupBy(*_FEATURES).agg(weight, F.expr(_SHARE_CUT))
+    # The prior also stands at the origin and one step along each feature, so that the regression has
+    # a single solution however few the examples are.
+    anchors = rows.sparkSession.range(-1, len(_FEATURES), numPartitions=1).selectExpr(
+        *[f"double(id = {axis})" for axis in range(len(_FEATURES))], f"{_PRIOR_WEIGHT}D", f"{_PRIOR_SHARE}D"
+    )
+    examples = materialize(examples.union(anchors))
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="share_cut", weightCol="weight", predictionCol="chance", regParam=0.001
@@ -101,7 +105,7 @@ def _at_typical_level(scores: DataFrame, counted: DataFrame) -> DataFrame:
     that for a habit of each, and would expect too many cuts afterwards.
     """
     weeks = counted.groupBy("snapshot_date").agg(F.expr(_SHARE_CUT))
-    typical = weeks.agg(F.median("share_cut")).first()[0]
+    typical = weeks.agg(F.median("share_cut")).first()[0] or _PRIOR_SHARE
     expected = scores.agg(F.avg("chance")).first()[0] or typical
     factor = typical / (1 - typical) * (1 - expected) / expected
     chance = F.col("chance")

@@ -12,18 +12,12 @@ from rooftally.sources.scratch import materialize
 
 FEATURES = ["log_price", "log_area"]
 
-# The side of the cells into which homes are pooled for the fit, in standard deviations.
-_CELL = 0.02
-
-# With fewer cells per segment than this, pooling would blur the segments.
-_MIN_CELLS_PER_SEGMENT = 50
-
 
 def assign(listings: DataFrame, runs: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Give each priced current listing a ``segment``, found over all cities together.
 
-    K-means runs on a fine grid weighted by its homes, so its many passes do not grow with them.
-    Each home then goes to the nearest centre.
+    K-means runs on all distinct points, each weighted by its homes. Every home then goes to the
+    nearest centre.
     """
     homes = materialize(
         current_listings(listings.where(IS_PRICED), runs, "total_price", "gross_area").selectExpr(
@@ -38,17 +32,13 @@ def assign(listings: DataFrame, runs: DataFrame, segments: int = 8, seed: int =
         for name, (mean, spread) in zip(FEATURES, moments)
     ]
 
-    points = _pool(homes, scaled, [F.floor(axis / _CELL) for axis in scaled])
-    size = points.count()
-    if size < segments * _MIN_CELLS_PER_SEGMENT:
-        points = _pool(homes, scaled, scaled)
-        size = points.count()
-    if size < 2:
+    features = array_to_vector(F.array(*scaled)).alias("features")
+    points = materialize(homes.groupBy(FEATURES).agg(F.count("*").alias("homes")).select(features, "homes"))
+    if points.count() < 2:
+        # There is nothing to tell apart.
         return homes.withColumn("segment", F.lit(0))
-
     k_means = KMeans(k=segments, weightCol="homes", predictionCol="segment", seed=seed, maxIter=100, tol=0.01)
-    located = homes.withColumn("features", array_to_vector(F.array(*scaled)))
-    return k_means.fit(points).transform(located).drop("features")
+    return k_means.fit(points).transform(homes.select("*", features)).drop("features")
 
 
 def describe(assigned: DataFrame) -> DataFrame:
@@ -57,9 +47,3 @@ def describe(assigned: DataFrame) -> DataFrame:
         F.count("*").alias("listing_count"), *[F.avg(name).alias(name) for name in FEATURES]
     )
     return centres.selectExpr("*", "exp(log_price) AS unit_price", "exp(log_area) AS gross_area")
-
-
-def _pool(homes: DataFrame, scaled: list, cell: list) -> DataFrame:
-    centre = array_to_vector(F.array(*[F.avg(axis) for axis in scaled])).alias("features")
-    pooled = homes.groupBy(F.struct(*cell).alias("cell")).agg(centre, F.count("*").alias("homes"))
-    return materialize(pooled.drop("cell"))

@@ -168,7 +168,7 @@ def _near_cells(cores: DataFrame, side: float, reach: float, points_per_cell: in
 
     Two neighbouring cells are tried on a few of their points. If no two of those are near and the
     cells have more, both are halved and the halves that are close enough are tried in turn, so
-    every point is accounted for.
+    every point is accounted for. Equal positions count once, so the halving comes to an end.
     """
     points = materialize(cores.select("city", "node", "at").distinct())
     cells = _cell_points(points, side, points_per_cell)
@@ -209,8 +209,7 @@ def _cell_points(points: DataFrame, side: float, limit: int) -> DataFrame:
         .groupBy("city", "node", "cell")
         .agg(
             F.expr(f"collect_list(if(nth <= {limit:d}, at, NULL)) AS points"),
-            # Points less than a micrometre apart are the same place written in two ways.
-            ((F.count("*") > limit) & F.lit(side > 1e-6)).alias("has_more"),
+            (F.count("*") > limit).alias("has_more"),
         )
         .withColumn("parent", parent)
     )

@@ -135,8 +135,20 @@ def test_the_cut_risk_labels_by_later_rows_but_never_learns_from_them(spark, dat
     assert_same_rows(scored.drop("was_cut"), blind.drop("was_cut"))
 
 
-def test_segments_are_tight_and_all_used(spark, large_dir, warehouse):
-    homes = estimates.market_segments(spark, large_dir, warehouse.root).toPandas()
+def test_even_on_three_listings_the_cut_risk_learns_from_the_others(spark, tmp_path):
+    def chance(folder: str, later_price: str) -> float:
+        prices = {1: "100", 2: later_price, 8: later_price}
+        rows = [listing(on, n, price if n else "100") for on, price in prices.items() for n in range(3)]
+        scored = estimates.price_cut_risk(spark, write_tables(tmp_path / folder, listings=rows, runs=runs(1, 2, 8, 15)))
+        return scored.where("listing_id = 0").first().cut_probability
+
+    assert chance("steady", "100") < 0.05 and chance("cutting", "90") > 0.3
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_tight_and_all_used(spark, data_root, warehouse, scale):
+    folder = str(data_root / scale)
+    homes = estimates.market_segments(spark, folder, warehouse.root).toPandas()
     features = homes[["log_price", "log_area"]]
     scaled = (features - features.mean()) / features.std(ddof=0)
     centres = scaled.groupby(homes.segment).mean()
@@ -144,7 +156,7 @@ def test_segments_are_tight_and_all_used(spark, large_dir, warehouse):
     distances = ((scaled.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == homes.segment).mean() >= 0.95
     assert distances[np.arange(len(homes)), homes.segment].sum() <= 0.3 * (scaled.to_numpy() ** 2).sum()
-    assert sum(row["listing_count"] for row in evaluation(warehouse, "segments")) == len(priced_homes(large_dir))
+    assert sum(row["listing_count"] for row in evaluation(warehouse, "segments")) == len(priced_homes(folder))
 
 
 def test_the_deal_forecast_beats_the_mean_and_ignores_the_week_it_predicts(spark, sample_dir, tmp_path):
