@@ -3,7 +3,8 @@
 Homes that look alike can be a large share of a city, so they are never paired. Their areas are cut
 into cells just over the tolerance wide: homes of one cell always match in area, and homes of the
 cell next to it can be judged by that cell's least and greatest area. A cell is summed up by date
-before any join, so it has a row per calendar day at most, however many homes it holds.
+before any join, so it has a row per calendar day at most, however many homes it holds. The joins
+are also keyed by a period of a few weeks, so that only dates near each other meet.
 """
 
 import unicodedata
@@ -26,6 +27,7 @@ AREA_TOLERANCE = Decimal("0.50")
 
 _TOLERANCE = int(AREA_TOLERANCE * 100)
 _CELL = ["city", "kind", "cell"]
+_PERIOD_DAYS = 32
 
 
 def relisted_homes(listings: DataFrame, runs: DataFrame, max_gap_days: int = 30) -> DataFrame:
@@ -51,10 +53,12 @@ def relisted_homes(listings: DataFrame, runs: DataFrame, max_gap_days: int = 30)
     closest = """array_min(transform(homes, home -> struct(
         abs(home.size - size), home.id AS old_listing_id, home.price AS old_total_price)))"""
     wanted = ["city", "kind", "size", "first_seen"]
+    departures = departures.withColumn("period", _period("last_seen"))
     matches = (
         arrivals.select(*wanted, "cell")
         .distinct()
-        .join(departures.hint("merge"), _CELL)
+        .withColumn("period", _periods(f"first_seen - {max_gap_days:d}", "first_seen"))
+        .join(departures.hint("merge"), [*_CELL, "period"])
         .where(f"datediff(first_seen, last_seen) BETWEEN 1 AND {max_gap_days:d}")
         .where(f"from_below >= size - {_TOLERANCE} OR from_above <= size + {_TOLERANCE}")
         .groupBy(*wanted, "cell")
@@ -94,9 +98,15 @@ def home_clusters(listings: DataFrame, runs: DataFrame, max_gap_days: int = 14)
     starts = points.groupBy(*_CELL, F.expr("first_seen AS start"), F.expr("node AS other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
+    # Cut to a period, all the spans of an island and size that run through it are one row.
+    opens = f"date_from_unix_date(int(period * {_PERIOD_DAYS}))"
+    cut = [f"greatest(first_seen, {opens}) AS first_seen", f"least(until, {opens} + {_PERIOD_DAYS}) AS until"]
     edges = (
-        points.withColumn("cell", F.expr("explode(array(cell - 1, cell + 1))"))
-        .join(starts.hint("merge"), _CELL)
+        points.withColumn("period", _periods("first_seen", "until"))
+        .selectExpr(*_CELL, "period", "node", "size", *cut)
+        .distinct()
+        .withColumn("cell", F.expr("explode(array(cell - 1, cell + 1))"))
+        .join(starts.withColumn("period", _period("start")).hint("merge"), [*_CELL, "period"])
         .where("start BETWEEN first_seen AND until")
         .where(f"size BETWEEN smallest - {_TOLERANCE} AND largest + {_TOLERANCE}")
         .select("city", "node", "other")
@@ -143,6 +153,15 @@ def community_spellings(listings: DataFrame) -> DataFrame:
     )
 
 
+def _period(date: str) -> Column:
+    return F.expr(f"floor(unix_date({date}) / {_PERIOD_DAYS})")
+
+
+def _periods(first: str, last: str) -> Column:
+    """One row for each period that a range of dates touches."""
+    return F.explode(F.sequence(_period(first), _period(last)))
+
+
 def _name_key(name: Column) -> Column:
     # Spark has no Unicode normalisation. This runs once per spelling, not once per row.
     @F.pandas_udf("string")
