@@ -48,9 +48,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _daily(arguments: argparse.Namespace) -> None:
     """Turn newly captured pages into snapshots, reports, trends and digests."""
-    job = DailyJob(*_open(arguments))
-    finished = job.run(redo={day for day in job.captured_days if day.date in arguments.redo})
-    print(f"finished {len(finished)} city-days")
+    job = DailyJob(*_open(arguments), first=arguments.date, last=arguments.date or arguments.through)
+    print(f"finished {len(job.run(arguments.redo))} city-days")
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
@@ -67,6 +66,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Follow an input table as its files arrive."""
     job = STREAM_JOBS[arguments.name](*_open(arguments))
     job.start(arguments.every, arguments.files_per_batch).awaitTermination()
+    if arguments.compact:
+        job.compact()
 
 
 def _open(arguments: argparse.Namespace) -> tuple[Inputs, Warehouse]:
@@ -91,7 +92,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--save", help="new folder for the result, as Parquet")
 
-    job("daily", _daily).add_argument(
+    daily = job("daily", _daily)
+    dates = daily.add_mutually_exclusive_group()
+    dates.add_argument("--date", type=date.fromisoformat, help="run this date alone")
+    dates.add_argument("--through", type=date.fromisoformat, metavar="DATE", help="leave out all later dates")
+    daily.add_argument(
         "--redo", type=date.fromisoformat, nargs="+", default=[], metavar="DATE", help="dates to run again"
     )
     job("backfill", _backfill)
@@ -101,4 +106,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="most new files to take at a time")
+    stream.add_argument("--compact", action="store_true", help="at the end, merge all deltas into the tables")
     return parser

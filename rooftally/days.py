@@ -4,17 +4,19 @@ Such a list is as long as the calendar at most, however many listings there are.
 application turns it into literal filters, so Spark skips the files of all other days.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
 from itertools import product, starmap
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import literal
-from rooftally.schemas import DAY
+from rooftally.schemas import DAY, Schema, ddl
+
+T = TypeVar("T")
 
 _EPOCH = date(1970, 1, 1)
 
@@ -39,6 +41,23 @@ def days_of(frame: DataFrame) -> set[Day]:
     return {Day(*row) for row in frame.select(*DAY).distinct().collect()}
 
 
+def day_sizes(frame: DataFrame) -> dict[Day, int]:
+    """The number of rows on each day that occurs in a frame."""
+    return {Day(city, value): rows for city, value, rows in frame.groupBy(DAY).count().collect()}
+
+
+def by_day(frame: DataFrame, record: Callable[..., T]) -> dict[Day, T]:
+    """A frame with one row per day, as a record of each day's other columns."""
+    rows = [row.asDict() for row in frame.collect()]
+    return {Day(*map(row.pop, DAY)): record(**row) for row in rows}
+
+
+def records_frame(spark: SparkSession, records: Mapping[Day, tuple], schema: Schema) -> DataFrame:
+    """The reverse of :func:`by_day`, for one or more records."""
+    rows = [dict(zip(schema, (*day, *record))) for day, record in records.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), ddl(schema))
+
+
 def newest_days(days: Iterable[Day]) -> set[Day]:
     """Each city's last day."""
     return set({day.city: day for day in sorted(days)}.values())

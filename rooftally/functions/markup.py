@@ -21,6 +21,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -101,22 +102,30 @@ def pick_elements(pages: DataFrame, picks: dict[str, Pick], keep: Sequence[str])
 
     Spark pushes no filter through this step, so filter the pages first.
     """
+    return pick_by_kind(pages.withColumn("kind", F.lit("")), {"": picks}, keep)
+
+
+def pick_by_kind(pages: DataFrame, picks: dict[str, dict[str, Pick]], keep: Sequence[str]) -> DataFrame:
+    """:func:`pick_elements` with its own picks for each ``kind`` of page. Those of other kinds are null."""
     keep = list(keep)
-    bodies = pages.select(*dict.fromkeys([*keep, "html"]))
+    bodies = pages.select(*dict.fromkeys([*keep, "kind", "html"]))
     picked = [
         StructField(name, ArrayType(StringType()) if pick.is_array else StringType())
-        for name, pick in picks.items()
+        for of_kind in picks.values()
+        for name, pick in of_kind.items()
     ]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_page = page_reader(list(picks.values()))
+        readers = {kind: page_reader(list(of_kind.values())) for kind, of_kind in picks.items()}
         for batch in batches:
-            rows = [read_page(html or "") for html in batch["html"].to_pylist()]
+            kinds = batch["kind"].to_pylist()
+            rows = [readers[kind](html or "") for kind, html in zip(kinds, batch["html"].to_pylist())]
             result = batch.select(keep)
-            for index, (name, pick) in enumerate(picks.items()):
-                arrow_type = pa.list_(pa.string()) if pick.is_array else pa.string()
-                values = pa.array([row[index] for row in rows], arrow_type)
-                result = result.append_column(name, values)
+            for wanted, of_kind in picks.items():
+                for index, (name, pick) in enumerate(of_kind.items()):
+                    values = [row[index] if kind == wanted else None for kind, row in zip(kinds, rows)]
+                    arrow_type = pa.list_(pa.string()) if pick.is_array else pa.string()
+                    result = result.append_column(name, pa.array(values, arrow_type))
             yield result
 
     return bodies.mapInArrow(read_batches, StructType(bodies.schema.fields[: len(keep)] + picked))

@@ -14,7 +14,7 @@ from rooftally.operators import discovery
 from rooftally.operators.details import accepted, deciding_captures
 from rooftally.operators.geocoding import with_address
 from rooftally.operators.joins import join_dimension, lookup
-from rooftally.schemas import BY_LISTING_DAY, CAPTURE, DAY, FIGURE, LISTING_DAY
+from rooftally.schemas import BY_LISTING, BY_LISTING_DAY, CAPTURE, DAY, FIGURE, LISTING_DAY, LISTING_FIELDS
 from rooftally.sources.scratch import materialize
 
 
@@ -177,6 +177,38 @@ def removal_causes(
     )
 
 
+def fetch_plan(shown: DataFrame, details: DataFrame, stored: DataFrame) -> DataFrame:
+    """Whether each of ``discovery.shown_prices`` needs its detail page, or can ``reuse`` yesterday's row.
+
+    A row can be reused if the result page shows its price. The day's own pages have no say in that.
+    They only measure the cost: ``stale_fields`` counts the fields that reuse would have got wrong.
+    ``stored`` holds the snapshots of those yesterdays that were not captured.
+    """
+    fields = [name for name in LISTING_FIELDS if name != "url"]
+    row = f"struct({', '.join(fields)})"
+    captures = deciding_captures(accepted(details)).selectExpr(*LISTING_DAY, f"{row} AS today")
+    found = materialize(shown.join(captures.hint("merge"), BY_LISTING_DAY, "left"))
+    earlier = (
+        found.where("today IS NOT NULL")
+        .select(*LISTING_DAY, "today")
+        .union(stored.selectExpr(*LISTING_DAY, row))
+        .groupBy(*BY_LISTING, F.expr("snapshot_date + 1 AS snapshot_date"))
+        .agg(F.any_value("today").alias("yesterday"))
+    )
+    action = """CASE WHEN yesterday IS NULL THEN 'fetch_new'
+                     WHEN shown_price IS NULL THEN 'fetch_unpriced'
+                     WHEN shown_price != yesterday.total_price THEN 'fetch_repriced'
+                     ELSE 'reuse' END AS action"""
+    edits = " + ".join(f"int(today.{name} IS DISTINCT FROM yesterday.{name})" for name in fields)
+    return found.join(earlier.hint("merge"), BY_LISTING_DAY, "left").selectExpr(
+        *LISTING_DAY,
+        "shown_price",
+        "yesterday.total_price AS old_total_price",
+        action,
+        f"if(action = 'reuse' AND today IS NOT NULL, {edits}, NULL) AS stale_fields",
+    )
+
+
 def label_drift(blocks: DataFrame) -> DataFrame:
     """The daily share of captures that show each label, and its change since the day before.
 

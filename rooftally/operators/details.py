@@ -45,7 +45,7 @@ TARIFFS = {"water_tariff": ("商水", "民水"), "power_tariff": ("商电", "民
 
 # Where a detail page shows each value.
 _INFO_BLOCK = first("div", "newwrap baseinform")
-_PICKS = {
+PICKS = {
     "not_found": attribute("class", first("div", "icon-404 icon fl")),
     "price_text": text(first("span", "total")),
     "unit_price_text": text(first("div", "unitPrice")),
@@ -81,9 +81,13 @@ def read_details(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     details = of_kind(pages, "detail", "listing_id").selectExpr("*", "html IS NOT NULL AS has_body")
     keep = [*CAPTURE, "listing_id", "has_body", *carry]
+    return judged(pick_elements(details, PICKS, keep), keep)
+
+
+def judged(picked: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """From ``has_body`` and the :data:`PICKS` of detail pages to their fields and ``reject_reason``."""
     fields = _headline() | _base_attributes() | _utilities() | _transaction_attributes()
-    typed = _with_fields(pick_elements(details, _PICKS, keep), fields)
-    return typed.selectExpr(*keep, *fields, f"{_REJECT_REASON} AS reject_reason")
+    return _with_fields(picked, fields).selectExpr(*keep, *fields, f"{_REJECT_REASON} AS reject_reason")
 
 
 def headlines(pages: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 
 def _pick(pages: DataFrame, names: Sequence[str]) -> DataFrame:
-    picks = {name: (_PICKS | _LABEL_PICKS)[name] for name in names}
+    picks = {name: (PICKS | _LABEL_PICKS)[name] for name in names}
     return pick_elements(of_kind(pages, "detail").where("html IS NOT NULL"), picks, CAPTURE)
 
 

@@ -4,7 +4,7 @@ Days are paired by a frame of ``city``, ``snapshot_date`` and ``yesterday``, the
 with; see :func:`rooftally.operators.calendar.compared_days`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally import schemas
@@ -12,6 +12,7 @@ from rooftally.functions.numbers import hundredths, percent
 from rooftally.operators.calendar import compared_days, finished_rows, run_calendar
 from rooftally.operators.joins import fetch, join_dimension
 from rooftally.schemas import BY_LISTING, BY_LISTING_DAY, DAY, LISTING, LISTING_DAY
+from rooftally.sources.scratch import materialize
 
 # The change that each change table holds.
 TABLE_CHANGE = {"added": "added", "removed": "removed", "drops": "drop", "rises": "rise"}
@@ -60,11 +61,25 @@ def compare(listings: DataFrame, days: DataFrame, *fields: str) -> DataFrame:
     return classified.withColumn("change_pct", F.when(F.isnotnull("change_amount"), change_pct))
 
 
+def fold_unchanged(changes: DataFrame, is_compared: Column) -> DataFrame:
+    """Shrink :func:`compare` with ``gross_area`` to the changes of compared days and one more row per day.
+
+    That row has no listing and stands for all the others. Every row gets the ``homes`` that it puts
+    into today's snapshot, with their summed ``prices`` and ``areas``.
+    """
+    change = F.struct(*[name for name in changes.columns if name not in DAY and "area" not in name])
+    return (
+        changes.groupBy(*DAY, F.when(is_compared & F.expr("change_type != 'unchanged'"), change).alias("change"))
+        .agg(*map(F.expr, ["count(total_price) AS homes", "sum(total_price) AS prices", "sum(gross_area) AS areas"]))
+        .select(*DAY, "change.*", "homes", "prices", "areas")
+    )
+
+
 def full_rows(listings: DataFrame, changes: DataFrame) -> DataFrame:
     """All fields of the listings that changed: today's, or yesterday's for a removal.
 
-    ``changes`` is :func:`compare` with ``unit_price``. Only a few rows in a hundred change, so
-    they are found on narrow columns first and the wide rows are fetched for them alone.
+    ``changes`` is :func:`compare` with ``unit_price``, materialized. Only a few rows in a hundred
+    change, so they are found on narrow columns first and the wide rows are fetched for them alone.
     """
     wanted = changes.where("change_type != 'unchanged'").selectExpr(
         *LISTING,
@@ -89,7 +104,7 @@ def change_table(rows: DataFrame, table: str) -> DataFrame:
 def daily_changes(listings: DataFrame, runs: DataFrame, table: str) -> DataFrame:
     """One :func:`change_table`, for every day that can be compared."""
     changes = compare(listings, compared_days(runs), "unit_price")
-    wanted = changes.where(F.col("change_type") == TABLE_CHANGE[table])
+    wanted = materialize(changes.where(F.col("change_type") == TABLE_CHANGE[table]))
     return change_table(full_rows(listings, wanted), table)
 
 
@@ -118,7 +133,7 @@ def steepest_drops(listings: DataFrame, runs: DataFrame, top: int = 10) -> DataF
         F.desc("change_pct"), F.desc("change_amount"), "listing_id"
     )
     # Spark applies the rank filter before the shuffle too, so a task sends `top` rows per day.
-    ranked = (
+    ranked = materialize(
         compare(listings, compared_days(runs))
         .where("change_type = 'drop' AND total_price > 0")
         .withColumn("drop_rank", F.row_number().over(steepest_first))

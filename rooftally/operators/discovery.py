@@ -6,13 +6,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.markup import attribute, every, first, pick_elements
+from rooftally.functions.markup import attribute, every, first, pick_elements, text
+from rooftally.functions.text import read_as
 from rooftally.functions.urls import SITE, band_url, result_page_url
-from rooftally.operators.joins import lookup
 from rooftally.operators.ordered import running_totals
 from rooftally.operators.overview import district_catalog
 from rooftally.operators.pages import of_kind
-from rooftally.schemas import BY_LISTING_DAY, CAPTURE, DAY, LISTING_DAY
+from rooftally.schemas import BY_LISTING_DAY, CAPTURE, DAY, LISTING_DAY, PRICE
 from rooftally.sources.scratch import materialize
 
 # The site splits a district's search into this many price bands.
@@ -21,8 +21,11 @@ BANDS = 8
 BAND = [*DAY, "slug", "band"]
 PAGE = [*BAND, "page_no"]
 
-# The link of each item on a result page.
-_ITEM_LINKS = attribute("href", every("li", "clear"), first("div", "title"), first("a"))
+# The link of each item on a result page, and the price beside it with the site's unit.
+_ITEMS = every("li", "clear")
+LINK_PICKS = {"hrefs": attribute("href", _ITEMS, first("div", "title"), first("a"))}
+PRICE_PICKS = {"item_prices": text(_ITEMS, first("div", "totalPrice"))}
+_PRICE_UNIT = "万"
 
 # A band may have any number of pages, so they are worked on in blocks of this many.
 _PAGES_PER_BLOCK = 1024
@@ -89,11 +92,24 @@ def read_results(pages: DataFrame) -> DataFrame:
     """
     results = of_kind(pages, "result_page", "slug", "band", "page_no")
     keep = [*CAPTURE, "fetched_at", "slug", "band", "page_no"]
-    return (
-        pick_elements(results, {"hrefs": _ITEM_LINKS}, keep)
-        .selectExpr(*keep, "transform(hrefs, href -> regexp_replace(href, '[^0-9]+', '')) AS digits")
-        .withColumn("ids", F.array_compact(F.transform("digits", _listing_id)))
-    )
+    return with_ids(pick_elements(results, LINK_PICKS, keep))
+
+
+def with_ids(picked: DataFrame) -> DataFrame:
+    """Turn the :data:`LINK_PICKS` of result pages into ``digits`` and ``ids``."""
+    digits = "transform(hrefs, href -> regexp_replace(href, '[^0-9]+', '')) AS digits"
+    ids = F.array_compact(F.transform("digits", _listing_id))
+    return picked.selectExpr("* EXCEPT (hrefs)", digits).withColumn("ids", ids)
+
+
+def with_offers(results: DataFrame) -> DataFrame:
+    """Add ``offers``: the ``ids``, each with the text that :data:`PRICE_PICKS` found for its item."""
+
+    def offer(digits: Column, price: Column) -> Column:
+        listing_id = _listing_id(digits)
+        return F.when(listing_id.isNotNull(), F.struct(listing_id.alias("listing_id"), price.alias("price_text")))
+
+    return results.withColumn("offers", F.array_compact(F.zip_with("digits", "item_prices", offer)))
 
 
 def result_items(results: DataFrame) -> DataFrame:
@@ -109,11 +125,14 @@ def result_items(results: DataFrame) -> DataFrame:
     )
 
 
-def pages_read(results: DataFrame, bands: DataFrame) -> DataFrame:
-    """The ``ids`` of each expected page, from its first capture that has any."""
-    pages = results.groupBy(PAGE).agg(F.expr("min_by(ids, if(size(ids) > 0, attempt, NULL)) AS ids"))
-    searched = lookup(pages, bands.select(*BAND, "position", "pages_expected"), BAND)
-    return searched.where("ids IS NOT NULL AND page_no BETWEEN 1 AND pages_expected").drop("pages_expected")
+def pages_read(results: DataFrame, bands: DataFrame, items: str = "ids") -> DataFrame:
+    """The ``ids`` or ``offers`` of each expected page, from its first capture that has any.
+
+    The bands do not grow with the homes, so adaptive execution broadcasts them or splits a hot one.
+    """
+    pages = results.groupBy(PAGE).agg(F.expr(f"min_by({items}, if(size(ids) > 0, attempt, NULL)) AS {items}"))
+    searched = pages.join(bands.select(*BAND, "position", "pages_expected"), BAND)
+    return searched.where(f"{items} IS NOT NULL AND page_no BETWEEN 1 AND pages_expected").drop("pages_expected")
 
 
 def sightings(results: DataFrame, bands: DataFrame) -> DataFrame:
@@ -128,6 +147,15 @@ def listing_ids(results: DataFrame, bands: DataFrame) -> DataFrame:
     return sightings(results, bands).select(BY_LISTING_DAY).distinct()
 
 
+def shown_prices(results: DataFrame, bands: DataFrame) -> DataFrame:
+    """The distinct IDs of each day, with the ``shown_price`` of the item where the search first meets them."""
+    offers = pages_read(results, bands, "offers").selectExpr("*", "posexplode(offers) AS (place, offer)")
+    firsts = offers.groupBy("offer.listing_id", *DAY).agg(
+        F.expr("min_by(offer.price_text, struct(position, band, page_no, place)) AS price_text")
+    )
+    return firsts.select(*LISTING_DAY, read_as(f"replace(price_text, '{_PRICE_UNIT}')", PRICE).alias("shown_price"))
+
+
 def ranked_listing_ids(results: DataFrame, bands: DataFrame) -> DataFrame:
     """The distinct IDs of each day, numbered in the order in which the search meets them."""
     firsts = (

@@ -1,9 +1,10 @@
 """Giving listings coordinates from the geocoder's stored replies, one lookup per address."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.text import literal, read_as
+from rooftally.functions.markup import first, pick_elements, text
+from rooftally.functions.text import read_as
 from rooftally.operators.joins import join_dimension, lookup
 from rooftally.schemas import COMMUNITY, DEGREES
 from rooftally.sources.scratch import materialize
@@ -32,20 +33,20 @@ def addresses(listings: DataFrame, cities: DataFrame) -> DataFrame:
 def read_replies(replies: DataFrame) -> DataFrame:
     """One row per reply with its ``status`` and, if that is ``ok``, its coordinates.
 
-    The geocoder answers with longitude 0 when it does not know an address.
+    A coordinate is the text of the first such element, read as leniently as any page. The geocoder
+    answers with longitude 0 when it does not know an address.
     """
+    bodies = replies.withColumns(
+        {"has_body": F.isnotnull("body"), "html": F.regexp_replace("body", r"<!\[CDATA\[|\]\]>", "")}
+    )
+    reply, tags = ["address", "attempt", "has_body"], ["lng", "lat"]
     status = """CASE WHEN NOT has_body THEN 'no_body'
                      WHEN lng IS NULL OR lat IS NULL THEN 'unreadable'
                      WHEN lng = 0 THEN 'zero'
                      ELSE 'ok' END"""
     return (
-        replies.select(
-            "address",
-            "attempt",
-            F.isnotnull("body").alias("has_body"),
-            _coordinate("lng"),
-            _coordinate("lat"),
-        )
+        pick_elements(bodies, {tag: text(first(tag)) for tag in tags}, reply)
+        .select(*reply, *[read_as(tag, DEGREES).alias(tag) for tag in tags])
         .distinct()
         .withColumn("status", F.expr(status))
         .selectExpr(
@@ -92,11 +93,3 @@ def _first_good(read: DataFrame) -> DataFrame:
         F.min_by("lng", good_attempt).alias("lng"),
         F.min_by("lat", good_attempt).alias("lat"),
     )
-
-
-def _coordinate(tag: str) -> Column:
-    comments_and_wrappers = literal(r"(?s)<!--.*?(?:-->|\z)|<!\[CDATA\[|\]\]>")
-    content = f"regexp_replace(body, {comments_and_wrappers}, '')"
-    # Only the first such element counts, and only if it is closed: a cut-off number is wrong.
-    element = literal(rf"<{tag}(?:\s[^<>]*+)?/?>(?:([^<]*+)</{tag}\s*>)?")
-    return read_as(f"regexp_extract({content}, {element}, 1)", DEGREES).alias(tag)

@@ -26,10 +26,9 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the few ``wanted`` keys to their wide rows, without copies and without moving the rest.
 
     If the keys measure too large to broadcast, a Bloom filter of them is broadcast instead, and
-    only the rows that pass it are shuffled.
+    only the rows that pass it are shuffled. ``wanted`` is read several times, so materialize it first.
     """
     keys = list(keys)
-    wanted = materialize(wanted)
     if _is_small(wanted):
         return rows.join(F.broadcast(wanted), keys).distinct()
 

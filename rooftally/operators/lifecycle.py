@@ -11,6 +11,9 @@ from rooftally.operators.calendar import finished_rows, run_calendar, snapshots
 from rooftally.operators.joins import join_dimension
 from rooftally.schemas import BY_LISTING, DAY, LISTING, LISTING_DAY
 
+# The sizes of a cut, each with the percentage that it stays below. Any other is large.
+CUT_BANDS = {"small": 2, "medium": 5}
+
 
 def price_moves(listings: DataFrame, runs: DataFrame, *fields: str) -> DataFrame:
     """Each snapshot row with its ``move``: its price less that of the listing's previous row."""
@@ -81,13 +84,16 @@ def survival(listings: DataFrame, runs: DataFrame) -> DataFrame:
     calendar = run_calendar(runs)
     arrivals = calendar.where("yesterday IS NOT NULL").selectExpr("city", "snapshot_date AS first_seen")
     endings = calendar.selectExpr("city", "snapshot_date AS last_seen", "next_run AS ended_on")
+    # Folding a listing's days by hashing leaves few rows for the aggregate that must sort.
     durations = (
         finished_rows(listings, runs)
+        .groupBy(*BY_LISTING, "district")
+        .agg(F.min("snapshot_date").alias("since"), F.max("snapshot_date").alias("through"))
         .groupBy(BY_LISTING)
         .agg(
-            F.min("snapshot_date").alias("first_seen"),
-            F.max("snapshot_date").alias("last_seen"),
-            F.min_by("district", "snapshot_date").alias("district"),
+            F.min("since").alias("first_seen"),
+            F.max("through").alias("last_seen"),
+            F.min_by("district", "since").alias("district"),
         )
         .transform(join_dimension, arrivals, ["city", "first_seen"], "semi")
         .transform(join_dimension, endings, ["city", "last_seen"])
@@ -102,3 +108,37 @@ def survival(listings: DataFrame, runs: DataFrame) -> DataFrame:
     ).withColumn(
         "survival", F.product(F.expr("1 - ended / at_risk")).over(curve.orderBy("duration_days"))
     )
+
+
+def cut_effects(listings: DataFrame, runs: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Per city and size of cut, how many listings are gone ``horizon_days`` after cutting their price.
+
+    A cut's peers are the listings of its district that kept their price that day. ``expected_gone``
+    is how many would have gone at their peers' rate, and ``lift`` the actual number over that. Cuts
+    without peers, or whose later day never finished, are left out.
+    """
+    by_date = Window.partitionBy(BY_LISTING).orderBy("day_no")
+    later = F.count("*").over(by_date.rangeBetween(horizon_days, horizon_days))
+    old_price = F.when(F.lag("day_no").over(by_date) == F.col("day_no") - 1, F.lag("total_price").over(by_date))
+    watched_days = runs.selectExpr("city", f"snapshot_date - {horizon_days:d} AS snapshot_date")
+
+    cut = percent("old_price - total_price", "old_price")
+    size = F.coalesce(*[F.when(cut < limit, name) for name, limit in CUT_BANDS.items()], F.lit("large"))
+    peer_rate = F.max(F.expr("if(cut_band IS NULL, gone / homes, NULL)")).over(Window.partitionBy(*DAY, "district"))
+    return (
+        snapshots(listings, runs, "district", "total_price", "unix_date(snapshot_date) AS day_no")
+        .withColumns({"old_price": old_price, "is_gone": later == 0})
+        .where("total_price > 0 AND total_price <= old_price")
+        .transform(join_dimension, watched_days, DAY, "semi")
+        .groupBy(*DAY, "district", F.when(F.expr("total_price < old_price"), size).alias("cut_band"))
+        .agg(F.count("*").alias("homes"), F.count_if("is_gone").alias("gone"))
+        .withColumn("peer_rate", peer_rate)
+        .dropna(subset=["cut_band", "peer_rate"])
+        .groupBy("city", "cut_band")
+        .agg(
+            F.sum("homes").alias("cut_count"),
+            F.sum("gone").alias("gone_count"),
+            F.expr("sum(homes * peer_rate) AS expected_gone"),
+        )
+        .withColumn("lift", F.try_divide("gone_count", "expected_gone"))
+    )

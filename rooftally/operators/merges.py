@@ -68,8 +68,10 @@ def merge_current(state: DataFrame, listings: DataFrame, days: DataFrame) -> Dat
 def merge_price_versions(state: DataFrame, listings: DataFrame, days: DataFrame) -> DataFrame:
     """One row per stretch of finished days on which a listing asked one price.
 
-    Every new sighting is a stretch of one day. Stretches that touch and have the same price are
-    fused, stored or new, so the result is the same however the days are split into loads.
+    ``state`` holds each listing's latest version only, and the result has that one and those after
+    it, with ``is_latest`` marking the last. Every new sighting is a stretch of one day. Stretches
+    that touch and have the same price are fused, stored or new, so the versions are the same however
+    the days are split into loads.
     """
     stretch = [*LISTING, "total_price", "valid_from", "valid_to"]
     load_start = days.where("day_no = 1").selectExpr("city", "snapshot_date AS load_start")
@@ -86,11 +88,11 @@ def merge_price_versions(state: DataFrame, listings: DataFrame, days: DataFrame)
         F.lag("total_price").over(by_date) == F.col("total_price")
     )
     return (
-        stored.select(stretch)
-        .union(sightings)
+        stored.select(*stretch, "version_no")
+        .unionByName(sightings, allowMissingColumns=True)
         .withColumns(
             {
-                "starts": F.when(continues, 0).otherwise(1),
+                "starts": F.coalesce("version_no", F.when(continues, 0).otherwise(1)),
                 "next_seen": F.lead("valid_from").over(by_date),
             }
         )
@@ -105,5 +107,6 @@ def merge_price_versions(state: DataFrame, listings: DataFrame, days: DataFrame)
             "* EXCEPT (next_seen)",
             """CASE WHEN valid_to = next_seen THEN 'repriced'
                     WHEN valid_to IS NOT NULL THEN 'removed' END AS end_reason""",
+            "next_seen IS NULL AS is_latest",
         )
     )

@@ -1,4 +1,4 @@
-"""Running totals and exact medians for groups too large for one task."""
+"""Running totals, running maxima and exact medians for groups too large for one task."""
 
 from collections.abc import Sequence
 
@@ -43,6 +43,25 @@ def running_totals(
     )
 
 
+def greatest_before(rows: DataFrame, group: Sequence[str], place: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the rows of a group with a smaller ``place``, else null.
+
+    Both are SQL, and ``place`` is an integer that no two rows of a group share. The work is done in
+    blocks of 65,536 places, as in :func:`running_totals`, and ``rows`` is read twice.
+    """
+
+    def earlier(keys: list[str], order: str) -> Column:
+        window = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("_value").over(window)
+
+    block = [*group, "_block"]
+    placed = rows.selectExpr("*", f"{place} AS _place", f"({place}) >> 16 AS _block", f"{value} AS _value")
+    tops = placed.groupBy(block).agg(F.max("_value").alias("_value"))
+    carries = tops.select(*block, earlier(list(group), "_block").alias("_carry"))
+    greatest = F.greatest("_carry", earlier(block, "_place")).alias(name)
+    return placed.join(carries.hint("merge"), block).select(*rows.columns, greatest)
+
+
 def aggregate_with_median(
     rows: DataFrame,
     group: Sequence[str],

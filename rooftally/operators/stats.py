@@ -7,7 +7,7 @@ from rooftally import schemas
 from rooftally.functions.numbers import avg_unit_price, percent, ratio
 from rooftally.operators.calendar import finished_rows, run_calendar, snapshots
 from rooftally.operators.diff import compare
-from rooftally.operators.joins import join_dimension
+from rooftally.operators.joins import join_dimension, lookup
 from rooftally.operators.ordered import aggregate_with_median
 from rooftally.schemas import DAY
 from rooftally.sources.scratch import materialize
@@ -25,12 +25,17 @@ def day_figures(changes: DataFrame, days: DataFrame) -> DataFrame:
     ``changes`` is :func:`~rooftally.operators.diff.compare` of these days with ``gross_area``. A
     day without a ``yesterday`` has null change figures. The means are of rounded percentages.
     """
+    return _day_figures(changes, days, F.count("total_price"), avg_unit_price())
+
+
+def folded_day_figures(folded: DataFrame, days: DataFrame) -> DataFrame:
+    """:func:`day_figures` from :func:`~rooftally.operators.diff.fold_unchanged`."""
+    return _day_figures(folded, days, F.sum("homes"), avg_unit_price("prices", "areas"))
+
+
+def _day_figures(changes: DataFrame, days: DataFrame, supply: Column, price: Column) -> DataFrame:
     totals = changes.groupBy(DAY).agg(
-        F.count("total_price").alias("total_count"),
-        avg_unit_price(),
-        *_change_counts(),
-        _mean_change("drop"),
-        _mean_change("rise"),
+        supply.alias("total_count"), price, *_change_counts(), _mean_change("drop"), _mean_change("rise")
     )
     return days.join(totals, DAY, "left").selectExpr(
         *DAY,
@@ -151,12 +156,14 @@ def price_rollup(listings: DataFrame, runs: DataFrame) -> DataFrame:
 def weekly_districts(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Supply, turnover and price of each district by week, with the move since the week before."""
     days = run_calendar(runs)
+    # Districts go through the comparison as numbers, which Spark can aggregate without sorting.
+    names = materialize(listings.select("district").distinct().withColumn("code", F.monotonically_increasing_id()))
     changes = (
-        compare(listings, days, "district", "gross_area")
+        compare(lookup(listings, names, ["district"]), days, "code", "gross_area")
         .transform(join_dimension, days.select(*DAY, "yesterday"), DAY)
         .selectExpr(
             "city",
-            "coalesce(district, old_district) AS district",
+            "coalesce(code, old_code) AS code",
             "trunc(snapshot_date, 'week') AS week_start",
             "if(total_price IS NULL, NULL, listing_id) AS listing_id",
             "if(yesterday IS NULL, NULL, change_type) AS change_type",
@@ -164,17 +171,16 @@ def weekly_districts(listings: DataFrame, runs: DataFrame) -> DataFrame:
             "gross_area",
         )
     )
-    weeks = changes.groupBy("city", "district", "week_start").agg(
+    weeks = changes.groupBy("city", "code", "week_start").agg(
         F.count_distinct("listing_id").alias("distinct_listings"),
         F.count("total_price").alias("listing_days"),
         *_change_counts(),
         avg_unit_price(),
     )
-    week_before = (
-        Window.partitionBy("city", "district").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    )
+    week_before = Window.partitionBy("city", "code").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     weeks = weeks.withColumn("earlier", F.max("avg_unit_price").over(week_before))
-    return weeks.withColumn("price_change_pct", percent("avg_unit_price - earlier", "earlier")).drop("earlier")
+    weeks = weeks.withColumn("price_change_pct", percent("avg_unit_price - earlier", "earlier"))
+    return weeks.join(names, "code").selectExpr("city", "district", "* EXCEPT (city, district, code, earlier)")
 
 
 def inventory_age(listings: DataFrame, runs: DataFrame) -> DataFrame:

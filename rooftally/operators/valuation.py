@@ -1,4 +1,4 @@
-"""Judging asking prices against other homes of the same community."""
+"""Judging asking prices against other homes of the same community or district."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,8 @@ from rooftally.functions.numbers import YUAN_PER_PRICE_UNIT, avg_unit_price, hun
 from rooftally.functions.text import NO_DATA, trim
 from rooftally.operators.calendar import IS_PRICED, current_listings, finished_rows
 from rooftally.operators.joins import lookup
-from rooftally.operators.ordered import aggregate_with_median, running_totals
-from rooftally.schemas import COMMUNITY, LISTING, LISTING_DAY
+from rooftally.operators.ordered import aggregate_with_median, greatest_before, running_totals
+from rooftally.schemas import COMMUNITY, DAY, LISTING, LISTING_DAY
 from rooftally.sources.scratch import materialize
 
 PREMIUM_ATTRIBUTES = ["layout", "orientation", "floor_band", "decoration", "elevator", "property_use"]
@@ -97,3 +97,28 @@ def price_outliers(listings: DataFrame, runs: DataFrame, factor: int = 2, min_pe
         .selectExpr(*LISTING_DAY, "price_per_m2", "median AS median_per_m2", "peer_count", direction)
         .where("direction IS NOT NULL")
     )
+
+
+def budget_frontier(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The homes of each day and district that no other beats by being as cheap and larger, or as large and cheaper.
+
+    ``next_price`` is the budget that buys more room there, and ``city_best`` tells whether nothing in
+    the whole city beats the home. Homes are never paired: each price keeps its largest area, and a
+    running maximum over the prices does the rest.
+    """
+    district, price = [*DAY, "district"], hundredths("total_price")
+    offer = ["total_price", "gross_area"]
+
+    def unbeaten(rows: DataFrame, place: list[str]) -> DataFrame:
+        largest = materialize(rows.groupBy(*place, "total_price").agg(F.max("gross_area").alias("gross_area")))
+        compared = greatest_before(largest, place, price, "gross_area", "for_less")
+        return compared.where("for_less IS NULL OR gross_area > for_less").drop("for_less")
+
+    homes = finished_rows(listings.where(IS_PRICED), runs).select(*LISTING_DAY, "district", *offer)
+    steps = materialize(unbeaten(homes, district))
+    frontier = (
+        greatest_before(steps, district, f"-{price}", "-total_price", "next_negated")
+        .join(unbeaten(steps, DAY).withColumn("in_city", F.lit(True)), [*DAY, *offer], "left")
+        .selectExpr(*district, *offer, "-next_negated AS next_price", "in_city IS NOT NULL AS city_best")
+    )
+    return lookup(homes, frontier, [*district, *offer]).select(*homes.columns, "next_price", "city_best").distinct()

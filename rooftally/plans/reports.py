@@ -15,6 +15,9 @@ from rooftally.sources.inputs import Inputs
 from rooftally.sources.scratch import materialize
 from rooftally.sources.warehouse import Warehouse
 
+# A long backfill is reported in passes, which bounds the changes that are looked up at once.
+DATES_PER_PASS = 64
+
 
 def affected_days(changed: Set[Day], finished: Set[Day]) -> set[Day]:
     """The finished days whose reports depend on the changed ones: themselves and the next."""
@@ -60,8 +63,15 @@ def write_reports(
     A day is compared if the day before it is in ``finished``. Without ``site`` figures, the days
     keep those that they have in the warehouse.
     """
-    if not days:
-        return
+    dates = sorted({day.date for day in days})
+    for start in range(0, len(dates), DATES_PER_PASS):
+        in_pass = set(dates[start : start + DATES_PER_PASS])
+        _write_pass(warehouse, listings, {day for day in days if day.date in in_pass}, finished, site)
+
+
+def _write_pass(
+    warehouse: Warehouse, listings: DataFrame, days: Set[Day], finished: Set[Day], site: DataFrame | None
+) -> None:
     spark = warehouse.spark
     compared = {day for day in days if day.before in finished}
     pairs = days_frame(spark, compared).selectExpr("*", "snapshot_date - 1 AS yesterday")
@@ -70,11 +80,12 @@ def write_reports(
         site = warehouse.stats.read(days).select(*DAY, *schemas.SITE_FIGURES)
 
     listings = listings.where(on_days(needed_days(days, finished)))
-    changes = materialize(diff.compare(listings, pairs, "unit_price", "gross_area"))
-    figures = stats.daily_stats(stats.day_figures(changes, pairs), site)
+    changes = diff.compare(listings, pairs, "unit_price", "gross_area")
+    changes = materialize(diff.fold_unchanged(changes, on_days(compared)))
+    figures = stats.daily_stats(stats.folded_day_figures(changes, pairs), site)
 
     def write_change_tables() -> None:
-        rows = materialize(diff.full_rows(listings, changes.where(on_days(compared))))
+        rows = materialize(diff.full_rows(listings, changes))
         writes = [
             partial(table.replace, diff.change_table(rows, name), days)
             for name, table in warehouse.changes.items()
@@ -85,31 +96,31 @@ def write_reports(
 
 
 def update_history(
-    warehouse: Warehouse, sheets: DataFrame, daily: DataFrame, days: Collection[Day]
+    warehouse: Warehouse, sheets: DataFrame, daily: DataFrame, days: Set[Day], from_pages: Set[Day] = frozenset()
 ) -> None:
     """Upsert the days' statistics into the history, which a city starts from its old sheets."""
-    warehouse.history.seed(history.sheet_stats(sheets).withColumn("source", F.lit("sheet")))
-    warehouse.history.replace(daily.withColumn("source", F.lit("computed")), days)
+    source = F.when(on_days(days & from_pages), "pages").otherwise("computed")
+    start = history.sheet_stats(sheets).withColumn("source", F.lit("sheet"))
+    warehouse.history.replace(daily.withColumn("source", source), days, start)
 
 
 def update_district_history(
     warehouse: Warehouse, sheets: DataFrame, prices: DataFrame, days: Collection[Day]
 ) -> None:
     """Upsert the days' district prices likewise. A day replaces that of the sheets whole."""
-    warehouse.district_history.seed(history.sheet_district_prices(sheets))
-    warehouse.district_history.replace(prices, days)
+    warehouse.district_history.replace(prices, days, history.sheet_district_prices(sheets))
 
 
-def publish(warehouse: Warehouse, sheets: DataFrame, catalogue: DataFrame, days: Set[Day]) -> None:
+def publish(
+    warehouse: Warehouse, sheets: DataFrame, catalogue: DataFrame, days: Set[Day], from_pages: Set[Day] = frozenset()
+) -> None:
     """Carry the days' stored snapshots and statistics into the history, trends and digests."""
-    if not days:
-        return
     spark, cities = warehouse.spark, sorted({day.city for day in days})
     in_cities, daily = F.col("city").isin(cities), warehouse.stats.read(days)
-    newest = newest_days(days | days_of(warehouse.history.read().where("source = 'computed'")))
+    newest = newest_days(days | days_of(warehouse.history.read().where("source != 'sheet'")))
 
     def publish_cities() -> None:
-        update_history(warehouse, sheets, daily, days)
+        update_history(warehouse, sheets, daily, days, from_pages)
         trend = history.city_trend(warehouse.history.read().where(in_cities))
         warehouse.city_trend.replace_cities(trend, cities)
 

@@ -10,7 +10,8 @@ from rooftally.days import Day, days_frame, on_days
 from rooftally.operators import merges
 from rooftally.operators.calendar import run_calendar
 from rooftally.operators.joins import join_dimension
-from rooftally.schemas import Schema
+from rooftally.schemas import DAYS, Schema
+from rooftally.sources.scratch import materialize
 from rooftally.sources.warehouse import Warehouse
 
 # How far a city is loaded is kept in its rows, so that it cannot disagree with them after a stop.
@@ -59,15 +60,38 @@ class ListingState:
             .groupBy("city")
             .agg(F.max("snapshot_date").alias("loaded_through"), F.count("*").alias("days_loaded"))
         )
-        self._table.replace_cities(join_dimension(merged, loaded, ["city"]), {day.city for day in new})
+        self._store(join_dimension(merged, loaded, ["city"]), new)
         return new
 
+    def _store(self, merged: DataFrame, days: Set[Day]) -> None:
+        self._table.replace_cities(merged, {day.city for day in days})
+
+
+class PriceVersions(ListingState):
+    """Keeps only each listing's latest version as state. Closed ones are filed under ``valid_to``.
+
+    A load therefore neither reads nor rewrites the files of versions that earlier loads closed.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "latest_price_versions", merges.PRICE_VERSIONS, merges.merge_price_versions)
+        self.closed = warehouse.by_day("closed_price_versions", merges.PRICE_VERSIONS | DAYS)
+
+    def read(self) -> DataFrame:
+        return super().read().where("valid_to IS NULL").unionByName(self.closed.read().drop("snapshot_date"))
+
+    def _store(self, merged: DataFrame, days: Set[Day]) -> None:
+        merged = materialize(merged)
+        # The state says how far a city is loaded, so it goes last: a load that stops is repeated whole.
+        self.closed.replace(merged.withColumn("snapshot_date", F.col("valid_to")).where(on_days(days)), days)
+        super()._store(merged.where("is_latest"), days)
+
 
 def current_listings(warehouse: Warehouse) -> ListingState:
     """One row per listing ever seen, with its latest values and whether it is still on sale."""
     return ListingState(warehouse, "current_listings", merges.CURRENT_LISTINGS, merges.merge_current)
 
 
-def price_versions(warehouse: Warehouse) -> ListingState:
+def price_versions(warehouse: Warehouse) -> PriceVersions:
     """Each listing's asking prices as versions with validity dates."""
-    return ListingState(warehouse, "price_versions", merges.PRICE_VERSIONS, merges.merge_price_versions)
+    return PriceVersions(warehouse)

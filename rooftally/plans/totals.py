@@ -1,12 +1,14 @@
-"""Control totals of stored tables, for checking a run against what it should have written."""
+"""Control totals and summaries of stored tables, for checking a run against what it should have written."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.schemas import DAY, TOTAL
+from rooftally.operators.diff import TABLE_CHANGE
+from rooftally.schemas import BY_LISTING_DAY, DAY, LISTING_DAY, TOTAL
 from rooftally.sources.tables import DayTable
+from rooftally.sources.warehouse import Warehouse
 
 _SUMS = {"price_sum": "total_price", "change_sum": "change_amount"}
 
@@ -34,3 +36,15 @@ def stored_totals(tables: dict[str, DayTable], days: DataFrame) -> DataFrame:
         .fillna(0, ["row_count"])
         .withColumns({name: where_summed(name) for name in _SUMS})
     )
+
+
+def listing_statuses(warehouse: Warehouse) -> DataFrame:
+    """Where each listing of each day is stored: in a change table, or else just ``listed``.
+
+    ``total_price`` is that of the day's snapshot, so it is null for a removal.
+    """
+    rows = warehouse.snapshots.read().selectExpr(*LISTING_DAY, "0 AS place", "total_price")
+    for place, name in enumerate(TABLE_CHANGE, start=1):
+        rows = rows.union(warehouse.changes[name].read().selectExpr(*LISTING_DAY, str(place), "NULL"))
+    status = F.get(F.lit(["listed", *TABLE_CHANGE.values()]), F.max("place"))
+    return rows.groupBy(BY_LISTING_DAY).agg(status.alias("status"), F.max("total_price").alias("total_price"))

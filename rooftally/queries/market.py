@@ -70,3 +70,15 @@ def home_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home behind each listing, so that homes can be counted instead of IDs."""
     inputs = Inputs(spark, data_dir)
     return identity.home_clusters(inputs.listings, inputs.runs)
+
+
+def budget_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest home that each budget buys, day by day, in every district and in the whole city."""
+    inputs = Inputs(spark, data_dir)
+    return valuation.budget_frontier(inputs.listings, inputs.runs)
+
+
+def price_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether listings leave within a week more often after a cut than their uncut neighbours do."""
+    inputs = Inputs(spark, data_dir)
+    return lifecycle.cut_effects(inputs.listings, inputs.runs)

@@ -1,7 +1,12 @@
 """Looking at files on whichever file system Spark reads: local, HDFS or an object store."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark writes in a folder's name for a null or empty value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
@@ -17,6 +22,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of a partition."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
+def partition_value(name: str) -> str:
+    """The text that the name of a partition's folder stands for."""
+    value = name.partition("=")[2]
+    return "" if value == _NO_VALUE else unquote(value)
+
+
+def discard_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not yet taken."""
     (file_system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, new_path)

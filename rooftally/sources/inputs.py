@@ -1,6 +1,6 @@
 """The input tables, as ``<name>.parquet`` files or folders under one path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rooftally import schemas
 from rooftally.sources.files import is_folder, planned_bytes
@@ -51,6 +51,12 @@ class Inputs:
         """The same tables, with the files that have arrived since they were opened."""
         return Inputs(self.spark, self.folder)
 
+    def without_pages(self, condition: Column) -> "Inputs":
+        """The tables as they were before the captures that meet a condition had arrived."""
+        earlier = self.reopened()
+        earlier._opened = {name: self.read(name).where(~condition) for name in ("overview_pages", "listing_pages")}
+        return earlier
+
     def read(self, name: str) -> DataFrame:
         """One table, as it lies in its files."""
         if name not in self._opened:

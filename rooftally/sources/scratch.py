@@ -1,27 +1,36 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
 
-import tempfile
+import threading
 import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.sources.files import discard_on_exit
+
+_choosing = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave that unset; it then gets a temporary folder.
+    Where that is unset, it is a new folder under ``spark.sql.warehouse.dir`` that lasts as long as
+    the application. On a cluster, that setting must then name a file system that is not local.
     """
     context = spark.sparkContext
-    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if configured:
-        if not current or urlsplit(configured).path.rstrip("/") + "/" not in current:
-            context.setCheckpointDir(configured)
-    elif not current:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rooftally-"))
-    return context.getCheckpointDir()
+    with _choosing:
+        configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if configured:
+            if not current or urlsplit(configured).path.rstrip("/") + "/" not in current:
+                context.setCheckpointDir(configured)
+        elif not current:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if urlsplit(warehouse).scheme in ("", "file") and context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            # Spark makes a folder with a random name inside the one that it is given.
+            context.setCheckpointDir(f"{warehouse}/_scratch")
+            discard_on_exit(spark, context.getCheckpointDir())
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,10 +1,12 @@
 """Stored tables: partitioned folders with a declared schema, replaced a partition at a time.
 
-All replacing is Spark's dynamic partition overwrite. New files are staged and swapped in only when
-every task has succeeded, so a lost executor or a failed job leaves the old rows as they were.
+Replacing is Spark's dynamic partition overwrite. New files are staged and swapped in only when every
+task has succeeded, so a lost executor or a failed job leaves the old rows as they were, and the new
+rows may be computed from the old. A partition that is left without rows gets a file without rows.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+import math
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -15,13 +17,16 @@ from pyspark.sql import functions as F
 
 from rooftally.days import Day, on_days
 from rooftally.schemas import Schema, ddl
-from rooftally.sources.files import child_names
-from rooftally.sources.scratch import materialize
+from rooftally.sources.files import child_names, partition_name, partition_value
 
 # Spark reads the folder of an empty text as a null, and a city is never null.
 STORED_CITY = "coalesce(city, '') AS city"
 
+# About the most listings that one task merges and writes.
+LISTINGS_PER_FILE = 500_000
+
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -45,12 +50,7 @@ def parallel_small_writes(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class _Table:
-    """What tables by day and by city share.
-
-    A dynamic overwrite leaves a partition alone if it gets no rows. To empty one, a single row of
-    nulls is written to it. Reads skip that row, which they know by the first column that is not a
-    partition column; real rows must have a value there.
-    """
+    """What tables by day and by city share."""
 
     spark: SparkSession
     path: str
@@ -63,7 +63,7 @@ class _Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._write(rows, "append")
+        self._write(self._rebalanced(rows), "append")
 
     def _folders(self) -> list[str]:
         prefix = f"{self.partition_by[0]}="
@@ -77,26 +77,37 @@ class _Table:
         columns = [STORED_CITY if name == "city" else name for name in self.schema]
         return reader.load([f"{self.path}/{name}" for name in folders]).selectExpr(*columns)
 
-    def _real(self, rows: DataFrame) -> DataFrame:
-        required = next(name for name in self.schema if name not in self.partition_by)
-        return rows.where(f"{required} IS NOT NULL")
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()])
 
-    def _overwrite(self, rows: DataFrame, replaced: DataFrame) -> None:
-        """Write the partitions of ``rows``, and empty those that only ``replaced`` has."""
-        rows = materialize(rows.selectExpr(*self.schema))
-        emptied = replaced.select(*self.partition_by).distinct()
-        filled = rows.select(*self.partition_by).distinct()
-        emptied = emptied.join(filled, self.partition_by, "anti")
-        self._write(rows.unionByName(emptied, allowMissingColumns=True), "overwrite")
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        return self._typed(rows).hint("rebalance", *self.partition_by)
+
+    def _overwrite(self, rows: DataFrame, replaced: list[str]) -> None:
+        """Write the partitions of ``rows``, and empty the listed ``replaced`` folders that got none."""
+        files = {folder: child_names(self.spark, f"{self.path}/{folder}") for folder in replaced}
+        self._write(rows, "overwrite")
+        for folder in replaced:
+            if child_names(self.spark, f"{self.path}/{folder}") == files[folder]:
+                self._write_no_rows(folder, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = rows.selectExpr(*typed).hint("rebalance", *self.partition_by).write
-        writer = writer.options(partitionOverwriteMode="dynamic", **self.write_options)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **self.write_options)
         with parallel_small_writes(rows.sparkSession):
             writer.save(self.path, self.file_format, mode, self.partition_by)
 
+    def _keep_readable(self, *partition: str) -> None:
+        """Give a table that has no file one without rows, from which any reader can take the schema."""
+        if not self._folders():
+            names = [partition_name(self.spark, *pair) for pair in zip(self.partition_by, partition)]
+            self._write_no_rows("/".join(names), "append")
+
+    def _write_no_rows(self, folder: str, mode: str) -> None:
+        columns = {name: kind for name, kind in self.schema.items() if name not in self.partition_by}
+        writer = empty_frame(self.spark, columns).write.options(**_NO_SUCCESS_FILE, **self.write_options)
+        writer.save(f"{self.path}/{folder}", self.file_format, mode)
+
 
 class DayTable(_Table):
     """A table with a folder per date and city, for rows that grow with the number of listings.
@@ -109,23 +120,39 @@ class DayTable(_Table):
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows of some days, or of all. A table without rows still has its schema."""
         if days is None:
-            return self._real(self._scan(self._folders()))
+            return self._scan(self._folders())
         return self.read_dates({day.date for day in days}).where(on_days(days))
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates, in all cities."""
-        return self._real(self._scan(self._date_folders(dates)))
+        return self._scan(list(self._date_folders(dates)))
 
     def replace(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make ``rows``, which must lie on these days, the days' whole content."""
-        if self._date_folders(day.date for day in days) and not (stored := self.read(days)).isEmpty():
-            self._overwrite(rows, replaced=stored)
-        elif days:
-            self._write(rows, "overwrite")
+        self._replace(self._rebalanced(rows), days)
+
+    def replace_listings(
+        self, rows: DataFrame, sizes: Mapping[Day, int], rows_per_file: int = LISTINGS_PER_FILE
+    ) -> None:
+        """:meth:`replace` for listing rows that may repeat, given about how many each day has."""
+        self._replace(without_copies(self._typed(rows), sizes, rows_per_file), sizes.keys())
+
+    def _replace(self, rows: DataFrame, days: Collection[Day]) -> None:
+        if not days:
+            return
+        days = set(days)
+        replaced = [
+            f"{folder}/{name}"
+            for folder, value in self._date_folders(day.date for day in days).items()
+            for name in child_names(self.spark, f"{self.path}/{folder}")
+            if name.startswith("city=") and Day(partition_value(name), value) in days
+        ]
+        self._overwrite(rows, replaced)
+        self._keep_readable(min(days).date.isoformat(), min(days).city)
 
-    def _date_folders(self, dates: Iterable[date]) -> list[str]:
-        wanted = {f"snapshot_date={value.isoformat()}" for value in dates}
-        return [name for name in self._folders() if name in wanted]
+    def _date_folders(self, dates: Iterable[date]) -> dict[str, date]:
+        wanted = {f"snapshot_date={value.isoformat()}": value for value in dates}
+        return {name: wanted[name] for name in self._folders() if name in wanted}
 
 
 class CityTable(_Table):
@@ -135,27 +162,39 @@ class CityTable(_Table):
 
     def read(self) -> DataFrame:
         """All rows. A table without rows still has its schema."""
-        return self._real(self._scan(self._folders()))
+        return self._scan(self._folders())
 
-    def replace(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make ``rows``, which must lie on these days, the days' whole content."""
-        self._replace_where(rows, {day.city for day in days}, on_days(days))
+    def replace(self, rows: DataFrame, days: Collection[Day], start: DataFrame | None = None) -> None:
+        """Make ``rows``, which must lie on these days, the days' whole content.
+
+        Every city that the table does not know yet begins with its rows in ``start``.
+        """
+        cities = {day.city for day in days}
+        earlier = self.read().where(_in_cities(cities))
+        if start is not None:
+            known = map(partition_value, self._folders())
+            earlier = earlier.union(self._typed(start).where(~_in_cities(known)))
+        self.replace_cities(self._typed(rows).union(earlier.where(~on_days(days))), cities)
 
     def replace_cities(self, rows: DataFrame, cities: Collection[str]) -> None:
-        """Make ``rows``, which must lie in these cities, the cities' whole content."""
-        self._replace_where(rows, cities, F.lit(True))
+        """Make ``rows`` the whole content of these cities, and of any others that they lie in."""
+        self._overwrite(self._rebalanced(rows), [name for name in self._folders() if partition_value(name) in cities])
+        if cities:
+            self._keep_readable(min(cities))
 
-    def seed(self, rows: DataFrame) -> None:
-        """Store the rows of those cities that the table does not know yet."""
-        known = self._scan(self._folders()).select("city").distinct()
-        self._write(rows.join(known, "city", "anti"), "overwrite")
 
-    def _replace_where(self, rows: DataFrame, cities: Collection[str], condition: Column) -> None:
-        if not cities:
-            return
-        if not self._folders():
-            self._write(rows, "overwrite")
-            return
-        stored = self.read().where(F.col("city").isin(sorted(cities)))
-        kept = stored.where(~condition)
-        self._overwrite(rows.selectExpr(*self.schema).unionByName(kept), replaced=stored)
+def without_copies(listings: DataFrame, sizes: Mapping[Day, int], rows_per_file: int) -> DataFrame:
+    """Merge repeated rows in the same shuffle that lays them out as files.
+
+    Each day is cut by ID into as many buckets as its city's largest day needs.
+    """
+    buckets: dict[str, int] = {}
+    for (city, _), size in sizes.items():
+        buckets[city] = max(buckets.get(city, 1), math.ceil(size / rows_per_file))
+    of_city = F.coalesce(*[F.when(F.col("city") == city, n) for city, n in buckets.items() if n > 1], F.lit(1))
+    bucketed = listings.withColumn("_bucket", F.pmod(F.xxhash64("listing_id"), of_city))
+    return bucketed.repartition(*DayTable.partition_by, "_bucket").distinct().drop("_bucket")
+
+
+def _in_cities(cities: Iterable[str]) -> Column:
+    return F.col("city").isin(sorted(cities))

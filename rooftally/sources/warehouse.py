@@ -12,6 +12,7 @@ from rooftally.sources.tables import CityTable, DayTable
 
 SOURCE = {"source": "string"}
 REJECT_REASON = {"reject_reason": "string"}
+_MARK = {"stage": "string", "from_pages": "boolean", "page_rows": "bigint", "captures": "bigint"}
 
 
 class Warehouse:
@@ -29,7 +30,7 @@ class Warehouse:
             name: self.by_day(name, schema) for name, schema in schemas.CHANGE_TABLES.items()
         }
         self.stats = self.by_day("stats", schemas.DAILY_STATS)
-        self.progress = self.by_day("progress", schemas.DAYS | {"stage": "string"})
+        self.progress = self.by_day("progress", schemas.DAYS | _MARK)
 
         self.history = self.by_city("history", schemas.DAILY_STATS | SOURCE)
         self.district_history = self.by_city("district_history", schemas.DISTRICT_PRICES)

@@ -8,17 +8,20 @@ that, so its result depends on neither order, batching nor restarts.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Set
-from typing import ClassVar
+from collections.abc import Callable, Set
+from functools import partial
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rooftally.days import Day, days_of
+from rooftally.days import Day, on_days
+from rooftally.plans.parallel import together
 from rooftally.schemas import Schema
 from rooftally.sources.inputs import Inputs
-from rooftally.sources.scratch import materialize
+from rooftally.sources.tables import DayTable
 from rooftally.sources.warehouse import Warehouse
+from rooftally.streaming.log import DayLog
 
 
 class StreamJob(ABC):
@@ -31,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
         self.inputs = inputs
         self.warehouse = warehouse
+        self.logs: list[DayLog] = []
 
     @abstractmethod
     def process(self, batch: DataFrame) -> None:
@@ -57,12 +61,24 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Merge all deltas, so that other programs find the whole result in the plain files."""
+        for log in self.logs:
+            log.compact()
+
+
+class Output(NamedTuple):
+    """A stored table, and how its rows follow from whole days of a log."""
+
+    table: DayTable
+    derive: Callable[[DataFrame], DataFrame]
+
 
 class DayLogJob(StreamJob):
     """A job whose result for a city-day depends only on that day's rows.
 
-    The facts in each batch are appended to a log, and the days that the batch touches are worked
-    out again from their part of it. A repeated batch only adds copies, which count once.
+    A batch adds its facts to a log and reads no earlier ones. A day's stored result is rewritten
+    when the log compacts that day; until then, its deltas are resolved when the result is read.
     """
 
     log_schema: ClassVar[Schema]
@@ -70,26 +86,36 @@ class DayLogJob(StreamJob):
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
         super().__init__(inputs, warehouse)
-        self.log = warehouse.by_day(f"logs/{self.name}", self.log_schema)
-        self.table = warehouse.by_day(self.name, self.result_schema)
+        self.log = DayLog(warehouse, self.name, self.log_schema, self.fold, self._publish)
+        self.logs.append(self.log)
+        self.outputs = {self.name: Output(warehouse.by_day(self.name, self.result_schema), self.derive)}
 
     @abstractmethod
     def facts(self, batch: DataFrame) -> DataFrame:
         """What the log must remember of a batch."""
 
+    def fold(self, logged: DataFrame) -> DataFrame:
+        """The facts that still matter, each once."""
+        return logged.distinct()
+
     @abstractmethod
-    def derive(self, logged: DataFrame) -> DataFrame:
-        """The result for whole days of the log."""
+    def derive(self, folded: DataFrame) -> DataFrame:
+        """The result for whole days of folded facts."""
 
     def process(self, batch: DataFrame) -> None:
-        facts = materialize(self.facts(batch).selectExpr(*self.log_schema))
-        if days := days_of(facts):
-            self.log.append(facts)
-            self.update(self.log.read(days), days)
-
-    def update(self, logged: DataFrame, days: Set[Day]) -> None:
-        """Replace the stored result of these days."""
-        self.table.replace(self.derive(logged), days)
+        self.log.add(self.facts(batch))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.current(self.name)
+
+    def current(self, output: str) -> DataFrame:
+        """One of the job's tables, as of the last batch."""
+        (table, derive), pending = self.outputs[output], self.log.pending_days()
+        if not pending:
+            return table.read()
+        resolved = derive(self.fold(self.log.table.read(pending)))
+        return table.read().where(~on_days(pending)).union(resolved.select(*table.schema))
+
+    def _publish(self, folded: DataFrame, days: Set[Day]) -> None:
+        writes = [partial(table.replace, derive(folded), days) for table, derive in self.outputs.values()]
+        together(self.warehouse.spark, *writes)

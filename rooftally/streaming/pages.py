@@ -1,23 +1,18 @@
 """Jobs that follow the pages while they are being captured. Each page is parsed once."""
 
-from collections.abc import Set
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally import schemas
-from rooftally.days import Day
 from rooftally.operators import details
 from rooftally.operators.discovery import read_results
 from rooftally.operators.pages import of_kind
-from rooftally.plans.parallel import together
-from rooftally.schemas import CAPTURE, DAY, LISTING_DAY
-from rooftally.sources.inputs import spread_pages
-from rooftally.sources.tables import DayTable
-from rooftally.sources.warehouse import REJECT_REASON
-from rooftally.streaming.base import DayLogJob
+from rooftally.schemas import DAY, LISTING_DAY
+from rooftally.sources.inputs import Inputs, spread_pages
+from rooftally.sources.warehouse import REJECT_REASON, Warehouse
+from rooftally.streaming.base import DayLogJob, Output
 
+_QUARANTINE = "rejected_captures"
 _CAPTURES = schemas.DAYS | {"url": "string", "attempt": "int"}
 
 
@@ -29,24 +24,22 @@ class DetailIngest(DayLogJob):
     result_schema = schemas.LISTING_IDS | {"attempt": "int"} | schemas.LISTING_FIELDS
     log_schema = _CAPTURES | result_schema | REJECT_REASON
 
-    @property
-    def quarantine(self) -> DayTable:
+    def __init__(self, inputs: Inputs, warehouse: Warehouse):
+        super().__init__(inputs, warehouse)
+        self.outputs[_QUARANTINE] = Output(warehouse.by_day(_QUARANTINE, _CAPTURES | REJECT_REASON), details.rejected)
+
+    def quarantine(self) -> DataFrame:
         """Each invalid capture once, with its reason."""
-        return self.warehouse.by_day("rejected_captures", _CAPTURES | REJECT_REASON)
+        return self.current(_QUARANTINE)
 
     def facts(self, batch: DataFrame) -> DataFrame:
         return details.read_details(spread_pages(batch))
 
-    def derive(self, logged: DataFrame) -> DataFrame:
-        return details.deciding_captures(details.accepted(logged))
+    def fold(self, logged: DataFrame) -> DataFrame:
+        return details.deciding_captures(details.accepted(logged)).unionByName(details.rejected(logged).distinct())
 
-    def update(self, logged: DataFrame, days: Set[Day]) -> None:
-        invalid = details.rejected(logged).select(*CAPTURE, "reject_reason").distinct()
-        together(
-            self.warehouse.spark,
-            partial(super().update, logged, days),
-            partial(self.quarantine.replace, invalid, days),
-        )
+    def derive(self, folded: DataFrame) -> DataFrame:
+        return details.accepted(folded)
 
 
 class CaptureHealth(DayLogJob):
@@ -65,22 +58,18 @@ class CaptureHealth(DayLogJob):
     def facts(self, batch: DataFrame) -> DataFrame:
         return details.read_details(spread_pages(batch), carry=["fetched_at"])
 
-    def derive(self, logged: DataFrame) -> DataFrame:
+    def derive(self, folded: DataFrame) -> DataFrame:
         window = F.window("fetched_at", f"{self.window_seconds} seconds")
-        return (
-            logged.distinct()
-            .groupBy(*DAY, window["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("captures"),
-                F.expr("count_if(attempt > 1) AS retries"),
-                F.expr("count_if(NOT has_body) AS no_body"),
-                F.count("reject_reason").alias("rejected"),
-            )
+        return folded.groupBy(*DAY, window["start"].alias("window_start")).agg(
+            F.count("*").alias("captures"),
+            F.expr("count_if(attempt > 1) AS retries"),
+            F.expr("count_if(NOT has_body) AS no_body"),
+            F.count("reject_reason").alias("rejected"),
         )
 
     def result(self) -> DataFrame:
         # Counts are stored by run, and the captures of two runs can fall into one window.
-        windows = self.table.read().groupBy("city", "window_start")
+        windows = super().result().groupBy("city", "window_start")
         return windows.agg(*[F.sum(name).alias(name) for name in self.counts]).selectExpr(
             "*",
             f"captures >= {self.alert_min_captures}"
@@ -109,15 +98,13 @@ class FetchLag(DayLogJob):
         )
         return listed.unionByName(fetched, allowMissingColumns=True)
 
-    def derive(self, logged: DataFrame) -> DataFrame:
+    def fold(self, logged: DataFrame) -> DataFrame:
+        return logged.groupBy(LISTING_DAY).agg(*[F.min(name).alias(name) for name in ("listed_at", "detail_at")])
+
+    def derive(self, folded: DataFrame) -> DataFrame:
         status = f"""CASE
             WHEN detail_at IS NULL THEN 'missing'
             WHEN unix_micros(detail_at) - unix_micros(listed_at)
                 > {self.slow_after_hours * 3600 * 10**6} THEN 'slow'
             ELSE 'in_time' END AS status"""
-        return (
-            logged.groupBy(LISTING_DAY)
-            .agg(F.min("listed_at").alias("listed_at"), F.min("detail_at").alias("detail_at"))
-            .where("listed_at IS NOT NULL")
-            .selectExpr("*", status)
-        )
+        return folded.where("listed_at IS NOT NULL").selectExpr("*", status)

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally import schemas
-from rooftally.days import days_frame, days_of
+from rooftally.days import days_frame, days_of, on_days
 from rooftally.functions.numbers import avg_unit_price, percent
+from rooftally.operators.joins import lookup
 from rooftally.plans import reports
-from rooftally.schemas import AREA, BY_LISTING, DAY, FIGURE, LISTING, LISTING_DAY, PRICE
+from rooftally.schemas import AREA, BY_LISTING, BY_LISTING_DAY, DAY, FIGURE, LISTING, LISTING_DAY, PRICE
+from rooftally.sources.inputs import Inputs
 from rooftally.sources.scratch import materialize
 from rooftally.sources.tables import CityTable
+from rooftally.sources.warehouse import Warehouse
 from rooftally.streaming.base import DayLogJob, StreamJob
+from rooftally.streaming.log import DayLog
+
+_PRICES = schemas.LISTING_IDS | {"total_price": PRICE}
+_ALERT_FIGURES = {"total_price": PRICE, "previous_low": PRICE, "peak_price": PRICE, "off_peak_pct": FIGURE}
+_REVISION = {"revision": "bigint", "withdrawn": "boolean"}
 
 
 class DailyReports(StreamJob):
@@ -55,16 +63,19 @@ class DistrictPrices(DayLogJob):
     def facts(self, batch: DataFrame) -> DataFrame:
         return batch
 
-    def derive(self, logged: DataFrame) -> DataFrame:
-        districts = logged.distinct().groupBy(*DAY, "district")
-        return districts.agg(F.count("*").alias("listing_count"), avg_unit_price())
+    def derive(self, folded: DataFrame) -> DataFrame:
+        return folded.groupBy(*DAY, "district").agg(F.count("*").alias("listing_count"), avg_unit_price())
 
 
 class PriceAlerts(StreamJob):
     """Alerts when a listing reaches a new low that is well under its earlier peak.
 
-    A price that a listing has asked before is neither a new low nor a new peak. So the log keeps
+    A price that a listing has asked before is neither a new low nor a new peak. So one log keeps
     only the first date of each price, and a late row matters only if it moves that date.
+
+    A batch works out the alerts of its own listings alone, and logs a new ``revision`` of each one
+    that it adds, changes or withdraws. It compares with the stored alerts and not with the stored
+    prices, so a replay repairs them wherever the job had stopped.
     """
 
     min_off_peak_pct = 5
@@ -73,30 +84,40 @@ class PriceAlerts(StreamJob):
     source = "listings"
     source_columns = [*LISTING_DAY, "total_price"]
 
+    def __init__(self, inputs: Inputs, warehouse: Warehouse):
+        super().__init__(inputs, warehouse)
+        self.prices = DayLog(warehouse, "first_prices", _PRICES, _first_asked)
+        self.alerts = DayLog(warehouse, self.name, _PRICES | _ALERT_FIGURES | _REVISION, _last_revisions)
+        self.logs += [self.prices, self.alerts]
+
     def process(self, batch: DataFrame) -> None:
         arrived = materialize(_first_asked(batch.where("total_price > 0")))
-        cities = sorted({day.city for day in days_of(arrived)})
-        in_cities = F.col("city").isin(cities)
+        listings = arrived.select(LISTING).distinct()
+        cities, low, high = arrived.agg(F.collect_set("city"), F.min("listing_id"), F.max("listing_id")).first()
+
+        def logged(log: DayLog) -> DataFrame:
+            near = log.table.read().where(F.col("city").isin(cities) & F.col("listing_id").between(low, high))
+            return lookup(near, listings, LISTING, "semi")
 
-        known = self._log.read().where(in_cities).withColumnRenamed("snapshot_date", "known_since")
-        news = (
+        known = logged(self.prices).withColumn("known_since", F.col("snapshot_date"))
+        prices = materialize(
             arrived.unionByName(known, allowMissingColumns=True)
             .groupBy(*LISTING, "total_price")
             .agg(F.min("snapshot_date").alias("snapshot_date"), F.min("known_since").alias("known_since"))
-            .where("known_since IS NULL OR snapshot_date < known_since")
         )
-        self._log.append(materialize(news))
-        self._alerts.replace_cities(self._new_lows(self._log.read().where(in_cities)), cities)
+        self.prices.add(prices.where("snapshot_date IS DISTINCT FROM known_since"))
+        self.alerts.add(_revisions(self._new_lows(prices), _last_revisions(logged(self.alerts))))
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        rows, pending = self.alerts.table.read(), self.alerts.pending_days()
+        current = rows.where(~on_days(pending)).unionByName(_last_revisions(rows.where(on_days(pending))))
+        return current.where("NOT withdrawn").drop(*_REVISION)
 
-    def _new_lows(self, logged: DataFrame) -> DataFrame:
+    def _new_lows(self, prices: DataFrame) -> DataFrame:
         by_date = Window.partitionBy(BY_LISTING).orderBy("snapshot_date")
         earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
         return (
-            _first_asked(logged)
-            .withColumns(
+            prices.withColumns(
                 {
                     "previous_low": F.min("total_price").over(earlier),
                     "peak_price": F.max("total_price").over(earlier),
@@ -107,18 +128,23 @@ class PriceAlerts(StreamJob):
             .withColumn("off_peak_pct", percent("peak_price - total_price", "peak_price"))
         )
 
-    @property
-    def _log(self) -> CityTable:
-        return self.warehouse.by_city(f"logs/{self.name}", _PRICES)
 
-    @property
-    def _alerts(self) -> CityTable:
-        alert = {"previous_low": PRICE, "peak_price": PRICE, "off_peak_pct": FIGURE}
-        return self.warehouse.by_city(self.name, _PRICES | alert)
+def _first_asked(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LISTING, "total_price").agg(F.min("snapshot_date").alias("snapshot_date"))
 
 
-_PRICES = schemas.LISTING_IDS | {"total_price": PRICE}
+def _last_revisions(alerts: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "revision").alias(name) for name in _ALERT_FIGURES | _REVISION]
+    return alerts.groupBy(BY_LISTING_DAY).agg(*latest)
 
 
-def _first_asked(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*LISTING, "total_price").agg(F.min("snapshot_date").alias("snapshot_date"))
+def _revisions(due: DataFrame, stored: DataFrame) -> DataFrame:
+    """What must be logged to turn the stored alerts into those that are due."""
+    figures = f"struct({', '.join(_ALERT_FIGURES)})"
+    stored = stored.selectExpr(*LISTING_DAY, "revision", f"if(withdrawn, NULL, {figures}) AS was")
+    return (
+        due.selectExpr(*LISTING_DAY, f"{figures} AS due")
+        .join(stored, BY_LISTING_DAY, "full")
+        .where("due IS DISTINCT FROM was")
+        .selectExpr(*LISTING_DAY, "due.*", "coalesce(revision, 0) + 1 AS revision", "due IS NULL AS withdrawn")
+    )

@@ -10,8 +10,9 @@ from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(local_cores=min(8, os.cpu_count() or 1))
+def spark(tmp_path_factory):
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session(min(8, os.cpu_count() or 1), scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -19,6 +20,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

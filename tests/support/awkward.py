@@ -40,7 +40,7 @@ def _stored_tables(random: Random) -> dict[str, list[dict]]:
     names = ["listings", "runs", "districts", "district_deals", "market_counters", "stats_sheets", "rerun_rows"]
     tables = {name: [] for name in names}
     for city, homes, last in zip(CITIES, (260, 40, 20, 10), (14, 14, 12, 11)):
-        numbers = [-35, -34, -20, -19, -5, -4, *range(7, last + 1)]
+        numbers = [-35, -34, -20, -19, -5, -4, *range(4, last + 1)]
         tables["runs"] += runs(*[n for n in numbers if n > 12 or random.random() < 0.8], city=city)
         empty_day = pick(numbers[:-2])
         for listing_id in range(homes):
@@ -143,7 +143,8 @@ def _pages(random: Random) -> dict[str, list[dict]]:
 
     def results() -> str:
         ids = random.choices([*range(30), "advert", "9" * 19, "1.html?x=2"], k=pick([0, 3, 8]))
-        return site.results_html(ids) + pick(["", '<li class="clear">no link'])
+        prices = {key: pick([*PRICES[:5] * 8, *NUMBER_TEXTS]) for key in ids[1:]}
+        return site.results_html(ids, prices) + pick(["", '<li class="clear">no link'])
 
     tables = {"overview_pages": [], "listing_pages": []}
     for city, number in [("aa", 14), ("aa", 15), ("aa", 16), ("aa", 18), ("bb", 15), ("zz", 12), ("zz", 13)]:

@@ -200,10 +200,10 @@ class Capture:
 class PlainPages:
     """Each public method gives the rows of the query of the same name."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, has_arrived=lambda row: True):
         self._folder = folder
         self._tables = {
-            name: [Capture(*row) for row in {tuple(row.values()) for row in read_table(folder, name)}]
+            name: [Capture(*row) for row in {tuple(r.values()) for r in read_table(folder, name) if has_arrived(r)}]
             for name in ("overview_pages", "listing_pages")
         }
         self._tries = defaultdict(list)
@@ -286,10 +286,13 @@ class PlainPages:
             stored.get((row["city"], row["snapshot_date"]), {})[row["listing_id"]] = row
         return stored
 
+    def _yesterday(self, day: tuple) -> dict[int, dict] | None:
+        before = (day[0], day[1] - ONE_DAY)
+        return self._today(before) if before in self._search else self._stored.get(before)
+
     def _changes(self, day: tuple) -> dict[str, dict[int, tuple]] | None:
         """For each change table, the listings in it with their price and their old price."""
-        before = (day[0], day[1] - ONE_DAY)
-        yesterday = self._today(before) if before in self._search else self._stored.get(before)
+        yesterday = self._yesterday(day)
         if yesterday is None:
             return None
         new, old = ({n: row["total_price"] for n, row in rows.items()} for rows in (self._today(day), yesterday))
@@ -412,6 +415,46 @@ class PlainPages:
                 total = sum(price for price, _ in rows.values())
                 yield dated(day, table_name=name, row_count=len(rows), price_sum=total, finished_marks=1)
 
+    @property
+    def _captured_dates(self) -> list[date]:
+        return sorted({capture.snapshot_date for capture in self._tables["overview_pages"]})
+
+    def run_for_date(self):
+        ran = [row | {"source": "pages"} for row in self.daily_run() if row["snapshot_date"] < self._captured_dates[-1]]
+        rows = sql_rows(self._folder, "stats_history") + ran
+        return {(row["city"], row["snapshot_date"]): row for row in rows}.values()
+
+    def _statuses(self) -> dict[tuple, str]:
+        statuses = {(day, n): "listed" for day in self._search for n in self._today(day)}
+        for day in self._search:
+            for table, rows in (self._changes(day) or {}).items():
+                statuses |= {(day, n): table.rstrip("s") for n in rows}
+        return statuses
+
+    def late_page_catchup(self):
+        late = self._captured_dates[-1] - ONE_DAY
+        first = PlainPages(self._folder, lambda row: row["attempt"] == 1 or row["snapshot_date"] != late)._statuses()
+        final = self._statuses()
+        prices = {(day, n): row["total_price"] for day in self._search for n, row in self._today(day).items()}
+        for key in first | final:
+            statuses = {"first_status": first.get(key), "final_status": final.get(key)}
+            yield dated(key[0], listing_id=key[1], total_price=prices.get(key), **statuses)
+
+    def detail_fetch_plan(self):
+        snapshots = {day: (self._today(day), self._yesterday(day) or {}) for day in self._search}
+        for row in self.discover_listing_ids():
+            day, listing_id = (row["city"], row["snapshot_date"]), row["listing_id"]
+            page = self._best(day, "/ershoufang/{slug}/pg{page_no}p{band}".format(**row))
+            text = page.page.every("li", "clear")[page.items.index((listing_id, None))].first("div", "totalPrice").text
+            shown = number(text and text.replace("万", ""), 10)
+            new, old = (rows.get(listing_id) for rows in snapshots[day])
+            reasons = {"new": not old, "unpriced": shown is None, "repriced": old and shown != old["total_price"]}
+            action = next((f"fetch_{reason}" for reason, applies in reasons.items() if applies), "reuse")
+            fields = set(new or ()) - {"snapshot_date", "url"}
+            stale = sum(new[name] != old[name] for name in fields) if new and action == "reuse" else None
+            prices = {"shown_price": shown, "old_total_price": old and old["total_price"]}
+            yield dated(day, listing_id=listing_id, action=action, stale_fields=stale, **prices)
+
     def removal_causes(self):
         for day in self._search:
             for listing_id, (price, _) in (self._changes(day) or {}).get("removed", {}).items():

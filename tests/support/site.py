@@ -1,6 +1,6 @@
 """Pages in the listing site's markup. All their content is made up for the tests."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from tests.support.tables import day, moment
 
@@ -69,9 +69,10 @@ def count_html(count, pages=None) -> str:
     return f'<h2 class="total fl">共<span> {count} </span>套</h2>' + ("" if pages is None else paging)
 
 
-def results_html(ids: Iterable) -> str:
-    item = '<li class="clear item"><div class="title"><a href="/ershoufang/{}.html">home</a></div></li>'
-    return "<ul>" + "".join(map(item.format, ids)) + "</ul>"
+def results_html(ids: Iterable, prices: Mapping | None = None) -> str:
+    item = '<li class="clear item"><div class="title"><a href="/ershoufang/{}.html">home</a></div>{}</li>'
+    shown = {key: f'<div class="totalPrice"><span>{price}</span>万</div>' for key, price in (prices or {}).items()}
+    return "<ul>" + "".join(item.format(key, shown.get(key, "")) for key in ids) + "</ul>"
 
 
 def deals_html(deals) -> str:
@@ -92,7 +93,7 @@ def whole_day(day_number: int, prices: dict[int, str]) -> dict[str, list[dict]]:
         "/fangjia": counters_html([310, 2200, 9100]),
     }
     listings = {f"/ershoufang/{number}.html": detail_html(price) for number, price in prices.items()}
-    listings["/ershoufang/n/pg1p1"] = results_html(prices)
+    listings["/ershoufang/n/pg1p1"] = results_html(prices, prices)
     return {
         "overview_pages": [capture(day_number, path, html) for path, html in overview.items()],
         "listing_pages": [capture(day_number, path, html) for path, html in listings.items()],

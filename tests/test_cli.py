@@ -18,17 +18,20 @@ def folders(tmp_path, warehouse) -> list[str]:
     return ["--data", str(data), "--warehouse", warehouse.root]
 
 
-def test_a_finished_date_is_run_again_only_on_request(folders, warehouse):
-    main(["daily", *folders])
-    add_file(folders[1], "listing_pages", [site.capture(1, "/ershoufang/2.html", site.detail_html(), attempt=2)])
-    main(["daily", *folders])
+def test_a_finished_date_is_run_again_for_new_captures_or_on_request(folders, warehouse, capsys):
+    def finished(*options) -> int:
+        main(["daily", *folders, *map(str, options)])
+        return int(capsys.readouterr().out.split()[1])
+
+    assert [finished("--through", day(0)), finished("--date", day(2)), finished("--date", day(1))] == [0, 0, 1]
     assert values(warehouse.history.read(), "total_count") == [(1,)]
-    main(["daily", *folders, "--redo", str(day(1))])
+    add_file(folders[1], "listing_pages", [site.capture(1, "/ershoufang/2.html", site.detail_html(), attempt=2)])
+    assert [finished(), finished(), finished("--redo", day(1))] == [1, 0, 1]
     assert values(warehouse.history.read(), "total_count") == [(2,)]
 
 
 def test_a_stream_and_its_query_share_the_warehouse(spark, folders, tmp_path):
-    main(["stream", "capture_health", *folders])
+    main(["stream", "capture_health", *folders, "--compact"])
     main(["query", "stream_capture_health", *folders, "--save", str(tmp_path / "result")])
     assert values(spark.read.parquet(str(tmp_path / "result")), "captures", "rejected") == [(2, 1)]
 

@@ -1,5 +1,6 @@
 """The batch jobs on a lasting warehouse: stops, restarts, reruns and late days."""
 
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from rooftally import schemas
 from rooftally.cli import main
 from rooftally.days import Day, days_of
+from rooftally.operators import overview
 from rooftally.plans import ingest, locations, progress, reports, reruns, state
 from rooftally.plans.backfill import backfill
 from rooftally.plans.daily import DailyJob
-from rooftally.queries import statistics, storage
+from rooftally.queries import daily, statistics, storage
 from rooftally.sources.inputs import Inputs
 from rooftally.sources.warehouse import Warehouse
 from tests.support import site
@@ -68,8 +70,8 @@ def test_the_daily_job_writes_every_output(spark, captured, warehouse):
     assert values(ingest.skipped_input(warehouse).read(), "item_pos", "problem") == [(4, "no_digits")]
     assert values(warehouse.history.read(), "snapshot_date", "total_count", "source") == [
         (day(0), 9, "sheet"),
-        (day(2), 2, "computed"),
-        (day(3), 2, "computed"),
+        (day(2), 2, "pages"),
+        (day(3), 2, "pages"),
     ]
     assert values(warehouse.district_trend.read(), "point_no", "avg_unit_price") == [
         (1, 61000),
@@ -78,16 +80,102 @@ def test_the_daily_job_writes_every_output(spark, captured, warehouse):
     ]
     assert warehouse.city_trend.read().count() == 9
     assert "均涨：10.00%" in warehouse.digests.read({Day("aa", day(3))}).first().digest_text
-    assert set(progress.stages(warehouse).values()) == {progress.FINISHED}
+    assert set(progress.Progress(warehouse).stages.values()) == {progress.FINISHED}
 
 
-def test_a_start_with_nothing_to_do_writes_nothing(spark, captured, warehouse):
+def dates_touched(before: dict, root: str) -> dict[str, set[str]]:
+    """For each table by day, the dates whose files are not as they were."""
+    touched = defaultdict(set)
+    for path, _ in before.items() ^ files_under(root).items():
+        if path.parents[1].name.startswith("snapshot_date="):
+            touched[path.parents[2].name].add(path.parents[1].name.partition("=")[2])
+    return touched
+
+
+def test_a_start_without_new_captures_parses_and_writes_nothing(spark, captured, warehouse, monkeypatch):
+    add_file(captured, "overview_pages", [site.capture(2, "/ershoufang", "busy", city="bb")])
     DailyJob(Inputs(spark, captured), warehouse, publish=False).run()
     before = files_under(warehouse.root)
+    capture_day(captured, 3, {1: "799", 3: "440"})
+    monkeypatch.delattr(overview, "read_overview")
+    monkeypatch.delattr(ingest, "read_listing_pages")
     assert DailyJob(Inputs(spark, captured), warehouse).run() == set()
     assert files_under(warehouse.root) == before
 
 
+def test_an_unreadable_index_is_reported_until_a_retry_mends_it(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "data", overview_pages=[site.capture(1, "/ershoufang", "busy")])
+    assert DailyJob(Inputs(spark, folder), warehouse).run() == set()
+    assert values(ingest.skipped_input(warehouse).read(), "problem") == [("unreadable_city_index",)]
+    assert warehouse.stats.read().isEmpty() and not progress.Progress(warehouse).stages
+
+    add_file(folder, "overview_pages", [site.capture(1, "/ershoufang", site.index_html([("n", "north")]), attempt=2)])
+    assert DailyJob(Inputs(spark, folder), warehouse, publish=False).run() == {Day("aa", day(1))}
+    assert ingest.skipped_input(warehouse).read().isEmpty()
+
+
+def test_late_listing_pages_reopen_their_day_and_the_next_and_no_other(spark, captured, warehouse, tmp_path):
+    fourth = site.whole_day(4, {1: "750", 3: "440"})
+    add_file(captured, "overview_pages", fourth["overview_pages"])
+    for number in (5, 6):
+        capture_day(captured, number, {1: "700"})
+    DailyJob(Inputs(spark, captured), warehouse).run()
+    assert values(warehouse.stats.read({Day("aa", day(4))}), "total_count", "removed_count") == [(0, 2)]
+
+    before = files_under(warehouse.root)
+    add_file(captured, "listing_pages", fourth["listing_pages"])
+    assert DailyJob(Inputs(spark, captured), warehouse).run() == {Day("aa", day(4)), Day("aa", day(5))}
+    touched = dates_touched(before, warehouse.root)
+    assert touched["snapshots"] == {str(day(4))} and set().union(*touched.values()) == {str(day(4)), str(day(5))}
+
+    at_once = Warehouse(spark, tmp_path / "at_once")
+    DailyJob(Inputs(spark, captured), at_once).run()
+    for name in ("snapshots", "stats", "history", "district_history", "city_trend", "district_trend", "digests"):
+        assert_same_rows(getattr(warehouse, name).read(), getattr(at_once, name).read())
+    for name, table in warehouse.changes.items():
+        assert_same_rows(table.read(), at_once.changes[name].read())
+
+
+def test_a_day_captured_between_two_stored_ones_leaves_the_later_its_own_figures(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path / "data",
+        listings=[listing(1, 1, "100"), listing(3, 1, "80")],
+        runs=runs(1, 3),
+        districts=[run | {"position": 1, "slug": "n", "district": "north"} for run in runs(1, 3)],
+        district_deals=[runs(3)[0] | {"slug": "n", "deals": 7}],
+        market_counters=[runs(3)[0] | {"site_viewings": 77}],
+    )
+    backfill(Inputs(spark, folder), warehouse)
+    capture_day(folder, 2, {1: "96"})
+    DailyJob(Inputs(spark, folder), warehouse).run()
+    assert values(warehouse.history.read(), "snapshot_date", "drop_count", "deal_count", "site_viewings", "source") == [
+        (day(1), None, 0, None, "computed"),
+        (day(2), 1, 12, 9100, "pages"),
+        (day(3), 1, 7, 77, "computed"),
+    ]
+    assert values(warehouse.district_trend.read(), "point_no", "avg_unit_price") == [(1, 20000), (2, 12000), (3, 16000)]
+    assert ("deal_count", day(3), 7) in values(warehouse.city_trend.read(), "metric", "snapshot_date", "value")
+
+
+def test_a_run_for_one_date_leaves_the_next_day_to_a_later_run(spark, captured, warehouse):
+    DailyJob(Inputs(spark, captured), warehouse, publish=False, first=day(3)).run()
+    before = files_under(warehouse.root)
+    second = DailyJob(Inputs(spark, captured), warehouse, publish=False, first=day(2), last=day(2))
+    assert second.run() == {Day("aa", day(2))}
+    touched = dates_touched(before, warehouse.root)
+    assert all(dates == {str(day(2))} for table, dates in touched.items() if table != "progress")
+
+    assert DailyJob(Inputs(spark, captured), warehouse, publish=False).run() == {Day("aa", day(3))}
+    assert values(warehouse.changes["rises"].read(), "snapshot_date") == [(day(3),)]
+
+
+def test_the_fetch_list_has_what_is_new_or_repriced(spark, captured, warehouse):
+    plan = daily.detail_fetch_plan(spark, captured, warehouse.root)
+    assert values(plan.where("action = 'reuse'"), "snapshot_date", "listing_id", "stale_fields") == [(day(3), 1, 0)]
+    fetched = values(ingest.fetch_list(warehouse).read({Day("aa", day(3))}), "url", "action")
+    assert fetched == [("https://aa.homes.example/ershoufang/3.html", "fetch_repriced")]
+
+
 def test_a_restart_after_a_failure_parses_nothing_again(spark, captured, warehouse, tmp_path, monkeypatch):
     def fail(*_):
         raise ConnectionError
@@ -95,7 +183,7 @@ def test_a_restart_after_a_failure_parses_nothing_again(spark, captured, warehou
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(reports, "update_district_history", fail)
         DailyJob(Inputs(spark, captured), warehouse).run()
-    assert set(progress.stages(warehouse).values()) == {progress.PARSED}
+    assert set(progress.Progress(warehouse).stages.values()) == {progress.PARSED}
 
     snapshots = files_under(warehouse.snapshots.path)
     DailyJob(Inputs(spark, captured), warehouse).run()
@@ -118,7 +206,8 @@ def test_pages_that_come_late_complete_the_next_day(spark, captured, warehouse):
     assert values(warehouse.stats.read(fifth), "drop_count") == [(1,)]
 
 
-def test_a_backfill_stores_what_the_queries_compute(spark, awkward_dir, warehouse):
+def test_a_backfill_in_passes_stores_what_the_queries_compute(spark, awkward_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(reports, "DATES_PER_PASS", 10)
     backfill(Inputs(spark, awkward_dir), warehouse)
     assert_same_rows(warehouse.stats.read(), sql_rows(awkward_dir, "daily_stats"))
     assert_same_rows(warehouse.history.read(), sql_rows(awkward_dir, "stats_history"))
@@ -219,3 +308,17 @@ def test_listing_state_is_the_same_however_it_is_loaded(spark, awkward_dir, ware
     assert table.load(inputs.listings, {finished for finished in days if finished.date <= day(9)}) == set()
     assert files_under(warehouse.root) == before
     assert_same_rows(table.read(), sql_rows(awkward_dir, query))
+
+
+def test_loading_a_day_leaves_earlier_closed_versions_alone(spark, warehouse):
+    prices = {1: "100", 2: "90", 4: "90", 5: "80"}
+    listings = frame(spark, "listings", [listing(number, 1, price) for number, price in prices.items()])
+    versions = state.price_versions(warehouse)
+    versions.load(listings, {Day("aa", day(number)) for number in range(1, 5)})
+    before = files_under(warehouse.root)
+    versions.load(listings, {Day("aa", day(number)) for number in range(1, 6)})
+
+    assert dates_touched(before, warehouse.root) == {"closed_price_versions": {str(day(5))}}
+    assert spark.read.parquet(warehouse.path("latest_price_versions")).count() == 1
+    ends = values(versions.read(), "version_no", "end_reason")
+    assert ends == [(1, "repriced"), (2, "removed"), (3, "repriced"), (4, None)]

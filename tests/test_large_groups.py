@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from rooftally.operators import joins, maps, ordered, proximity
 from rooftally.operators.components import connected_components
 from rooftally.queries import all_queries
+from rooftally.sources import inputs as input_tables
 from rooftally.sources.inputs import Inputs
+from tests.support.plain_pages import PlainPages
 from tests.support.tables import assert_same_rows, listing, runs, settings, sql_rows, write_tables
 
 NO_BROADCAST = {joins.BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -142,13 +144,22 @@ def test_look_alike_homes_are_matched_as_if_all_pairs_were_tried(spark, look_ali
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_stats", "price_drops", "geocode_enrich", "price_outliers", "nearby_communities"]
+    "name", ["daily_stats", "price_drops", "geocode_enrich", "price_outliers", "nearby_communities", "snapshot_repair"]
 )
 def test_results_do_not_depend_on_broadcasting(spark, awkward_dir, name):
     with settings(spark, NO_BROADCAST):
         assert_same_rows(all_queries()[name](spark, awkward_dir), sql_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", ["listing_snapshot", "discover_listing_ids", "stream_detail_ingest"])
+def test_a_large_capture_is_parsed_where_it_is_read(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(input_tables, "_SMALL_CAPTURE_BYTES", 0)
+    inputs = Inputs(spark, awkward_dir)
+    assert inputs.listing_pages is inputs.read("listing_pages")
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(all_queries()[name](spark, awkward_dir), list(getattr(PlainPages(awkward_dir), name)()))
+
+
 def least_squares_index(rows: list[dict]) -> list[dict]:
     """One district's index from the full design matrix, with a column per listing and day."""
     dates = sorted({row["snapshot_date"] for row in rows})

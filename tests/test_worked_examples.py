@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from rooftally.operators import details, diff, history, stats
+from rooftally.operators import details, diff, geocoding, history, identity, repair, stats
 from rooftally.operators.calendar import compared_days
 from rooftally.queries import statistics
 from tests.support import site
@@ -68,6 +68,41 @@ def test_the_digest_takes_any_wording(spark, tmp_path):
     ]
 
 
+def test_spellings_are_grouped_within_a_district(spark):
+    names = ["Elm Court", "elm court", "elm court", "ＥＬＭ　ＣＯＵＲＴ", "Elm-Court.", "oak", "Oak", "·", "-", "elm court 2"]
+    rows = [listing(on, n, community=name) for n, name in enumerate(names) for on in range(1 + 2 * (n == 0))]
+    rows.append(listing(1, 99, community="Elm Court", district="south"))
+    found = identity.community_spellings(frame(spark, "listings", rows))
+    assert {(row.district, row.community): (row.canonical, row.spelling_count) for row in found.collect()} == {
+        **{("north", name): ("elm court", 4) for name in names[:5]},
+        **{("north", name): ("Oak", 2) for name in names[5:7]},
+        **{("north", name): (name, 1) for name in names[7:]},
+        ("south", "Elm Court"): ("Elm Court", 1),
+    }
+
+
+def test_a_coordinate_is_the_whole_text_of_its_element(spark):
+    longitudes = ["116&#46;5", "<v>116</v>.5", "<![CDATA[116.5]]>", "116<!-- 0 -->.5", "116.5</lng><lng>1"]
+    bodies = [f"<lng>{text}</lng><lat>40</lat>" for text in longitudes] + ['<r><lng a="1">116.5</lng><lat>40</r>1']
+    replies = [{"address": "a", "attempt": n, "body": body} for n, body in enumerate(bodies)]
+    read = geocoding.read_replies(frame(spark, "geocode_replies", replies))
+    assert values(read, "lng", "lat") == [(Decimal("116.5"), 40)] * len(bodies)
+
+
+def test_a_slipped_digit_is_mended_before_it_is_copied_into_a_hole(spark):
+    rows = [listing(on, n) for on in (1, 2, 4, 5) for n in (8, 9)]
+    rows += [listing(1, 1, "0"), listing(2, 1, "1100"), listing(5, 1, "110"), listing(1, 2, "0"), listing(5, 2, "0")]
+    mended = repair.repaired_snapshots(frame(spark, "listings", rows), frame(spark, "runs", runs(1, 2, 4, 5)))
+    assert values(mended.where("listing_id < 8"), "listing_id", "snapshot_date", "total_price", "repair") == [
+        (1, day(1), 110, "price"),
+        (1, day(2), 110, "price"),
+        (1, day(4), 110, "filled"),
+        (1, day(5), 110, None),
+        (2, day(1), 0, "unresolved"),
+        (2, day(5), 0, "unresolved"),
+    ]
+
+
 def read_pages(spark, bodies: list[str | None]) -> list[dict]:
     pages = [site.capture(1, "/ershoufang/7.html", html, attempt) for attempt, html in enumerate(bodies)]
     return rows_of(details.read_details(frame(spark, "listing_pages", pages)).orderBy("attempt"))
