@@ -1,6 +1,7 @@
 """Joins that stay safe when one side grows or one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,14 @@ def join_dimension(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return lookup(rows, table, keys, how)
 
 
+def side_by_side(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Left-join frames of figures that have one row per key, apart from copies, in a single shuffle."""
+    frames = [first.withColumn("_is_wanted", F.lit(True)), *others]
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    merged = [F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*merged).where("_is_wanted").drop("_is_wanted")
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

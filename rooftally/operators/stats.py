@@ -7,7 +7,7 @@ from rooftally import schemas
 from rooftally.functions.numbers import avg_unit_price, percent, ratio
 from rooftally.operators.calendar import finished_rows, run_calendar, snapshots
 from rooftally.operators.diff import compare
-from rooftally.operators.joins import join_dimension, lookup
+from rooftally.operators.joins import join_dimension, lookup, side_by_side
 from rooftally.operators.ordered import aggregate_with_median
 from rooftally.schemas import DAY
 from rooftally.sources.scratch import materialize
@@ -37,7 +37,7 @@ def _day_figures(changes: DataFrame, days: DataFrame, supply: Column, price: Col
     totals = changes.groupBy(DAY).agg(
         supply.alias("total_count"), price, *_change_counts(), _mean_change("drop"), _mean_change("rise")
     )
-    return days.join(totals, DAY, "left").selectExpr(
+    return side_by_side(DAY, days.select(*DAY, "yesterday"), totals).selectExpr(
         *DAY,
         "coalesce(total_count, 0) AS total_count",
         "avg_unit_price",
@@ -61,24 +61,24 @@ def city_prices(listings: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy(DAY)
         .agg(F.count("*").alias("total_count"), avg_unit_price())
     )
-    return runs.select(DAY).distinct().join(totals, DAY, "left").fillna(0, ["total_count"])
+    return side_by_side(DAY, runs.select(DAY), totals).fillna(0, ["total_count"])
 
 
 def city_deals(runs: DataFrame, districts: DataFrame, district_deals: DataFrame) -> DataFrame:
     """Each finished day's ``deal_count``: the deals of its catalogue's districts, unknown as 0."""
-    return (
-        runs.select(DAY)
-        .distinct()
-        .join(districts.distinct(), DAY, "left")
-        .join(district_deals.distinct(), [*DAY, "slug"], "left")
-        .groupBy(DAY)
-        .agg(F.expr("coalesce(sum(deals), 0) AS deal_count"))
+    entries = (
+        districts.unionByName(district_deals, allowMissingColumns=True)
+        .groupBy(*DAY, "slug")
+        .agg(F.expr("size(collect_set(position)) * max(deals) AS deals"))
     )
+    days = runs.selectExpr(*DAY, "true AS is_finished").unionByName(entries, allowMissingColumns=True)
+    totals = days.groupBy(DAY).agg(F.expr("if(bool_or(is_finished), coalesce(sum(deals), 0), NULL) AS deal_count"))
+    return totals.where("deal_count IS NOT NULL")
 
 
 def site_figures(deals: DataFrame, counters: DataFrame) -> DataFrame:
     """The four figures that the site reports: each day's deals and its three counters."""
-    return deals.join(counters.distinct(), DAY, "left")
+    return side_by_side(DAY, deals, counters)
 
 
 def daily_stats(figures: DataFrame, site: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.diff import TABLE_CHANGE
+from rooftally.plans.parallel import together
 from rooftally.schemas import BY_LISTING_DAY, DAY, LISTING_DAY, TOTAL
 from rooftally.sources.tables import DayTable
 from rooftally.sources.warehouse import Warehouse
@@ -18,9 +19,10 @@ def stored_totals(tables: dict[str, DayTable], days: DataFrame) -> DataFrame:
 
     A sum is 0 for a day without rows, and null for a table without that column.
     """
+    opened = together(days.sparkSession, *[table.read for table in tables.values()])
     rows = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()],
+        [stored.withColumn("table_name", F.lit(name)) for name, stored in zip(tables, opened)],
     )
     totals = rows.groupBy(*DAY, "table_name").agg(
         F.count("*").alias("row_count"), *[F.sum(column).alias(name) for name, column in _SUMS.items()]

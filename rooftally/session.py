@@ -26,6 +26,8 @@ _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12"
 if sys.platform == "linux":
     # Hadoop starts a chmod process for each local file that it writes.
     _LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+    # A growing heap takes far fewer page faults in huge pages.
+    _LOCAL_JVM_OPTIONS += " -XX:+UseTransparentHugePages"
 
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
