@@ -7,7 +7,7 @@ a *vocabulary*, which :func:`load_ranks` makes from a file of ranks.
 
 import base64
 import codecs
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import count, pairwise
 
@@ -29,7 +29,8 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 # What a task works on at a time, whatever the size of Spark's batches.
 _BYTES_AT_ONCE = 8 << 20
-_IDS_AT_ONCE = 2 << 20
+_BYTES_PER_RESULT = 1 << 19
+_IDS_AT_ONCE = 1 << 18
 _WORDS_AT_ONCE = 4096
 
 
@@ -73,7 +74,7 @@ def encode(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf(_ENCODED)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Codec(vocabulary).encode, slices(batches, _BYTES_AT_ONCE))
+        yield from _Codec(vocabulary).encode(batches)
 
     return encoded(F.make_valid_utf8(text_of(text)))
 
@@ -102,7 +103,7 @@ def round_trip(text: Column | str, vocabulary: str) -> Column:
     @F.arrow_udf(f"{_ENCODED}, decoded binary")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _Codec(vocabulary)
-        for tokens in map(codec.encode, slices(batches, _BYTES_AT_ONCE)):
+        for tokens in codec.encode(batches):
             fields = [*tokens.flatten(), codec.decode(tokens.field("ids"))]
             yield pa.StructArray.from_arrays(fields, [*tokens.type.names, "decoded"])
 
@@ -150,15 +151,16 @@ class _Codec:
         self.characters_begun = np.diff(offsets_of(~continues)[offsets]).astype(np.int32)
         self.characters_touched = self.characters_begun + continues[offsets[:-1]]
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
-        words = split_words(texts)
-        by_word = self._encode_words(words.distinct).take(words.codes)
-        ids, bounds = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[words.bounds]
-
-        begun = offsets_of(self.characters_begun[ids]).astype(np.int32)
-        ends = begun[1:] - np.repeat(begun[bounds[:-1]], np.diff(bounds))
-        fields = [pa.ListArray.from_arrays(bounds, part) for part in (ids, ends - self.characters_touched[ids], ends)]
-        return pa.StructArray.from_arrays(fields, ["ids", "starts", "ends"])
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.StructArray]:
+        """Many texts share the encoding of their words, but their far larger results leave a few at a time."""
+        for texts in slices(batches, _BYTES_AT_ONCE):
+            words, start = split_words(texts), 0
+            ids_of_word = self._encode_words(words.distinct)
+            for some in slices([texts], _BYTES_PER_RESULT):
+                bounds = words.bounds[start : start + len(some) + 1]
+                by_word = ids_of_word.take(words.codes[bounds[0] : bounds[-1]])
+                yield self._with_offsets(by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[bounds - bounds[0]])
+                start += len(some)
 
     def decode(self, runs: pa.ListArray) -> pa.Array:
         unknown = len(self.bytes) - 1
@@ -167,6 +169,12 @@ class _Codec:
         bounds = runs.offsets.to_numpy()
         return pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], tokens), b"")
 
+    def _with_offsets(self, ids: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+        begun = offsets_of(self.characters_begun[ids]).astype(np.int32)
+        ends = begun[1:] - np.repeat(begun[bounds[:-1]], np.diff(bounds))
+        fields = [pa.ListArray.from_arrays(bounds, part) for part in (ids, ends - self.characters_touched[ids], ends)]
+        return pa.StructArray.from_arrays(fields, ["ids", "starts", "ends"])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         pieces = [np.empty(0, np.int32)]
         for start in range(0, len(words), _WORDS_AT_ONCE):

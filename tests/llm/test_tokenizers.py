@@ -54,7 +54,7 @@ def test_any_text_encodes_as_in_tiktoken(name):
     @settings(max_examples=300, deadline=None, derandomize=True)
     @given(TEXTS)
     def check(texts):
-        ids = codec.encode(pa.array(["skipped", *texts])[1:]).field("ids")
+        ids = next(codec.encode([pa.array(["skipped", *texts])[1:]])).field("ids")
         assert ids.to_pylist() == [expected.encode_ordinary(text) for text in texts]
         assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
@@ -97,7 +97,8 @@ def test_slices_are_bounded_and_lose_nothing():
 
 def test_a_corpus_counts_as_in_the_library(spark, corpus_dir):
     library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
-    counts = [(n, len(text.encode()), len(library.encode(text, add_special_tokens=False))) for n, text in texts_of(corpus_dir)]
+    texts = texts_of(corpus_dir)
+    counts = [(n, len(text.encode()), len(library.encode(text, add_special_tokens=False))) for n, text in texts]
     result = token_counts(spark, corpus_dir)
     assert tuples(result) == [(*row, row[2] > 2048) for row in counts]
     assert "Exchange" not in plan_of(result) and plan_of(result).count("counted(") == 1
