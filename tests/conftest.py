@@ -11,7 +11,8 @@ from tests.support.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    # Scratch space falls back to this folder where spark.checkpoint.dir is unset.
+    scratch = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("scratch"))}
     session = build_session(min(8, os.cpu_count() or 1), scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
