@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training: filtering, deduplicating, mixing, tokenizing.
 
-Nothing else in the library depends on this subpackage. Its operators share three conventions:
+Nothing else in the library depends on this subpackage. Its operators share these conventions:
 
-- A null text is an empty text.
+- A null text is an empty text, and a long one is read to its end.
+- An empty table gives an empty result with the usual columns.
 - Columns that an operator does not know pass through it. One that has the name of a result column
   is replaced, as with ``withColumn``.
 - Intermediate results go to ``spark.checkpoint.dir``, so they survive the loss of an executor.

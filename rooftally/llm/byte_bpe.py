@@ -2,7 +2,8 @@
 
 That library works on characters, so each byte is given a printable one (Radford et al., "Language
 Models are Unsupervised Multitask Learners", 2019). Decoding reverses this table. The functions take
-a *vocabulary*, which :func:`load_ranks` makes from a file of ranks.
+a *vocabulary*, which :func:`load_ranks` makes from a file of ranks. They are column expressions:
+a row's result depends on nothing but its own value, whatever the other rows and columns are.
 """
 
 import base64

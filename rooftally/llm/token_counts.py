@@ -63,7 +63,7 @@ def count_tokens(text: Column | str, whole: WholeTokens) -> Column:
     """The number of tokens in a whole text, as the tokenizer gives it without adding any of its own.
 
     The string of a special token inside a text is one token. A null or empty text has none, and
-    bytes that are not UTF-8 count as U+FFFD.
+    bytes that are not UTF-8 count as U+FFFD. Other rows and columns have no effect on a count.
     """
 
     @F.arrow_udf("long")
