@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.sources.files import discard_on_exit
 from rooftally.sources.scratch import materialize, new_folder
 
 ADDRESS = ["file", "position"]
@@ -18,11 +19,18 @@ ADDRESS = ["file", "position"]
 BITMAPS_PER_BROADCAST = 1 << 16
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared scratch folder as Parquet, and read it back."""
-    folder = new_folder(frame.sparkSession, "table")
+def stored(frame: DataFrame, *more: DataFrame) -> DataFrame:
+    """Write frames of one schema, one after another, to a new scratch table, and read it back.
+
+    The table is Parquet in the shared folder, and lasts as long as the application.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "table")
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    discard_on_exit(spark, folder)
+    for further in more:
+        further.write.parquet(folder, mode="append")
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def packed(frame: DataFrame, *working: Column) -> DataFrame:
@@ -77,11 +85,8 @@ def _filter_by_bitmaps(rows: DataFrame, addresses: DataFrame, listed: bool, per_
         return filtered(F.lit(True))
 
     # Each wave is written before the next starts, so executors hold one broadcast at a time.
-    folder = new_folder(rows.sparkSession, "table")
     without_bitmaps = ~_in_files([file for files in waves for file in files])
-    for in_wave in [*map(_in_files, waves), without_bitmaps]:
-        filtered(in_wave).write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored(*map(filtered, [*map(_in_files, waves), without_bitmaps]))
 
 
 def _bitmaps(addresses: DataFrame) -> DataFrame:
