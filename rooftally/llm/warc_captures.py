@@ -81,30 +81,24 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
         records.where(is_response | F.col("record_type").isin("request", "metadata")).select(
             F.coalesce("record_id", F.sha2(F.to_json(F.struct("*")), 256)).alias("id"),
             is_response.alias("is_response"),
+            F.lit(0).cast("long").alias("part"),
             F.struct("*").alias("record"),
         )
     )
-    responses = records.where("is_response").selectExpr("id AS capture_id", "0L AS part", "id", "record")
+    # Records of one ID are folded within each task first, in the shuffles that the joins need anyway.
+    one_record = F.min("record")
+    responses = records.where("is_response").withColumnRenamed("id", "capture_id")
     places = _places(records, responses.select("capture_id"), records_per_row)
-    companions = records.where("NOT is_response").join(places, "id").drop("is_response")
-
-    def of_type(*types: str) -> Column:
-        members = F.filter("members", lambda member: member["record"]["record_type"].isin(*types))
-        return F.transform(members, lambda member: member["record"])
-
-    return (
-        responses.unionByName(companions)
-        .groupBy("capture_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct("id", "record"))).alias("members"))
-        .withColumn("members", F.expr("filter(members, (member, i) -> NOT member.id <=> get(members, i - 1).id)"))
-        .select(
-            "capture_id",
-            "part",
-            F.get(of_type(*_RESPONSE_TYPES), 0).alias("response"),
-            of_type("request").alias("requests"),
-            of_type("metadata").alias("metadata"),
-        )
-    )
+    companions = records.where("NOT is_response").groupBy("id").agg(one_record.alias("record")).join(places, "id")
+
+    def of_type(record_type: str) -> Column:
+        members = F.collect_list(F.when(F.col("record.record_type") == record_type, F.struct("id", "record")))
+        return F.sort_array(members)["record"]
+
+    row = ["capture_id", "part"]
+    gathered = companions.groupBy(row).agg(of_type("request").alias("requests"), of_type("metadata").alias("metadata"))
+    captures = responses.groupBy(row).agg(one_record.alias("response")).join(gathered, row, "full")
+    return captures.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
