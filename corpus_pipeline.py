@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm import byte_bpe
-from rooftally.llm.batches import tokenizer_path
+from rooftally.llm.batches import prefer_small_batches, tokenizer_path
 from rooftally.llm.columns import word_count
 from rooftally.llm.exact_dedup import drop_copies
 from rooftally.llm.mixing import mix
@@ -26,6 +26,7 @@ from rooftally.session import build_session
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lowest-scoring documents, as many as a model of the corpus's labels expects to be bad."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs, standard_ranker(spark, sf_dir))
 
 
@@ -36,6 +37,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHashes of three-word shingles are chained by two bits or fewer, keep the smallest ID."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -47,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, source, n_tokens, ids, round_trip_ok)`` for every row. A null text has no tokens."""
+    prefer_small_batches(spark)
     tokens = byte_bpe.round_trip("text", byte_bpe.load_ranks(tokenizer_path(BYTE_BPE_FILE)))
     return docs.select("doc_id", "source", "text", tokens.alias("tokens")).selectExpr(
         "doc_id",
