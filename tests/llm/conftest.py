@@ -7,9 +7,10 @@ from tests.llm.corpus import ODD_TEXTS, odd_documents, write_corpus
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
     documents = odd_documents()
-    labels = [{"doc_id": row["doc_id"], "quality": [int(at > 11), None][at % 5 == 0]} for at, row in enumerate(documents)]
+    labels = [row | {"quality": int(at >= len(ODD_TEXTS)) if at % 5 else None} for at, row in enumerate(documents)]
     # Made-up pages, some of which imitate the framing of an archive.
-    bodies = [*ODD_TEXTS, "one", "one", "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\nWARC/", "WARC/1.0", "\r\n\r"]
+    bodies = [*ODD_TEXTS, "one", "one"]
+    bodies += ["a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\nWARC/", "WARC/1.0", "\r\n\r"]
     urls = ["https://example.org/a?b#c", None, "", "http://example.org/two words\r\nWARC-Type: revisit", "päge"]
     pages = [{"page_id": 7 - number, "url": urls[number % 5], "html": body} for number, body in enumerate(bodies)]
     return write_corpus(tmp_path_factory.mktemp("odd"), documents=documents, labels=labels, pages=pages)

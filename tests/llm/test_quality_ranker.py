@@ -53,14 +53,17 @@ def test_graded_preferences_rank_unseen_documents(spark):
     draw = random.Random(0)
     pairs = [sorted(draw.sample(range(100), 2), key=lambda n: n % 5 + draw.gauss(0, 1)) for _ in range(900)]
     pairs = spark.createDataFrame([*pairs, [None, 1], [1, 999]], "winner long, loser long")
-    ranked = tuples(rank_documents(docs.where("doc_id >= 100"), fit_to_preferences(docs, pairs, max_pairs=600), quantile=0.2))
+    ranker = fit_to_preferences(docs, pairs, max_pairs=600)
+    ranked = tuples(rank_documents(docs.where("doc_id >= 100"), ranker, quantile=0.2))
 
     ordered = [score > other for n, score, _ in ranked for m, other, _ in ranked if n % 5 < m % 5]
     assert sum(ordered) > 0.95 * len(ordered)
     assert [kept for _, _, kept in sorted(ranked, key=lambda row: row[1])] == [False] * 10 + [True] * 40
 
 
-@pytest.mark.parametrize(("quantile", "cutoff"), [(0, 0.0), (0.2, 0.5), (0.59, 0.5), (0.6, 1.0), (1, math.inf), (None, 0.5)])
+@pytest.mark.parametrize(
+    ("quantile", "cutoff"), [(0, 0.0), (0.2, 0.5), (0.59, 0.5), (0.6, 1.0), (1, math.inf), (None, 0.5)]
+)
 def test_the_quantile_is_exact_and_keeps_ties_together(spark, quantile, cutoff):
     scores = spark.range(10).selectExpr("double((id + 2) div 4 / 2) AS score")
     assert quantile_cutoff(scores, quantile) == cutoff

@@ -70,7 +70,8 @@ def test_junk_that_passes_the_base_rules_is_caught_and_good_documents_stay(spark
 def test_too_few_labels_repeated_rows_and_clashing_columns(spark):
     junk = prose(1).replace(" ", "## ")
     rows = [(1, prose(0), "en"), (1, prose(0), "en"), (2, junk, "en"), (None, junk, None), (3, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 AS words", "2 AS kept")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = docs.selectExpr("*", "1 AS words", "2 AS kept")
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (None, 0), (3, None)], "doc_id long, quality int")
     measures = measure(docs)
     verdicts = apply_cutoffs(measures, calibrate(measures, labels.selectExpr("*", "1 AS stratum")))

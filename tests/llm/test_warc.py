@@ -44,7 +44,7 @@ def test_pages_come_back_from_valid_archives(spark, corpus_dir, tmp_path):
 
 
 def test_small_payloads_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path, without_broadcasts):
-    rows = [(1, "u:1", "tiny"), (2, "u:2", "tiny"), (None, "u:a b", "larger"), (4, "u:4", "larger"), (4, "u:4", "larger")]
+    rows = [(1, "u:1", "tiny"), (2, "u:2", "tiny"), (None, "u:a b", "larger"), *[(4, "u:4", "larger")] * 2]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     pages = pages.selectExpr("*", "1 AS payload", "2 AS original", "timestamp_seconds(86401) AS date")
     archive_pages(pages, str(tmp_path / "out"), fetched_at="date", min_revisit_bytes=5)
