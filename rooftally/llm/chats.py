@@ -1,7 +1,8 @@
 """Turning chat logs into training text, once per conversation.
 
 A service that logs every request stores a conversation again each time it grows. Those snapshots are
-collapsed first: a conversation is dropped if its turns are the beginning of a longer one.
+collapsed first: a conversation is dropped if its turns are the beginning of a longer one. That is
+decided on hashes, so the texts of a dropped conversation never leave the task that reads them.
 
 The input is ``(conv_id, turn, role, text)``; other columns are ignored. Turns are ordered by
 ``turn``, null last, and only their order matters, not their numbers. Rows that are equal in all four
@@ -9,15 +10,16 @@ columns count once. Different rows with one number all stay, in the order of the
 role or text is empty, and the rows without a ``conv_id`` form one conversation.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.columns import key_of, text_of
+from rooftally.llm.rows import ADDRESS, addressed, rows_at, stored
 from rooftally.llm.running import Ordering, sum_of, xor_of
 from rooftally.operators.joins import lookup
-from rooftally.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
 
@@ -48,44 +50,61 @@ def format_chats(
     task holds an unbounded one; ``n_turns`` counts all its turns. ``trained_spans`` are the ranges of
     characters in the row's text, from ``start`` up to ``end``, that a loss should cover.
     """
-    turns = _turns(log)
-    rolled = materialize(_roll_hashes(turns))
-    last_part = F.expr(f"int((n_turns - 1) div {turns_per_part})")
-    wanted = _maximal(rolled).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-
-    numbered = rolled.select(*_TURN_KEY, F.expr(f"int(position div {turns_per_part}) AS part"))
+    rows = addressed(log.select("conv_id", "turn", "role", "text"))
+    turns = _turns(rows)
+    short, long = _by_length(turns.select(*_TURN_KEY, "conv_id"), turns_per_part)
+    short = _roll_hashes(short.repartition("conversation").distinct(), _IN_TURN_ORDER.within)
+    long = stored(_roll_hashes(_IN_TURN_ORDER.in_blocks(long.distinct()), _IN_TURN_ORDER.before))
+    maximal = stored(_maximal(short.unionByName(long)))
+
+    addresses = lookup(turns.select(*ADDRESS, "conversation"), maximal.select("conversation"), ["conversation"], "semi")
+    numbered = long.select(*_TURN_KEY, F.expr(f"int(position div {turns_per_part}) AS part"))
     parts = (
-        lookup(turns, numbered.where("part > 0"), _TURN_KEY, "left")
+        lookup(_turns(rows_at(rows, addresses)), numbered.where("part > 0"), _TURN_KEY, "left")
         .groupBy("conversation", F.zeroifnull("part").alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct(*_IN_TURN_ORDER.order, "role", "text"))).alias("turns"))
+        .agg(_in_order(F.collect_set(F.struct("unnumbered", "turn", "role", "text"))).alias("turns"))
     )
+    last_part = F.expr(f"int((n_turns - 1) div {turns_per_part})")
+    wanted = maximal.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
     return parts.join(wanted, ["conversation", "part"]).select(
         "conv_id", "part", "n_turns", "n_copies", *_render(F.col("turns"), template)
     )
 
 
-def _turns(log: DataFrame) -> DataFrame:
-    role, text = text_of("role"), text_of("text")
-    return log.select(
-        key_of("conv_id").alias("conversation"),
-        "conv_id",
-        F.isnull("turn").alias("unnumbered"),
-        F.zeroifnull("turn").alias("turn"),
-        F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256)).alias("digest"),
+def _digest(role: Column, text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256)), 1, 16).alias("digest")
+
+
+def _turns(rows: DataFrame) -> DataFrame:
+    role, text = text_of("row.role"), text_of("row.text")
+    return rows.select(
+        *ADDRESS,
+        key_of("row.conv_id").alias("conversation"),
+        "row.conv_id",
+        F.isnull("row.turn").alias("unnumbered"),
+        F.zeroifnull("row.turn").alias("turn"),
+        _digest(role, text),
         role.alias("role"),
         text.alias("text"),
     )
 
 
-def _roll_hashes(turns: DataFrame) -> DataFrame:
+def _by_length(turns: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that one task may hold, and those of all others."""
+    sizes = turns.groupBy("conversation").agg(F.count("*").alias("rows"))
+    marked = lookup(turns, sizes.where(F.col("rows") > most_rows), ["conversation"], "left")
+    return marked.where("rows IS NULL").drop("rows"), marked.where("rows IS NOT NULL").drop("rows")
+
+
+def _roll_hashes(turns: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
     """Each turn's ``position``, its own ``high`` and ``low`` hash, and those of all turns before it.
 
     A turn's hash includes its position, so the exclusive or of a run depends on the order of its turns.
     """
-    blocks = _IN_TURN_ORDER.in_blocks(turns.drop("role", "text").distinct())
-    placed = _IN_TURN_ORDER.before(blocks, position=sum_of(F.lit(1)))
+    placed = with_totals(turns, position=sum_of(F.lit(1)))
     hashed = placed.withColumns({half: F.xxhash64(F.lit(half), "position", "digest") for half in ("high", "low")})
-    return _IN_TURN_ORDER.before(hashed, high_before=xor_of("high"), low_before=xor_of("low"))
+    rolled = with_totals(hashed, high_before=xor_of("high"), low_before=xor_of("low"))
+    return rolled.select(*_TURN_KEY, "conv_id", "position", "high", "low", "high_before", "low_before")
 
 
 def _maximal(rolled: DataFrame) -> DataFrame:
@@ -96,7 +115,18 @@ def _maximal(rolled: DataFrame) -> DataFrame:
     # Both sides are reduced to distinct runs, so a greeting that opens most chats is one row on each.
     runs = wholes.groupBy(_RUN).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     beginnings = rolled.where("position > 0").select("position", "high_before", "low_before").toDF(*_RUN)
-    return runs.join(beginnings.distinct(), _RUN, "anti").withColumn("conversation", key_of("conv_id"))
+    maximal = runs.join(beginnings.distinct().hint("merge"), _RUN, "anti")
+    return maximal.select(key_of("conv_id").alias("conversation"), "conv_id", "n_turns", "n_copies")
+
+
+def _in_order(turns: Column) -> Column:
+    """Sort a part's turns. Their digests are computed again, which is cheaper than shuffling them."""
+
+    def keyed(turn: Column) -> Column:
+        unnumbered, number, role, text = (turn[name] for name in ("unnumbered", "turn", "role", "text"))
+        return F.struct(unnumbered, number, _digest(role, text), role.alias("role"), text.alias("text"))
+
+    return F.sort_array(F.transform(turns, keyed))
 
 
 def _render(turns: Column, template: ChatTemplate) -> list[Column]:

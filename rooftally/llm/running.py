@@ -38,6 +38,15 @@ class Ordering(NamedTuple):
     group: Sequence[str]
     order: Sequence[Column | str]
 
+    def within(self, rows: DataFrame, **totals: Total) -> DataFrame:
+        """:meth:`before` without blocks, for groups that are known to fit in a task."""
+        earlier_rows = Window.partitionBy(*self.group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        running = {
+            name: total.combine(F.lit(None), total.aggregate(total.column).over(earlier_rows))
+            for name, total in totals.items()
+        }
+        return rows.withColumns(running)
+
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Cut the sorted rows into blocks of similar size, numbered in ``block``. A large group spans many."""
         ranges = rows.repartitionByRange(*self.group, *self.order)

@@ -49,8 +49,9 @@ def test_running_totals_carry_over_the_blocks_of_a_hot_group(spark):
     for name, number in reversed(rows):
         expected.append((number, sums[name], last.get(name)))
         sums[name], last[name] = sums[name] + number, number
-    totals = ordering.before(blocks, total=sum_of("number"), least=min_of("number"))
-    assert tuples(totals.select("number", "total", "least")) == sorted(expected)
+    for with_totals in (ordering.before, ordering.within):
+        totals = with_totals(blocks, total=sum_of("number"), least=min_of("number"))
+        assert tuples(totals.select("number", "total", "least")) == sorted(expected)
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
