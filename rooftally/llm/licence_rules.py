@@ -10,29 +10,45 @@ LEGAL_WORDS = (
     "|misrepresent|notice|evil|gpl|cc0|commons|under"
 )
 
-# What makes a sentence a grant of the licences that it goes on to name, and what takes that back.
-_GRANT_VERB = "(?:licensed|released|distributed|available|published|provided|offered|modify it)"
+# What makes a sentence a grant of the licences that it goes on to name. A link to a deed is one too.
+_GRANT_VERB = "(?:licensed|released|distributed|available|published|provided|offered|modify (?:it|this document))"
 GRANT = (
     f"(?:{_GRANT_VERB}(?: to you)? under|licenses this file to you under|subject to the terms of"
-    "|governed by|spdx license identifier|^license)"
+    "|of this file are subject to|governed by|spdx license identifier|^license|creativecommons org)"
 )
-DENIAL = rf"\b(?:not|never|no longer|isn t|aren t)(?: be| been)? {_GRANT_VERB} under\b"
 
+# What takes a grant back: that it is negated, past, or said of some other work.
+_NEGATION = "(?:not|never|no longer|isn t|aren t|previously|formerly)(?: be| been)?"
+_OTHER_WORK = "with (?:an?|other) (?:software|works?|code|programs?)(?: (?:that|which) (?:is|are))?"
+DENIAL = rf"\b(?:{_NEGATION}|{_OTHER_WORK}) {_GRANT_VERB} under\b"
 
-def _version(number: str) -> str:
+
+def _digits(number: str) -> str:
     major, minor = number.split(".")
-    digits = rf"{major}(?:\.0)?" if minor == "0" else rf"{major}\.{minor}"
-    return rf"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)? ?{digits}"
+    return rf"{major}(?:\.0)?" if minor == "0" else rf"{major}\.{minor}"
+
+
+def _version(number: str) -> str:
+    lead = "(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)? ?"
+    return lead + _digits(number)
+
+
+def _gnu_name(name: str, number: str) -> str:
+    return f"(?:{name}{_version(number)}|version {_digits(number)} of the (?:gnu )?{name})"
 
 
 _GNU = {
     "AGPL": ("(?:agpl|affero general public license)", ["3.0"]),
     "LGPL": ("(?:lgpl|(?:lesser|library) general public license)", ["2.0", "2.1", "3.0"]),
-    "GPL": ("(?:gpl|general public license)", ["2.0", "3.0"]),
+    "GPL": ("(?:gpl|general public license)", ["1.0", "2.0", "3.0"]),
+    "GFDL": ("(?:gfdl|free documentation license)", ["1.2", "1.3"]),
+}
+_GNU_VERSIONS = {
+    f"{family}-{version}": _gnu_name(name, version) for family, (name, versions) in _GNU.items() for version in versions
 }
 _OR_LATER = r"(?:\+|(?: of the license)? or(?: at your option)?(?: any)? later)"
 
-_ATTRIBUTION = "(?:cc by|creative commons attribution)"
+_ATTRIBUTION = "(?:cc by|creative commons attribution|(?<=creativecommons org )licenses by)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
 _COMMONS = {"BY-NC-SA": _NC + _SA, "BY-NC-ND": _NC + _ND, "BY-NC": _NC, "BY-SA": _SA, "BY-ND": _ND, "BY": ""}
 
@@ -40,9 +56,8 @@ _COMMONS = {"BY-NC-SA": _NC + _SA, "BY-NC-ND": _NC + _ND, "BY-NC": _NC, "BY-SA":
 # without a version comes after its versions.
 NAMES = {
     **{
-        f"{family}-{version}-{scope}": name + _version(version) + suffix
-        for family, (name, versions) in _GNU.items()
-        for version in versions
+        f"{licence}-{scope}": name + suffix
+        for licence, name in _GNU_VERSIONS.items()
         for scope, suffix in (("or-later", _OR_LATER), ("only", "(?: only)?"))
     },
     **{family: name for family, (name, _) in _GNU.items()},
@@ -52,8 +67,9 @@ NAMES = {
         for version in ("2.0", "3.0", "4.0")
     },
     **{f"CC-{terms}": _ATTRIBUTION + wording for terms, wording in _COMMONS.items()},
-    "CC0-1.0": "(?:cc0|creative commons zero)",
+    "CC0-1.0": "(?:cc0|creative commons zero|publicdomain zero)",
     "Apache-2.0": "apache(?: software)?" + _version("2.0"),
+    "MPL-1.1": "(?:mpl|mozilla public)" + _version("1.1"),
     "MPL-2.0": "(?:mpl|mozilla public)" + _version("2.0"),
     "EPL-2.0": "(?:epl|eclipse public)" + _version("2.0"),
     "BSL-1.0": "(?:bsl|boost software)" + _version("1.0"),
@@ -85,6 +101,15 @@ SENTENCES = {
     "zlib_notice": "this notice may not be removed or altered from any source distribution",
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
     "unlicense_terms": "in jurisdictions that recognize copyright laws|dedication to be an overt act",
+    "public_domain": r"\bthis \w+ (?:is|has been) (?:hereby )?(?:placed|released|dedicated) \w+ the public domain",
+    "apache_title": r"^apache license version 2\.0 january 2004",
+    "apache_definition": "^license shall mean the terms and conditions for use reproduction and distribution",
+    **{f"title:{licence}": rf"^gnu {name} (?:\d+ )?[a-z]+ \d{{4}}$" for licence, name in _GNU_VERSIONS.items()},
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "gnu_sample": "each file should have at least the copyright line|put the following copyright and license notices",
+    "psf_parties": "this license agreement is between the python software foundation",
+    "psf_grant": "psf hereby grants licensee a nonexclusive",
+    "artistic_intent": "the intent of this document is to state the conditions under which a package may be copied",
     "no_warranty": r"\bas is\b.{0,40} warrant|without any warranty",
     "no_liability": r"in no event (?:shall|will) .{0,120}\bliable",
     "full_text": "(?:obtain|received) a copy of the .{0,40}license|^see the .{0,40}license|if a copy of the mpl",
@@ -105,6 +130,13 @@ RULES = [
     ("0BSD", "reserved? free_grant no_warranty"),
     ("Zlib", "reserved? no_warranty? no_liability? zlib_grant zlib_origin zlib_thanks? zlib_altered zlib_notice"),
     ("Unlicense", "unlicense_grant"),
+    ("Public-Domain", "public_domain"),
+    ("Apache-2.0", "reserved? apache_title apache_definition"),
+    ("PSF-2.0", "reserved? psf_parties psf_grant"),
+    ("Artistic-1.0", "artistic_intent"),
+    *[(licence, f"reserved? title:{licence} copyright? gnu_verbatim") for licence in _GNU_VERSIONS],
+    # The sample notice at the end of a GNU text is part of that text, and grants no later version.
+    *[(licence, f"gnu_sample copyright? grants:{licence}-or-later") for licence in _GNU_VERSIONS],
     *[(licence, f"reserved? grants:{licence}") for licence in NAMES],
     ("All-Rights-Reserved", "reserved"),
 ]

@@ -41,13 +41,15 @@ def scan_licences(
     """Add ``licences``, ``licence_sentences`` and ``n_unknown_sentences`` to every row.
 
     ``licences`` has the distinct SPDX identifiers in order of appearance, anywhere in the text. A
-    family that is named without a version stays without one, and a reservation of rights that no
+    family that is named without a version stays without one, and the text of a GNU licence is neither
+    ``-only`` nor ``-or-later``. A dedication is ``Public-Domain``, and a reservation of rights that no
     licence follows is ``All-Rights-Reserved``. A licence that is merely mentioned does not count.
 
     ``licence_sentences`` is the sequence that the rules saw. A legal sentence that is not known is
     ``unknown`` there and interrupts a rule, so that an altered licence does not pass for the
-    original. Texts without legal sentences, null included, get empty lists. Rows are independent of
-    each other, so repeated rows get equal results.
+    original; long licences, though, are known by their opening sentences alone. Texts without legal
+    sentences, null included, get empty lists. Rows are independent of each other, so repeated rows
+    get equal results.
     """
     content = text_of(text)
     identifiers = F.when(content.rlike(_LEGAL), _identifiers(content, sentences)).otherwise(F.array())
@@ -75,23 +77,22 @@ def _normalised(sentence: Column) -> Column:
 def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
     """The identifiers of a sentence: usually one, but one per licence for a grant of several."""
     fixed = F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in known.items()], F.lit(None))
-    otherwise = F.array_compact(F.array(F.coalesce(fixed, F.when(sentence.rlike(_PLAINLY_LEGAL), UNKNOWN))))
-    return F.when(sentence.rlike(DENIAL), F.array(F.lit("denial"))).otherwise(
-        let(_granted(sentence), lambda granted: F.when(F.size(granted) > 0, granted).otherwise(otherwise))
-    )
+    denial, unknown = F.when(sentence.rlike(DENIAL), "denial"), F.when(sentence.rlike(_PLAINLY_LEGAL), UNKNOWN)
+    otherwise = F.array_compact(F.array(F.coalesce(denial, fixed, unknown)))
+    return let(_granted(sentence), lambda granted: F.when(F.size(granted) > 0, granted).otherwise(otherwise))
 
 
 def _granted(sentence: Column) -> Column:
-    """``grants:<licence>`` for each name in the list that directly follows the words of a grant."""
+    """``grants:<licence>`` for each name in a list that directly follows a grant which is not denied."""
 
     def mark(text: Column, name: tuple[int, str]) -> Column:
         return F.regexp_replace(text, rf"(?<![^ ]){name[1]}(?![^ ])", f"<{name[0]}>")
 
-    marked = reduce(mark, enumerate(NAMES.values()), sentence)
+    marked = reduce(mark, enumerate(NAMES.values()), F.regexp_replace(sentence, DENIAL, "denied"))
     filler = "the|an?|gnu|terms|conditions|of|either|both|and|or|licenses?|version|international"
-    listed = F.regexp_extract(marked, rf"{GRANT}((?: (?:<\d+>|(?:{filler})\b)){{1,64}})", 1)
+    lists = F.regexp_extract_all(marked, F.lit(rf"{GRANT}((?: (?:<\d+>|(?:{filler})\b))++)"))
     identifiers = F.lit([f"grants:{licence}" for licence in NAMES])
-    numbers = F.when(sentence.rlike(GRANT), F.regexp_extract_all(listed, F.lit(r"\d+"), 0))
+    numbers = F.when(sentence.rlike(GRANT), F.regexp_extract_all(F.array_join(lists, ""), F.lit(r"\d+"), 0))
     return F.transform(numbers, lambda number: identifiers[number.cast("int")])
 
 
@@ -102,4 +103,6 @@ def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Colum
         return F.regexp_replace(sequence, pattern, f"[{licence}]")
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
+    # A list of holders, any of whom reserves their rights, is one reservation.
+    sequence = F.regexp_replace(sequence, "<reserved>(?:<copyright>|<reserved>)++", "<reserved>")
     return F.array_distinct(F.regexp_extract_all(reduce(use_up, rules, sequence), F.lit(r"\[([^\]]+)\]")))

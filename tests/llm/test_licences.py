@@ -42,6 +42,24 @@ it under the terms of the GNU {}General Public License as published by
 the Free Software Foundation, either version {} of the License, or
 (at your option) any later version."""
 
+APACHE_TEXT = """Apache License
+Version 2.0, January 2004
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+"License" shall mean the terms and conditions for use, reproduction,
+and distribution as defined by Sections 1 through 9 of this document."""
+
+GNU_TEXT = """GNU {}GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+Copyright (C) 2007 Free Software Foundation, Inc.
+Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed.
+
+"""
+GNU_SAMPLE = 'Each file should have at least the "copyright" line.\n\nCopyright (C) <year> <name of author>\n\n'
+
 CASES = {
     MIT.format(""): ["MIT"],
     MIT.format("").replace("\n", "\r\n// "): ["MIT"],
@@ -65,6 +83,24 @@ CASES = {
         "CC-BY-3.0",
         "MIT",
     ],
+    APACHE_TEXT: ["Apache-2.0"],
+    APACHE_TEXT.partition("TERMS")[0]: [],
+    GNU_TEXT.format("LESSER "): ["LGPL-3.0"],
+    GNU_TEXT.format("") + GNU_SAMPLE + GPL.format("", "3"): ["GPL-3.0"],
+    GPL.format("", "3") + "\n\n" + GNU_TEXT.format(""): ["GPL-3.0-or-later", "GPL-3.0"],
+    "You can modify it under the terms of version 2 of the GNU General Public License.": ["GPL-2.0-only"],
+    "You may modify this document under the GNU Free Documentation License, Version 1.3 or later.": [
+        "GFDL-1.3-or-later"
+    ],
+    "The contents of this file are subject to the Mozilla Public License Version 1.1.": ["MPL-1.1"],
+    '<a rel="license" href="https://creativecommons.org/licenses/by-nc-nd/4.0/">': ["CC-BY-NC-ND-4.0"],
+    "Licensed under a free licence (creativecommons.org/publicdomain/zero/1.0)": ["CC0-1.0"],
+    "This file is hereby placed in the public domain.": ["Public-Domain"],
+    "Code is released under the MIT License and data is available under CC BY-NC 4.0.": ["MIT", "CC-BY-NC-4.0"],
+    "It is no longer licensed under the GPL but is released under the MIT License.": ["MIT"],
+    "Copyright 2020 Example Ltd.\nAll rights reserved.\n" * 3000 + MIT.format(""): ["MIT"],
+    "You may combine it with other software that is released under the GPL.": [],
+    "It has material that was previously distributed under the GPL.": [],
     "This is not licensed under the MIT License.": [],
     "She studied the MIT License and the GPL under a tree.": [],
     "Published under pressure at MIT.": [],
