@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.columns import key_of, uniform
+from rooftally.llm.columns import key_of, text_of, uniform
 from rooftally.llm.rows import packed, unpacked
 from rooftally.llm.running import Ordering, sum_of
 from rooftally.operators.joins import lookup
@@ -61,11 +61,16 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame, budget_ratio: float,
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def id_or_text(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """An ID for :func:`mix` that tells rows without an ID apart by their texts. Other draws stay the same."""
+    return F.struct(F.col(doc_id).alias("id"), F.when(F.isnull(doc_id), F.xxhash64(text_of(text))).alias("text_hash"))
+
+
 def mix(
     docs: DataFrame,
     rates: DataFrame,
     *,
-    doc_id: str = "doc_id",
+    doc_id: Column | str = "doc_id",
     source: str = "source",
     seed: int = 0,
     show_left_out: bool = False,
@@ -77,7 +82,8 @@ def mix(
     ``copy``. The documents are not shuffled unless the rates are too many to broadcast.
 
     The draw is a hash of the seed and the ID, so reruns and retried tasks agree. Rows with equal IDs,
-    null included, share a draw and are each emitted. A source that ``rates`` lacks is left out.
+    null included, share a draw and are each emitted; pass :func:`id_or_text` where IDs may be
+    missing. A source that ``rates`` lacks is left out.
     """
     rows = packed(docs, key_of(source).alias("key"), uniform(seed, doc_id).alias("draw"))
     rated = lookup(rows, rates.select(key_of("source").alias("key"), "source_size", "target", "rate"), ["key"], "left")

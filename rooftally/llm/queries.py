@@ -59,9 +59,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, its source's target, and how many of its words the mix takes."""
     docs = read_table(spark, data_dir, "documents")
     row_number = F.monotonically_increasing_id().alias("row_number")
-    sized = materialize(docs.select(row_number, "doc_id", "source", word_count("text").alias("size")))
-    emitted = mixing.mix(sized, standard_rates(sized, "size"), show_left_out=True)
-    counted = emitted.groupBy(*sized.columns, "source_size", "target").agg(F.count("copy").alias("copies"))
+    draw_id = mixing.id_or_text().alias("draw_id")
+    sized = materialize(docs.select(row_number, draw_id, "doc_id", "source", word_count("text").alias("size")))
+    emitted = mixing.mix(sized, standard_rates(sized, "size"), doc_id="draw_id", show_left_out=True)
+    by_row = emitted.groupBy("row_number", "doc_id", "source", "size", "source_size", "target")
+    counted = by_row.agg(F.count("copy").alias("copies"))
     return counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 

@@ -4,9 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rooftally.llm.mixing import mix, repetition_rates, source_sizes
+from rooftally.llm.mixing import id_or_text, mix, repetition_rates, source_sizes
 from rooftally.llm.queries import duckdb_sql, source_mix, standard_rates
-from tests.llm.corpus import plan_of, run_sql, tuples
+from tests.llm.corpus import plan_of, run_sql, tuples, write_corpus
 
 
 def test_targets_match_sql_and_copies_follow_the_rate(spark, corpus_dir):
@@ -54,3 +54,13 @@ def test_nulls_repeated_rows_and_clashing_columns_without_a_broadcast(spark, wit
     mixed = mix(docs, repetition_rates(sizes, sizes.selectExpr("source", "source_size AS weight"), 2, 2))
     assert mixed.columns == ["doc_id", "source", "size", "key", "source_size", "target", "rate", "copy"]
     assert Counter(row[:4] for row in mixed.collect()) == Counter(row[:4] for row in rows * 2)
+
+
+def test_a_source_comes_near_its_target_when_a_third_of_its_ids_are_missing(spark, tmp_path):
+    documents = [{"doc_id": number if number % 3 else None, "text": f"text {number}"} for number in range(9000)]
+    taken = source_mix(spark, write_corpus(tmp_path, documents=documents)).groupBy("target").agg(F.sum("taken"))
+    assert tuples(taken) == [(27_000, pytest.approx(27_000, rel=0.02))]
+
+    named = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text", "'web' AS source", "1 AS size")
+    rates = standard_rates(named, "size")
+    assert tuples(mix(named, rates, doc_id=id_or_text())) == tuples(mix(named, rates))
