@@ -16,7 +16,7 @@ from rooftally.llm import byte_bpe
 from rooftally.llm.batches import prefer_small_batches, tokenizer_path
 from rooftally.llm.columns import word_count
 from rooftally.llm.exact_dedup import drop_copies
-from rooftally.llm.mixing import mix
+from rooftally.llm.mixing import id_or_text, mix
 from rooftally.llm.quality_ranker import drop_low_quality
 from rooftally.llm.queries import BYTE_BPE_FILE, read_table, standard_ranker, standard_rates
 from rooftally.llm.rows import packed, stored, unpacked
@@ -43,7 +43,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words. Repeats keep their ID."""
-    rows = packed(docs, F.col("doc_id"), F.col("source"))
+    rows = packed(docs, id_or_text().alias("doc_id"), F.col("source"))
     return unpacked(mix(rows, standard_rates(docs, word_count("text"))))
 
 
