@@ -1,5 +1,6 @@
 """Writing and reading web archives (WARC 1.1, ISO 28500) on any file system that Spark can reach."""
 
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _BATCH_BYTES = 8 << 20
 
+_IS_CHUNKED = re.compile(rb"\n(?i:transfer-encoding:[^\n]*chunked)")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
+
 _RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -93,9 +97,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``.warc.gz`` files at a path.
 
     A file is streamed through one task, which holds a few megabytes or one record at a time. The
-    head of an HTTP message is set apart from its payload. A record that is cut off or has no usable
-    length has ``is_complete`` false, and reading goes on with the next one. A broken gzip stream
-    fails the job unless ``spark.sql.files.ignoreCorruptFiles`` is set.
+    head of an HTTP message is set apart from its payload, whose chunks are joined. A record that is
+    cut off, is marked as truncated or has no usable length has ``is_complete`` false, and reading goes
+    on with the next one. A broken gzip stream fails the job unless
+    ``spark.sql.files.ignoreCorruptFiles`` is set.
     """
     pieces = spark.read.text(path, lineSep="\nWARC/", pathGlobFilter="*.warc.gz")
     pieces = pieces.select(F.col("_metadata.file_path"), F.col("value").cast("binary"))
@@ -152,15 +157,31 @@ def _read_record(piece: bytes, later_pieces: Iterator[bytes]) -> dict:
     row = {column: next(iter(fields[name]), None) for column, name in _FIELDS.items()}
     if (row["content_type"] or "").lower().startswith("application/http"):
         http_head, _, payload = payload.partition(_BLANK_LINE)
+        if _IS_CHUNKED.search(http_head):
+            payload = _joined_chunks(payload)
         http_head = http_head.decode(errors="replace")
     return row | {
         "concurrent_to": fields["warc-concurrent-to"],
         "http_head": http_head,
         "payload": payload,
-        "is_complete": has_length and len(block) >= length,
+        "is_complete": has_length and len(block) >= length and "warc-truncated" not in fields,
     }
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A body without its chunk framing. One that is cut off, or that the crawler has joined, stays as it is."""
+    chunks, at = [], 0
+    while size_line := _CHUNK_SIZE.match(body, at):
+        start, size = size_line.end(), int(size_line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        at = start + size + 2
+        if body[at - 2 : at] != b"\r\n":
+            break
+        chunks.append(body[start : start + size])
+    return body
+
+
 def _read_fields(head: bytes) -> dict[str, list[str]]:
     unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     fields = defaultdict(list)

@@ -107,6 +107,21 @@ def test_reading_goes_on_after_a_damaged_record(spark, tmp_path):
     assert [records[at]["payload"] for at in (0, 2, 3)] == [b"WARC/\xff\nWARC/\x00", b"", b"cut"]
 
 
+def test_chunked_and_truncated_responses(spark, tmp_path):
+    # Made-up responses: in chunks, joined by the crawler, truncated by it, and one that only looks chunked.
+    framed, chunked = b"2\r\n<p\r\nA;note=1\r\n>one\r\ntwo.\r\n0\r\n\r\n", b"\r\nTransfer-Encoding: Chunked"
+    responses = [(b"", chunked, framed), (b"", chunked, b"face\r\nit")]
+    responses += [(b"WARC-Truncated: time\r\n", chunked, framed[:20]), (b"", b"", framed)]
+    with gzip.open(tmp_path / "crawl.warc.gz", "wb") as archive:
+        for mark, encoding, body in responses:
+            block = b"HTTP/1.1 200 OK%s\r\n\r\n%s" % (encoding, body)
+            head = b"WARC/1.0\r\n%sContent-Type: application/http\r\nContent-Length: %d" % (mark, len(block))
+            archive.write(b"%s\r\n\r\n%s\r\n\r\n" % (head, block))
+    records = read_records(spark, str(tmp_path)).orderBy("record_number").collect()
+    assert [row["payload"] for row in records] == [b"<p>one\r\ntwo.", b"face\r\nit", framed[:20], framed]
+    assert [row["is_complete"] for row in records] == [True, True, False, True]
+
+
 def test_a_record_of_over_16_megabytes(spark, tmp_path):
     sizes = spark.range(0, 2, numPartitions=1).selectExpr("repeat('ab', int(9000000 - id)) AS block")
     write_records(sizes, F.array(record({"WARC-Type": "resource"}, F.col("block"))), str(tmp_path / "out"))
