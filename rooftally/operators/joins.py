@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from rooftally.sources.files import planned_bytes
 from rooftally.sources.scratch import materialize
@@ -63,7 +63,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     hot = F.broadcast(_hot_keys(rows, keys))
     tasks = F.coalesce("_tasks", F.lit(1))
     # The partition number spreads copies of one row, and unlike a random salt survives a retry.
-    code = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    code = F.xxhash64(F.spark_partition_id(), *[field.name for field in rows.schema if _can_hash(field.dataType)])
     # A null key matches nothing, so its rows may go anywhere.
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     salt = F.when(F.expr(has_key), F.pmod(code, tasks)).otherwise(code)
@@ -96,6 +96,15 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _can_hash(kind: DataType) -> bool:
+    """Spark hashes neither maps nor variants, at any depth."""
+    if isinstance(kind, StructType):
+        return all(_can_hash(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _can_hash(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that would fill over half a shuffle partition: at most two per partition."""
     slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

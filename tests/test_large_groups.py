@@ -39,6 +39,15 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, how,
     assert largest < 900
 
 
+@pytest.mark.parametrize("extra", ["map('id', id)", "array(struct(map('id', id)))", "parse_json(string(id))"])
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(spark, extra):
+    rows = spark.range(300).selectExpr("greatest(id % 9, 5) AS key", f"{extra} AS extra")
+    table = spark.range(8).selectExpr("id AS key", "id * 2 AS value")
+    shown = ["key", "value", "to_json(extra) AS extra"]
+    joined = joins.salted_join(rows, table, ["key"])
+    assert_same_rows(joined.selectExpr(shown), rows.join(table, "key").selectExpr(shown))
+
+
 def test_a_fetch_too_large_to_broadcast_still_finds_every_row_once(spark):
     rows = spark.range(-20_000, 20_000).selectExpr("id div 2 AS key", "string(id div 2) AS text")
     wanted = spark.range(-15_000, 15_000, 7).selectExpr("id AS key", "-id AS note")
