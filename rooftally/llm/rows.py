@@ -46,8 +46,12 @@ def unpacked(frame: DataFrame, *added: str) -> DataFrame:
 
 
 def addressed(frame: DataFrame) -> DataFrame:
-    """A frame as ``row``, ``file`` and ``position``. Unless it just reads Parquet, it is stored first."""
-    if not _only_reads_parquet(frame):
+    """A frame as ``row``, ``file`` and ``position``, with an address of its own for every row.
+
+    A frame that just reads Parquet is addressed in place. Any other is stored first, and so is one
+    whose paths overlap, since a file that is read twice would give two rows the same address.
+    """
+    if not _reads_parquet_files_once(frame):
         frame = stored(frame)
     source = frame.metadataColumn("_metadata")
     return packed(frame, F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("position"))
@@ -63,11 +67,14 @@ def rows_not_at(rows: DataFrame, addresses: DataFrame, per_broadcast: int = BITM
     return _filter_by_bitmaps(rows, addresses, False, per_broadcast)
 
 
-def _only_reads_parquet(frame: DataFrame) -> bool:
+def _reads_parquet_files_once(frame: DataFrame) -> bool:
     plan = frame._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return False
+    # A relation lists a file as often as it reads it, and a frame lists it once.
+    return len(plan.relation().inputFiles()) == len(frame._jdf.inputFiles())
 
 
 def _filter_by_bitmaps(rows: DataFrame, addresses: DataFrame, listed: bool, per_broadcast: int) -> DataFrame:
