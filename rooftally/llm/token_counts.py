@@ -6,41 +6,83 @@ vocabulary is not enough for that, since the merges need not lead to the entry.
 """
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator, Sized
 from functools import cache, lru_cache
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rooftally.llm.batches import offsets_of, slices, split_words
+from rooftally.llm.byte_bpe import load_ranks
 from rooftally.llm.columns import text_of
 
 _BYTES_AT_ONCE = 32 << 20
+
+# A task remembers the lengths of so many merged pre-tokens, of at most so many characters each.
 _REMEMBERED_MERGES = 1 << 16
+_REMEMBERED_CHARACTERS = 64
 
 # A text that shows whether a tokenizer lets words be counted one by one.
 _PROBE = "It's  one of the 1 234 tests ,\n\n of  \t spaces  in a row , été 日本 語 . \n"
 
+# SentencePiece writes a space as U+2581. Its pre-tokens are words with all the spaces before them.
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+_MARKED_WORD = re.compile(f"{_SPACE_MARK}+[^{_SPACE_MARK}]*|[^{_SPACE_MARK}]+")
+
+# Protocol buffers merge when they are concatenated. After a SentencePiece model, these bytes leave its
+# normalizer (field 3) without a character map (2), a leading space (3) or the collapsing of spaces (4).
+_NO_NORMALIZER = bytes.fromhex("1a06 1200 1800 2000")
+
 
 class WholeTokens(NamedTuple):
-    """A tokenizer's definition, and the pre-tokens that it is proven to encode as one token."""
+    """A tokenizer, and the pre-tokens that it is proven to encode as one token.
+
+    The definition is JSON for the ``tokenizers`` library, or the bytes of a SentencePiece model.
+    """
 
-    definition: str
+    definition: str | bytes
     proven: frozenset[str]
 
 
 @cache
 def prove_whole_tokens(path: str) -> WholeTokens:
-    """Find the whole tokens of a BPE tokenizer in the JSON format of the ``tokenizers`` library.
+    """Find the whole tokens of a BPE tokenizer in a ``.json``, ``.tiktoken`` or SentencePiece ``.model`` file.
+
+    Truncation and padding are switched off, and ranks get the split pattern of ``byte_bpe``. A tokenizer
+    that is not BPE, or that merges at random or across spaces, is refused, since its counts cannot be
+    put together from those of single words.
+    """
+    file = Path(path)
+    if file.suffix == ".model":
+        return _prove_pieces(file.read_bytes(), path)
+    return _prove_entries(load_ranks(path) if file.suffix == ".tiktoken" else file.read_text("utf-8"), path)
+
+
+def count_tokens(text: Column | str, whole: WholeTokens) -> Column:
+    """The number of tokens in a whole text, as the tokenizer gives it without adding any of its own.
 
-    Truncation and padding are switched off. A tokenizer that merges at random or across spaces is
-    refused, since its counts cannot be put together from those of single words.
+    The string of a special token inside a text is one token for a ``.json`` tokenizer and ordinary text
+    for the others. A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD.
+    Other rows and columns have no effect on a count.
     """
-    tokenizer = Tokenizer.from_file(path)
+    counter = _PieceCounter if isinstance(whole.definition, bytes) else _Counter
+
+    @F.arrow_udf("long")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(counter(whole).count, slices(batches, _BYTES_AT_ONCE))
+
+    return counted(F.make_valid_utf8(text_of(text)))
+
+
+def _prove_entries(definition: str, path: str) -> WholeTokens:
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     definition = tokenizer.to_str()
@@ -59,30 +101,54 @@ def prove_whole_tokens(path: str) -> WholeTokens:
     return whole
 
 
-def count_tokens(text: Column | str, whole: WholeTokens) -> Column:
-    """The number of tokens in a whole text, as the tokenizer gives it without adding any of its own.
+def _prove_pieces(definition: bytes, path: str) -> WholeTokens:
+    """SentencePiece merges over a whole text. Its words are still independent if no piece spans two."""
+    model = SentencePieceProcessor(model_proto=definition + _NO_NORMALIZER)
+    pieces = set(model.id_to_piece(list(range(len(model)))))
+    if _is_unigram(model):
+        raise ValueError(f"{path} is not a BPE tokenizer")
+    # Neighbouring unknown characters become one token, so a space must not be unknown.
+    if _SPACE_MARK not in pieces or not all(map(_MARKED_WORD.fullmatch, pieces)):
+        raise ValueError(f"{path} does not tokenize words independently of each other")
+    return WholeTokens(definition, frozenset(piece for piece in pieces if len(model.encode(piece)) == 1))
 
-    The string of a special token inside a text is one token. A null or empty text has none, and
-    bytes that are not UTF-8 count as U+FFFD. Other rows and columns have no effect on a count.
-    """
 
-    @F.arrow_udf("long")
-    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Counter(whole).count, slices(batches, _BYTES_AT_ONCE))
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several encodings of a text."""
+    try:
+        model.nbest_encode(_PROBE, nbest_size=2)
+    except RuntimeError:
+        return False
+    return True
 
-    return counted(F.make_valid_utf8(text_of(text)))
+
+class _Shortcut:
+    """Counts proven pre-tokens directly, and merges the others."""
+
+    def __init__(self, proven: frozenset[str], merge: Callable[[str], Sized]):
+        self.proven, self.merge = proven, merge
+        self.merged_length = lru_cache(_REMEMBERED_MERGES)(lambda pre_token: len(merge(pre_token)))
+
+    def _count_pre_tokens(self, pre_tokens: Iterable[str]) -> int:
+        tokens = 0
+        for pre_token in pre_tokens:
+            if pre_token in self.proven:
+                tokens += 1
+            elif len(pre_token) <= _REMEMBERED_CHARACTERS:
+                tokens += self.merged_length(pre_token)
+            else:
+                tokens += len(self.merge(pre_token))
+        return tokens
 
 
-class _Counter:
+class _Counter(_Shortcut):
     """A task's tokenizer, taken apart into the steps before merging and the merging itself."""
 
     def __init__(self, whole: WholeTokens):
-        self.proven = whole.proven
         self.tokenizer = Tokenizer.from_str(whole.definition)
+        super().__init__(whole.proven, self.tokenizer.model.tokenize)
         self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        merge = self.tokenizer.model.tokenize
-        self.merged_length = lru_cache(_REMEMBERED_MERGES)(lambda pre_token: len(merge(pre_token)))
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = {*added, *map(self.normalize, added)}
 
@@ -96,7 +162,16 @@ class _Counter:
         for content in self.added:
             if content in word or content in normalized:
                 return len(self.tokenizer.encode(word, add_special_tokens=False))
-        tokens = 0
-        for pre_token, _ in self.pre_tokenize(normalized):
-            tokens += 1 if pre_token in self.proven else self.merged_length(pre_token)
-        return tokens
+        return self._count_pre_tokens([pre_token for pre_token, _ in self.pre_tokenize(normalized)])
+
+
+class _PieceCounter(_Shortcut):
+    """A task's SentencePiece model, loaded once to normalize whole texts and once to merge their words."""
+
+    def __init__(self, whole: WholeTokens):
+        super().__init__(whole.proven, SentencePieceProcessor(model_proto=whole.definition + _NO_NORMALIZER).encode)
+        self.normalize = SentencePieceProcessor(model_proto=whole.definition).normalize
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        words = (_MARKED_WORD.findall(self.normalize(text.as_py())) for text in texts)
+        return pa.array(map(self._count_pre_tokens, words), pa.int64())

@@ -8,14 +8,16 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rooftally.llm import byte_bpe
 from rooftally.llm.batches import slices, tokenizer_path
-from rooftally.llm.queries import token_counts, token_round_trips
-from rooftally.llm.token_counts import _Counter, count_tokens, prove_whole_tokens
+from rooftally.llm.queries import read_table, token_counts, token_round_trips
+from rooftally.llm.token_counts import _Counter, _PieceCounter, count_tokens, prove_whole_tokens
 from tests.llm.corpus import ODD_TEXTS, plan_of, read_rows, tuples
 
+PIECES = "piece_bpe_32k.model"
 TRICKY = st.sampled_from([" ", "  ", "\n", " ", " ", "　", "\x1c", "'s", "the", "É", "́", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(TRICKY | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=5)
 
@@ -123,6 +125,59 @@ def test_only_what_is_not_proven_whole_is_merged():
     assert counter.merged_length.cache_info().misses == 1
 
 
+def test_long_pre_tokens_are_not_remembered():
+    counter = _Counter(prove_whole_tokens(tokenizer_path("word_bpe_49k.json")))
+    counter.count(pa.array(["zxqvjk " + "zxqvjk" * 500]))
+    assert counter.merged_length.cache_info().currsize == 1
+
+
+@pytest.mark.parametrize("name", [PIECES, "byte_bpe_multi_50k.tiktoken"])
+def test_pieces_and_ranks_count_as_in_their_libraries(spark, corpus_dir, name):
+    path = tokenizer_path(name)
+    encode = SentencePieceProcessor(model_file=path).encode if name == PIECES else ranked_encoding(name).encode_ordinary
+    counts = read_table(spark, corpus_dir, "documents").select("doc_id", count_tokens("text", prove_whole_tokens(path)))
+    assert tuples(counts) == [(doc_id, len(encode(text))) for doc_id, text in texts_of(corpus_dir)]
+
+
+def altered_pieces(folder: Path, fields: bytes) -> str:
+    """The path of the SentencePiece model with further protocol-buffer fields, which override its own."""
+    path = folder / "altered.model"
+    path.write_bytes(Path(tokenizer_path(PIECES)).read_bytes() + fields)
+    return str(path)
+
+
+@pytest.mark.parametrize(
+    "fields", ["", "1a021800", "1a022001"], ids=["unaltered", "no leading space", "collapsed spaces"]
+)
+def test_any_text_counts_as_in_sentencepiece(tmp_path, fields):
+    path = altered_pieces(tmp_path, bytes.fromhex(fields))
+    counter, library = _PieceCounter(prove_whole_tokens(path)), SentencePieceProcessor(model_file=path)
+
+    @settings(max_examples=300, deadline=None, derandomize=True)
+    @given(TEXTS)
+    def check(texts):
+        texts = [*texts, "<s>a</s> <unk> <0x41>", "▁ ▁a▁▁" + " " * 40 + "b" + " " * 17]
+        assert counter.count(pa.array(texts)).to_pylist() == [len(library.encode(text)) for text in texts]
+
+    check()
+
+
+def test_only_words_that_are_no_whole_piece_are_merged():
+    counter = _PieceCounter(prove_whole_tokens(tokenizer_path(PIECES)))
+    counter.count(pa.array(["The house stands and the zxqvjk falls"]))
+    assert counter.merged_length.cache_info().misses == 1
+
+
+@pytest.mark.parametrize(
+    ("fields", "complaint"),
+    [(bytes.fromhex("0a0a0a08") + "of▁the".encode(), "independently"), (bytes.fromhex("12021801"), "not a BPE")],
+    ids=["a piece that spans two words", "a unigram model"],
+)
+def test_pieces_that_cannot_be_counted_by_word_are_refused(tmp_path, fields, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        prove_whole_tokens(altered_pieces(tmp_path, fields))
+
+
 def test_an_entry_that_merging_never_reaches_is_not_whole(tmp_path):
     entries = {entry: number for number, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(entries, [("a", "b"), ("b", "c"), ("a", "bc")]))
