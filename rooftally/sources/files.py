@@ -14,6 +14,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)
