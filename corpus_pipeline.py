@@ -1,6 +1,6 @@
 """From raw documents to training tokens: filter by quality, deduplicate twice, mix, and encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT [--work WORK]
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the one before kept. All but the last return the columns that they were given.
@@ -8,6 +8,7 @@ Nulls, repeated rows and ties are treated as the operator behind each stage desc
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from rooftally.llm.exact_dedup import drop_copies
 from rooftally.llm.mixing import id_or_text, mix
 from rooftally.llm.quality_ranker import drop_low_quality
 from rooftally.llm.queries import BYTE_BPE_FILE, read_table, standard_ranker, standard_rates
+from rooftally.llm.resuming import computed_once, version_of
 from rooftally.llm.rows import packed, stored, unpacked
 from rooftally.llm.simhash import drop_near_copies
 from rooftally.session import build_session
@@ -77,14 +79,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """:func:`run`, but keep each stage's result in ``work_dir``, and skip the stages that are already there.
+
+    Results are filed by the version of ``documents`` and ``labels``, so changed input starts afresh.
+    Changed code or vocabulary is not noticed; take a new folder for that.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    version = version_of(docs, read_table(spark, sf_dir, "labels"))
+    for name, stage in STAGES:
+        docs = computed_once(spark, f"{work_dir}/{version}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("out", help="new folder for the encoded documents")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    parser.add_argument("--work", help="shared folder that keeps finished stages, for going on after a stop")
     arguments = parser.parse_args()
-    run(build_session(arguments.cores), arguments.data).write.parquet(arguments.out)
+    spark = build_session(arguments.cores)
+    tokens = run_resumably(spark, arguments.data, arguments.work) if arguments.work else run(spark, arguments.data)
+    tokens.write.parquet(arguments.out)
 
 
 if __name__ == "__main__":
