@@ -1,7 +1,7 @@
 """Ready-made corpus reports: functions of ``(spark, data_dir)`` that apply an operator to a whole table.
 
-``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``conversations``, each as a file or folder
-named ``<table>.parquet``. Where SQL can state a report or part of one, ``sql/`` has it for DuckDB.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``, each as a file or
+folder named ``<table>.parquet``. Where SQL can state a report or part of one, ``sql/`` has it for DuckDB.
 """
 
 from importlib import resources
@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm import byte_bpe, mixing, quality_rules
-from rooftally.llm.batches import tokenizer_path
+from rooftally.llm.batches import prefer_small_batches, tokenizer_path
 from rooftally.llm.chats import format_chats
-from rooftally.llm.columns import text_of, word_count
+from rooftally.llm.columns import text_of, word_count, words_of
 from rooftally.llm.exact_dedup import find_copies
+from rooftally.llm.importance import fit_importance, rank_by_importance
 from rooftally.llm.licences import scan_licences
+from rooftally.llm.periodic_runs import collapse_runs, longest_run
 from rooftally.llm.quality_ranker import Ranker, fit_to_labels, rank_documents
 from rooftally.llm.simhash import find_near_copies
+from rooftally.llm.substring_dedup import remove_repeated_passages
 from rooftally.llm.token_counts import count_tokens, prove_whole_tokens
 from rooftally.llm.warc_captures import archive_pages, assemble_captures, metadata_field, with_originals
 from rooftally.llm.warc_files import read_records, sha1_base32
@@ -28,6 +31,7 @@ BUDGET_RATIO = 1.5
 MAX_RATE = 2.0
 
 GOOD_FROM_SCORE = 0.3
+DRAWN_PERCENT = 10
 CONTEXT_TOKENS = 2048
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
@@ -152,5 +156,44 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest, with digests of all runs and of what they leave."""
+    lines = "transform(runs, run -> format_string('%d,%d,%d\\n', run.start, run.length, run.period))"
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", longest_run("runs"))
+        .select(
+            "doc_id",
+            F.expr("bigint(size(runs)) AS n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+            F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+            _digest_of_words("collapsed").alias("collapsed_sha256"),
+            "n_words",
+            "n_dropped",
+        )
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 20 that have appeared before, and a digest of the rest."""
+    prefer_small_batches(spark)
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words("kept_text").alias("kept_sha256"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is in the tenth that is drawn."""
+    prefer_small_batches(spark)
+    docs = read_table(spark, data_dir, "documents")
+    importance = fit_importance(docs, read_table(spark, data_dir, "benchmark"), with_pairs=False)
+    ranked = rank_by_importance(docs, importance, DRAWN_PERCENT)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def _digest_of_words(text: str) -> Column:
+    return F.sha2(F.array_join(words_of(text), " "), 256)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -13,7 +13,8 @@ def odd_corpus(tmp_path_factory) -> str:
     bodies += ["a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\nWARC/", "WARC/1.0", "\r\n\r"]
     urls = ["https://example.org/a?b#c", None, "", "http://example.org/two words\r\nWARC-Type: revisit", "päge"]
     pages = [{"page_id": 7 - number, "url": urls[number % 5], "html": body} for number, body in enumerate(bodies)]
-    return write_corpus(tmp_path_factory.mktemp("odd"), documents=documents, labels=labels, pages=pages)
+    tables = {"documents": documents, "labels": labels, "pages": pages, "benchmark": documents[:20:2]}
+    return write_corpus(tmp_path_factory.mktemp("odd"), **tables)
 
 
 @pytest.fixture(scope="session")

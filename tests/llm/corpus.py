@@ -14,6 +14,7 @@ DOCUMENTS = pa.schema(
 SCHEMAS = {
     "documents": DOCUMENTS,
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
@@ -59,7 +60,7 @@ def odd_documents() -> list[dict]:
 
 
 def write_corpus(folder: Path, **tables: list[dict]) -> str:
-    """Write all four tables, each as three files. Those that are not given are empty."""
+    """Write all the tables, each as three files. Those that are not given are empty."""
     for name, schema in SCHEMAS.items():
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(3):
