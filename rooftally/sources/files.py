@@ -1,11 +1,12 @@
 """Looking at files on whichever file system Spark reads: local, HDFS or an object store."""
 
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 # What Spark writes in a folder's name for a null or empty value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -37,7 +38,7 @@ def partition_name(spark: SparkSession, column: str, value: str) -> str:
 def partition_value(name: str) -> str:
     """The text that the name of a partition's folder stands for."""
     value = name.partition("=")[2]
-    return "" if value == _NO_VALUE else unquote(value)
+    return "" if value == NO_VALUE else unquote(value)
 
 
 def discard_on_exit(spark: SparkSession, path: str) -> None:
@@ -53,6 +54,33 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. Returns false, and changes nothing, if the name is taken."""
+    (file_system, location), hidden = _resolve(spark, path), f"{path.rpartition('/')[0]}/.{uuid4().hex}"
+    _, draft = _resolve(spark, hidden)
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.exists(location) and file_system.rename(draft, location):
+        return True
+    file_system.delete(draft, False)
+    if not file_system.exists(location):
+        raise OSError(f"cannot create {path}")
+    return False
+
+
 def planned_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which it takes from the files without a job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
