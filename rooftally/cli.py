@@ -8,6 +8,8 @@ from datetime import date
 
 from rooftally.plans.backfill import backfill
 from rooftally.plans.daily import DailyJob
+from rooftally.plans.locations import Locator, address_days, located_listings
+from rooftally.plans.publishing import Publisher, restore
 from rooftally.plans.reruns import apply_reruns
 from rooftally.queries import all_queries
 from rooftally.session import build_session
@@ -48,7 +50,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _daily(arguments: argparse.Namespace) -> None:
     """Turn newly captured pages into snapshots, reports, trends and digests."""
-    job = DailyJob(*_open(arguments), first=arguments.date, last=arguments.date or arguments.through)
+    dates = {"first": arguments.date, "last": arguments.date or arguments.through}
+    job = DailyJob(*_open(arguments), **dates, locate=arguments.locate, deliver=arguments.deliver)
     print(f"finished {len(job.run(arguments.redo))} city-days")
 
 
@@ -62,12 +65,47 @@ def _rerun(arguments: argparse.Namespace) -> None:
     print(f"restated {len(apply_reruns(*_open(arguments)))} city-days")
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """Publish the stored snapshots with their figures, and then each rerun as a version of its own."""
+    inputs, warehouse = _open(arguments)
+    before = len(warehouse.log.history())
+    Publisher(inputs, warehouse).run()
+    print(f"published {len(warehouse.log.history()) - before} versions")
+
+
+def _versions(arguments: argparse.Namespace) -> None:
+    """List every city's versions, or the folders that the newest ones do not need."""
+    warehouse = Warehouse(build_session(arguments.cores), arguments.warehouse)
+    versions, newest = warehouse.log.history(), warehouse.log.current()
+    lines = [f"{version.city}\t{version.number}\t{version.label}" for version in sorted(versions)]
+    if arguments.unused_by_last:
+        kept = [each for each in versions if each.number > newest[each.city].number - arguments.unused_by_last]
+        tables = [warehouse.snapshots, warehouse.history, warehouse.district_history]
+        tables += [located_listings(warehouse), address_days(warehouse)]
+        lines = [folder for table in tables for folder in table.unused_folders(kept)]
+    print("".join(f"{line}\n" for line in lines), end="")
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    """Publish an earlier version of a city again. The next daily job redoes the reports that this changes."""
+    warehouse = Warehouse(build_session(arguments.cores), arguments.warehouse)
+    restore(warehouse, {arguments.city: arguments.version})
+    print(f"{arguments.city} is at version {warehouse.log.current()[arguments.city].number}")
+
+
+def _locate(arguments: argparse.Namespace) -> None:
+    """Take in late geocoder replies, and rewrite the located days whose coordinates they change."""
+    inputs, warehouse = _open(arguments)
+    print(f"rewrote {len(Locator(warehouse, inputs.cities).load(replies=inputs.geocode_replies))} city-days")
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Follow an input table as its files arrive."""
     job = STREAM_JOBS[arguments.name](*_open(arguments))
-    job.start(arguments.every, arguments.files_per_batch).awaitTermination()
-    if arguments.compact:
-        job.compact()
+    if arguments.every:
+        job.start(arguments.every, arguments.files_per_batch).awaitTermination()
+    else:
+        job.catch_up(arguments.files_per_batch)
 
 
 def _open(arguments: argparse.Namespace) -> tuple[Inputs, Warehouse]:
@@ -80,9 +118,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help=_list.__doc__).set_defaults(run=_list)
 
-    def job(name: str, run, needs_warehouse: bool = True) -> argparse.ArgumentParser:
+    def job(name: str, run, needs_warehouse: bool = True, needs_data: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        if needs_data:
+            command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--warehouse", required=needs_warehouse, help="folder of the stored tables")
         command.add_argument("--cores", type=int, help="run on this machine with so many cores")
         command.set_defaults(run=run)
@@ -99,12 +138,21 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument(
         "--redo", type=date.fromisoformat, nargs="+", default=[], metavar="DATE", help="dates to run again"
     )
+    daily.add_argument("--locate", action="store_true", help="give the snapshots coordinates")
+    daily.add_argument("--deliver", action="store_true", help="end with each day's CSV sheets")
     job("backfill", _backfill)
     job("rerun", _rerun)
+    job("publish", _publish)
+    job("locate", _locate)
+
+    versions = job("versions", _versions, needs_data=False)
+    versions.add_argument("--unused-by-last", type=int, metavar="N", help="list what the last N versions do not read")
+    restoring = job("restore", _restore, needs_data=False)
+    restoring.add_argument("city")
+    restoring.add_argument("version", type=int)
 
     stream = job("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="most new files to take at a time")
-    stream.add_argument("--compact", action="store_true", help="at the end, merge all deltas into the tables")
     return parser

@@ -1,6 +1,7 @@
 """Cutting values out of text and giving them types. Bad text gives null, never an error."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,17 @@ def labelled(text: str, label: str, stop: str = "\n", trimmed: bool = False) ->
     return F.expr(_before(_before(piece, stop), label))
 
 
+def label_pieces(text: str, labels: str, leave_out: Iterable[str], trimmed: bool = False) -> Column:
+    """``array<struct<label, piece>>``: the text that each distinct label of an array owns, as in :func:`labelled`.
+
+    Labels are trimmed first. Empty ones, and those in ``leave_out``, give no piece.
+    """
+    others = ", ".join(map(literal, ["", *leave_out]))
+    wanted = f"array_except(transform({labels}, shown -> {_trim('shown')}), array({others}))"
+    piece = f"substring_index(substr({text}, instr({text}, label) + length(label)), label, 1)"
+    return F.expr(f"transform({wanted}, label -> (label, {_trim(piece) if trimmed else piece} AS piece))")
+
+
 def read_as(text: str, data_type: str) -> Column:
     """Read text as ``int``, ``bigint``, ``date`` or ``decimal(p,s)``.
 

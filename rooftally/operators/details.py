@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally import schemas
 from rooftally.functions.markup import attribute, every, first, pick_elements, text, text_node
-from rooftally.functions.text import between, labelled, read_as
+from rooftally.functions.text import between, label_pieces, labelled, read_as
 from rooftally.operators.pages import of_kind
 from rooftally.schemas import BY_LISTING_DAY, CAPTURE
 
@@ -57,7 +57,7 @@ PICKS = {
     "transaction_block": text(_INFO_BLOCK, first("div", "transaction")),
     **{name: text_node(words[0], _INFO_BLOCK) for name, words in TARIFFS.items()},
 }
-_LABEL_PICKS = {
+LABEL_PICKS = {
     f"{block}_labels": text(_INFO_BLOCK, first("div", block), every("span", "label"))
     for block in ("base", "transaction")
 }
@@ -90,6 +90,17 @@ def judged(picked: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _with_fields(picked, fields).selectExpr(*keep, *fields, f"{_REJECT_REASON} AS reject_reason")
 
 
+def unknown_labels() -> Column:
+    """From :data:`PICKS` and :data:`LABEL_PICKS` to the ``block``, ``label`` and ``piece`` of each label of no field."""
+    known = [*BASE_LABELS.values(), *AREA_LABELS.values(), FLOOR_LABEL, *TRANSACTION_LABELS.values()]
+
+    def of_block(block: str) -> Column:
+        pieces = label_pieces(f"{block}_block", f"{block}_labels", known, trimmed=block == "transaction")
+        return F.transform(pieces, lambda piece: piece.withField("block", F.lit(block)))
+
+    return F.concat(of_block("base"), of_block("transaction"))
+
+
 def headlines(pages: DataFrame) -> DataFrame:
     """Prices, layout and place names of every detail capture that has a body."""
     picks = ["price_text", "unit_price_text", "layout", "community", "places"]
@@ -119,7 +130,7 @@ def block_labels(pages: DataFrame) -> DataFrame:
     blocks = """stack(2, 'base', base_block, base_labels,
         'transaction', transaction_block, transaction_labels) AS (block, content, labels)"""
     return (
-        _pick(pages, ["base_block", "transaction_block", *_LABEL_PICKS])
+        _pick(pages, ["base_block", "transaction_block", *LABEL_PICKS])
         .selectExpr(*CAPTURE, blocks)
         .where("content IS NOT NULL")
         .select(*CAPTURE, "block", "labels")
@@ -155,7 +166,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 
 def _pick(pages: DataFrame, names: Sequence[str]) -> DataFrame:
-    picks = {name: (PICKS | _LABEL_PICKS)[name] for name in names}
+    picks = {name: (PICKS | LABEL_PICKS)[name] for name in names}
     return pick_elements(of_kind(pages, "detail").where("html IS NOT NULL"), picks, CAPTURE)
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from rooftally import schemas
 from rooftally.functions.numbers import hundredths, percent
 from rooftally.operators.calendar import compared_days, finished_rows, run_calendar
-from rooftally.operators.joins import fetch, join_dimension
+from rooftally.operators.joins import Size, fetch, join_dimension
 from rooftally.schemas import BY_LISTING, BY_LISTING_DAY, DAY, LISTING, LISTING_DAY
-from rooftally.sources.scratch import materialize
 
 # The change that each change table holds.
 TABLE_CHANGE = {"added": "added", "removed": "removed", "drops": "drop", "rises": "rise"}
@@ -75,11 +74,12 @@ def fold_unchanged(changes: DataFrame, is_compared: Column) -> DataFrame:
     )
 
 
-def full_rows(listings: DataFrame, changes: DataFrame) -> DataFrame:
+def full_rows(listings: DataFrame, changes: DataFrame, size: Size | None = None) -> DataFrame:
     """All fields of the listings that changed: today's, or yesterday's for a removal.
 
-    ``changes`` is :func:`compare` with ``unit_price``, materialized. Only a few rows in a hundred
-    change, so they are found on narrow columns first and the wide rows are fetched for them alone.
+    ``changes`` is :func:`compare` with ``unit_price``; give its ``size`` if it is measured already. Only
+    a few rows in a hundred change, so they are found on narrow columns first and the wide rows are
+    fetched for them alone.
     """
     wanted = changes.where("change_type != 'unchanged'").selectExpr(
         *LISTING,
@@ -91,7 +91,7 @@ def full_rows(listings: DataFrame, changes: DataFrame) -> DataFrame:
         "change_pct",
         "old_unit_price",
     )
-    rows = fetch(listings.selectExpr(*schemas.LISTINGS), wanted, BY_LISTING_DAY)
+    rows = fetch(listings.selectExpr(*schemas.LISTINGS), wanted, BY_LISTING_DAY, size)
     return rows.drop("snapshot_date").withColumnRenamed("report_date", "snapshot_date")
 
 
@@ -104,7 +104,7 @@ def change_table(rows: DataFrame, table: str) -> DataFrame:
 def daily_changes(listings: DataFrame, runs: DataFrame, table: str) -> DataFrame:
     """One :func:`change_table`, for every day that can be compared."""
     changes = compare(listings, compared_days(runs), "unit_price")
-    wanted = materialize(changes.where(F.col("change_type") == TABLE_CHANGE[table]))
+    wanted = changes.where(F.col("change_type") == TABLE_CHANGE[table])
     return change_table(full_rows(listings, wanted), table)
 
 
@@ -133,7 +133,7 @@ def steepest_drops(listings: DataFrame, runs: DataFrame, top: int = 10) -> DataF
         F.desc("change_pct"), F.desc("change_amount"), "listing_id"
     )
     # Spark applies the rank filter before the shuffle too, so a task sends `top` rows per day.
-    ranked = materialize(
+    ranked = (
         compare(listings, compared_days(runs))
         .where("change_type = 'drop' AND total_price > 0")
         .withColumn("drop_rank", F.row_number().over(steepest_first))

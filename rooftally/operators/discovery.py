@@ -20,6 +20,7 @@ BANDS = 8
 
 BAND = [*DAY, "slug", "band"]
 PAGE = [*BAND, "page_no"]
+SEARCH_ORDER = ["position", "band", "page_no", "item_no"]
 
 # The link of each item on a result page, and the price beside it with the site's unit.
 _ITEMS = every("li", "clear")
@@ -156,18 +157,19 @@ def shown_prices(results: DataFrame, bands: DataFrame) -> DataFrame:
     return firsts.select(*LISTING_DAY, read_as(f"replace(price_text, '{_PRICE_UNIT}')", PRICE).alias("shown_price"))
 
 
-def ranked_listing_ids(results: DataFrame, bands: DataFrame) -> DataFrame:
-    """The distinct IDs of each day, numbered in the order in which the search meets them."""
-    firsts = (
+def first_sightings(results: DataFrame, bands: DataFrame) -> DataFrame:
+    """The distinct IDs of each day, with the :data:`SEARCH_ORDER` columns of where the search first meets them."""
+    return (
         sightings(results, bands)
         .groupBy(BY_LISTING_DAY)
-        .agg(
-            F.expr("min(struct(position, band, page_no, item_no, slug)) AS first"),
-            F.count("*").alias("times_seen"),
-        )
+        .agg(F.min(F.struct(*SEARCH_ORDER, "slug")).alias("first"), F.count("*").alias("times_seen"))
         .select(*LISTING_DAY, "first.*", "times_seen")
-        .withColumn("block", F.expr(f"page_no div {_PAGES_PER_BLOCK}"))
     )
+
+
+def ranked_listing_ids(results: DataFrame, bands: DataFrame) -> DataFrame:
+    """The distinct IDs of each day, numbered in the order in which the search meets them."""
+    firsts = first_sightings(results, bands).withColumn("block", F.expr(f"page_no div {_PAGES_PER_BLOCK}"))
     ranked = running_totals(
         materialize(firsts),
         group=DAY,

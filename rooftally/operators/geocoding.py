@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.markup import first, pick_elements, text
 from rooftally.functions.text import read_as
+from rooftally.functions.xml import element_texts
 from rooftally.operators.joins import join_dimension, lookup
-from rooftally.schemas import COMMUNITY, DEGREES
+from rooftally.schemas import COMMUNITY, COORDINATES, DEGREES
 from rooftally.sources.scratch import materialize
 
+# A good reply. Among those of one address, the lowest attempt counts.
+GEOCODES = {"address": "string", "attempt": "int"} | COORDINATES
+
 
 def with_address(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the ``address`` that the geocoder is asked for; it is null in an unknown city."""
@@ -33,20 +36,17 @@ def addresses(listings: DataFrame, cities: DataFrame) -> DataFrame:
 def read_replies(replies: DataFrame) -> DataFrame:
     """One row per reply with its ``status`` and, if that is ``ok``, its coordinates.
 
-    A coordinate is the text of the first such element, read as leniently as any page. The geocoder
-    answers with longitude 0 when it does not know an address.
+    A coordinate is the text of the first such element. One that the body's end cuts off may have lost
+    digits, so it is unreadable. The geocoder answers with longitude 0 when it does not know an address.
     """
-    bodies = replies.withColumns(
-        {"has_body": F.isnotnull("body"), "html": F.regexp_replace("body", r"<!\[CDATA\[|\]\]>", "")}
-    )
     reply, tags = ["address", "attempt", "has_body"], ["lng", "lat"]
+    texts = replies.withColumns({"has_body": F.isnotnull("body"), "texts": element_texts("body", tags)})
     status = """CASE WHEN NOT has_body THEN 'no_body'
                      WHEN lng IS NULL OR lat IS NULL THEN 'unreadable'
                      WHEN lng = 0 THEN 'zero'
                      ELSE 'ok' END"""
     return (
-        pick_elements(bodies, {tag: text(first(tag)) for tag in tags}, reply)
-        .select(*reply, *[read_as(tag, DEGREES).alias(tag) for tag in tags])
+        texts.select(*reply, *[read_as(f"texts.{tag}", DEGREES).alias(tag) for tag in tags])
         .distinct()
         .withColumn("status", F.expr(status))
         .selectExpr(
@@ -79,10 +79,22 @@ def locate(rows: DataFrame, cities: DataFrame, replies: DataFrame) -> DataFrame:
     return located.selectExpr(*rows.columns, "address", "lng", "lat")
 
 
-def unlocated_addresses(located: DataFrame) -> DataFrame:
-    """The addresses that :func:`locate` left without coordinates, with their number of rows."""
-    missing = located.where("address IS NOT NULL AND lng IS NULL")
-    return missing.groupBy("city", "address").agg(F.count("*").alias("row_count"))
+def better_geocodes(known: DataFrame, replies: DataFrame) -> DataFrame:
+    """The :data:`GEOCODES` of the addresses for which the replies have a lower good attempt than is known."""
+    offered = geocodes(replies).where("lng IS NOT NULL").selectExpr("address", "good_attempt AS attempt", "lng", "lat")
+    is_as_good = F.expr("known_address = address AND known_attempt <= attempt")
+    return offered.join(known.selectExpr("address AS known_address", "attempt AS known_attempt"), is_as_good, "anti")
+
+
+def best_points(known: DataFrame) -> DataFrame:
+    """Each address once, with the coordinates that count among its :data:`GEOCODES`."""
+    return known.groupBy("address").agg(*[F.min_by(name, "attempt").alias(name) for name in COORDINATES])
+
+
+def unlocated_addresses(counted: DataFrame) -> DataFrame:
+    """The addresses without coordinates, with their summed ``row_count``."""
+    missing = counted.where("address IS NOT NULL AND lng IS NULL")
+    return missing.groupBy("city", "address").agg(F.sum("row_count").alias("row_count"))
 
 
 def _first_good(read: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Joins that stay safe when one side grows or one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
@@ -14,32 +17,63 @@ from rooftally.sources.scratch import materialize
 BROADCAST_SETTING = "spark.rooftally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# The session setting for the largest Bloom filter, which has this many bits per key while it fits.
+FILTER_SETTING = "spark.rooftally.filterBytes"
+DEFAULT_FILTER_BYTES = 256 << 20
+FILTER_BITS_PER_KEY = 10
+
 _BYTES_PER_FIELD = 16
 
 # How many times larger than its files a table is taken to be when it has not been measured.
 _COMPRESSION = 64
 
-# The 64-bit words of a Bloom filter. With their index they take 32 MB, for any number of keys.
-_FILTER_WORDS = 1 << 21
+# Each task that reads the keys fills a whole filter, and a single task merges those.
+_FILTER_BUILDERS = 32
+
+_filtering = threading.Lock()
+
+
+class Size(NamedTuple):
+    """How large a table was measured to be."""
+
+    rows: int
+    bytes: int
+
 
+def measured(table: DataFrame) -> tuple[DataFrame, Size]:
+    """Materialize a table. The job that does so also reports its size."""
+    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
+    for column in table.schema:
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length({column.name}), 0)")
+        elif not isinstance(column.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(to_json({column.name})), 0)")
+    seen = Observation()
+    metrics = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
+    return materialize(table.observe(seen, *metrics)), Size(**seen.get)
 
-def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: Size | None = None) -> DataFrame:
     """Join the few ``wanted`` keys to their wide rows, without copies and without moving the rest.
 
-    If the keys measure too large to broadcast, a Bloom filter of them is broadcast instead, and
-    only the rows that pass it are shuffled. ``wanted`` is read several times, so materialize it first.
+    ``wanted`` is :func:`measured`, unless the caller has done that and gives its ``size``. If it is too
+    large to broadcast, Spark's runtime Bloom filter drops the other rows right after their scan. The
+    filter is sized for the measured keys, so about one unwanted row in a hundred is shuffled.
     """
     keys = list(keys)
-    if _is_small(wanted):
+    if size is None:
+        wanted, size = measured(wanted)
+    if size.bytes <= _broadcast_limit(wanted):
         return rows.join(F.broadcast(wanted), keys).distinct()
 
-    code = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({code} >> 12, {_FILTER_WORDS})")
-    bits = f"(1L << ({code} & 63)) | (1L << ({code} >> 6 & 63))"
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
-    passed = probed.where(f"(({bits}) & ~_bits) = 0").select(rows.columns)
-    return passed.distinct().join(wanted.hint("merge"), keys)
+    # Spark filters by one join key, so the first stands for all. It takes the keys only from a side with
+    # a condition on it, so that side gets one that always holds.
+    code = F.xxhash64(*keys)
+    coded = materialize(wanted.withColumn("_code", code).coalesce(_FILTER_BUILDERS))
+    coded = coded.where(F.col("_code") >= -(1 << 63))
+    joined = rows.withColumn("_code", code).join(coded.hint("merge"), ["_code", *keys])
+    with _runtime_filter(rows.sparkSession, size.rows):
+        return materialize(joined.distinct().drop("_code"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,8 +82,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     The table is computed once and measured. A small one is broadcast, and a large one is joined by
     :func:`salted_join`. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    table = materialize(table)
-    if _is_small(table):
+    table, size = measured(table)
+    if size.bytes <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
@@ -84,12 +118,43 @@ def join_dimension(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return lookup(rows, table, keys, how)
 
 
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, with nulls in the columns that a frame lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def side_by_side(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> DataFrame:
     """Left-join frames of figures that have one row per key, apart from copies, in a single shuffle."""
-    frames = [first.withColumn("_is_wanted", F.lit(True)), *others]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-    merged = [F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*merged).where("_is_wanted").drop("_is_wanted")
+    rows = stacked(first.withColumn("_is_wanted", F.lit(True)), *others)
+    merged = [F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*merged).where("_is_wanted").drop("_is_wanted")
+
+
+@contextmanager
+def _runtime_filter(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Within the block, have Spark put one Bloom filter for so many keys before a shuffle join."""
+    keys = max(1, keys)
+    bits = min(max(64, FILTER_BITS_PER_KEY * keys), 8 * int(spark.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_BYTES))))
+    bloom = {
+        "enabled": "true",
+        "expectedNumItems": keys,
+        "maxNumItems": keys,
+        "numBits": bits,
+        "maxNumBits": bits,
+        "creationSideThreshold": (1 << 63) - 1,
+        "applicationSideScanSizeThreshold": 0,
+    }
+    settings = {f"spark.sql.optimizer.runtime.bloomFilter.{name}": value for name, value in bloom.items()}
+    settings |= {"spark.sql.optimizer.runtimeFilter.number.threshold": 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with _filtering:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _broadcast_limit(table: DataFrame) -> int:
@@ -108,17 +173,8 @@ def _can_hash(kind: DataType) -> bool:
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that would fill over half a shuffle partition: at most two per partition."""
     slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 1
-    tasks = F.ceil(F.col("_rows") / total * slots).alias("_tasks")
+    seen = Observation()
+    counts = rows.groupBy(keys).agg(F.count("*").alias("_rows"))
+    counts = materialize(counts.observe(seen, F.sum("_rows").alias("rows")))
+    tasks = F.ceil(F.col("_rows") / (seen.get["rows"] or 1) * slots).alias("_tasks")
     return counts.select(*keys, tasks).where("_tasks > 1")
-
-
-def _is_small(table: DataFrame) -> bool:
-    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
-    for column in table.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({column.name}), 0)")
-        elif not isinstance(column.dataType, AtomicType):
-            sizes.append(f"coalesce(octet_length(to_json({column.name})), 0)")
-    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= _broadcast_limit(table)

@@ -1,6 +1,6 @@
 """Reading the index and market pages: districts, advertised counts, deals and site counters.
 
-:func:`read_overview` parses these pages once. The other functions take its result.
+:func:`read_overview` parses these pages once. The functions after :func:`first_usable` take its result.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -32,36 +32,45 @@ _IS_USABLE = """CASE kind
     WHEN 'district_market' THEN deals_block IS NOT NULL
     ELSE advertised_count IS NOT NULL END"""
 
+_PAGE = schemas.DAYS | {"url": "string", "kind": "string", "slug": "string", "band": "int"}
+_SHOWN = {
+    "links": "array<struct<hrefs: string, names: string>>",
+    "advertised_count": "bigint",
+    "total_pages": "int",
+    "deals": "bigint",
+    "counters": "array<string>",
+}
+PARSED = _PAGE | {"attempt": "int", "is_usable": "boolean"} | _SHOWN
+
 
 def read_overview(pages: DataFrame) -> DataFrame:
     """One row per city, day and URL, with what its first usable capture shows, else nulls."""
+    return materialize(first_usable(parse_captures(pages)))
+
+
+def parse_captures(pages: DataFrame, *kinds: str) -> DataFrame:
+    """A :data:`PARSED` row for each capture, copies included: of some kinds of page, or else of all."""
     shown = {
         "links": F.expr("filter(arrays_zip(hrefs, names), a -> startswith(a.hrefs, '/ershoufang'))"),
         "advertised_count": read_as("total", "bigint"),
         "total_pages": read_as("get_json_object(paging, '$.totalPage')", "int"),
         "deals": read_as("deals", "bigint"),
-        "counters": F.col("counters"),
     }
+    if kinds:
+        pages = classify(pages).where(F.col("kind").isin(*kinds))
     captures = classify(pick_elements(pages, _PICKS, CAPTURE), "slug", "band").withColumns(shown)
-    first_usable = F.min_by(F.struct(*shown), F.expr(f"if({_IS_USABLE}, attempt, NULL)"))
-    page = [*DAY, "url", "kind", "slug", "band"]
-    chosen = captures.groupBy(page).agg(first_usable.alias("shown"))
-    return materialize(chosen.select(*page, "shown.*"))
+    return captures.selectExpr(*_PAGE, "attempt", f"{_IS_USABLE} AS is_usable", *_SHOWN)
+
+
+def first_usable(captures: DataFrame) -> DataFrame:
+    """From :func:`parse_captures` to the rows of :func:`read_overview`."""
+    chosen = F.expr(f"min_by(struct({', '.join(_SHOWN)}), if(is_usable, attempt, NULL)) AS shown")
+    return captures.groupBy(*_PAGE).agg(chosen).select(*_PAGE, "shown.*")
 
 
 def district_catalog(overview: DataFrame) -> DataFrame:
     """Each day's districts in page order. A day whose index was never readable has none."""
-    return (
-        overview.where("kind = 'city_index'")
-        .selectExpr(*DAY, "posexplode(links) AS (place, link)")
-        .withColumn("path", F.expr("replace(link.hrefs, '/ershoufang/')"))
-        .selectExpr(
-            *DAY,
-            "place + 1 AS position",
-            "left(path, length(path) - 1) AS slug",
-            "link.names AS district",
-        )
-    )
+    return _catalogue_entries(overview.where("kind = 'city_index'")).select(*DAY, "position", "slug", "district")
 
 
 def advertised_counts(overview: DataFrame) -> DataFrame:
@@ -77,14 +86,17 @@ def advertised_counts(overview: DataFrame) -> DataFrame:
 
 
 def district_deals(overview: DataFrame) -> DataFrame:
-    """The previous day's deals of each catalogue entry, 0 where unknown, and the city's total."""
-    reported = overview.where("kind = 'district_market'").select(*DAY, "slug", "deals")
-    return (
-        district_catalog(overview)
-        .join(reported, [*DAY, "slug"], "left")
-        .selectExpr(*DAY, "position", "slug", "coalesce(deals, 0) AS deals")
-        .withColumn("city_deals", F.sum("deals").over(Window.partitionBy(DAY)))
+    """The previous day's deals of each catalogue entry, 0 where unknown, and the city's total.
+
+    A day has about one market page per district, so it fits in a row, and ``overview`` is read once.
+    """
+    days = overview.groupBy(DAY).agg(
+        F.expr("any_value(if(kind = 'city_index', links, NULL), true) AS links"),
+        F.expr("collect_list(if(kind = 'district_market', (slug, deals), NULL)) AS reported"),
     )
+    deals = "coalesce(get(filter(reported, page -> page.slug = slug), 0).deals, 0) AS deals"
+    entries = _catalogue_entries(days).selectExpr(*DAY, "position", "slug", deals)
+    return entries.withColumn("city_deals", F.sum("deals").over(Window.partitionBy(DAY)))
 
 
 def city_deals(overview: DataFrame) -> DataFrame:
@@ -102,3 +114,14 @@ def market_counters(overview: DataFrame) -> DataFrame:
             for place, (name, data_type) in enumerate(schemas.SITE_COUNTERS.items())
         ],
     )
+
+
+def _catalogue_entries(indexes: DataFrame) -> DataFrame:
+    path = "replace(link.hrefs, '/ershoufang/')"
+    return indexes.selectExpr("*", "posexplode(links) AS (place, link)").withColumns(
+        {
+            "position": F.expr("place + 1"),
+            "slug": F.expr(f"left({path}, length({path}) - 1)"),
+            "district": F.expr("link.names"),
+        }
+    )

@@ -7,7 +7,7 @@ from rooftally import schemas
 from rooftally.functions.numbers import avg_unit_price, percent, ratio
 from rooftally.operators.calendar import finished_rows, run_calendar, snapshots
 from rooftally.operators.diff import compare
-from rooftally.operators.joins import join_dimension, lookup, side_by_side
+from rooftally.operators.joins import join_dimension, lookup, side_by_side, stacked
 from rooftally.operators.ordered import aggregate_with_median
 from rooftally.schemas import DAY
 from rooftally.sources.scratch import materialize
@@ -19,39 +19,41 @@ PLACE_LEVELS = ["district", "subarea", "community"]
 AGE_BANDS = {"0-7": 7, "8-30": 30, "31-90": 90, "91-180": 180}
 
 
-def day_figures(changes: DataFrame, days: DataFrame) -> DataFrame:
+def day_figures(changes: DataFrame, days: DataFrame, site: DataFrame | None = None) -> DataFrame:
     """Supply, average price and the six change figures of each day, even one without listings.
 
     ``changes`` is :func:`~rooftally.operators.diff.compare` of these days with ``gross_area``. A
     day without a ``yesterday`` has null change figures. The means are of rounded percentages.
+    With :func:`site_figures`, the same aggregation gives all twelve daily statistics.
     """
-    return _day_figures(changes, days, F.count("total_price"), avg_unit_price())
+    supply = "if(total_price IS NULL, 0, 1) AS homes", "total_price AS prices", "gross_area AS areas"
+    return folded_day_figures(changes.selectExpr("*", *supply), days, site)
 
 
-def folded_day_figures(folded: DataFrame, days: DataFrame) -> DataFrame:
+def folded_day_figures(folded: DataFrame, days: DataFrame, site: DataFrame | None = None) -> DataFrame:
     """:func:`day_figures` from :func:`~rooftally.operators.diff.fold_unchanged`."""
-    return _day_figures(folded, days, F.sum("homes"), avg_unit_price("prices", "areas"))
-
-
-def _day_figures(changes: DataFrame, days: DataFrame, supply: Column, price: Column) -> DataFrame:
-    totals = changes.groupBy(DAY).agg(
-        supply.alias("total_count"), price, *_change_counts(), _mean_change("drop"), _mean_change("rise")
-    )
-    return side_by_side(DAY, days.select(*DAY, "yesterday"), totals).selectExpr(
-        *DAY,
-        "coalesce(total_count, 0) AS total_count",
-        "avg_unit_price",
+    facts = [
+        folded.selectExpr(*DAY, "homes", "prices", "areas", "change_type", "change_pct"),
+        days.selectExpr(*DAY, "yesterday IS NOT NULL AS is_compared"),
+    ]
+    figures = ["max(is_compared) AS is_compared", "coalesce(sum(homes), 0) AS total_count"]
+    if site is not None:
+        facts.append(site)
+        figures += ["sum(deal_count) AS deal_count", *[f"max({name}) AS {name}" for name in schemas.SITE_COUNTERS]]
+    computed = [avg_unit_price("prices", "areas"), *_change_counts(), _mean_change("drop"), _mean_change("rise")]
+    totals = stacked(*facts).groupBy(DAY).agg(*map(F.expr, figures), *computed)
+    return totals.where("is_compared IS NOT NULL").selectExpr(
         *[
-            f"if(yesterday IS NULL, NULL, coalesce({name}, 0)) AS {name}"
-            for name in schemas.CHANGE_FIGURES
-        ],
+            f"if(is_compared, coalesce({name}, 0), NULL) AS {name}" if name in schemas.CHANGE_FIGURES else name
+            for name in (schemas.DAY_FIGURES if site is None else schemas.DAILY_STATS)
+        ]
     )
 
 
-def daily_figures(listings: DataFrame, runs: DataFrame) -> DataFrame:
+def daily_figures(listings: DataFrame, runs: DataFrame, site: DataFrame | None = None) -> DataFrame:
     """:func:`day_figures` of every finished day, in one pass over the listings."""
     days = run_calendar(runs)
-    return day_figures(compare(listings, days, "gross_area"), days)
+    return day_figures(compare(listings, days, "gross_area"), days, site)
 
 
 def city_prices(listings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -64,26 +66,21 @@ def city_prices(listings: DataFrame, runs: DataFrame) -> DataFrame:
     return side_by_side(DAY, runs.select(DAY), totals).fillna(0, ["total_count"])
 
 
-def city_deals(runs: DataFrame, districts: DataFrame, district_deals: DataFrame) -> DataFrame:
-    """Each finished day's ``deal_count``: the deals of its catalogue's districts, unknown as 0."""
-    entries = (
-        districts.unionByName(district_deals, allowMissingColumns=True)
-        .groupBy(*DAY, "slug")
-        .agg(F.expr("size(collect_set(position)) * max(deals) AS deals"))
-    )
-    days = runs.selectExpr(*DAY, "true AS is_finished").unionByName(entries, allowMissingColumns=True)
-    totals = days.groupBy(DAY).agg(F.expr("if(bool_or(is_finished), coalesce(sum(deals), 0), NULL) AS deal_count"))
-    return totals.where("deal_count IS NOT NULL")
+def catalogue_deals(runs: DataFrame, districts: DataFrame, district_deals: DataFrame) -> DataFrame:
+    """Rows whose ``deal_count`` adds up, for each finished day, to the deals of its catalogue; unknown as 0."""
+    entries = stacked(districts, district_deals).groupBy(*DAY, "slug")
+    entries = entries.agg(F.expr("size(collect_set(position)) * max(deals) AS deal_count")).drop("slug")
+    return entries.union(runs.selectExpr(*DAY, "0L"))
 
 
-def site_figures(deals: DataFrame, counters: DataFrame) -> DataFrame:
-    """The four figures that the site reports: each day's deals and its three counters."""
-    return side_by_side(DAY, deals, counters)
+def city_deals(runs: DataFrame, districts: DataFrame, district_deals: DataFrame) -> DataFrame:
+    """The ``deal_count`` of each day that :func:`catalogue_deals` knows."""
+    return catalogue_deals(runs, districts, district_deals).groupBy(DAY).agg(F.expr("sum(deal_count) AS deal_count"))
 
 
-def daily_stats(figures: DataFrame, site: DataFrame) -> DataFrame:
-    """The twelve figures of each day: :func:`day_figures` and :func:`site_figures`."""
-    return figures.join(site, DAY, "left").selectExpr(*schemas.DAILY_STATS)
+def site_figures(deals: DataFrame, counters: DataFrame) -> DataFrame:
+    """What the site reports, in any number of rows a day: deals, which add up, and its three counters."""
+    return stacked(deals, counters)
 
 
 def district_prices(listings: DataFrame, runs: DataFrame, districts: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Running independent Spark actions side by side, so that small writes do not queue up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from rooftally.sources.tables import parallel_small_writes
-
 T = TypeVar("T")
 
 _MAX_AT_ONCE = 8
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -19,3 +19,16 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with parallel_small_writes(spark), ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
+
+
+@contextmanager
+def parallel_small_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, keep Spark from handing hundreds of small partitions to a single task."""
+    is_ours = spark.conf.get(_MIN_TASK_BYTES, None) is None
+    if is_ours:
+        spark.conf.set(_MIN_TASK_BYTES, "4k")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_MIN_TASK_BYTES)

@@ -1,23 +1,28 @@
 """From snapshots to the stored reports of a day, and from those to history, trends and digest."""
 
-from collections.abc import Collection, Set
-from functools import partial
+from collections.abc import Collection, Iterator, Set
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally import schemas
 from rooftally.days import Day, days_frame, days_of, newest_days, on_days
 from rooftally.operators import diff, history, stats
-from rooftally.plans.parallel import together
+from rooftally.operators.joins import measured
+from rooftally.parallel import together
 from rooftally.schemas import DAY
 from rooftally.sources.inputs import Inputs
 from rooftally.sources.scratch import materialize
+from rooftally.sources.tables import DayTable, in_cities
 from rooftally.sources.warehouse import Warehouse
 
 # A long backfill is reported in passes, which bounds the changes that are looked up at once.
 DATES_PER_PASS = 64
 
+# Stored days are compared bucket by bucket, and one task takes its bucket of at most so many reports.
+DATES_PER_BUCKET_SCAN = 7
+
 
 def affected_days(changed: Set[Day], finished: Set[Day]) -> set[Day]:
     """The finished days whose reports depend on the changed ones: themselves and the next."""
@@ -29,17 +34,34 @@ def needed_days(days: Set[Day], finished: Set[Day]) -> set[Day]:
     return {day for report in days for day in (report, report.before) if day in finished}
 
 
-def gather_snapshots(
-    inputs: Inputs, warehouse: Warehouse, days: Set[Day], in_warehouse: Set[Day]
-) -> tuple[DataFrame, set[Day]]:
+def day_pairs(spark: SparkSession, days: Set[Day], finished: Set[Day]) -> DataFrame:
+    """The days with their ``yesterday``, which is null unless it is among the finished ones."""
+    is_compared = on_days({day for day in days if day.before in finished})
+    return days_frame(spark, days).withColumn("yesterday", F.when(is_compared, F.expr("snapshot_date - 1")))
+
+
+def compare_stored(warehouse: Warehouse, days: Set[Day], *fields: str) -> DataFrame:
+    """``diff.compare`` of stored days with their yesterdays, bucket by bucket and so without a shuffle."""
+    stored = warehouse.snapshots.days()
+
+    def compare(some: Set[Day]) -> DataFrame:
+        rows = warehouse.snapshots.read_by_bucket(needed_days(some, stored))
+        return diff.compare(rows, day_pairs(warehouse.spark, some, stored), *fields)
+
+    return reduce(DataFrame.union, map(compare, [*_in_passes(days, DATES_PER_BUCKET_SCAN)] or [days]))
+
+
+def gather_snapshots(inputs: Inputs, warehouse: Warehouse, days: Set[Day]) -> tuple[DataFrame, set[Day]]:
     """The rows that the reports of ``days`` read, and the finished days that they come from.
 
-    A yesterday that the warehouse lacks is taken from the input snapshots, if it finished there.
+    A few dates are read by bucket, which spares their comparison a shuffle. A yesterday that the
+    warehouse lacks is taken from the input snapshots, if it finished there.
     """
-    own = needed_days(days, in_warehouse)
-    rows = warehouse.snapshots.read(own).selectExpr(*schemas.LISTINGS)
+    own = needed_days(days, warehouse.snapshots.days())
     lacking = {day.before for day in days} - own
     earlier = lacking & days_of(inputs.runs) if lacking else set()
+    is_by_bucket = not earlier and len({day.date for day in days}) <= DATES_PER_BUCKET_SCAN
+    rows = (warehouse.snapshots.read_by_bucket if is_by_bucket else warehouse.snapshots.read)(own).drop("source")
     if earlier:
         rows = rows.unionByName(inputs.listings.where(on_days(earlier)))
     return rows, own | earlier
@@ -47,10 +69,17 @@ def gather_snapshots(
 
 def stored_site_figures(inputs: Inputs) -> DataFrame:
     """The deals and counters that the site reported on each finished input day."""
-    deals = stats.city_deals(inputs.runs, inputs.districts, inputs.district_deals)
+    deals = stats.catalogue_deals(inputs.runs, inputs.districts, inputs.district_deals)
     return stats.site_figures(deals, inputs.market_counters)
 
 
+def recorded_site_figures(warehouse: Warehouse, days: Set[Day]) -> DataFrame:
+    """The deals and counters that the warehouse has for some days: in its history, or else in their reports."""
+    published = days_of(warehouse.history.read(days).where("source != 'sheet'")) if warehouse.history.days() else set()
+    recorded = warehouse.history.read(published).drop("source").union(warehouse.stats.read(days - published))
+    return recorded.select(*DAY, *schemas.SITE_FIGURES)
+
+
 def write_reports(
     warehouse: Warehouse,
     listings: DataFrame,
@@ -63,45 +92,52 @@ def write_reports(
     A day is compared if the day before it is in ``finished``. Without ``site`` figures, the days
     keep those that they have in the warehouse.
     """
+    for in_pass in _in_passes(days, DATES_PER_PASS):
+        _write_pass(warehouse, listings, in_pass, finished, site)
+
+
+def _in_passes(days: Set[Day], dates_per_pass: int) -> Iterator[set[Day]]:
     dates = sorted({day.date for day in days})
-    for start in range(0, len(dates), DATES_PER_PASS):
-        in_pass = set(dates[start : start + DATES_PER_PASS])
-        _write_pass(warehouse, listings, {day for day in days if day.date in in_pass}, finished, site)
+    for start in range(0, len(dates), dates_per_pass):
+        in_pass = set(dates[start : start + dates_per_pass])
+        yield {day for day in days if day.date in in_pass}
 
 
 def _write_pass(
     warehouse: Warehouse, listings: DataFrame, days: Set[Day], finished: Set[Day], site: DataFrame | None
 ) -> None:
-    spark = warehouse.spark
-    compared = {day for day in days if day.before in finished}
-    pairs = days_frame(spark, compared).selectExpr("*", "snapshot_date - 1 AS yesterday")
-    pairs = pairs.unionByName(days_frame(spark, days - compared), allowMissingColumns=True)
-    if site is None:
-        site = warehouse.stats.read(days).select(*DAY, *schemas.SITE_FIGURES)
-
+    spark, pairs = warehouse.spark, day_pairs(warehouse.spark, days, finished)
     listings = listings.where(on_days(needed_days(days, finished)))
     changes = diff.compare(listings, pairs, "unit_price", "gross_area")
-    changes = materialize(diff.fold_unchanged(changes, on_days(compared)))
-    figures = stats.daily_stats(stats.folded_day_figures(changes, pairs), site)
+    changes, size = measured(diff.fold_unchanged(changes, on_days({day for day in days if day.before in finished})))
 
     def write_change_tables() -> None:
-        rows = materialize(diff.full_rows(listings, changes))
-        writes = [
-            partial(table.replace, diff.change_table(rows, name), days)
-            for name, table in warehouse.changes.items()
-        ]
-        together(spark, *writes)
+        # The changed rows are laid out by day once, and each table takes its own from there.
+        rows = materialize(diff.full_rows(listings, changes, size).hint("rebalance", *DayTable.partition_by))
+
+        def write(name: str) -> None:
+            warehouse.changes[name].replace(diff.change_table(rows, name), days, is_laid_out=True)
+
+        together(spark, *[partial(write, name) for name in warehouse.changes])
+
+    def write_statistics() -> None:
+        reported = recorded_site_figures(warehouse, days) if site is None else site
+        warehouse.stats.replace(stats.folded_day_figures(changes, pairs, reported), days, is_laid_out=True)
+
+    together(spark, write_change_tables, write_statistics)
+
 
-    together(spark, write_change_tables, partial(warehouse.stats.replace, figures, days))
+def with_source(figures: DataFrame, from_pages: Set[Day]) -> DataFrame:
+    """Add the history's ``source`` of figures that did not come from the old sheets."""
+    return figures.withColumn("source", F.when(on_days(from_pages), "pages").otherwise("computed"))
 
 
 def update_history(
     warehouse: Warehouse, sheets: DataFrame, daily: DataFrame, days: Set[Day], from_pages: Set[Day] = frozenset()
 ) -> None:
     """Upsert the days' statistics into the history, which a city starts from its old sheets."""
-    source = F.when(on_days(days & from_pages), "pages").otherwise("computed")
     start = history.sheet_stats(sheets).withColumn("source", F.lit("sheet"))
-    warehouse.history.replace(daily.withColumn("source", source), days, start)
+    warehouse.history.replace(with_source(daily, days & from_pages), days, start)
 
 
 def update_district_history(
@@ -114,24 +150,36 @@ def update_district_history(
 def publish(
     warehouse: Warehouse, sheets: DataFrame, catalogue: DataFrame, days: Set[Day], from_pages: Set[Day] = frozenset()
 ) -> None:
-    """Carry the days' stored snapshots and statistics into the history, trends and digests."""
-    spark, cities = warehouse.spark, sorted({day.city for day in days})
-    in_cities, daily = F.col("city").isin(cities), warehouse.stats.read(days)
-    newest = newest_days(days | days_of(warehouse.history.read().where("source != 'sheet'")))
+    """Carry the days' stored snapshots and statistics into the history, trends and digests.
 
-    def publish_cities() -> None:
-        update_history(warehouse, sheets, daily, days, from_pages)
-        trend = history.city_trend(warehouse.history.read().where(in_cities))
-        warehouse.city_trend.replace_cities(trend, cities)
+    The city's and the districts' history change together, in one version.
+    """
+    spark, daily = warehouse.spark, warehouse.stats.read(days)
 
     def publish_districts() -> None:
         prices = stats.district_prices(warehouse.snapshots.read(days), days_frame(spark, days), catalogue)
-        update_district_history(warehouse, sheets, prices, days)
-        prices = warehouse.district_history.read().where(in_cities)
-        trend = history.district_trend(prices, prices.where(on_days(newest)))
-        warehouse.district_trend.replace_cities(trend, cities)
+        update_district_history(draft, sheets, prices, days)
+
+    with warehouse.publishing("history") as draft:
+        together(
+            spark,
+            publish_districts,
+            partial(update_history, draft, sheets, daily, days, from_pages),
+            partial(warehouse.digests.replace, history.digest(daily), days, is_laid_out=True),
+        )
+    write_trends(warehouse, {day.city for day in days})
+
+
+def write_trends(warehouse: Warehouse, cities: Set[str]) -> None:
+    """Replace the cities' chart series with those of their history."""
+    figures = warehouse.history.read().where(in_cities(cities))
+
+    def write_district_trend() -> None:
+        newest = newest_days(days_of(figures.where("source != 'sheet'")))
+        prices = warehouse.district_history.read().where(in_cities(cities))
+        warehouse.district_trend.replace_cities(history.district_trend(prices, prices.where(on_days(newest))), cities)
 
-    def publish_digests() -> None:
-        warehouse.digests.replace(history.digest(daily), days)
+    def write_city_trend() -> None:
+        warehouse.city_trend.replace_cities(history.city_trend(figures), cities)
 
-    together(spark, publish_districts, publish_cities, publish_digests)
+    together(warehouse.spark, write_district_trend, write_city_trend)

@@ -1,12 +1,11 @@
 """Control totals and summaries of stored tables, for checking a run against what it should have written."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.diff import TABLE_CHANGE
-from rooftally.plans.parallel import together
+from rooftally.operators.joins import stacked
+from rooftally.parallel import together
 from rooftally.schemas import BY_LISTING_DAY, DAY, LISTING_DAY, TOTAL
 from rooftally.sources.tables import DayTable
 from rooftally.sources.warehouse import Warehouse
@@ -20,24 +19,23 @@ def stored_totals(tables: dict[str, DayTable], days: DataFrame) -> DataFrame:
     A sum is 0 for a day without rows, and null for a table without that column.
     """
     opened = together(days.sparkSession, *[table.read for table in tables.values()])
-    rows = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [stored.withColumn("table_name", F.lit(name)) for name, stored in zip(tables, opened)],
-    )
-    totals = rows.groupBy(*DAY, "table_name").agg(
-        F.count("*").alias("row_count"), *[F.sum(column).alias(name) for name, column in _SUMS.items()]
-    )
-
-    def where_summed(name: str):
+    wanted = days.withColumn("table_name", F.explode(F.lit(list(tables))))
+    rows = [
+        stored.select(*DAY, *[column for column in _SUMS.values() if column in table.schema]).withColumns(
+            {"table_name": F.lit(name), "is_stored": F.lit(True)}
+        )
+        for (name, table), stored in zip(tables.items(), opened)
+    ]
+
+    def total(name: str) -> Column:
         having = [key for key, table in tables.items() if _SUMS[name] in table.schema]
-        return F.when(F.col("table_name").isin(having), F.coalesce(name, F.lit(0))).cast(TOTAL)
-
-    return (
-        days.withColumn("table_name", F.explode(F.lit(list(tables))))
-        .join(totals, [*DAY, "table_name"], "left")
-        .fillna(0, ["row_count"])
-        .withColumns({name: where_summed(name) for name in _SUMS})
-    )
+        summed = F.coalesce(F.sum(_SUMS[name]), F.lit(0)) if having else F.lit(None)
+        return F.when(F.col("table_name").isin(having), summed).cast(TOTAL).alias(name)
+
+    carried = [F.max(name).alias(name) for name in days.columns if name not in DAY]
+    counts = F.count("is_stored").alias("row_count"), F.bool_or(F.isnull("is_stored")).alias("is_wanted")
+    totals = stacked(wanted, *rows).groupBy(*DAY, "table_name").agg(*carried, *counts, *map(total, _SUMS))
+    return totals.where("is_wanted").drop("is_wanted")
 
 
 def listing_statuses(warehouse: Warehouse) -> DataFrame:

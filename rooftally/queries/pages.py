@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rooftally.operators import details, discovery, overview
 from rooftally.operators.pages import page_inventory
 from rooftally.plans import ingest
+from rooftally.schemas import DAY
 from rooftally.sources.inputs import Inputs
 from rooftally.sources.warehouse import Warehouse
 
@@ -78,13 +79,19 @@ def listing_validation(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def extract_district_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous day's deals of each catalogue district, with the city's total."""
-    return overview.district_deals(_overview(spark, data_dir))
+    return overview.district_deals(_pages_by_day(spark, data_dir, "city_index", "district_market"))
 
 
 def extract_market_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's own daily counts of new listings, new customers and viewings."""
-    return overview.market_counters(_overview(spark, data_dir))
+    return overview.market_counters(_pages_by_day(spark, data_dir, "city_market"))
 
 
 def _overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.read_overview(Inputs(spark, data_dir).overview_pages)
+
+
+def _pages_by_day(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    """Some kinds of overview page for a single reader, whose steps all share one shuffle."""
+    captures = overview.parse_captures(Inputs(spark, data_dir).overview_pages, *kinds)
+    return overview.first_usable(captures.repartition(*DAY))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.operators import geocoding, maps, proximity
-from rooftally.plans.locations import write_located_listings
+from rooftally.operators import geocoding, maps, proximity, similarity
+from rooftally.operators.calendar import IS_PRICED, current_listings
+from rooftally.plans.backfill import finished_day_sizes
+from rooftally.plans.locations import Locator, located_listings, write_located_listings
 from rooftally.schemas import LISTING_DAY
 from rooftally.sources.inputs import Inputs
 from rooftally.sources.warehouse import Warehouse
@@ -26,6 +28,24 @@ def geocode_enrich(spark: SparkSession, data_dir: str, out: str | None = None) -
     return located.select(*LISTING_DAY, "address", "lng", "lat")
 
 
+def geocode_catchup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep listings located over three loads, and show which load located each row and last wrote its day.
+
+    The loads bring the earlier days with the first replies, then the retried replies, then the newest date.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    sizes = finished_day_sizes(inputs.listings, inputs.runs)
+    last_date = max((day.date for day in sizes), default=None)
+    newest = {day: rows for day, rows in sizes.items() if day.date == last_date}
+    earlier = {day: rows for day, rows in sizes.items() if day.date != last_date}
+
+    locator, replies = Locator(warehouse, inputs.cities), inputs.geocode_replies
+    locator.load(inputs.listings, earlier, replies.where("attempt <= 1"), load_no=1)
+    locator.load(replies=replies.where("attempt > 1"), load_no=2)
+    locator.load(inputs.listings, newest, load_no=3)
+    return located_listings(warehouse).read().select(*LISTING_DAY, "address", "lng", "lat", "located_in", "day_written_in")
+
+
 def geocode_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doubtful coordinates: far from their district, or shared by several communities."""
     inputs = Inputs(spark, data_dir)
@@ -48,6 +68,14 @@ def neighbourhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.neighbourhoods(_current_places(spark, data_dir))
 
 
+def similar_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each home on sale, the five in other communities that are most like it in place, price and size."""
+    inputs = Inputs(spark, data_dir)
+    on_sale = current_listings(inputs.listings, inputs.runs, "district", "community", "total_price", "gross_area")
+    located = geocoding.locate(on_sale.where(IS_PRICED), inputs.cities, inputs.geocode_replies)
+    return similarity.similar_homes(located.where("lng IS NOT NULL"))
+
+
 def _current_places(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return maps.current_places(inputs.listings, inputs.runs, inputs.cities, inputs.geocode_replies)

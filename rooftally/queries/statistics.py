@@ -49,8 +49,7 @@ def latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_days(inputs.runs)
     days = run_calendar(inputs.runs).where("days_after = 0")
     listings = inputs.listings.where(on_days(latest | {day.before for day in latest}))
-    figures = stats.day_figures(compare(listings, days, "gross_area"), days)
-    computed = stats.daily_stats(figures, reports.stored_site_figures(inputs))
+    computed = stats.day_figures(compare(listings, days, "gross_area"), days, reports.stored_site_figures(inputs))
     sheets = history.sheet_stats(inputs.stats_sheets)
     return history.newest(history.extend_history(sheets, computed, days_frame(spark, latest)))
 
@@ -130,8 +129,7 @@ def approx_busiest_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_stats(inputs: Inputs) -> DataFrame:
-    figures = stats.daily_figures(inputs.listings, inputs.runs)
-    return stats.daily_stats(figures, reports.stored_site_figures(inputs))
+    return stats.daily_figures(inputs.listings, inputs.runs, reports.stored_site_figures(inputs))
 
 
 def _district_prices(inputs: Inputs) -> DataFrame:

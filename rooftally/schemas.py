@@ -29,6 +29,7 @@ def ddl(schema: Schema) -> str:
 
 
 DAYS = {"city": "string", "snapshot_date": "date"}
+COORDINATES = {"lng": DEGREES, "lat": DEGREES}
 LISTING_IDS = DAYS | {"listing_id": "bigint"}
 
 _PLACE_FIELDS = {

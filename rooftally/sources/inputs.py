@@ -7,6 +7,10 @@ from rooftally.sources.files import is_folder, planned_bytes
 
 _SMALL_CAPTURE_BYTES = 1 << 30
 
+# An input file, and the ID that any scan can compute for it. A rewritten file gets a new one.
+FILE = {"file_id": "bigint", "file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def spread_pages(pages: DataFrame) -> DataFrame:
     """A scan of pages in enough partitions to keep the cores busy.
@@ -37,9 +41,10 @@ class Inputs:
     geocode_replies = _table("geocode_replies", "Stored answers of the geocoder.")
     cities = _table("cities", "City codes and names.")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, withheld_pages: Column | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._withheld_pages = withheld_pages
         self._opened: dict[str, DataFrame] = {}
 
     @property
@@ -47,23 +52,32 @@ class Inputs:
         """Captured result and detail pages, ready to be parsed on every core."""
         return spread_pages(self.read("listing_pages"))
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether reading a table gives every row of its files."""
+        return self._withheld_pages is None
+
     def reopened(self) -> "Inputs":
         """The same tables, with the files that have arrived since they were opened."""
-        return Inputs(self.spark, self.folder)
+        return Inputs(self.spark, self.folder, self._withheld_pages)
 
     def without_pages(self, condition: Column) -> "Inputs":
         """The tables as they were before the captures that meet a condition had arrived."""
-        earlier = self.reopened()
-        earlier._opened = {name: self.read(name).where(~condition) for name in ("overview_pages", "listing_pages")}
-        return earlier
+        return Inputs(self.spark, self.folder, condition)
 
     def read(self, name: str) -> DataFrame:
         """One table, as it lies in its files."""
         if name not in self._opened:
-            reader = self.spark.read.schema(schemas.ddl(schemas.INPUTS[name]))
-            self._opened[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+            rows = self.spark.read.schema(schemas.ddl(schemas.INPUTS[name])).parquet(f"{self.folder}/{name}.parquet")
+            is_filtered = schemas.INPUTS[name] is schemas.PAGES and not self.is_whole
+            self._opened[name] = rows.where(~self._withheld_pages) if is_filtered else rows
         return self._opened[name]
 
+    def files(self, name: str) -> DataFrame:
+        """A :data:`FILE` row for each file that a table has now. None is opened."""
+        listed = self.spark.read.format("binaryFile").load(f"{self.folder}/{name}.parquet")
+        return listed.selectExpr(f"{FILE_ID} AS file_id", *[f"_metadata.{column}" for column in list(FILE)[1:]])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of the files that arrive in it."""
         path = f"{self.folder}/{name}.parquet"

@@ -1,23 +1,28 @@
-"""Stored tables: partitioned folders with a declared schema, replaced a partition at a time.
+"""Plain stored tables: partitioned folders with a declared schema, replaced a partition at a time.
 
 Replacing is Spark's dynamic partition overwrite. New files are staged and swapped in only when every
 task has succeeded, so a lost executor or a failed job leaves the old rows as they were, and the new
-rows may be computed from the old. A partition that is left without rows gets a file without rows.
+rows may be computed from the old. The swap itself is not atomic, so what cannot be computed again
+belongs in :mod:`rooftally.sources.versioned`.
+
+Each write reports the partitions that it gave rows. One that it left without gets a file without rows.
 """
 
+import json
 import math
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.days import Day, on_days
-from rooftally.schemas import Schema, ddl
-from rooftally.sources.files import child_names, partition_name, partition_value
+from rooftally.parallel import parallel_small_writes, together
+from rooftally.schemas import DAY, Schema, ddl
+from rooftally.sources.files import child_names, is_folder, partition_name, partition_value
 
 # Spark reads the folder of an empty text as a null, and a city is never null.
 STORED_CITY = "coalesce(city, '') AS city"
@@ -25,7 +30,6 @@ STORED_CITY = "coalesce(city, '') AS city"
 # About the most listings that one task merges and writes.
 LISTINGS_PER_FILE = 500_000
 
-_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -35,17 +39,52 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
-@contextmanager
-def parallel_small_writes(spark: SparkSession) -> Iterator[None]:
-    """Within the block, keep Spark from handing hundreds of small partitions to a single task."""
-    is_ours = spark.conf.get(_MIN_TASK_BYTES, None) is None
-    if is_ours:
-        spark.conf.set(_MIN_TASK_BYTES, "4k")
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_MIN_TASK_BYTES)
+def typed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The columns of a schema, with its types."""
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()])
+
+
+def values_written(rows: DataFrame, columns: Sequence[str], write: Callable[[DataFrame], None]) -> list[list[str]]:
+    """Run a write, and learn from it which values of some partition columns its rows had, as text."""
+    seen, texts = Observation(), ", ".join(f"string({name})" for name in columns)
+    with parallel_small_writes(rows.sparkSession):
+        write(rows.observe(seen, F.expr(f"to_json(collect_set(array({texts}))) AS found")))
+    return json.loads(seen.get["found"])
+
+
+def days_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> set[Day]:
+    """Run a write, and learn from it which days got rows."""
+    return {Day(city, date.fromisoformat(value)) for city, value in values_written(rows, DAY, write)}
+
+
+@dataclass(frozen=True)
+class FlatTable:
+    """A table without partitions."""
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+
+    def exists(self) -> bool:
+        """Whether anything has ever been written."""
+        return is_folder(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        if not self.exists():
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A stopped job may add them twice, so readers merge them."""
+        self._write(rows, "append")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must not be computed from the table, its whole content."""
+        self._write(rows, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        typed(rows, self.schema).hint("rebalance").write.save(self.path, "parquet", mode)
 
 
 @dataclass(frozen=True)
@@ -61,9 +100,10 @@ class _Table:
 
     partition_by: ClassVar[list[str]]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to those already stored."""
-        self._write(self._rebalanced(rows), "append")
+    def append(self, rows: DataFrame, is_laid_out: bool = False) -> None:
+        """Add rows to those already stored. Rows that are laid out are written without a shuffle."""
+        with parallel_small_writes(rows.sparkSession):
+            self._write(rows if is_laid_out else self._rebalanced(rows), "append")
 
     def _folders(self) -> list[str]:
         prefix = f"{self.partition_by[0]}="
@@ -77,81 +117,89 @@ class _Table:
         columns = [STORED_CITY if name == "city" else name for name in self.schema]
         return reader.load([f"{self.path}/{name}" for name in folders]).selectExpr(*columns)
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()])
-
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return self._typed(rows).hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
 
-    def _overwrite(self, rows: DataFrame, replaced: list[str]) -> None:
-        """Write the partitions of ``rows``, and empty the listed ``replaced`` folders that got none."""
-        files = {folder: child_names(self.spark, f"{self.path}/{folder}") for folder in replaced}
-        self._write(rows, "overwrite")
-        for folder in replaced:
-            if child_names(self.spark, f"{self.path}/{folder}") == files[folder]:
-                self._write_no_rows(folder, "overwrite")
+    def _write(self, rows: DataFrame, mode: str = "overwrite", order: Sequence[Column | str] = ()) -> None:
+        if order:
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
+        writer = typed(rows, self.schema).write.options(partitionOverwriteMode="dynamic", **self.write_options)
+        writer.save(self.path, self.file_format, mode, self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(partitionOverwriteMode="dynamic", **self.write_options)
-        with parallel_small_writes(rows.sparkSession):
-            writer.save(self.path, self.file_format, mode, self.partition_by)
+    def _write_no_rows(self, partitions: Collection[Sequence[str]]) -> None:
+        """Give each partition a file without rows, from which any reader can take the schema."""
+        columns = {name: kind for name, kind in self.schema.items() if name not in self.partition_by}
 
-    def _keep_readable(self, *partition: str) -> None:
-        """Give a table that has no file one without rows, from which any reader can take the schema."""
-        if not self._folders():
-            names = [partition_name(self.spark, *pair) for pair in zip(self.partition_by, partition)]
-            self._write_no_rows("/".join(names), "append")
+        def write(partition: Sequence[str]) -> None:
+            folder = "/".join(partition_name(self.spark, *pair) for pair in zip(self.partition_by, partition))
+            writer = empty_frame(self.spark, columns).write.options(**_NO_SUCCESS_FILE, **self.write_options)
+            writer.save(f"{self.path}/{folder}", self.file_format, "overwrite")
 
-    def _write_no_rows(self, folder: str, mode: str) -> None:
-        columns = {name: kind for name, kind in self.schema.items() if name not in self.partition_by}
-        writer = empty_frame(self.spark, columns).write.options(**_NO_SUCCESS_FILE, **self.write_options)
-        writer.save(f"{self.path}/{folder}", self.file_format, mode)
+        if partitions:
+            together(self.spark, *[partial(write, partition) for partition in partitions])
 
 
+@dataclass(frozen=True)
 class DayTable(_Table):
     """A table with a folder per date and city, for rows that grow with the number of listings.
 
-    The date comes first, so reading a few days lists no other day's files.
+    The date comes first, so reading a few days lists no other day's files. With ``shows_empty_days``,
+    a day gets its file even if it never had rows.
     """
 
+    shows_empty_days: bool = False
+
     partition_by = ["snapshot_date", "city"]
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows of some days, or of all. A table without rows still has its schema."""
         if days is None:
             return self._scan(self._folders())
-        return self.read_dates({day.date for day in days}).where(on_days(days))
+        return self._scan(list(self._date_folders(days))).where(on_days(days))
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """The rows of some dates, in all cities."""
-        return self._scan(list(self._date_folders(dates)))
+    def days_among(self, days: Collection[Day]) -> set[Day]:
+        """Those of the days that have a folder."""
+        return set(days) & {
+            Day(partition_value(name), value)
+            for folder, value in self._date_folders(days).items()
+            for name in child_names(self.spark, f"{self.path}/{folder}")
+            if name.startswith("city=")
+        }
 
-    def replace(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make ``rows``, which must lie on these days, the days' whole content."""
-        self._replace(self._rebalanced(rows), days)
+    def replace(
+        self, rows: DataFrame, days: Collection[Day], is_laid_out: bool = False, order: Sequence[Column | str] = ()
+    ) -> None:
+        """Make ``rows``, which must lie on these days, the days' whole content, each file in some ``order``.
+
+        Rows that are laid out, with each day in few partitions, are written without a shuffle.
+        """
+        self._replace(rows if is_laid_out else self._rebalanced(rows), days, order)
+
+    def replace_in_order(self, rows: DataFrame, days: Collection[Day], *order: Column | str) -> None:
+        """:meth:`replace`, with each day sorted through its files in the order of their names.
+
+        ``rows`` is sampled first to cut a large day into ranges, so materialize it.
+        """
+        self._replace(rows.repartitionByRange(*self.partition_by, *order), days, order)
 
     def replace_listings(
         self, rows: DataFrame, sizes: Mapping[Day, int], rows_per_file: int = LISTINGS_PER_FILE
     ) -> None:
         """:meth:`replace` for listing rows that may repeat, given about how many each day has."""
-        self._replace(without_copies(self._typed(rows), sizes, rows_per_file), sizes.keys())
+        self._replace(without_copies(typed(rows, self.schema), sizes, rows_per_file), sizes.keys())
 
-    def _replace(self, rows: DataFrame, days: Collection[Day]) -> None:
+    def _replace(self, rows: DataFrame, days: Collection[Day], order: Sequence[Column | str] = ()) -> None:
         if not days:
             return
-        days = set(days)
-        replaced = [
-            f"{folder}/{name}"
-            for folder, value in self._date_folders(day.date for day in days).items()
-            for name in child_names(self.spark, f"{self.path}/{folder}")
-            if name.startswith("city=") and Day(partition_value(name), value) in days
-        ]
-        self._overwrite(rows, replaced)
-        self._keep_readable(min(days).date.isoformat(), min(days).city)
-
-    def _date_folders(self, dates: Iterable[date]) -> dict[str, date]:
-        wanted = {f"snapshot_date={value.isoformat()}": value for value in dates}
+        written = days_written(rows, partial(self._write, order=order))
+        emptied = set(days) - written
+        if emptied and not self.shows_empty_days:
+            emptied = self.days_among(emptied) if written or self._folders() else {min(days)}
+        self._write_no_rows([(day.date.isoformat(), day.city) for day in emptied])
+
+    def _date_folders(self, days: Iterable[Day]) -> dict[str, date]:
+        wanted = {f"snapshot_date={day.date.isoformat()}": day.date for day in days}
         return {name: wanted[name] for name in self._folders() if name in wanted}
 
 
@@ -164,26 +212,21 @@ class CityTable(_Table):
         """All rows. A table without rows still has its schema."""
         return self._scan(self._folders())
 
-    def replace(self, rows: DataFrame, days: Collection[Day], start: DataFrame | None = None) -> None:
-        """Make ``rows``, which must lie on these days, the days' whole content.
-
-        Every city that the table does not know yet begins with its rows in ``start``.
-        """
+    def replace(self, rows: DataFrame, days: Collection[Day]) -> None:
+        """Make ``rows``, which must lie on these days, the days' whole content."""
         cities = {day.city for day in days}
-        earlier = self.read().where(_in_cities(cities))
-        if start is not None:
-            known = map(partition_value, self._folders())
-            earlier = earlier.union(self._typed(start).where(~_in_cities(known)))
-        self.replace_cities(self._typed(rows).union(earlier.where(~on_days(days))), cities)
+        earlier = self.read().where(in_cities(cities) & ~on_days(days))
+        self.replace_cities(typed(rows, self.schema).union(earlier), cities)
 
     def replace_cities(self, rows: DataFrame, cities: Collection[str]) -> None:
         """Make ``rows`` the whole content of these cities, and of any others that they lie in."""
-        self._overwrite(self._rebalanced(rows), [name for name in self._folders() if partition_value(name) in cities])
-        if cities:
-            self._keep_readable(min(cities))
+        written = {city for (city,) in values_written(self._rebalanced(rows), ["city"], self._write)}
+        if emptied := set(cities) - written:
+            stored = set(map(partition_value, self._folders()))
+            self._write_no_rows([[city] for city in (emptied & stored if stored else [min(emptied)])])
 
 
-def without_copies(listings: DataFrame, sizes: Mapping[Day, int], rows_per_file: int) -> DataFrame:
+def without_copies(listings: DataFrame, sizes: Mapping[Day, int], rows_per_file: int = LISTINGS_PER_FILE) -> DataFrame:
     """Merge repeated rows in the same shuffle that lays them out as files.
 
     Each day is cut by ID into as many buckets as its city's largest day needs.
@@ -196,5 +239,6 @@ def without_copies(listings: DataFrame, sizes: Mapping[Day, int], rows_per_file:
     return bucketed.repartition(*DayTable.partition_by, "_bucket").distinct().drop("_bucket")
 
 
-def _in_cities(cities: Iterable[str]) -> Column:
+def in_cities(cities: Iterable[str]) -> Column:
+    """A filter for the rows of these cities."""
     return F.col("city").isin(sorted(cities))

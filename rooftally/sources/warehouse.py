@@ -1,46 +1,67 @@
 """The tables that the jobs keep, all under one folder."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally import schemas
 from rooftally.schemas import Schema
+from rooftally.sources.commits import CommitLog, Pinned, Versions
 from rooftally.sources.scratch import new_folder
-from rooftally.sources.tables import CityTable, DayTable
+from rooftally.sources.tables import CityTable, DayTable, FlatTable
+from rooftally.sources.versioned import HistoryTable, SnapshotTable, VersionedTable
+
+T = TypeVar("T", bound=VersionedTable)
 
 SOURCE = {"source": "string"}
 REJECT_REASON = {"reject_reason": "string"}
-_MARK = {"stage": "string", "from_pages": "boolean", "page_rows": "bigint", "captures": "bigint"}
+_MARK = {"stage": "string", "from_pages": "boolean", "captures": "bigint"}
 
 
 class Warehouse:
-    """The tables that several jobs share. A job adds its own with ``by_day`` and ``by_city``.
+    """The tables that several jobs share. A job adds its own with ``by_day``, ``by_city`` and the like.
 
+    Snapshots and history are versioned. The reports can be made from those again, and are plain files.
     Without a ``root``, a new warehouse is made in the session's shared checkpoint folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, versions: Versions | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
+        self.log = CommitLog(spark, self.path("commits"))
+        self.versions = versions or self.log
+
+        self.snapshots = self.versioned("snapshots", schemas.LISTINGS | SOURCE, SnapshotTable)
+        self.history = self.versioned("history", schemas.DAILY_STATS | SOURCE, HistoryTable)
+        self.district_history = self.versioned("district_history", schemas.DISTRICT_PRICES, HistoryTable)
 
-        self.snapshots = self.by_day("snapshots", schemas.LISTINGS | SOURCE)
         self.changes = {
             name: self.by_day(name, schema) for name, schema in schemas.CHANGE_TABLES.items()
         }
         self.stats = self.by_day("stats", schemas.DAILY_STATS)
         self.progress = self.by_day("progress", schemas.DAYS | _MARK)
-
-        self.history = self.by_city("history", schemas.DAILY_STATS | SOURCE)
-        self.district_history = self.by_city("district_history", schemas.DISTRICT_PRICES)
         self.city_trend = self.by_city("city_trend", schemas.CITY_TREND)
         self.district_trend = self.by_city("district_trend", schemas.DISTRICT_TREND)
         self.digests = self.by_day("digests", schemas.DIGESTS)
 
+    @contextmanager
+    def publishing(self, label: str) -> Iterator["Warehouse"]:
+        """A draft of the warehouse. Readers see all its versioned writes when the block ends, or none."""
+        with self.versions.publishing(label) as draft:
+            yield Warehouse(self.spark, self.root, draft)
+
+    def at(self, numbers: Mapping[str, int]) -> "Warehouse":
+        """The warehouse with the versioned tables of some cities as they were, and all others held as they are."""
+        return Warehouse(self.spark, self.root, Pinned(self.log.current() | self.log.find(numbers)))
+
     def today_and_yesterday(self, run_date: date) -> DataFrame:
-        """The snapshots of a date and the one before, told apart by ``side``."""
-        rows = self.snapshots.read_dates([run_date, run_date - timedelta(days=1)])
+        """The snapshots of a date and the one before, told apart by ``side``, and partitioned by listing."""
+        dates = run_date, run_date - timedelta(days=1)
+        rows = self.snapshots.read_by_bucket({day for day in self.snapshots.days() if day.date in dates})
         side = F.when(F.col("snapshot_date") == run_date, "today").otherwise("yesterday")
         return rows.select(*schemas.LISTING_DAY, side.alias("side"), *schemas.LISTING_FIELDS)
 
@@ -48,10 +69,18 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{name}"
 
-    def by_day(self, name: str, schema: Schema, **file_format) -> DayTable:
-        """A table that is replaced a city-day at a time."""
-        return DayTable(self.spark, self.path(name), schema, **file_format)
+    def versioned(self, name: str, schema: Schema, kind: type[T] = VersionedTable) -> T:
+        """A table whose city-days are replaced through the commit log."""
+        return kind(self.spark, self.path(name), schema, self.versions)
+
+    def by_day(self, name: str, schema: Schema, **options) -> DayTable:
+        """A plain table that is replaced a city-day at a time."""
+        return DayTable(self.spark, self.path(name), schema, **options)
 
     def by_city(self, name: str, schema: Schema) -> CityTable:
-        """A table that is rewritten a city at a time."""
+        """A plain table that is rewritten a city at a time."""
         return CityTable(self.spark, self.path(name), schema)
+
+    def flat(self, name: str, schema: Schema) -> FlatTable:
+        """A plain table without partitions."""
+        return FlatTable(self.spark, self.path(name), schema)

@@ -1,7 +1,8 @@
 """What the streaming jobs share.
 
 Rows can be days late and none may be dropped, so no watermark could ever release state. The jobs
-therefore keep their state in stored tables, where a day that gets no more rows costs nothing.
+therefore keep state by day in stored tables, where a day that gets no more rows costs nothing. State
+by listing is in Spark's state store, where a batch looks up its own listings alone.
 
 Spark hands a batch over again if a job stopped while working on it. Every job is idempotent under
 that, so its result depends on neither order, batching nor restarts.
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.days import Day, on_days
-from rooftally.plans.parallel import together
+from rooftally.parallel import together
 from rooftally.schemas import Schema
 from rooftally.sources.inputs import Inputs
 from rooftally.sources.tables import DayTable
@@ -36,9 +37,13 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.logs: list[DayLog] = []
 
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """The stream that :meth:`process` gets the batches of. An aggregate gives the groups that a batch touched."""
+        return rows
+
     @abstractmethod
     def process(self, batch: DataFrame) -> None:
-        """Take in a batch of source rows, which may repeat earlier ones."""
+        """Take in a batch, whose rows may repeat earlier ones."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,17 +53,18 @@ class StreamJob(ABC):
         """Go on from the last stop: at an interval such as "1 minute", or until nothing is new."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.inputs.stream(self.source, files_per_batch)
-            .select(self.source_columns)
+            self.follow(self.inputs.stream(self.source, files_per_batch).select(self.source_columns))
             .writeStream.foreachBatch(lambda batch, _: self.process(batch))
+            .outputMode("update")
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .trigger(**trigger)
             .start()
         )
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
-        """Take in all that has arrived, stop, and return the result."""
+        """Take in all that has arrived, leave the stored tables complete, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
+        self.compact()
         return self.result()
 
     def compact(self) -> None:

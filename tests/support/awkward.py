@@ -23,6 +23,13 @@ NUMBER_TEXTS = [
     *["nan", "inf", "1e3", "1,280", "1_000", "５", ".5", "5.", "", "9999999999.995"],
 ]
 
+# On one day the site shows these labels under other names, or twice under two.
+RENAMED_LABELS = {
+    "装修情况": ["装修", '装潢</span>精装\n<span class="label">装修'],
+    "所在楼层": ["位置"],
+    "房屋用途": [" 用途 ", "use (*)"],
+}
+
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
@@ -168,6 +175,8 @@ def _pages(random: Random) -> dict[str, list[dict]]:
                 for attempt in attempts:
                     minute = pick([0, 14.99, 15, 240, 240.01, 255, 24 * 60])
                     html = _damaged(random, render())
+                    for old, new in RENAMED_LABELS.items() if html and number == 16 else []:
+                        html = html.replace(old, new[attempt % len(new)], 1)
                     tables[table].append(site.capture(number, path, html, attempt, city, minute))
     return tables
 

@@ -8,14 +8,15 @@ import pytest
 from rooftally import schemas
 from rooftally.cli import main
 from rooftally.days import Day, days_of
-from rooftally.operators import overview
-from rooftally.plans import ingest, locations, progress, reports, reruns, state
+from rooftally.operators import listing_pages, overview
+from rooftally.plans import ingest, progress, reports, reruns, state
 from rooftally.plans.backfill import backfill
 from rooftally.plans.daily import DailyJob
 from rooftally.queries import daily, statistics, storage
 from rooftally.sources.inputs import Inputs
 from rooftally.sources.warehouse import Warehouse
 from tests.support import site
+from tests.support.jobs import capture_day, dates_touched
 from tests.support.tables import (
     add_file,
     assert_same_rows,
@@ -37,11 +38,6 @@ SHEET = runs(0)[0] | {
 }
 
 
-def capture_day(folder: str, day_number: int, prices: dict[int, str]) -> None:
-    for table, rows in site.whole_day(day_number, prices).items():
-        add_file(folder, table, rows)
-
-
 @pytest.fixture
 def captured(tmp_path) -> str:
     """A stored day 1, then two captured days."""
@@ -83,22 +79,13 @@ def test_the_daily_job_writes_every_output(spark, captured, warehouse):
     assert set(progress.Progress(warehouse).stages.values()) == {progress.FINISHED}
 
 
-def dates_touched(before: dict, root: str) -> dict[str, set[str]]:
-    """For each table by day, the dates whose files are not as they were."""
-    touched = defaultdict(set)
-    for path, _ in before.items() ^ files_under(root).items():
-        if path.parents[1].name.startswith("snapshot_date="):
-            touched[path.parents[2].name].add(path.parents[1].name.partition("=")[2])
-    return touched
-
-
 def test_a_start_without_new_captures_parses_and_writes_nothing(spark, captured, warehouse, monkeypatch):
     add_file(captured, "overview_pages", [site.capture(2, "/ershoufang", "busy", city="bb")])
     DailyJob(Inputs(spark, captured), warehouse, publish=False).run()
     before = files_under(warehouse.root)
     capture_day(captured, 3, {1: "799", 3: "440"})
-    monkeypatch.delattr(overview, "read_overview")
-    monkeypatch.delattr(ingest, "read_listing_pages")
+    monkeypatch.delattr(overview, "pick_elements")
+    monkeypatch.delattr(listing_pages, "pick_by_kind")
     assert DailyJob(Inputs(spark, captured), warehouse).run() == set()
     assert files_under(warehouse.root) == before
 
@@ -274,17 +261,6 @@ def test_rejected_pages_keep_their_body(spark, warehouse):
     assert values(ingest.rejected_pages(warehouse).read(), "html", "reject_reason") == [("busy", "bad_price")]
 
 
-def test_addresses_without_coordinates_are_reported(spark, tmp_path, warehouse):
-    folder = write_tables(
-        tmp_path / "data",
-        listings=[listing(1, 1), listing(1, 2, community="oaks"), listing(2, 2, community="oaks")],
-        cities=[{"city": "aa", "city_name": "甲"}],
-        geocode_replies=[{"address": "甲市north区elms", "attempt": 1, "body": "<lng>1</lng><lat>2</lat>"}],
-    )
-    locations.write_located_listings(Inputs(spark, folder), warehouse)
-    assert values(locations.unlocated_addresses(warehouse).read(), "address", "row_count") == [("甲市north区oaks", 2)]
-
-
 def test_merging_the_history_again_changes_nothing(spark, awkward_dir, warehouse):
     statistics.stats_history(spark, awkward_dir, warehouse.root)
     again = statistics.stats_history(spark, awkward_dir, warehouse.root)
