@@ -22,6 +22,14 @@ _SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
+# State by listing outgrows the executors' heaps, so on a cluster it is kept on their disks.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12"
 if sys.platform == "linux":
     # Hadoop starts a chmod process for each local file that it writes.
@@ -51,5 +59,7 @@ def build_session(
         chosen |= _LOCAL_SETTINGS
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+    else:
+        chosen |= CLUSTER_SETTINGS
     chosen |= settings or {}
     return SparkSession.builder.appName("rooftally").config(map=chosen).getOrCreate()

@@ -1,23 +1,17 @@
 """Jobs that follow snapshot rows and finished markers while they arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally import schemas
-from rooftally.days import days_frame, days_of, on_days
+from rooftally.days import days_frame, days_of
 from rooftally.functions.numbers import avg_unit_price, percent
-from rooftally.operators.joins import lookup
 from rooftally.plans import reports
-from rooftally.schemas import AREA, BY_LISTING, BY_LISTING_DAY, DAY, FIGURE, LISTING, LISTING_DAY, PRICE
-from rooftally.sources.inputs import Inputs
-from rooftally.sources.scratch import materialize
+from rooftally.schemas import AREA, BY_LISTING, BY_LISTING_DAY, DAY, FIGURE, LISTING, LISTING_DAY, PRICE, ddl
 from rooftally.sources.tables import CityTable
-from rooftally.sources.warehouse import Warehouse
 from rooftally.streaming.base import DayLogJob, StreamJob
-from rooftally.streaming.log import DayLog
 
-_PRICES = schemas.LISTING_IDS | {"total_price": PRICE}
-_ALERT_FIGURES = {"total_price": PRICE, "previous_low": PRICE, "peak_price": PRICE, "off_peak_pct": FIGURE}
+_ALERT_PRICES = {"total_price": PRICE, "previous_low": PRICE, "peak_price": PRICE}
 _REVISION = {"revision": "bigint", "withdrawn": "boolean"}
 
 
@@ -67,15 +61,13 @@ class DistrictPrices(DayLogJob):
         return folded.groupBy(*DAY, "district").agg(F.count("*").alias("listing_count"), avg_unit_price())
 
 
-class PriceAlerts(StreamJob):
+class PriceAlerts(DayLogJob):
     """Alerts when a listing reaches a new low that is well under its earlier peak.
 
-    A price that a listing has asked before is neither a new low nor a new peak. So one log keeps
-    only the first date of each price, and a late row matters only if it moves that date.
-
-    A batch works out the alerts of its own listings alone, and logs a new ``revision`` of each one
-    that it adds, changes or withdraws. It compares with the stored alerts and not with the stored
-    prices, so a replay repairs them wherever the job had stopped.
+    The state store keeps each listing's dated prices, stamped with the batch that brought them. So the
+    state of a batch's own listings tells their alerts both before and after it, wherever a late row takes
+    its place. The difference is logged as a new ``revision`` of each alert that was added, changed or
+    withdrawn. No stored table is read for that, and a replay logs the same revisions again.
     """
 
     min_off_peak_pct = 5
@@ -83,68 +75,46 @@ class PriceAlerts(StreamJob):
     name = "price_alerts"
     source = "listings"
     source_columns = [*LISTING_DAY, "total_price"]
+    log_schema = schemas.LISTING_IDS | _ALERT_PRICES | _REVISION
+    result_schema = schemas.LISTING_IDS | _ALERT_PRICES | {"off_peak_pct": FIGURE}
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse):
-        super().__init__(inputs, warehouse)
-        self.prices = DayLog(warehouse, "first_prices", _PRICES, _first_asked)
-        self.alerts = DayLog(warehouse, self.name, _PRICES | _ALERT_FIGURES | _REVISION, _last_revisions)
-        self.logs += [self.prices, self.alerts]
-
-    def process(self, batch: DataFrame) -> None:
-        arrived = materialize(_first_asked(batch.where("total_price > 0")))
-        listings = arrived.select(LISTING).distinct()
-        cities, low, high = arrived.agg(F.collect_set("city"), F.min("listing_id"), F.max("listing_id")).first()
-
-        def logged(log: DayLog) -> DataFrame:
-            near = log.table.read().where(F.col("city").isin(cities) & F.col("listing_id").between(low, high))
-            return lookup(near, listings, LISTING, "semi")
-
-        known = logged(self.prices).withColumn("known_since", F.col("snapshot_date"))
-        prices = materialize(
-            arrived.unionByName(known, allowMissingColumns=True)
-            .groupBy(*LISTING, "total_price")
-            .agg(F.min("snapshot_date").alias("snapshot_date"), F.min("known_since").alias("known_since"))
-        )
-        self.prices.add(prices.where("snapshot_date IS DISTINCT FROM known_since"))
-        self.alerts.add(_revisions(self._new_lows(prices), _last_revisions(logged(self.alerts))))
+    def follow(self, rows: DataFrame) -> DataFrame:
+        # In a stream, the current time is that of the batch, and is the same when the batch is replayed.
+        stamped = rows.where("total_price > 0").withColumn("batch", F.current_timestamp())
+        prices = F.expr("collect_set((snapshot_date, total_price, batch)) AS prices")
+        return stamped.groupBy(BY_LISTING).agg(prices).withColumn("batch", F.current_timestamp())
 
-    def result(self) -> DataFrame:
-        rows, pending = self.alerts.table.read(), self.alerts.pending_days()
-        current = rows.where(~on_days(pending)).unionByName(_last_revisions(rows.where(on_days(pending))))
-        return current.where("NOT withdrawn").drop(*_REVISION)
-
-    def _new_lows(self, prices: DataFrame) -> DataFrame:
-        by_date = Window.partitionBy(BY_LISTING).orderBy("snapshot_date")
-        earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            prices.withColumns(
-                {
-                    "previous_low": F.min("total_price").over(earlier),
-                    "peak_price": F.max("total_price").over(earlier),
-                }
-            )
-            .where("total_price < previous_low")
-            .where(f"total_price * 100 <= peak_price * {100 - self.min_off_peak_pct}")
-            .withColumn("off_peak_pct", percent("peak_price - total_price", "peak_price"))
+    def facts(self, batch: DataFrame) -> DataFrame:
+        alerts = batch.selectExpr(
+            *LISTING,
+            "size(prices) AS revision",
+            f"{self._new_lows('prices')} AS due",
+            f"{self._new_lows('filter(prices, price -> price.batch != batch)')} AS were",
         )
+        changed = """transform(array_except(due, were), alert -> (alert, false AS withdrawn)) || transform(
+            filter(were, alert -> NOT array_contains(due.snapshot_date, alert.snapshot_date)),
+            alert -> (alert, true AS withdrawn))"""
+        return alerts.selectExpr(*LISTING, "revision", f"inline({changed})").select(*LISTING, "alert.*", *_REVISION)
 
+    def fold(self, logged: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "revision").alias(name) for name in _ALERT_PRICES | _REVISION]
+        return logged.groupBy(BY_LISTING_DAY).agg(*latest)
 
-def _first_asked(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*LISTING, "total_price").agg(F.min("snapshot_date").alias("snapshot_date"))
-
-
-def _last_revisions(alerts: DataFrame) -> DataFrame:
-    latest = [F.max_by(name, "revision").alias(name) for name in _ALERT_FIGURES | _REVISION]
-    return alerts.groupBy(BY_LISTING_DAY).agg(*latest)
-
-
-def _revisions(due: DataFrame, stored: DataFrame) -> DataFrame:
-    """What must be logged to turn the stored alerts into those that are due."""
-    figures = f"struct({', '.join(_ALERT_FIGURES)})"
-    stored = stored.selectExpr(*LISTING_DAY, "revision", f"if(withdrawn, NULL, {figures}) AS was")
-    return (
-        due.selectExpr(*LISTING_DAY, f"{figures} AS due")
-        .join(stored, BY_LISTING_DAY, "full")
-        .where("due IS DISTINCT FROM was")
-        .selectExpr(*LISTING_DAY, "due.*", "coalesce(revision, 0) + 1 AS revision", "due IS NULL AS withdrawn")
-    )
+    def derive(self, folded: DataFrame) -> DataFrame:
+        return folded.where("NOT withdrawn").withColumn("off_peak_pct", percent("peak_price - total_price", "peak_price"))
+
+    def _new_lows(self, prices: str) -> str:
+        """SQL for the alerts of one listing, from one walk through its prices by date."""
+        nothing = f"CAST(array() AS array<struct<snapshot_date date, {ddl(_ALERT_PRICES)}>>)"
+        is_alert = f"""price.total_price < so_far.low
+            AND price.total_price * 100 <= so_far.peak * {100 - self.min_off_peak_pct}"""
+        alert = """named_struct('snapshot_date', price.snapshot_date, 'total_price', price.total_price,
+            'previous_low', so_far.low, 'peak_price', so_far.peak)"""
+        return f"""aggregate(
+            sort_array({prices}),
+            named_struct('low', CAST(NULL AS {PRICE}), 'peak', CAST(NULL AS {PRICE}), 'alerts', {nothing}),
+            (so_far, price) -> named_struct(
+                'low', least(so_far.low, price.total_price),
+                'peak', greatest(so_far.peak, price.total_price),
+                'alerts', if({is_alert}, so_far.alerts || array({alert}), so_far.alerts))
+        ).alerts"""
