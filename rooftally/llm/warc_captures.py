@@ -1,12 +1,15 @@
 """Archiving pages as request, response and metadata records, and putting those together again."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.columns import text_of
-from rooftally.llm.rows import stored
+from rooftally.llm.components import connected_components
+from rooftally.llm.rows import ADDRESS, addressed, stored
 from rooftally.llm.warc_files import field_lines, message, record, sha1_base32, write_records
-from rooftally.operators.joins import lookup
+from rooftally.operators.joins import lookup, salted_join
 
 RECORDS_PER_ROW = 256
 
@@ -31,17 +34,22 @@ def archive_pages(
 
     A null page is empty, a null URL is ``about:blank``, a null ID is the smallest, and without a time
     the date is 1970-01-01. Spaces and control characters in a URL are percent-encoded. Record IDs
-    follow from a page's content, so a rerun writes the same records, and so does a repeated row.
+    follow from a page's content and its place in the input, so a rerun on the same files writes the
+    same records. Repeated rows each get their own, and of rows that tie exactly one is stored.
     """
-    payload = text_of(html).cast("binary")
-    instant = F.coalesce(F.col(fetched_at) if fetched_at else F.lit(None), F.timestamp_seconds(F.lit(0)))
-    captures = pages.select(
-        F.col(page_id).alias("page_id"),
-        _header_safe(F.coalesce(F.col(url).cast("string"), F.lit("about:blank"))).alias("uri"),
+    row = F.col("row")
+    payload = text_of(row[html]).cast("binary")
+    instant = F.coalesce(row[fetched_at] if fetched_at else F.lit(None), F.timestamp_seconds(F.lit(0)))
+    captures = addressed(pages).select(
+        *ADDRESS,
+        row[page_id].alias("page_id"),
+        _header_safe(F.coalesce(row[url].cast("string"), F.lit("about:blank"))).alias("uri"),
         _utc_text(instant).alias("date"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
-    ).withColumn("identity", F.expr("md5(to_json(struct(page_id, uri, date, content)))"))
+    )
+    identity = F.md5(F.to_json(F.struct("page_id", "uri", "date", "content", *ADDRESS)))
+    captures = captures.withColumn("identity", identity).drop(*ADDRESS)
 
     originals = (
         captures.where(F.octet_length("payload") >= min_revisit_bytes)
@@ -66,12 +74,15 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     """``(capture_id, part, response, requests, metadata)``: one nested row per capture.
 
     A capture is a response, revisit or resource record with the request and metadata records that
-    ``concurrent_to`` ties to it, in either direction or through one of the others. They may lie in
+    ``concurrent_to`` ties to it, in either direction or through a chain of any length. They may lie in
     different files. The structs hold all columns of ``records``, which needs ``record_id``,
     ``record_type`` and ``concurrent_to``; drop or digest payloads first if they need not move.
 
-    Each such record appears exactly once. One that is tied to several responses goes to the nearest,
-    then the smallest ID. Records whose response is missing make a capture with a null ``response``.
+    Each such record appears exactly once. One that is tied directly to responses goes to the smallest
+    ID among those. The others go, with all that they are chained to, to the smallest capture that
+    they touch. If they touch none, they make a capture with a null ``response``, whose ID is the
+    smallest missing one that they name, or else their own smallest.
+
     Records of one ID count once; those without an ID are told apart by content. Other types of
     record are not part of any capture. A capture with over ``records_per_row`` requests and metadata
     continues in further rows, numbered by ``part``, of which the first has the response.
@@ -102,41 +113,82 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add ``original``: the response and metadata of the capture that a revisit refers to.
+    """Add ``original``: the ``capture_id``, ``response`` and ``n_metadata`` of what a revisit refers to.
 
-    It is null for other captures, and for a revisit whose original is not among them.
+    It is null for other captures, and for a revisit whose original is not among them. Its ``metadata``
+    is whole or null, never a part: that of an original in several rows is not copied to each of its
+    revisits, which find all of it in :func:`revisited_captures`.
     """
     captures = stored(captures.drop("original"))
+    originals = captures.groupBy("capture_id").agg(
+        F.expr("any_value(response, true) AS response"),
+        F.expr("sum(size(metadata)) AS n_metadata"),
+        F.expr("if(max(part) = 0, any_value(if(part = 0, metadata, NULL), true), NULL) AS metadata"),
+    )
+    revisited = originals.join(_revisited_ids(captures), "capture_id", "semi")
+    revisited = revisited.selectExpr("capture_id AS original_id", "struct(*) AS original")
     keyed = captures.withColumn("original_id", F.col("response.refers_to"))
-    originals = captures.where("part = 0").selectExpr("capture_id AS original_id", "(response, metadata) AS original")
-    revisited = originals.join(keyed.select("original_id").distinct(), "original_id", "semi")
     return lookup(keyed, revisited, ["original_id"], "left").drop("original_id")
 
 
+def revisited_captures(captures: DataFrame) -> DataFrame:
+    """Every row of the captures that some revisit refers to, once however many revisits do."""
+    captures = stored(captures)
+    return lookup(captures, _revisited_ids(captures), ["capture_id"], "semi")
+
+
 def metadata_field(payload: Column, name: str) -> Column:
     """The value of a field in the payload of a metadata record, or null."""
     return F.nullif(F.regexp_extract(payload.cast("string"), rf"(?im)^\Q{name}\E:[ \t]*(.*)$", 1), F.lit(""))
 
 
+def _revisited_ids(captures: DataFrame) -> DataFrame:
+    return captures.selectExpr("response.refers_to AS capture_id").dropna().distinct()
+
+
 def _places(records: DataFrame, responses: DataFrame, records_per_row: int) -> DataFrame:
     """``(id, capture_id, part)`` for each request and metadata record. Only IDs are joined."""
     stated = records.select("id", "is_response", F.explode_outer("record.concurrent_to").alias("other"))
-    links = stated.select("id", "other").union(stated.select("other", "id")).dropna()
-    direct = links.toDF("id", "capture_id").join(responses, "capture_id", "semi")
-    direct = stored(direct.groupBy("id").agg(F.min("capture_id").alias("capture_id")))
-
-    companions = stated.where("NOT is_response").groupBy("id").agg(F.min("other").alias("named"))
-    companions = companions.join(direct, "id", "left")
-    loose = links.join(companions.where("capture_id IS NULL"), "id", "semi")
-    indirect = loose.join(direct.toDF("other", "through"), "other").groupBy("id").agg(F.min("through").alias("through"))
-    capture_id = F.coalesce("capture_id", "through", "named", "id").alias("capture_id")
-    places = stored(companions.join(indirect, "id", "left").select("id", capture_id))
+    ties = stated.where("NOT is_response").select("id", "other")
+    named = salted_join(ties, responses.distinct().withColumn("other", F.col("capture_id")), ["other"], "left")
+    offers = named.selectExpr("id", "capture_id", "true AS is_record")
+    offers = offers.union(stated.where("is_response AND other IS NOT NULL").selectExpr("other", "id", "false"))
+    direct = offers.groupBy("id").agg(F.min("capture_id").alias("capture_id"), F.bool_or("is_record").alias("is_record"))
+    places = stored(direct.where("is_record").drop("is_record"))
+    if not places.where("capture_id IS NULL").isEmpty():
+        places = places.dropna().union(stored(_chained(places, ties.dropna())))
 
     parts = places.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).alias("part")
     return lookup(places, parts.where("parts > 1"), ["capture_id"], "left").select("id", "capture_id", part)
 
 
+def _chained(places: DataFrame, ties: DataFrame) -> DataFrame:
+    """``(id, capture_id)`` for the records that no response is directly tied to.
+
+    They are grouped as connected components, so a chain takes as many passes as the log of its length.
+    An ID that they name but no record has, such as that of a lost response, holds them together too.
+    """
+    ties = salted_join(ties.distinct(), places, ["id"])
+    others = places.selectExpr("id AS other", "capture_id AS other_capture", "true AS is_record")
+    ties = stored(salted_join(ties, others, ["other"], "left"))
+    inner = ties.where("capture_id IS NULL AND other_capture IS NULL")
+
+    # A component takes the least offer of the best kind.
+    offers = [
+        ties.where("capture_id IS NULL AND other_capture IS NOT NULL").selectExpr("id", "0", "other_capture"),
+        ties.where("capture_id IS NOT NULL AND other_capture IS NULL AND is_record").selectExpr("other", "0", "capture_id"),
+        inner.where("is_record IS NULL").selectExpr("id", "1", "other"),
+        places.where("capture_id IS NULL").selectExpr("id", "2", "id"),
+    ]
+    offers = reduce(DataFrame.union, [offer.toDF("node", "kind", "capture_id") for offer in offers])
+    labels = connected_components(inner.selectExpr("id AS node", "other"))
+    offers = stored(lookup(offers, labels, ["node"], "left").withColumn("component", F.coalesce("component", "node")))
+    taken = offers.groupBy("component").agg(F.expr("min((kind, capture_id)).capture_id AS capture_id"))
+    members = offers.where("kind = 2").selectExpr("node AS id", "component")
+    return lookup(members, taken, ["component"]).select("id", "capture_id")
+
+
 def _header_safe(value: Column) -> Column:
     unsafe = r"[\x00-\x20\x7F]"
 

@@ -4,6 +4,8 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from fnmatch import fnmatch
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,13 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rooftally.sources.files import child_names, rename
+from rooftally.parallel import together
+from rooftally.sources.files import child_names, create_text, rename
 
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _BATCH_BYTES = 8 << 20
 
+# What Spark's text writer calls its files, and the folder that it works in until it has committed them.
+_WRITTEN = "part-*-c[0-9][0-9][0-9].txt"
+_UNCOMMITTED = "_temporary"
+
 _IS_CHUNKED = re.compile(rb"\n(?i:transfer-encoding:[^\n]*chunked)")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
@@ -80,17 +87,25 @@ def write_records(frame: DataFrame, records: Column, folder: str, compression_le
     """Write each row's array of records to a new folder, as one ``.warc.gz`` file per task.
 
     Every record is a gzip member of its own, so an index can point into a file. Spark's text writer
-    carries the bytes, and its commit protocol keeps retried tasks from leaving partial files.
+    carries the bytes, and its commit protocol keeps retried tasks from leaving partial files. The folder
+    gets its ``_SUCCESS`` file only from :func:`finish_archives`, when every archive has its name.
     """
 
     @F.arrow_udf("binary")
     def compress(rows: pa.Array) -> pa.Array:
         return pa.array([_gzip_line(row.as_py(), compression_level) for row in rows], pa.binary())
 
-    frame.select(compress(records).cast("string")).write.text(folder, lineSep="\0")
-    for name in child_names(frame.sparkSession, folder):
-        if name.endswith(".txt"):
-            rename(frame.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    writer = frame.select(compress(records).cast("string")).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(folder, lineSep="\0")
+    finish_archives(frame.sparkSession, folder)
+
+
+def finish_archives(spark: SparkSession, folder: str) -> None:
+    """Name the committed files as archives, then mark the folder complete. After a stop, call it again."""
+    names = _committed_names(spark, folder)
+    written = [f"{folder}/{name}" for name in names if fnmatch(name, _WRITTEN)]
+    together(spark, *[partial(rename, spark, path, f"{path.removesuffix('.txt')}.warc.gz") for path in written])
+    create_text(spark, f"{folder}/_SUCCESS", "")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -100,14 +115,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     head of an HTTP message is set apart from its payload, whose chunks are joined. A record that is
     cut off, is marked as truncated or has no usable length has ``is_complete`` false, and reading goes
     on with the next one. A broken gzip stream fails the job unless
-    ``spark.sql.files.ignoreCorruptFiles`` is set.
+    ``spark.sql.files.ignoreCorruptFiles`` is set. A folder that :func:`write_records` did not finish is refused.
     """
+    _committed_names(spark, path)
+    if spark.read.text(path, pathGlobFilter=_WRITTEN).inputFiles():
+        raise OSError(f"some archives in {path} have no name yet; call finish_archives")
     pieces = spark.read.text(path, lineSep="\nWARC/", pathGlobFilter="*.warc.gz")
     pieces = pieces.select(F.col("_metadata.file_path"), F.col("value").cast("binary"))
     records = pieces.mapInArrow(_read_batches, from_arrow_schema(_RECORD))
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
+def _committed_names(spark: SparkSession, folder: str) -> list[str]:
+    names = child_names(spark, folder)
+    if _UNCOMMITTED in names:
+        raise OSError(f"the write to {folder} was broken off or is still going on")
+    return names
+
+
 def _gzip_line(records: list[bytes], level: int) -> bytes:
     """Gzip members without their last byte, a zero that the writer adds as the line's separator.
 

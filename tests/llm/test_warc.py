@@ -1,15 +1,42 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from rooftally.llm import warc_files
 from rooftally.llm.queries import archived_pages
-from rooftally.llm.warc_captures import archive_pages, assemble_captures, with_originals
-from rooftally.llm.warc_files import read_records, record, write_records
+from rooftally.llm.warc_captures import archive_pages, assemble_captures, revisited_captures, with_originals
+from rooftally.llm.warc_files import finish_archives, read_records, record, write_records
 from tests.llm.corpus import read_rows, tuples
 
+RECORDS = "record_id string, record_type string, concurrent_to array<string>"
+
+
+def captures_of(rows) -> dict[str, str]:
+    """The capture of each request and metadata record, by walking the ties."""
+    kinds, tied = {name: kind for name, kind, _ in rows}, defaultdict(set)
+    for name, _, others in rows:
+        for other in others:
+            tied[name].add(other)
+            tied[other].add(name)
+    companions = {name for name, kind in kinds.items() if kind != "response"}
+    responses = {name: [other for other in tied[name] if kinds.get(other) == "response"] for name in companions}
+    direct = {name: min(found) for name, found in responses.items() if found}
+    chained = {}
+    for name in companions - direct.keys():
+        group, touched = set(), {name}
+        while more := {other for other in touched - group - direct.keys() if kinds.get(other) != "response"}:
+            group |= more
+            touched |= {other for member in more for other in tied[member]}
+        captures = [direct[other] for member in group & companions for other in tied[member] & direct.keys()]
+        chained[name] = min(captures or group - companions or group)
+    return direct | chained
+
 
 def members(path):
     """The records of an archive, read without the library: one per gzip member."""
@@ -60,8 +87,11 @@ def test_small_payloads_null_ids_repeated_rows_and_clashing_columns(spark, tmp_p
         ("u:1", "response", "tiny", 86401, 2),
         ("u:2", "response", "tiny", 86401, 2),
         ("u:4", "response", "larger", 86401, 2),
+        ("u:4", "revisit", "larger", 86401, 2),
         ("u:a%20b", "revisit", "larger", 86401, 2),
     ]
+    ids = [fields["WARC-Record-ID"] for path in (tmp_path / "out").glob("*.warc.gz") for fields, _ in members(path)]
+    assert len(set(ids)) == len(ids) == 3 * len(rows)
 
 
 def test_ties_in_either_direction_chains_orphans_and_a_crowded_capture(spark):
@@ -78,7 +108,7 @@ def test_ties_in_either_direction_chains_orphans_and_a_crowded_capture(spark):
         ("hot", "response", []),
         *[(f"hot-{number}", "metadata", ["hot"]) for number in range(200)],
     ]
-    records = spark.createDataFrame(rows, "record_id string, record_type string, concurrent_to array<string>")
+    records = spark.createDataFrame(rows, RECORDS)
     captures = assemble_captures(records.withColumn("id", F.lit(1)), records_per_row=20)
     found = tuples(captures.select("capture_id", "response.record_id", "requests.record_id", "metadata.record_id"))
     assert [row for row in found if row[0] != "hot"] == [
@@ -92,6 +122,51 @@ def test_ties_in_either_direction_chains_orphans_and_a_crowded_capture(spark):
     assert sum(len(row[3]) for row in hot) == 200 and max(len(row[3]) for row in hot) < 40
 
 
+def test_a_long_chain_and_random_ties_match_a_plain_walk(spark):
+    draw, names = random.Random(0), [f"r{number:03}" for number in range(330)]
+    kinds = draw.choices(["response", "request", "metadata"], [1, 2, 4], k=300)
+    rows = [(name, kind, draw.sample(names, draw.choice([0, 0, 1, 1, 2]))) for name, kind in zip(names, kinds)]
+    chain = [f"hop-{number}" for number in range(40)]
+    rows += [(chain[0], "response", []), *[(name, "metadata", [before]) for before, name in zip(chain, chain[1:])]]
+    captures = assemble_captures(spark.createDataFrame(rows + rows[:20], RECORDS))
+    found = tuples(captures.selectExpr("explode(requests.record_id || metadata.record_id)", "capture_id"))
+    assert found == sorted(captures_of(rows).items())
+    assert {capture for name, capture in found if name in chain} == {chain[0]}
+
+
+def test_a_revisit_reaches_all_metadata_of_a_crowded_original(spark):
+    rows = [("busy", "response", [], None), ("again", "revisit", [], "busy"), ("lone", "response", [], None)]
+    rows += [(f"note-{number}", "metadata", ["busy"], None) for number in range(300)]
+    captures = with_originals(assemble_captures(spark.createDataFrame(rows, f"{RECORDS}, refers_to string")))
+    revisits = captures.where("original IS NOT NULL").select("original.*")
+    assert tuples(revisits.select("response.record_id", "n_metadata", "metadata")) == [("busy", 300, None)]
+    reached = revisits.select("capture_id").join(revisited_captures(captures), "capture_id", "full")
+    assert tuples(reached.selectExpr("explode_outer(metadata.record_id)")) == sorted(row[:1] for row in rows[3:])
+
+
+def test_a_folder_is_refused_until_all_its_archives_have_their_names(spark, tmp_path, monkeypatch):
+    folder, rename = tmp_path / "out", warc_files.rename
+
+    def failing(session, path, new_path):
+        if "part-00001" in path:
+            raise InterruptedError
+        rename(session, path, new_path)
+
+    records = F.array(record({"WARC-Type": "resource"}, F.col("id").cast("string")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warc_files, "rename", failing)
+        write_records(spark.range(0, 6, numPartitions=3), records, str(folder))
+    assert len(list(folder.glob("*.warc.gz"))) == 2 and not (folder / "_SUCCESS").exists()
+    with pytest.raises(OSError, match="finish_archives"):
+        read_records(spark, str(folder))
+
+    finish_archives(spark, str(folder))
+    assert (folder / "_SUCCESS").exists() and read_records(spark, str(folder)).count() == 6
+    (folder / "_temporary").mkdir()
+    with pytest.raises(OSError, match="broken off"):
+        read_records(spark, str(folder))
+
+
 def test_reading_goes_on_after_a_damaged_record(spark, tmp_path):
     # A made-up archive: folded and lower-case fields, a record without a length, and one that is cut off.
     content = (
