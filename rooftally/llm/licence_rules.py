@@ -7,7 +7,7 @@ place of all punctuation but a plus sign and the point of a version number.
 # A sentence without one of these is ordinary prose.
 LEGAL_WORDS = (
     "licen[sc]|copyright|permission|warrant|liab|redistribut|reserved|domain|endorse|acknowledg"
-    "|misrepresent|notice|evil|gpl|cc0|commons|under"
+    "|misrepresent|notice|evil|gpl|cc0|commons|under|commercial|military|profit|product includes"
 )
 
 # What makes a sentence a grant of the licences that it goes on to name. A link to a deed is one too.
@@ -18,9 +18,20 @@ GRANT = (
 )
 
 # What takes a grant back: that it is negated, past, or said of some other work.
-_NEGATION = "(?:not|never|no longer|isn t|aren t|previously|formerly)(?: be| been)?"
+_NEGATION = r"(?:not|never|no longer|cannot|\w*n t|neither|nor|previously|formerly|originally|used to)"
+_BETWEEN = r"(?:be|been|being|is|was|it|to|yet|ever|now|any|longer|at present|made|meant|or|(?!only)\w+ly|\w+ed)"
+_NOTHING = r"(?:no (?:part|portion)s?|none|nothing)(?: \w+){0,5} (?:is|are|be)"
 _OTHER_WORK = "with (?:an?|other) (?:software|works?|code|programs?)(?: (?:that|which) (?:is|are))?"
-DENIAL = rf"\b(?:{_NEGATION}|{_OTHER_WORK}) {_GRANT_VERB} under\b"
+DENIAL = rf"\b(?:{_NEGATION}(?: {_BETWEEN}){{0,6}}|{_NOTHING}|{_OTHER_WORK}) {GRANT}\b"
+
+# What narrows a licence, wherever in a text it stands: a ban on some use, or a limit to another.
+_USE = r"(?<!non )(?:(?:commercial|military)(?: \w+){0,2} (?:uses?|purposes?|products?)|commercially|for profit)"
+_BANNED = "(?:forbidden|prohibited|not (?:allowed|permitted))"
+_BAN = "(?:(?:may|must|shall|can|do) ?not|not for|no|except(?: for)?|forbidden|prohibited)"
+RESTRICTS = (
+    rf"\b(?:{_USE}(?: \w+){{0,6}} {_BANNED}|{_BAN}(?: \w+){{0,6}} {_USE}|commons clause"
+    r"|only for non ?commercial|non ?commercial(?: \w+){0,3} only)\b"
+)
 
 
 def _digits(number: str) -> str:
@@ -82,6 +93,13 @@ NAMES = {
     "Unlicense": "unlicense",
 }
 
+# How SPDX tags write the known licences, in lower case, with the older identifiers of the GNU ones.
+TAG_NAMES = {
+    **{licence.lower(): licence for licence in NAMES},
+    **{licence.lower(): f"{licence}-only" for licence in _GNU_VERSIONS},
+    **{f"{licence.lower()}+": f"{licence}-or-later" for licence in _GNU_VERSIONS},
+}
+
 # The sentences of licence texts, by their telling words. The first that fits names a sentence.
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -91,6 +109,7 @@ SENTENCES = {
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software must display",
+    "bsd_credit": "^this product includes software (?:developed|written) by",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "isc_grant": "this software for any purpose with or without fee is hereby granted provided that the above",
     "free_grant": "this software for any purpose with or without fee is hereby granted$",
@@ -110,7 +129,7 @@ SENTENCES = {
     "psf_parties": "this license agreement is between the python software foundation",
     "psf_grant": "psf hereby grants licensee a nonexclusive",
     "artistic_intent": "the intent of this document is to state the conditions under which a package may be copied",
-    "no_warranty": r"\bas is\b.{0,40} warrant|without any warranty",
+    "no_warranty": r"\bas is\b.{0,80} warrant|without any warranty",
     "no_liability": r"in no event (?:shall|will) .{0,120}\bliable",
     "full_text": "(?:obtain|received) a copy of the .{0,40}license|^see the .{0,40}license|if a copy of the mpl",
     "reserved": r"\ball rights reserved\b",
@@ -118,25 +137,28 @@ SENTENCES = {
 }
 
 # Licences and the sentences that make them up, in order; "?" marks an optional sentence. Rules are
-# tried from the top and use up what they match, so a rule comes before any that it contains.
+# tried from the top and use up what they match, so a rule comes before any that it contains. No
+# other text may follow a required sentence within a licence, unless "..." says so.
 RULES = [
-    ("BSD-4-Clause", "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement no_warranty"),
+    ("BSD-4-Clause", "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_credit? bsd_endorsement no_warranty"),
     ("BSD-3-Clause", "reserved? bsd_grant bsd_source bsd_binary bsd_endorsement no_warranty"),
     ("BSD-2-Clause", "reserved? bsd_grant bsd_source bsd_binary no_warranty"),
-    ("JSON", "reserved? mit_grant mit_notice json_use"),
-    ("MIT", "reserved? mit_grant mit_notice"),
+    ("JSON", "reserved? mit_grant mit_notice json_use no_warranty"),
+    ("MIT", "reserved? mit_grant mit_notice no_warranty"),
     ("MIT-0", "reserved? mit_grant no_warranty"),
-    ("ISC", "reserved? isc_grant"),
+    ("ISC", "reserved? isc_grant no_warranty"),
     ("0BSD", "reserved? free_grant no_warranty"),
-    ("Zlib", "reserved? no_warranty? no_liability? zlib_grant zlib_origin zlib_thanks? zlib_altered zlib_notice"),
+    ("Zlib", "reserved? no_warranty? no_liability? zlib_grant zlib_origin zlib_thanks zlib_altered zlib_notice"),
+    ("Zlib", "reserved? no_warranty? no_liability? zlib_grant zlib_origin zlib_altered zlib_notice"),
     ("Unlicense", "unlicense_grant"),
     ("Public-Domain", "public_domain"),
-    ("Apache-2.0", "reserved? apache_title apache_definition"),
-    ("PSF-2.0", "reserved? psf_parties psf_grant"),
+    ("Apache-2.0", "reserved? apache_title ... apache_definition"),
+    ("PSF-2.0", "reserved? psf_parties ... psf_grant"),
     ("Artistic-1.0", "artistic_intent"),
-    *[(licence, f"reserved? title:{licence} copyright? gnu_verbatim") for licence in _GNU_VERSIONS],
+    *[(licence, f"reserved? title:{licence} ... copyright? gnu_verbatim") for licence in _GNU_VERSIONS],
     # The sample notice at the end of a GNU text is part of that text, and grants no later version.
-    *[(licence, f"gnu_sample copyright? grants:{licence}-or-later") for licence in _GNU_VERSIONS],
-    *[(licence, f"reserved? grants:{licence}") for licence in NAMES],
+    *[(licence, f"gnu_sample ... copyright? grants:{licence}-or-later") for licence in _GNU_VERSIONS],
+    # "*" stands for whatever licence a grant names.
+    ("*", "reserved? grants:*"),
     ("All-Rights-Reserved", "reserved"),
 ]

@@ -14,22 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.columns import let, text_of
-from rooftally.llm.licence_rules import DENIAL, GRANT, LEGAL_WORDS, NAMES, RULES, SENTENCES
+from rooftally.llm.licence_rules import DENIAL, GRANT, LEGAL_WORDS, NAMES, RESTRICTS, RULES, SENTENCES, TAG_NAMES
 from rooftally.llm.rows import packed, unpacked
 
 UNKNOWN = "unknown"
+RESTRICTION = "restriction"
 
-_LEGAL = rf"(?i)\b(?:un|[al])?(?:{LEGAL_WORDS})"
+_PROSE = "prose"
+_ANY_TEXT = "..."
+
+# What is left between two full stops may be just the number of a clause.
+_HAS_WORDS = r"\p{L}{4}|\p{L}\s\p{L}"
+
+_LEGAL = rf"(?i)\b(?:un|non|[al])?(?:{LEGAL_WORDS})"
 
 # A sentence that fits no pattern is reported as unknown only if it is plainly about licensing.
 _PLAINLY_LEGAL = r"\b(?:licens|copyright|permission|warrant|liab|redistribut)"
 
-# Tags that end with their line and not with a full stop.
-_TAG_LINE = r"(?im)^\W{0,8}(?:spdx-license-identifier:|licen[sc]e:|copyright (?:\(c\)|©|\d{4})).*$"
+# An SPDX tag ends with its expression, and these other tags with their line.
+_OPERAND = r"[a-z0-9][a-z0-9.:-]*(?<![.:-])\+?"
+_SPDX_TAG = rf"spdx-license-identifier:[ \t(]*+({_OPERAND}(?:[ \t)]*+(?:\b(?:and|or|with)\b|[,/])[ \t(]*+{_OPERAND})*+)"
+_TAG_LINE = r"(?im)^\W{0,8}(?:licen[sc]e:|copyright (?:\(c\)|©|\d{4})).*$"
 
 # Licences are wrapped and commented out, so one line break does not end a sentence. A full stop
-# does, unless it shortens "version"; so do a colon at the end of a line, and a line without words.
-_SENTENCE_END = r"[.!?](?<!\b[vV]\.)(?=\s|$)|:[ \t]*\r?\n|\n[ \t\r/*#;%=-]*\n"
+# does, unless it shortens "version" or a holder's name; so do a colon at the end of a line, and a line
+# without words.
+_SENTENCE_END = r"[.!?](?<!\b(?:[A-Zv]|(?i:inc|ltd|corp|llc))\.)(?=\s|$)|:[ \t]*\r?\n|\n[ \t\r/*#;%=-]*\n"
 
 
 def scan_licences(
@@ -45,14 +55,19 @@ def scan_licences(
     ``-only`` nor ``-or-later``. A dedication is ``Public-Domain``, and a reservation of rights that no
     licence follows is ``All-Rights-Reserved``. A licence that is merely mentioned does not count.
 
-    ``licence_sentences`` is the sequence that the rules saw. A legal sentence that is not known is
-    ``unknown`` there and interrupts a rule, so that an altered licence does not pass for the
-    original; long licences, though, are known by their opening sentences alone. Texts without legal
-    sentences, null included, get empty lists. Rows are independent of each other, so repeated rows
-    get equal results.
+    Every operand of an SPDX tag is listed, known or not, and an exception stays with its licence, as in
+    ``Apache-2.0 WITH LLVM-exception``. If a sentence bans commercial or military use, each licence that
+    does not do so itself is listed as, say, ``MIT WITH restriction``.
+
+    ``licence_sentences`` is the sequence that the rules saw. A sentence that is not known is ``unknown``
+    there if it is about licensing or stands between the clauses of a licence. It interrupts a rule, so
+    an altered licence does not pass for the original. Long licences, though, are known by their opening
+    sentences, and a clause by its telling words. Texts without legal sentences, null included, get
+    empty lists. Rows are independent of each other, so repeated rows get equal results.
     """
     content = text_of(text)
-    identifiers = F.when(content.rlike(_LEGAL), _identifiers(content, sentences)).otherwise(F.array())
+    found = let(_identifiers(content, sentences), lambda identifiers: _without_prose(identifiers, rules))
+    identifiers = F.when(content.rlike(_LEGAL), found).otherwise(F.array())
     sequence = F.col("licence_sentences")
     scanned = packed(docs, identifiers.alias("licence_sentences")).withColumns(
         {
@@ -64,9 +79,45 @@ def scan_licences(
 
 
 def _identifiers(text: Column, known: Mapping[str, str]) -> Column:
-    sentences = F.split(F.regexp_replace(text, _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
-    legal = F.transform(F.filter(sentences, lambda sentence: sentence.rlike(_LEGAL)), _normalised)
-    return F.flatten(F.transform(legal, lambda sentence: _identify(sentence, known)))
+    def identify(sentence: Column) -> Column:
+        return (
+            F.when(~sentence.rlike(_LEGAL), F.array_repeat(F.lit(_PROSE), sentence.rlike(_HAS_WORDS).cast("int")))
+            .when(sentence.rlike(f"(?i){_SPDX_TAG}"), _tagged(sentence))
+            .otherwise(let(_normalised(sentence), lambda normalised: _identify(normalised, known)))
+        )
+
+    for tag in (_TAG_LINE, f"(?i){_SPDX_TAG}"):
+        text = F.regexp_replace(text, tag, "\n\n$0\n\n")
+    return F.flatten(F.transform(F.split(text, _SENTENCE_END), identify))
+
+
+def _without_prose(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """Drop the ordinary sentences, but for one that stands where a licence has to go on."""
+    unfinished = {
+        step
+        for steps in (steps.split() for _, steps in rules)
+        for step, following in zip(steps, steps[1:])
+        if _ANY_TEXT not in (step, following) and not step.endswith("?")
+    }
+
+    def in_context(identifier: Column, at: Column) -> Column:
+        intrudes = identifier.isin(_PROSE, RESTRICTION) & F.get(identifiers, at - 1).isin(sorted(unfinished))
+        return F.when(intrudes, UNKNOWN).otherwise(identifier)
+
+    return F.array_remove(F.transform(identifiers, in_context), _PROSE)
+
+
+def _tagged(sentence: Column) -> Column:
+    """``grants:<licence>`` for each operand of an SPDX tag. One that is not known stays as it is written."""
+    usual = F.map_from_arrays(F.lit(list(TAG_NAMES)), F.lit(list(TAG_NAMES.values())))
+
+    def identify(operand: Column) -> Column:
+        names = F.split(operand, "(?i) with ")
+        spelt = F.transform(names, lambda name: F.coalesce(usual[F.lower(name)], name))
+        return F.concat(F.lit("grants:"), F.array_join(spelt, " WITH "))
+
+    expression = F.regexp_replace(F.regexp_extract(sentence, f"(?i){_SPDX_TAG}", 1), r"[ \t()]+", " ")
+    return F.transform(F.split(expression, "(?i) (?:and|or) | ?[,/] ?"), identify)
 
 
 def _normalised(sentence: Column) -> Column:
@@ -78,8 +129,10 @@ def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
     """The identifiers of a sentence: usually one, but one per licence for a grant of several."""
     fixed = F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in known.items()], F.lit(None))
     denial, unknown = F.when(sentence.rlike(DENIAL), "denial"), F.when(sentence.rlike(_PLAINLY_LEGAL), UNKNOWN)
-    otherwise = F.array_compact(F.array(F.coalesce(denial, fixed, unknown)))
-    return let(_granted(sentence), lambda granted: F.when(F.size(granted) > 0, granted).otherwise(otherwise))
+    restriction = F.when(sentence.rlike(RESTRICTS), RESTRICTION)
+    otherwise = F.array(F.coalesce(denial, fixed, restriction, unknown, F.lit(_PROSE)))
+    found = let(_granted(sentence), lambda granted: F.when(F.size(granted) > 0, granted).otherwise(otherwise))
+    return F.array_union(found, F.array_compact(F.array(restriction)))
 
 
 def _granted(sentence: Column) -> Column:
@@ -97,12 +150,21 @@ def _granted(sentence: Column) -> Column:
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    def pattern_of(step: str) -> str:
+        name = re.escape(step.rstrip("?")).replace(r"\*", "([^>]+)")
+        return f"(?:<{name}>){'?' * step.endswith('?')}"
+
     def use_up(sequence: Column, rule: tuple[str, str]) -> Column:
         licence, steps = rule
-        pattern = "".join(f"(?:<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}" for step in steps.split())
-        return F.regexp_replace(sequence, pattern, f"[{licence}]")
+        pattern = "".join(pattern_of(step) for step in steps.split() if step != _ANY_TEXT)
+        return F.regexp_replace(sequence, pattern, f"[{licence.replace('*', '$1')}]")
+
+    def narrowed(licence: Column) -> Column:
+        return F.regexp_replace(licence, "^(?!CC-BY-NC|All-Rights-Reserved).+", f"$0 WITH {RESTRICTION}")
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     # A list of holders, any of whom reserves their rights, is one reservation.
     sequence = F.regexp_replace(sequence, "<reserved>(?:<copyright>|<reserved>)++", "<reserved>")
-    return F.array_distinct(F.regexp_extract_all(reduce(use_up, rules, sequence), F.lit(r"\[([^\]]+)\]")))
+    licences = F.array_distinct(F.regexp_extract_all(reduce(use_up, rules, sequence), F.lit(r"\[([^\]]+)\]")))
+    is_restricted = F.array_contains(identifiers, RESTRICTION)
+    return let(licences, lambda found: F.when(is_restricted, F.transform(found, narrowed)).otherwise(found))

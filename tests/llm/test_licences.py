@@ -1,8 +1,11 @@
+import random
+
 import pytest
 
+from rooftally.llm.licence_rules import RULES
 from rooftally.llm.licences import scan_licences
 from rooftally.llm.queries import document_licences
-from tests.llm.corpus import plan_of, prose, read_rows
+from tests.llm.corpus import plan_of, prose, read_rows, tuples
 
 # The wording is that of the public licences; the holders are made up.
 MIT = """Copyright (c) 2020 Example Ltd.
@@ -69,6 +72,36 @@ CASES = {
     BSD.format(SOURCE + BINARY + ADVERTS + ENDORSE): ["BSD-4-Clause"],
     BSD.format(BINARY + SOURCE): ["All-Rights-Reserved"],
     BSD.format(SOURCE + BINARY + "Redistribution for profit is forbidden."): ["All-Rights-Reserved"],
+    BSD.format(SOURCE + BINARY + "3. Commercial or military use is forbidden."): ["All-Rights-Reserved"],
+    BSD.format(SOURCE + BINARY + "3. Send the author a postcard."): ["All-Rights-Reserved"],
+    BSD.format(SOURCE + BINARY + ENDORSE.replace("the University", "A. N. Example Inc.")): ["BSD-3-Clause"],
+    MIT.format("Commercial use of the Software is forbidden."): [],
+    MIT.format("Redistribution for profit is forbidden."): [],
+    MIT.format("Do not train models on it."): [],
+    MIT.partition("{}")[0]: [],
+    MIT.format("") + " Commercial use of the Software is forbidden.": ["MIT WITH restriction"],
+    "Released under the MIT License for non-commercial use only.": ["MIT WITH restriction"],
+    "Licensed under the Apache License 2.0 with the Commons Clause.": ["Apache-2.0 WITH restriction"],
+    "Licensed under CC BY-NC 4.0. You may not use it for commercial purposes.": ["CC-BY-NC-4.0"],
+    "Released under the MIT License. Commercial use is welcome. Commercial fishing is forbidden.": ["MIT"],
+    "This cannot be distributed under the MIT License.": [],
+    "This is not currently licensed under the MIT License.": [],
+    "It mustn't be copied or distributed under the GPL, nor is it governed by the MIT License.": [],
+    "No part of this work may be released under the MIT License.": [],
+    "It is not only released under the MIT License.": ["MIT"],
+    "SPDX-License-Identifier: MIT AND SSPL-1.0": ["MIT", "SSPL-1.0"],
+    "/* SPDX-License-Identifier: SSPL-1.0 OR MIT */": ["SSPL-1.0", "MIT"],
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception OR GPL-2.0-only": [
+        "Apache-2.0 WITH LLVM-exception",
+        "GPL-2.0-only",
+    ],
+    "x = 1  # spdx-license-identifier: (gpl-2.0+ or LicenseRef-Own) and (mit or LGPL-2.1-or-later).\nand more": [
+        "GPL-2.0-or-later",
+        "LicenseRef-Own",
+        "MIT",
+        "LGPL-2.1-or-later",
+    ],
+    "SPDX-License-Identifier: " + "MIT OR " * 20_000 + "Last-1.0": ["MIT", "Last-1.0"],
     APACHE: ["Apache-2.0"],
     GPL.format("", "3"): ["GPL-3.0-or-later"],
     GPL.format("Lesser ", "2.1"): ["LGPL-2.1-or-later"],
@@ -119,6 +152,49 @@ SAMPLE_LINES = {
     "All rights reserved.": "All-Rights-Reserved",
 }
 
+CLAUSES = {
+    "mit_grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+    "mit_notice": "The above copyright notice and this permission notice shall be included in all copies.",
+    "json_use": "The Software shall be used for Good, not Evil.",
+    "bsd_grant": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+    "bsd_source": SOURCE,
+    "bsd_binary": BINARY,
+    "bsd_advertising": ADVERTS,
+    "bsd_endorsement": ENDORSE,
+}
+WORDINGS = CLAUSES | {
+    "no_warranty": 'It is provided "as is", without warranty.',
+    "reserved": "All rights reserved.",
+    "grants:ISC": "Released under the ISC licence.",
+    "grants:Own-1.0": "SPDX-License-Identifier: Own-1.0",
+    "denial": "It cannot be distributed under the GPL.",
+    "unknown": "Ask for permission first.",
+    "restriction": "Military use is prohibited.",
+    "prose": "The weather was fine.",
+}
+
+
+def plain_scan(names: list[str]) -> tuple[list[str], list[str]]:
+    """The licences and the sequence of some sentences, by matching lists instead of patterns."""
+    pairs = zip([None, *names], names)
+    marked = ["unknown" if before in CLAUSES and name in ("prose", "restriction") else name for before, name in pairs]
+    sequence = [name for name in marked if name != "prose"]
+    left = [name for before, name in zip([None, *sequence], sequence) if not before == name == "reserved"]
+    for licence, steps in RULES:
+        for start in range(len(left)):
+            end = start
+            for step in steps.replace("...", "").split():
+                name = left[end] if end < len(left) else ""
+                if name == step.rstrip("?") or (step == "grants:*" and name.startswith("grants:")):
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                left[start:end] = ["=" + licence.replace("*", name.removeprefix("grants:"))]
+    licences = list(dict.fromkeys(name[1:] for name in left if name.startswith("=")))
+    narrowed = [name + " WITH restriction" * (name != "All-Rights-Reserved") for name in licences]
+    return narrowed if "restriction" in sequence else licences, sequence
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -137,6 +213,24 @@ def test_an_added_clause_shows_as_an_unknown_sentence(scanned):
     assert row["n_unknown_sentences"] == 1
 
 
+def test_a_clause_without_legal_words_is_unknown_within_a_licence(scanned):
+    row = scanned[MIT.format("Do not train models on it.")]
+    assert row["licence_sentences"] == "copyright mit_grant mit_notice unknown no_warranty".split()
+
+
+def test_edited_sequences_of_sentences_match_a_plain_matcher(spark):
+    draw, sequences = random.Random(0), []
+    whole = [[step.rstrip("?") for step in steps.split() if step.rstrip("?") in WORDINGS] for _, steps in RULES[:6]]
+    for _ in range(300):
+        names = [name for steps in draw.choices(whole, k=draw.randint(1, 3)) for name in steps if draw.random() > 0.05]
+        for _ in range(draw.randint(0, 3)):
+            names.insert(draw.randint(0, len(names)), draw.choice(list(WORDINGS)))
+        sequences.append(names)
+    docs = spark.createDataFrame([(n, "\n".join(map(WORDINGS.get, names))) for n, names in enumerate(sequences)])
+    found = tuples(scan_licences(docs, "_2").select("_1", "licences", "licence_sentences"))
+    assert found == [(n, *plain_scan(names)) for n, names in enumerate(sequences)]
+
+
 def test_every_licence_line_of_a_corpus_is_found_and_nothing_else(spark, corpus_dir):
     def declared(text):
         plain = " ".join((text or "").lower().split())
