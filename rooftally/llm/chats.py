@@ -12,6 +12,7 @@ role or text is empty, and the rows without a ``conv_id`` form one conversation.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,25 @@ _RUN = ["n_turns", "high", "low"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The markup around each turn; ChatML by default. A model is trained on ``trained_role``'s turns."""
+    """The markup around each turn; ChatML by default. A model is trained on ``trained_role``'s turns.
+
+    ``reserved`` names further special strings of the tokenizer that no turn may contain.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     end_of_turn: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    reserved: tuple[str, ...] = ("<|endoftext|>",)
+
+    def escape(self, text: Column) -> Column:
+        """Put a backslash before the last character of each marker, so that a text cannot forge a turn."""
+
+        def escaped(so_far: Column, marker: str) -> Column:
+            return F.replace(so_far, F.lit(marker), F.lit(f"{marker[:-1]}\\{marker[-1]}"))
+
+        markup = (self.before_role, self.after_role, self.end_of_turn, *self.reserved)
+        return reduce(escaped, sorted({marker.strip() for marker in markup} - {""}), text)
 
 
 def format_chats(
@@ -49,6 +63,8 @@ def format_chats(
     of over ``turns_per_part`` turns comes in several rows, to be concatenated by ``part``, so that no
     task holds an unbounded one; ``n_turns`` counts all its turns. ``trained_spans`` are the ranges of
     characters in the row's text, from ``start`` up to ``end``, that a loss should cover.
+
+    The template's markers are escaped within roles and texts, and what ends a role becomes ``_`` within one.
     """
     rows = addressed(log.select("conv_id", "turn", "role", "text"))
     turns = _turns(rows)
@@ -142,6 +158,11 @@ def _render(turns: Column, template: ChatTemplate) -> list[Column]:
         spans = F.when(turn["role"] == template.trained_role, F.array_append(so_far["spans"], span))
         return F.struct(span["end"].alias("end"), spans.otherwise(so_far["spans"]).alias("spans"))
 
+    def escaped(turn: Column) -> Column:
+        role = F.replace(turn["role"], F.lit(template.after_role), F.lit("_"))
+        return F.struct(template.escape(role).alias("role"), template.escape(turn["text"]).alias("text"))
+
+    turns = F.transform(turns, escaped)
     nothing = F.expr("struct(0 AS end, CAST(array() AS array<struct<start: int, end: int>>) AS spans)")
     return [
         F.array_join(F.transform(turns, lambda turn: F.concat(heading(turn), body(turn))), "").alias("text"),
