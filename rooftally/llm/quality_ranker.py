@@ -3,77 +3,118 @@
 A document's *strength* is a weighted sum of features of its text. One document is preferred to
 another with probability ``sigmoid(difference of strengths)``, so the weights are a logistic
 regression on differences of features. A corpus is then cut at a quantile of its scores.
+
+Labels seldom cover gibberish that has the shape of prose. So a second strength is learned in the same
+way, from good texts that beat reversed and scrambled copies. A score is the product of the
+two probabilities, so that neither kind of merit makes up for a lack of the other. A language that no
+good example is written in looks like gibberish too, so label some documents of every wanted language.
 """
 
 import math
-import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.llm.bradley_terry import fit_probabilities, fit_weights
 from rooftally.llm.columns import text_of, uniform
 from rooftally.llm.rows import ADDRESS, addressed, packed, rows_not_at, unpacked
 from rooftally.llm.running import Ordering, sum_of
+from rooftally.llm.text_features import BUCKETS, N_FEATURES, SHAPE_FEATURES, backwards, features_of, scrambled
 from rooftally.sources.scratch import materialize
 
 # The most labelled documents, or preference pairs, that a model is fitted on.
 MAX_EXAMPLES = 20_000
 
+# The most of those documents that are also garbled. A shorter text would be too like its garbled copies.
+MAX_GARBLED = 1_500
+MIN_GARBLED_BYTES = 200
+
 # How many documents of the other label each labelled document is compared with.
 _RIVALS = 4
 
-# The weight of the squared-length penalty, against a loss that is summed over the examples.
-_PENALTY = 0.01
-
-# Kinds of character, by their bytes in UTF-8. A character beyond ASCII is counted by its lead byte.
-_KINDS = {
-    "upper_case": string.ascii_uppercase.encode(),
-    "digits": string.digits.encode(),
-    "line_breaks": b"\n",
-    "punctuation": b".,;:'\"()-",
-    "exclamations": b"!?",
-    "symbols": b"#$%&*+/<=>@[\\]^_`{|}~",
-    "beyond_ascii": bytes(range(0xC0, 0x100)),
-}
-_IS_OF_KIND = np.array([np.isin(np.arange(256), list(members)) for members in _KINDS.values()], float)
-
-FEATURES = [
-    "log_words",
-    "brevity",
-    "log_word_length",
-    "short_words",
-    "repeated_words",
-    "repeated_trigrams",
-    "repeated_lines",
-    "byte_entropy",
-    *_KINDS,
-]
+# The forms of an example's text. Form 0 is the text itself.
+_FORMS = [bytes, backwards, scrambled]
 
+# Bucket counts are divided by this. They are many, so their weights must cost more than those of the shape.
+BUCKET_SPREAD = 3
 
-@dataclass(frozen=True)
-class Ranker:
-    """Weights for :data:`FEATURES`. A score is ``sigmoid(weights · features + offset)``."""
+# How an example's features travel to the driver.
+_SENT = np.dtype([("shape", np.float32, len(SHAPE_FEATURES)), ("buckets", np.float16, 2 * BUCKETS)])
 
-    weights: tuple[float, ...]
-    offset: float
 
-    def score(self, text: Column | str) -> Column:
-        """The score of a whole text, from 0 to 1. A null text scores as an empty one."""
-        terms = F.zip_with(text_features(text), F.lit(list(self.weights)), lambda value, weight: value * weight)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.offset), lambda total, term: total + term)))
+class Criterion(NamedTuple):
+    """A text meets it with probability ``sigmoid(weights · features_of(text) + offset)``."""
+
+    weights: tuple[float, ...] = (0.0,) * N_FEATURES
+    offset: float = 0.0
 
 
-def text_features(text: Column | str) -> Column:
-    """The :data:`FEATURES` of a whole text, as an array."""
+@dataclass(frozen=True)
+class Ranker:
+    """A score is the probability of meeting all the criteria."""
 
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([_features(text.as_py()) for text in texts], pa.list_(pa.float64()))
+    criteria: tuple[Criterion, ...]
 
-    return features(text_of(text).cast("binary"))
+    def score(self, text: Column | str) -> Column:
+        """The score of a whole text, from 0 to 1. A null text scores as an empty one."""
+        weights, offsets = map(np.array, zip(*self.criteria))
+
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            strengths = (weights @ features_of(text.as_py()) + offsets for text in texts)
+            return pa.array([math.exp(-np.logaddexp(0, -each).sum()) for each in strengths], pa.float64())
+
+        return scores(text_of(text).cast("binary"))
+
+
+class _Examples(NamedTuple):
+    """Texts in the order of their IDs and forms. Their features are centred, and divided by their ``spread``."""
+
+    ids: list
+    forms: np.ndarray
+    is_good: np.ndarray
+    features: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Examples":
+        order = pc.sort_indices(rows, [("id", "ascending"), ("form", "ascending")])
+        features = np.empty((len(rows), N_FEATURES), np.float32)
+        for place, values in zip(np.argsort(order), rows["features"]):
+            features[place] = np.concatenate(np.frombuffer(values.as_buffer(), _SENT).item())
+        mean, spread, shape = np.zeros(N_FEATURES), np.full(N_FEATURES, BUCKET_SPREAD, float), slice(len(SHAPE_FEATURES))
+        if len(rows):
+            mean, spread[shape] = features.mean(axis=0, dtype=float), np.maximum(features[:, shape].std(axis=0), 1e-2)
+        features -= mean
+        features /= spread
+        ids, forms, is_good = rows.select(["id", "form", "is_good"]).take(order).columns
+        return cls(ids.to_pylist(), forms.to_numpy(), is_good.to_numpy(), features, mean, spread)
+
+    def strengths(self, weights: np.ndarray) -> np.ndarray:
+        return (self.features @ weights.astype(np.float32)).astype(float)
+
+    def criterion(self, weights: np.ndarray, shift: float) -> Criterion:
+        weights = weights / self.spread
+        return Criterion(tuple(weights.tolist()), float(shift - weights @ self.mean))
+
+    def telling(self, good: np.ndarray, bad: np.ndarray) -> Criterion:
+        """What tells some rows from others, learned from pairing each with a few of the other side."""
+        shuffled, pairs = np.random.default_rng(0).permutation, _RIVALS * max(len(good), len(bad))
+        weights = fit_weights(self.features, np.resize(good, pairs), shuffled(np.resize(bad, pairs)))
+        rows = np.append(good, bad)
+        scale, shift = fit_probabilities(self.strengths(weights)[rows], np.arange(len(rows)) < len(good))
+        return self.criterion(scale * weights, shift)
+
+    def sense(self) -> list[Criterion]:
+        """What tells the good texts from garbled ones, if there are any."""
+        good, garbled = np.flatnonzero(self.is_good & (self.forms == 0)), np.flatnonzero(self.forms)
+        return [self.telling(good, garbled)] if len(garbled) else []
 
 
 def fit_to_preferences(
@@ -81,18 +122,21 @@ def fit_to_preferences(
 ) -> Ranker:
     """Learn from ``pairs(winner, loser)`` of document IDs, of which at most ``max_pairs`` are drawn.
 
-    A score is then the chance of beating an average compared document. Pairs that name a missing
-    document are skipped, and repeated ones count once. Without pairs, every score is 0.5.
+    A score is then the chance of making sense and beating an average compared document. Sense is learned
+    from the documents that mostly win. Pairs that name a missing document are skipped, and repeated
+    ones count once. Without pairs, every score is 0.5.
     """
     pairs = _sample(pairs.select("winner", "loser").dropna().distinct(), max_pairs)
-    ids = pairs.select(F.explode(F.array("winner", "loser")).alias("id")).distinct()
-    examples, features = _examples(docs, ids, doc_id, text)
-    row_of = {example["id"]: row for row, example in enumerate(examples)}
-    known = sorted((row_of[won], row_of[lost]) for won, lost in pairs.collect() if won in row_of and lost in row_of)
+    sides = pairs.select(F.posexplode(F.array("winner", "loser")).alias("side", "id"))
+    examples = _examples(docs, sides.groupBy("id").agg(F.expr("avg(side) < 0.5 AS is_good")), doc_id, text)
+    row_of = {examples.ids[row]: row for row in np.flatnonzero(examples.forms == 0)}
+    named = zip(*pairs.toArrow().to_pydict().values())
+    known = sorted((row_of[won], row_of[lost]) for won, lost in named if won in row_of and lost in row_of)
     if not known:
-        return Ranker((0.0,) * len(FEATURES), 0.0)
-    weights = _bradley_terry(features, *np.array(known).T)
-    return Ranker(tuple(weights.tolist()), -float((features @ weights).mean()))
+        return Ranker((Criterion(),))
+    weights = fit_weights(examples.features, *np.array(known).T)
+    average = examples.strengths(weights)[examples.forms == 0].mean()
+    return Ranker((examples.criterion(weights, -average), *examples.sense()))
 
 
 def fit_to_labels(
@@ -115,19 +159,11 @@ def fit_to_labels(
     """
     marked = labels.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
     agreed = marked.groupBy("id").agg(F.expr("min(label) = max(label) AS agree"), F.expr("min(label) = 1 AS is_good"))
-    examples, features = _examples(docs, _sample(agreed.where("agree").drop("agree"), max_examples), doc_id, text)
-    is_good = np.array([example["is_good"] for example in examples], bool)
-    good, bad = np.flatnonzero(is_good), np.flatnonzero(~is_good)
+    examples = _examples(docs, _sample(agreed.where("agree").drop("agree"), max_examples), doc_id, text)
+    good, bad = np.flatnonzero(examples.is_good & (examples.forms == 0)), np.flatnonzero(~examples.is_good)
     if not len(good) or not len(bad):
-        return Ranker((0.0,) * len(FEATURES), math.log((len(good) + 1) / (len(bad) + 1)))
-
-    shuffled, pairs = np.random.default_rng(0).permutation, _RIVALS * max(len(good), len(bad))
-    weights = _bradley_terry(features, np.resize(good, pairs), shuffled(np.resize(bad, pairs)))
-
-    strengths = features @ weights
-    inputs = np.column_stack([strengths - strengths.mean(), np.ones(len(strengths))])
-    scale, shift = _logistic_fit(inputs, is_good.astype(float))
-    return Ranker(tuple((scale * weights).tolist()), float(shift - scale * strengths.mean()))
+        return Ranker((Criterion(offset=math.log((len(good) + 1) / (len(bad) + 1))),))
+    return Ranker((examples.telling(good, bad), *examples.sense()))
 
 
 def quantile_cutoff(scores: DataFrame, quantile: float | None = None) -> float:
@@ -150,7 +186,11 @@ def quantile_cutoff(scores: DataFrame, quantile: float | None = None) -> float:
 def rank_documents(
     docs: DataFrame, ranker: Ranker, *, doc_id: str = "doc_id", text: str = "text", quantile: float | None = None
 ) -> DataFrame:
-    """``(doc_id, score, kept)`` for every row; rows below :func:`quantile_cutoff` are not kept."""
+    """``(doc_id, score, kept)`` for every row; rows below :func:`quantile_cutoff` are not kept.
+
+    A score follows from the text alone, so a null ID is scored like any other. Repeated rows all count
+    towards the quantile and share one verdict. No other column is kept, and an empty table stays empty.
+    """
     scores = materialize(docs.select(F.col(doc_id).alias("doc_id"), ranker.score(text).alias("score")))
     return scores.withColumn("kept", F.col("score") >= quantile_cutoff(scores, quantile))
 
@@ -158,34 +198,15 @@ def rank_documents(
 def drop_low_quality(
     docs: DataFrame, ranker: Ranker, *, text: str = "text", quantile: float | None = None
 ) -> DataFrame:
-    """The rows that :func:`rank_documents` keeps, unchanged. Texts are scored once and never shuffled."""
+    """The rows that :func:`rank_documents` keeps, unchanged. Texts are scored once and never shuffled.
+
+    No ID is needed, and repeated rows stay or go together.
+    """
     rows = addressed(docs)
     scores = materialize(rows.select(*ADDRESS, ranker.score(F.col("row")[text]).alias("score")))
     return unpacked(rows_not_at(rows, scores.where(F.col("score") < quantile_cutoff(scores, quantile))))
 
 
-def _features(text: bytes) -> list[float]:
-    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(1, len(text))
-    present = shares[shares > 0]
-
-    def repeated(items, count: int) -> float:
-        return 1 - len(set(items)) / count if count > 0 else 0.0
-
-    return [
-        math.log1p(len(words)),
-        1 / math.sqrt(1 + len(words)),
-        math.log1p(lengths.sum() / max(1, len(words))),
-        np.count_nonzero(lengths <= 3) / max(1, len(words)),
-        repeated(words, len(words)),
-        repeated(zip(words, words[1:], words[2:]), len(words) - 2),
-        repeated(lines, len(lines)),
-        -present @ np.log2(present),
-        *(_IS_OF_KIND @ shares),
-    ]
-
-
 def _sample(rows: DataFrame, most: int) -> DataFrame:
     """The ``most`` distinct rows with the least hashes. A filter keeps nearly all others from being sorted."""
     rows = materialize(rows)
@@ -194,36 +215,21 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return materialize(rows.where(draw < share).orderBy(draw, *rows.columns).limit(most))
 
 
-def _examples(docs: DataFrame, sample: DataFrame, doc_id: str, text: str) -> tuple[list, np.ndarray]:
-    """The rows of a bounded ``sample(id, ...)`` that have a document, and the features of each."""
-    found = packed(docs, F.col(doc_id).alias("id")).join(F.broadcast(sample), "id")
-    described = found.select(*sample.columns, text_features(F.col("row")[text]).alias("features"))
-    examples = sorted(described.groupBy(sample.columns).agg(F.min("features").alias("features")).collect())
-    return examples, np.array([example["features"] for example in examples]).reshape(-1, len(FEATURES))
-
-
-def _bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
-    spread = np.maximum(features.std(axis=0), 1e-2)
-    differences = (features[winners] - features[losers]) / spread
-    return _logistic_fit(differences, np.ones(len(differences))) / spread
-
-
-def _logistic_fit(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Minimise the penalised logistic loss by Newton's method, halving a step until it helps."""
-
-    def loss(weights: np.ndarray) -> float:
-        margins = inputs @ weights
-        return (np.logaddexp(0, margins) - targets * margins).sum() + _PENALTY / 2 * weights @ weights
-
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(100):
-        chances = (1 + np.tanh(inputs @ weights / 2)) / 2
-        gradient = inputs.T @ (chances - targets) + _PENALTY * weights
-        curvature = (inputs.T * (chances * (1 - chances))) @ inputs + _PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        if gradient @ step < 1e-9:
-            break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-    return weights
+def _examples(docs: DataFrame, sample: DataFrame, doc_id: str, text: str) -> _Examples:
+    """The rows of a bounded ``sample(id, is_good)`` that have a document. Each comes to the driver in 2 KB."""
+
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array, forms: pa.Array) -> pa.Array:
+        found = (features_of(_FORMS[form.as_py()](content.as_py())) for content, form in zip(texts, forms))
+        sent = (np.array(tuple(np.split(values, [len(SHAPE_FEATURES)])), _SENT) for values in found)
+        return pa.array([values.tobytes() for values in sent], pa.binary())
+
+    chosen = sample.where("is_good").orderBy(uniform(1, "id"), "id").limit(MAX_GARBLED)
+    garbled = chosen.withColumn("form", F.explode(F.lit(list(range(1, len(_FORMS))))))
+    wanted = sample.withColumn("form", F.lit(0)).union(garbled)
+    found = packed(docs, F.col(doc_id).alias("id")).join(F.broadcast(wanted), "id")
+    content = text_of(F.col("row")[text]).cast("binary")
+    found = found.where((F.col("form") == 0) | (F.octet_length(content) >= MIN_GARBLED_BYTES))
+    described = found.withColumn("features", features(content, "form"))
+    rows = described.groupBy(wanted.columns).agg(F.min("features").alias("features"))
+    return _Examples.of(rows.toArrow().sort_by([("id", "ascending"), ("form", "ascending")]))

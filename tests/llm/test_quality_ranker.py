@@ -1,10 +1,15 @@
 import math
 import random
+import re
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 
+from rooftally.llm.bradley_terry import PENALTY
 from rooftally.llm.quality_ranker import (
+    BUCKET_SPREAD,
     drop_low_quality,
     fit_to_labels,
     fit_to_preferences,
@@ -12,7 +17,8 @@ from rooftally.llm.quality_ranker import (
     rank_documents,
 )
 from rooftally.llm.queries import quality_scores, standard_ranker
-from tests.llm.corpus import prose, read_rows, tuples, write_corpus
+from rooftally.llm.text_features import BUCKETS, SHAPE_FEATURES, backwards, features_of, scrambled
+from tests.llm.corpus import ODD_TEXTS, prose, read_rows, tuples, write_corpus
 
 
 def is_held_out(doc_id: int) -> bool:
@@ -25,6 +31,77 @@ def spoiled(seed: int, share: float) -> str:
     return " ".join(word + "###" * (draw.random() < share) for word in prose(seed, 300).split(" "))
 
 
+def plain_features(text: bytes) -> list[float]:
+    """The features of a text, counted one by one."""
+    words, lines, multiplier = text.split(), [line for line in text.split(b"\n") if line.strip()], 0x9E3779B9
+    shape = [math.log(1 + len(words)), (1 + len(words)) ** -0.5, math.log(1 + len(b"".join(words)) / (len(words) or 1))]
+    shape += [sum(len(word) < 4 for word in words) / (len(words) or 1)]
+    for items in (words, [tuple(words[at : at + 3]) for at in range(len(words) - 2)], lines):
+        shape += [sum(times - 1 for times in Counter(items).values()) / (len(items) or 1)]
+    shape += [sum(times / len(text) * math.log2(len(text) / times) for times in Counter(text).values())]
+    kinds = [rb"A-Z", rb"0-9", rb"\n", rb".,;:'\"()\-", rb"!?", rb"#$%&*+/<=>@\[\\\]^_`{|}~", rb"\xC0-\xFF"]
+    shape += [len(re.findall(b"[%s]" % kind, text)) / (len(text) or 1) for kind in kinds]
+
+    lowered, checksums = text.lower(), [zlib.crc32(word.lower()) for word in words]
+    trigrams = [int.from_bytes(lowered[at : at + 3], "big") for at in range(len(text) - 2)]
+    pairs = [first * multiplier ^ second for first, second in zip(checksums, checksums[1:])]
+    for codes in (trigrams, checksums + pairs):
+        counts = Counter(code * multiplier % 2**32 * BUCKETS // 2**32 for code in codes)
+        length = math.hypot(*counts.values()) or 1
+        shape += [counts[bucket] / length for bucket in range(BUCKETS)]
+    return shape
+
+
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], spoiled(0, 0.3)], ids=range(len(ODD_TEXTS)))
+def test_features_match_a_plain_count_and_garbling_keeps_the_shape(text):
+    text = text.encode()
+    assert features_of(text) == pytest.approx(plain_features(text))
+    assert backwards(backwards(text)) == text
+    assert [sorted(word) for word in scrambled(text).split()] == [sorted(word) for word in text.split()]
+
+
+def plain_fit(inputs: np.ndarray) -> np.ndarray:
+    """Penalised logistic regression in which every row should score high, solved for a mix of those rows."""
+    kernel, shares = inputs @ inputs.T, np.zeros(len(inputs))
+    for _ in range(80):
+        upsets = (1 - np.tanh(kernel @ shares / 2)) / 2
+        slope = (upsets * (1 - upsets))[:, None] * kernel + PENALTY * np.eye(len(shares))
+        shares += np.linalg.solve(slope, upsets - PENALTY * shares) / 2
+    return shares @ inputs
+
+
+def test_scores_match_an_independent_fit_on_explicit_differences(spark):
+    texts, labels = [spoiled(n, n % 7 / 40)[:400].encode() for n in range(24)], [int(n % 7 < 2) for n in range(14)]
+    docs = spark.createDataFrame([(n, text.decode()) for n, text in enumerate(texts)], "doc_id long, text string")
+    ranker = fit_to_labels(docs, spark.createDataFrame(list(enumerate(labels)), "doc_id long, quality int"))
+
+    forms = [[("bad", bytes)], [("good", bytes), ("garbled", backwards), ("garbled", scrambled)]]
+    examples = [(kind, plain_features(form(text))) for text, label in zip(texts, labels) for kind, form in forms[label]]
+    kinds, features = map(np.array, zip(*examples))
+    spread = np.maximum(features.std(axis=0), 0.01)
+    spread[len(SHAPE_FEATURES) :] = BUCKET_SPREAD
+    expected, good = 1, np.flatnonzero(kinds == "good")
+    for bad in (np.flatnonzero(kinds == "bad"), np.flatnonzero(kinds == "garbled")):
+        rivals = np.random.default_rng(0).permutation(np.tile(bad, 4))
+        weights = plain_fit((features[np.resize(good, len(rivals))] - features[rivals]) / spread) / spread
+        middle = (features[[*good, *bad]] @ weights).mean()
+        sides = [(row, 1) for row in good] + [(row, -1) for row in bad]
+        scale, shift = plain_fit(np.array([[side * (features[row] @ weights - middle), side] for row, side in sides]))
+        expected /= 1 + np.exp(-scale * (np.array([*map(plain_features, texts)]) @ weights - middle) - shift)
+    assert [score for _, score, _ in tuples(rank_documents(docs, ranker))] == pytest.approx(expected, abs=0.02)
+
+
+def test_gibberish_in_the_shape_of_prose_ranks_below_it_and_is_rejected(spark, sample_dir):
+    good = {row["doc_id"] for row in read_rows(sample_dir, "labels") if row["quality"] and is_held_out(row["doc_id"])}
+    texts, draw = [row["text"] for row in read_rows(sample_dir, "documents") if row["doc_id"] in good], random.Random(0)
+    # Deliberately corrupted copies of texts that the model has not seen.
+    jumbled = [re.sub(r"\w+", lambda word: "".join(draw.sample(word[0], len(word[0]))), text) for text in texts]
+    docs = spark.createDataFrame([(text, text[::-1], other) for text, other in zip(texts, jumbled)])
+    scores = np.array(docs.select(*map(standard_ranker(spark, sample_dir).score, docs.columns)).collect())
+    assert (scores[:, 1:] < scores[:, :1]).mean(axis=0).min() > 0.99
+    assert (scores[:, 0] >= 0.3).mean() > 0.97 and (scores[:, 1:] < 0.3).mean(axis=0).min() > 0.9
+
+
 def test_every_document_gets_a_consistent_score(spark, corpus_dir):
     rows = tuples(quality_scores(spark, corpus_dir))
     assert [row[0] for row in rows] == sorted(row["doc_id"] for row in read_rows(corpus_dir, "documents"))
