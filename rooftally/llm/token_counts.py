@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rooftally.llm.batches import offsets_of, slices, split_words
@@ -103,7 +102,7 @@ def _prove_entries(definition: str, path: str) -> WholeTokens:
 
 def _prove_pieces(definition: bytes, path: str) -> WholeTokens:
     """SentencePiece merges over a whole text. Its words are still independent if no piece spans two."""
-    model = SentencePieceProcessor(model_proto=definition + _NO_NORMALIZER)
+    model = _piece_model(definition + _NO_NORMALIZER)
     pieces = set(model.id_to_piece(list(range(len(model)))))
     if _is_unigram(model):
         raise ValueError(f"{path} is not a BPE tokenizer")
@@ -113,7 +112,14 @@ def _prove_pieces(definition: bytes, path: str) -> WholeTokens:
     return WholeTokens(definition, frozenset(piece for piece in pieces if len(model.encode(piece)) == 1))
 
 
-def _is_unigram(model: SentencePieceProcessor) -> bool:
+def _piece_model(definition: bytes):
+    """Only these models need the ``sentencepiece`` package, so it is not imported before one is used."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=definition)
+
+
+def _is_unigram(model) -> bool:
     """Only a unigram model can rank several encodings of a text."""
     try:
         model.nbest_encode(_PROBE, nbest_size=2)
@@ -169,8 +175,8 @@ class _PieceCounter(_Shortcut):
     """A task's SentencePiece model, loaded once to normalize whole texts and once to merge their words."""
 
     def __init__(self, whole: WholeTokens):
-        super().__init__(whole.proven, SentencePieceProcessor(model_proto=whole.definition + _NO_NORMALIZER).encode)
-        self.normalize = SentencePieceProcessor(model_proto=whole.definition).normalize
+        super().__init__(whole.proven, _piece_model(whole.definition + _NO_NORMALIZER).encode)
+        self.normalize = _piece_model(whole.definition).normalize
 
     def count(self, texts: pa.Array) -> pa.Array:
         words = (_MARKED_WORD.findall(self.normalize(text.as_py())) for text in texts)

@@ -1,5 +1,7 @@
 import base64
 import hashlib
+import subprocess
+import sys
 from itertools import pairwise
 from pathlib import Path
 
@@ -188,3 +190,16 @@ def test_an_entry_that_merging_never_reaches_is_not_whole(tmp_path):
     assert prove_whole_tokens(str(tmp_path / "tiny.json")).proven == set(entries) - {"abc"}
     with pytest.raises(ValueError, match="pre-tokenizer"):
         prove_whole_tokens(str(tmp_path / "unsplit.json"))
+
+
+def test_repeated_rows_and_clashing_columns_are_counted_like_any_other(spark):
+    path = tokenizer_path("word_bpe_49k.json")
+    docs = spark.createDataFrame([("two words", 7, "x")] * 3 + [(None, None, None)], "body string, n_tokens int, text string")
+    counted = docs.withColumn("n_tokens", count_tokens("body", prove_whole_tokens(path)))
+    tokens = len(Tokenizer.from_file(path).encode("two words", add_special_tokens=False))
+    assert tuples(counted) == [(None, 0, None)] + [("two words", tokens, "x")] * 3
+
+
+def test_the_reports_import_without_sentencepiece():
+    script = "import sys; sys.modules['sentencepiece'] = None; import rooftally.llm.queries"
+    subprocess.run([sys.executable, "-c", script], cwd=Path(byte_bpe.__file__).parents[2], check=True)
