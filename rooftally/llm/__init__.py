@@ -4,8 +4,9 @@ Nothing else in the library depends on this subpackage. Its operators share thes
 
 - A null text is an empty text, and a long one is read to its end.
 - An empty table gives an empty result with the usual columns.
-- Columns that an operator does not know pass through it. One that has the name of a result column
-  is replaced, as with ``withColumn``.
+- An operator that filters rows or adds columns lets all other columns through. One that has the name
+  of an added column is replaced, as with ``withColumn``.
+- A report, whose docstring opens with its list of columns, returns only those.
 - Intermediate results go to ``spark.checkpoint.dir``, so they survive the loss of an executor.
 """
 

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rooftally.llm.mixing import id_or_text, mix, repetition_rates, source_sizes
@@ -9,13 +10,20 @@ from rooftally.llm.queries import duckdb_sql, source_mix, standard_rates
 from tests.llm.corpus import plan_of, run_sql, tuples, write_corpus
 
 
+def draw_of(doc_id: int) -> float:
+    """The top 53 bits of XXH64 over the seed and then the ID, as a fraction."""
+    seeded = xxhash.xxh64_intdigest(bytes(4), 42)
+    return (xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seeded) >> 11) / 2**53
+
+
 def test_targets_match_sql_and_copies_follow_the_rate(spark, corpus_dir):
     rows, expected = tuples(source_mix(spark, corpus_dir)), run_sql(corpus_dir, duckdb_sql("source_targets"))
     assert [row[:3] for row in rows] == [row[:3] for row in expected]
     assert [row[3] for row in rows] == pytest.approx([row[3] for row in expected])
-    for _, size, source_size, target, taken, _, copies in rows:
+    for doc_id, size, source_size, target, taken, _, copies in rows:
         rate = target / max(1, source_size)
         assert math.floor(rate) <= copies <= min(2, math.ceil(rate))
+        assert copies == math.floor(rate) + (draw_of(doc_id) < rate % 1)
         assert taken == size * copies
 
 

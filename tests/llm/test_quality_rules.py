@@ -1,15 +1,52 @@
 import math
 import random
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from rooftally.llm.quality_rules import allowed_rejections, apply_cutoffs, calibrate, measure
-from rooftally.llm.queries import duckdb_sql, rule_verdicts
+import numpy as np
+
+from rooftally.llm.quality_rules import RULES, allowed_rejections, apply_cutoffs, calibrate, measure
+from rooftally.llm.queries import duckdb_sql, read_table, rule_verdicts
 from tests.llm.corpus import prose, read_rows, run_sql, tuples, write_corpus
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
+def ratio(row, rule: str) -> float:
+    part, whole = RULES[rule]
+    return row[part] / row[whole] if row[whole] else 0.0
+
+
+def plain_cutoffs(rows, labels: dict[int, int]) -> dict[tuple[str, str], float]:
+    """The cutoff of each stratum and rule, by trying every gap between two labelled values."""
+    holdout, cutoffs = [row for row in rows if row.doc_id in labels and not row.base_failed], {}
+    strata = {row.stratum for row in holdout}
+    for stratum in strata:
+        bad, good = ([row for row in holdout if (row.stratum, labels[row.doc_id]) == (stratum, n)] for n in (0, 1))
+        masses = accumulate(math.comb(len(good), k) * 19 ** (len(good) - k) for k in range(len(good) // 20 + 1))
+        blocks = sum(20 * len(strata) * total <= 20 ** len(good) for total in masses) // len(RULES)
+        for rule in RULES:
+            of_bad, of_good = (np.array([ratio(row, rule) for row in side]) for side in (bad, good))
+            gaps = [(low + high) / 2 for low, high in pairwise(sorted({*of_bad, *of_good}))]
+            passing = [gap for gap in gaps if (of_good > gap).sum() < blocks]
+            gain, cutoff = max((((of_bad > gap).sum() - (of_good > gap).sum(), gap) for gap in passing), default=(0, 0))
+            if gain > 0:
+                cutoffs[stratum, rule] = cutoff
+    return cutoffs
+
+
+def test_cutoffs_and_verdicts_match_brute_force(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    measures = measure(read_table(spark, folder, "documents"))
+    cutoffs = calibrate(measures, read_table(spark, folder, "labels"))
+    rows = apply_cutoffs(measures, cutoffs).collect()
+    expected = plain_cutoffs(rows, {row["doc_id"]: row["quality"] for row in read_rows(folder, "labels")})
+    assert expected and {(row.stratum, row.rule): row.cutoff for row in cutoffs.collect()} == expected
+    for row in rows:
+        failed = [rule for rule in sorted(RULES) if ratio(row, rule) > expected.get((row.stratum, rule), math.inf)]
+        assert (row.failed_rules, row.kept) == (failed, not failed and not row.base_failed)
+
+
 def test_measures_match_sql(spark, corpus_dir):
     rows = tuples(rule_verdicts(spark, corpus_dir))
     assert [row[:7] for row in rows] == run_sql(corpus_dir, duckdb_sql("text_measures"))
