@@ -33,6 +33,12 @@ def stored(frame: DataFrame, *more: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stored_once(frame: DataFrame, source: DataFrame) -> DataFrame:
+    """:func:`stored`, unless the step that made a frame from ``source`` has already written it."""
+    is_written = _reads_parquet_files_once(frame) and set(frame.inputFiles()) - set(source.inputFiles())
+    return frame if is_written else stored(frame)
+
+
 def packed(frame: DataFrame, *working: Column) -> DataFrame:
     """All columns in one struct ``row``, where their names cannot clash with the working columns."""
     return frame.select(F.struct("*").alias("row"), *working)

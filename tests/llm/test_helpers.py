@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftally.llm.components import connected_components
-from rooftally.llm.rows import addressed, rows_at, rows_not_at, stored, unpacked
+from rooftally.llm.rows import addressed, rows_at, rows_not_at, stored, stored_once, unpacked
 from rooftally.llm.running import Ordering, min_of, sum_of
 from tests.llm.corpus import plan_of, tuples
 
@@ -22,6 +22,14 @@ def test_rows_are_picked_by_address_in_one_wave_or_many(spark, per_broadcast):
     assert rows_not_at(rows, wanted, per_broadcast).count() == 30_000 - picked.count()
 
 
+def test_rows_that_were_filtered_in_waves_are_not_written_again(spark):
+    source = stored(spark.range(0, 400, numPartitions=4))
+    rows = addressed(source)
+    in_waves = unpacked(rows_at(rows, rows.where("row.id % 2 = 0"), per_broadcast=2))
+    assert stored_once(in_waves, source) is in_waves
+    assert not set(stored_once(source.where("id > 7"), source).inputFiles()) & set(source.inputFiles())
+
+
 def test_a_wave_opens_only_its_own_files(spark):
     rows = addressed(spark.range(0, 400, numPartitions=4))
     wave = rows.where(F.col("file").isin([rows.first()["file"]]))
