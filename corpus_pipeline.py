@@ -1,6 +1,6 @@
 """From raw documents to training tokens: filter by quality, deduplicate twice, mix, and encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT [--work WORK]
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT [--work WORK] [--max-distance BITS]
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the one before kept. All but the last return the columns that they were given.
@@ -8,6 +8,7 @@ Nulls, repeated rows and ties are treated as the operator behind each stage desc
 """
 
 import argparse
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ from rooftally.llm.mixing import id_or_text, mix
 from rooftally.llm.quality_ranker import drop_low_quality
 from rooftally.llm.queries import BYTE_BPE_FILE, read_table, standard_ranker, standard_rates
 from rooftally.llm.resuming import computed_once, version_of
-from rooftally.llm.rows import packed, stored, unpacked
-from rooftally.llm.simhash import drop_near_copies
+from rooftally.llm.rows import packed, stored_once, unpacked
+from rooftally.llm.simhash import MAX_DISTANCE, drop_near_copies
 from rooftally.session import build_session
 
 
@@ -37,10 +38,10 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_copies(docs)
 
 
-def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose SimHashes of three-word shingles are chained by two bits or fewer, keep the smallest ID."""
+def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Of texts whose SimHashes of three-word shingles are chained by so many bits or fewer, keep the smallest ID."""
     prefer_small_batches(spark)
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, max_distance=max_distance)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,23 +72,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
+def stages(max_distance: int) -> list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]]:
+    """:data:`STAGES` with another number of bits in which near copies may differ. More bits catch more edits."""
+    near = partial(remove_near_copies, max_distance=max_distance)
+    return [(name, near if stage is remove_near_copies else stage) for name, stage in STAGES]
+
+
+def run(spark: SparkSession, sf_dir: str, out: str | None = None, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written once to the shared folder, and read back.
+
+    If the new folder ``out`` is given, the last result goes straight there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in stages(max_distance):
+        result = stage(spark, docs, sf_dir)
+        if out and name == STAGES[-1][0]:
+            result.write.parquet(out)
+            return spark.read.parquet(out)
+        docs = stored_once(result, docs)
     return docs
 
 
-def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """:func:`run`, but keep each stage's result in ``work_dir``, and skip the stages that are already there.
 
-    Results are filed by the version of ``documents`` and ``labels``, so changed input starts afresh.
-    Changed code or vocabulary is not noticed; take a new folder for that.
+    Results are filed by the version of ``documents`` and ``labels`` and by the distance, so a change in
+    those starts afresh. Changed code or vocabulary is not noticed; take a new folder for that.
     """
     docs = read_table(spark, sf_dir, "documents")
-    version = version_of(docs, read_table(spark, sf_dir, "labels"))
-    for name, stage in STAGES:
+    version = f"{version_of(docs, read_table(spark, sf_dir, 'labels'))}-{max_distance}"
+    for name, stage in stages(max_distance):
         docs = computed_once(spark, f"{work_dir}/{version}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
@@ -99,10 +113,13 @@ def main() -> None:
     parser.add_argument("out", help="new folder for the encoded documents")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     parser.add_argument("--work", help="shared folder that keeps finished stages, for going on after a stop")
+    parser.add_argument("--max-distance", type=int, default=MAX_DISTANCE, help="bits in which near copies may differ")
     arguments = parser.parse_args()
     spark = build_session(arguments.cores)
-    tokens = run_resumably(spark, arguments.data, arguments.work) if arguments.work else run(spark, arguments.data)
-    tokens.write.parquet(arguments.out)
+    if arguments.work:
+        run_resumably(spark, arguments.data, arguments.work, arguments.max_distance).write.parquet(arguments.out)
+    else:
+        run(spark, arguments.data, arguments.out, arguments.max_distance)
 
 
 if __name__ == "__main__":
