@@ -22,8 +22,10 @@ def run_calendar(runs: DataFrame) -> DataFrame:
     ``next_run`` are the neighbouring ones, however far away. ``yesterday`` is the previous calendar
     date if that finished too; only then can the day be compared.
     """
+    # A join would add this filter to its own use of the calendar. With it, all uses share one shuffle.
     return (
-        runs.groupBy("city")
+        runs.where("city IS NOT NULL")
+        .groupBy("city")
         .agg(F.expr("sort_array(collect_set(snapshot_date)) AS dates"))
         .selectExpr("city", "dates", "posexplode(dates) AS (place, snapshot_date)")
         .selectExpr(
