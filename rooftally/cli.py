@@ -6,10 +6,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from rooftally.plans.backfill import backfill
 from rooftally.plans.daily import DailyJob
 from rooftally.plans.locations import Locator, address_days, located_listings
-from rooftally.plans.publishing import Publisher, restore
+from rooftally.plans.publishing import Publisher, changes_between, restore
 from rooftally.plans.reruns import apply_reruns
 from rooftally.queries import all_queries
 from rooftally.session import build_session
@@ -41,11 +43,7 @@ def _query(arguments: argparse.Namespace) -> None:
     """Run one query, and show its first rows or save all of them."""
     query = all_queries()[arguments.name]
     stores = {"out": arguments.warehouse} if "out" in inspect.signature(query).parameters else {}
-    result = query(build_session(arguments.cores), arguments.data, **stores)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show()
+    _show_or_save(query(build_session(arguments.cores), arguments.data, **stores), arguments.save)
 
 
 def _daily(arguments: argparse.Namespace) -> None:
@@ -86,6 +84,13 @@ def _versions(arguments: argparse.Namespace) -> None:
     print("".join(f"{line}\n" for line in lines), end="")
 
 
+def _changes(arguments: argparse.Namespace) -> None:
+    """Show or save the listing rows in which two versions of a city differ."""
+    warehouse = Warehouse(build_session(arguments.cores), arguments.warehouse)
+    earlier, later = ({arguments.city: number} for number in arguments.versions)
+    _show_or_save(changes_between(warehouse, earlier, later), arguments.save)
+
+
 def _restore(arguments: argparse.Namespace) -> None:
     """Publish an earlier version of a city again. The next daily job redoes the reports that this changes."""
     warehouse = Warehouse(build_session(arguments.cores), arguments.warehouse)
@@ -108,6 +113,13 @@ def _stream(arguments: argparse.Namespace) -> None:
         job.catch_up(arguments.files_per_batch)
 
 
+def _show_or_save(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
+
+
 def _open(arguments: argparse.Namespace) -> tuple[Inputs, Warehouse]:
     spark = build_session(arguments.cores)
     return Inputs(spark, arguments.data), Warehouse(spark, arguments.warehouse)
@@ -147,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
 
     versions = job("versions", _versions, needs_data=False)
     versions.add_argument("--unused-by-last", type=int, metavar="N", help="list what the last N versions do not read")
+    changes = job("changes", _changes, needs_data=False)
+    changes.add_argument("city")
+    changes.add_argument("versions", type=int, nargs=2, metavar="version")
+    changes.add_argument("--save", help="new folder for the result, as Parquet")
     restoring = job("restore", _restore, needs_data=False)
     restoring.add_argument("city")
     restoring.add_argument("version", type=int)

@@ -108,6 +108,28 @@ def daily_changes(listings: DataFrame, runs: DataFrame, table: str) -> DataFrame
     return change_table(full_rows(listings, wanted), table)
 
 
+def corrections(rows: DataFrame) -> DataFrame:
+    """The listings that a new content of their day has ``inserted``, ``deleted`` or ``updated``.
+
+    ``rows`` holds both contents, told apart by ``is_new``. An update has the sorted names of its
+    ``changed_fields``, where a null equals only a null.
+    """
+    fields = sorted(schemas.LISTING_FIELDS)
+    row = F.struct(*fields)
+    paired = rows.groupBy(BY_LISTING_DAY).agg(
+        F.any_value(F.when(~F.col("is_new"), row), True).alias("old"),
+        F.any_value(F.when(F.col("is_new"), row), True).alias("new"),
+    )
+    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in fields)
+    return paired.where("old IS DISTINCT FROM new").selectExpr(
+        *LISTING_DAY,
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS operation",
+        "new.total_price AS total_price",
+        "old.total_price AS old_total_price",
+        f"if(old IS NULL OR new IS NULL, NULL, array_compact(array({differing}))) AS changed_fields",
+    )
+
+
 def changes_since_previous_run(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """The changes against each city's last finished day, however many runs were missed since."""
     pairs = run_calendar(runs).where("previous_run IS NOT NULL")

@@ -15,14 +15,12 @@ from rooftally.schemas import DAY
 from rooftally.sources.inputs import Inputs
 from rooftally.sources.scratch import materialize
 from rooftally.sources.tables import DayTable, in_cities
+from rooftally.sources.versioned import DATES_PER_BUCKET_SCAN
 from rooftally.sources.warehouse import Warehouse
 
 # A long backfill is reported in passes, which bounds the changes that are looked up at once.
 DATES_PER_PASS = 64
 
-# Stored days are compared bucket by bucket, and one task takes its bucket of at most so many reports.
-DATES_PER_BUCKET_SCAN = 7
-
 
 def affected_days(changed: Set[Day], finished: Set[Day]) -> set[Day]:
     """The finished days whose reports depend on the changed ones: themselves and the next."""

@@ -22,6 +22,7 @@ from rooftally.functions.text import literal
 from rooftally.schemas import DAYS, Schema, ddl
 from rooftally.sources.commits import Parts, Version, Versions
 from rooftally.sources.files import NO_VALUE, child_names
+from rooftally.sources.scratch import materialize
 from rooftally.sources.tables import (
     LISTINGS_PER_FILE,
     STORED_CITY,
@@ -40,6 +41,9 @@ BUCKET_SETTING = "spark.rooftally.listingsPerBucket"
 # A city's small table is merged into one write once it is spread over this many.
 MAX_WRITES_PER_CITY = 16
 
+# One task takes its bucket of at most about so many dates.
+DATES_PER_BUCKET_SCAN = 7
+
 _Part = tuple[Day, str]
 
 
@@ -145,7 +149,8 @@ class HistoryTable(CompactTable):
     def replace(self, rows: DataFrame, days: Collection[Day], start: DataFrame | None = None) -> None:
         """Make ``rows``, which must lie on these days, the days' whole content.
 
-        Every city that the table does not know yet begins with its rows in ``start``.
+        Every city that the table does not know yet begins with its rows in ``start``. Rows that are just
+        what the table holds already make no new version, so a job may repeat this step.
         """
         with self.versions.publishing(self.name) as draft:
             table = CompactTable(self.spark, self.path, self.schema, draft)
@@ -153,6 +158,10 @@ class HistoryTable(CompactTable):
             if start is not None:
                 is_new = ~in_cities({day.city for day in parts}) & ~on_days(days)
                 rows = rows.union(typed(start, self.schema).where(is_new))
+            if days and parts.keys() >= set(days):
+                rows, stored = materialize(rows), table.read(days)
+                if rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty():
+                    return
             writes = Counter(city for city, _ in {(day.city, write) for day, write in _filled(parts)})
             scattered = {day.city for day in days if writes[day.city] >= MAX_WRITES_PER_CITY}
             if merged := {day for day in parts if day.city in scattered} - set(days):
@@ -180,10 +189,22 @@ class SnapshotTable(VersionedTable):
         catalog, where the folders are entered as an external table. Days that were written with
         different numbers of buckets are read plainly.
         """
-        parts = _filled(self._parts(days))
+        return self._scan_by_bucket(_filled(self._parts(days))).drop(*WRITE)
+
+    def read_replaced(self, earlier: Iterable[Version], later: Iterable[Version]) -> DataFrame:
+        """Both contents of the days in which two sets of versions differ; a row of the later ones ``is_new``.
+
+        The records tell which days those are, so no other is opened. A few dates are read by bucket.
+        """
+        old, new = ({part for each in versions for part in _filled(each.parts(self.name))} for versions in (earlier, later))
+        is_by_bucket = len({day.date for day, _ in old ^ new}) <= DATES_PER_BUCKET_SCAN
+        rows = (self._scan_by_bucket if is_by_bucket else self._scan)(old ^ new)
+        return rows.withColumn("is_new", _is_among(new - old) if new - old else F.lit(False)).drop(*WRITE)
+
+    def _scan_by_bucket(self, parts: Collection[_Part]) -> DataFrame:
         counts = {_buckets_of(write) for _, write in parts}
         if len(counts) != 1:
-            return self.read(days)
+            return self._scan(parts)
         (buckets,) = counts
         table = f"rooftally_{self.name}_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}_{buckets}"
         self.spark.sql(
@@ -197,7 +218,7 @@ class SnapshotTable(VersionedTable):
             for day, write in sorted(parts)
         ]
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
-        return self._of_parts(self.spark.table(table), parts).drop(*WRITE)
+        return self._of_parts(self.spark.table(table), parts)
 
     def _replace_in_buckets(
         self, rows: DataFrame, sizes: Mapping[Day, int], merge: Callable[[DataFrame], DataFrame]

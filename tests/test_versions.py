@@ -222,3 +222,19 @@ def test_restoring_a_version_undoes_a_rerun_in_all_reports(spark, rerun_inputs,
 
     capture_day(rerun_inputs.folder, 4, {1: "60"})
     assert DailyJob(rerun_inputs.reopened(), warehouse, publish=False).run() == {Day("aa", day(4))}
+
+
+def test_changes_between_versions_open_only_the_replaced_days_and_shuffle_nothing(spark, rerun_inputs, warehouse, tmp_path):
+    publishing.Publisher(rerun_inputs, warehouse).run()
+    for path in Path(warehouse.snapshots.path).glob(f"*/snapshot_date={day(1)}/*/*.parquet"):
+        path.write_bytes(b"deliberately corrupted, which only a reader would notice")
+    shown = ["snapshot_date", "operation", "old_total_price", "total_price", "changed_fields"]
+
+    changes = publishing.changes_between(warehouse, {"aa": 0}, {"aa": 2})
+    updated, inserted = values(changes, *shown)
+    assert updated[:4] == (day(2), "updated", 90, 80) and "total_price" in updated[4] and "district" not in updated[4]
+    assert inserted == (day(4), "inserted", None, 70, None) and not shuffle_keys(changes)
+    assert publishing.changes_between(warehouse, {"aa": 2}, {"aa": 2}).isEmpty()
+
+    main(["changes", "aa", "2", "1", "--warehouse", warehouse.root, "--save", str(tmp_path / "undo")])
+    assert values(spark.read.parquet(str(tmp_path / "undo")), *shown) == [(day(4), "deleted", 70, None, None)]
