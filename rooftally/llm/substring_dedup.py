@@ -15,7 +15,7 @@ Equal windows always travel together, and only an automaton declares a match, so
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import count
+from itertools import count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -184,16 +184,17 @@ def _streamed(passages: DataFrame, min_words: int) -> DataFrame:
 
 
 def _match(automaton: SuffixAutomaton, start: int, words: list[bytes], min_words: int) -> dict:
-    is_known = np.fromiter(automaton.matching_statistics(words), np.int64, len(words))[min_words - 1 :] >= min_words
-    turns = [0, *(np.flatnonzero(is_known[1:] != is_known[:-1]) + 1).tolist(), len(is_known)]
-    matched, unmatched = [], []
-    for first, following in zip(turns, turns[1:]):
-        end = following + min_words - 1
-        if is_known[first]:
-            matched.append({"start": start + first, "end": start + end})
-        else:
-            unmatched.append({"start": start + first, "text": b" ".join(words[first:end])})
-    return {"matched": matched, "unmatched": unmatched}
+    """Windows of one kind that touch are joined, or periodic text would fall into as many pieces as windows."""
+    matched, unmatched, first = [], [], 0
+    for is_known, windows in groupby(islice(automaton.matching_statistics(words), min_words - 1, None), min_words.__le__):
+        spans, following = matched if is_known else unmatched, first + len(list(windows))
+        opening = spans.pop()[0] if spans and spans[-1][1] >= first else first
+        spans.append((opening, following + min_words - 1))
+        first = following
+    return {
+        "matched": [{"start": start + first, "end": start + end} for first, end in matched],
+        "unmatched": [{"start": start + first, "text": b" ".join(words[first:end])} for first, end in unmatched],
+    }
 
 
 def _cut_spans(text: Column, spans: Column) -> Column:
