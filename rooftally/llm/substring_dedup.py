@@ -6,7 +6,8 @@ of at least ``min_words`` is removed. Streaming all text through all shards woul
 so each window of ``min_words`` is routed by its anchor (see :mod:`rooftally.llm.anchors`):
 
 1. A segment whose anchor occurs once repeats nothing. That settles most text without moving it.
-2. The first segment of any other anchor goes into the reference. The rest are sent to its shard.
+2. The first segment of any other anchor goes into the reference. The rest are streamed through its
+   shard, which is broadcast to them if it is among the most wanted.
 3. Windows that their shard does not match may still match each other. They go round again, now
    anchored by a hash of all their words. Only a collision of those hashes needs a third round.
 
@@ -14,32 +15,42 @@ Equal windows always travel together, and only an automaton declares a match, so
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from rooftally.llm import anchors, suffix_automaton
+from rooftally.llm import anchors
 from rooftally.llm.columns import text_of
 from rooftally.llm.fingerprint_exchange import suspected_copies
 from rooftally.llm.rows import ADDRESS, addressed, rows_at, rows_not_at, stored, unpacked
-from rooftally.llm.suffix_automaton import SuffixAutomaton
+from rooftally.llm.suffix_automaton import PACKED_BYTES_PER_WORD, SuffixAutomaton
 from rooftally.llm.word_arrays import WordArrays, covered, text_slices
-from rooftally.operators.joins import lookup
 
 MIN_WORDS = 20
 
 # A shard holds the reference segments that start within so many words of one text.
 SHARD_WORDS = 2048
 
+# The most that the broadcast automata may take, and about the most text that one task streams through a shard.
+BROADCAST_BYTES = 32 << 20
+TASK_BYTES = 16 << 20
+
+# So many anchors and shards are singled out as frequent. Any other has under one such part of all.
+_FREQUENT = 10_000
+
 # A passage is the part of a row's text from word ``start`` on. Rows are in the order of ``_ROW``.
 _ROW = ["doc_id", *ADDRESS]
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _PASSAGE = pa.struct({"start": pa.int64(), "text": pa.binary()})
+_OUTCOME = pa.struct({"matched": pa.list_(_SPAN), "unmatched": pa.list_(_PASSAGE)})
 
 
 def remove_repeated_passages(
@@ -49,6 +60,7 @@ def remove_repeated_passages(
     text: str = "text",
     min_words: int = MIN_WORDS,
     shard_words: int = SHARD_WORDS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``kept_text``, the ``removed`` spans, ``n_words`` and ``n_removed`` to every row.
 
@@ -62,15 +74,16 @@ def remove_repeated_passages(
     put in some order, so exactly one of them keeps a shared passage. An empty table stays empty. Other
     columns pass through, unless they have the name of an added one.
 
-    The automata are broadcast if they measure small enough, and otherwise shuffled, with a copy of a
-    much-wanted one for each of several tasks.
+    The automata are broadcast from the most wanted down, as far as they are sure to fit in
+    ``broadcast_bytes``. Any other is built in the task that its passages are shuffled to, and a
+    much-wanted one in each of several tasks.
     """
     if min_words < 1:
         raise ValueError("a window needs at least one word")
     rows = addressed(docs)
     content = text_of(F.col("row")[text]).cast("binary")
     texts = rows.select(F.col("row")[doc_id].alias("doc_id"), *ADDRESS, F.expr("0L AS start"), content.alias("text"))
-    spans = stored(_repeated_spans(texts, min_words, shard_words))
+    spans = stored(_repeated_spans(texts, min_words, shard_words, broadcast_bytes))
 
     # Only the rows that lose something take part in the join.
     changed = rows_at(rows, spans).join(spans, ADDRESS)
@@ -79,18 +92,19 @@ def remove_repeated_passages(
     return unpacked(cut.withColumn("kept_text", F.col("kept_text").cast("string")), *cut.columns[1:])
 
 
-def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int, broadcast_bytes: int) -> DataFrame:
     """The address of each row that repeats something, with its matched ``spans``, which may overlap."""
     pending, matched = texts.select(*ADDRESS, F.struct("*").alias("row")), []
     for seed in count():
         anchor_words = min_words if seed else (min_words + 1) // 2
         routes = stored(_routes(_segments(pending, min_words, anchor_words, seed), min_words, shard_words))
-        if matched and routes.isEmpty():
+        outcome = stored(_streamed(stored(_routed_passages(pending, routes)), min_words, broadcast_bytes))
+        matched.append(outcome.where("size(matched) > 0").select(*ADDRESS, "matched"))
+        unmatched = outcome.select(*_ROW, F.inline("unmatched"))
+        if unmatched.isEmpty():
             break
-        outcome = stored(_streamed(stored(_routed_passages(pending, routes)), min_words))
-        matched.append(outcome.select(*ADDRESS, F.explode("matched").alias("span")))
-        pending = addressed(outcome.select(*_ROW, F.inline("unmatched")))
-    return reduce(DataFrame.union, matched).groupBy(ADDRESS).agg(F.collect_list("span").alias("spans"))
+        pending = addressed(unmatched)
+    return reduce(DataFrame.union, matched).groupBy(ADDRESS).agg(F.flatten(F.collect_list("matched")).alias("spans"))
 
 
 def _segments(pending: DataFrame, min_words: int, anchor_words: int, seed: int) -> DataFrame:
@@ -114,19 +128,7 @@ def _routes(segments: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """The address of each passage with a recurring anchor, and the ``routes`` of its parts to their shards."""
     segments = addressed(segments)
     suspects = suspected_copies(segments.select(*ADDRESS, F.col("row.anchor").alias("hash")))
-    suspects = stored(unpacked(rows_at(segments, suspects)))
-
-    place = f"{', '.join(_ROW)}, start"
-    firsts = suspects.groupBy("anchor").agg(F.expr(f"min(({place})) AS first"), F.count("*").alias("times"))
-    firsts = firsts.where("times > 1").selectExpr("anchor", "(first.file, first.position, first.start) AS first")
-    placed = lookup(suspects, firsts, ["anchor"]).selectExpr(
-        "passage_file AS file",
-        "passage_position AS position",
-        "start",
-        "windows",
-        f"xxhash64(first.file, first.position, first.start div {shard_words}) AS shard",
-        "first = (file, position, start) AS is_reference",
-    )
+    placed = _placed(unpacked(rows_at(segments, suspects)), shard_words)
 
     # Segments that follow each other to one shard are cut out as one part. They have the same ``gap``.
     route = [*ADDRESS, "shard", "is_reference"]
@@ -140,10 +142,34 @@ def _routes(segments: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     return parts.groupBy(ADDRESS).agg(F.expr("collect_list((shard, is_reference, start, end)) AS routes"))
 
 
+def _placed(suspects: DataFrame, shard_words: int) -> DataFrame:
+    """The segments whose anchor recurs, with the ``shard`` of its first one, which ``is_reference``.
+
+    A frequent anchor's first segment is found by folding and is broadcast, so no task gets all its rows.
+    """
+    place = F.struct(*_ROW, "start")
+    frequent = suspects.freqItems(["anchor"], 1 / _FREQUENT).select(F.explode("anchor_freqItems").alias("anchor"))
+    of_frequent = suspects.join(F.broadcast(frequent), "anchor").groupBy("anchor")
+    firsts = F.broadcast(stored(of_frequent.agg(F.min(place).alias("first"), F.count("*").alias("times"))))
+
+    anchor = Window.partitionBy("anchor")
+    rare = suspects.join(firsts, "anchor", "anti")
+    rare = rare.withColumns({"first": F.min(place).over(anchor), "times": F.count("*").over(anchor)})
+    recurring = suspects.join(firsts, "anchor").unionByName(rare).where("times > 1")
+    return recurring.selectExpr(
+        "passage_file AS file",
+        "passage_position AS position",
+        "start",
+        "windows",
+        f"xxhash64(first.file, first.position, first.start div {shard_words}) AS shard",
+        "(first.file, first.position, first.start) = (file, position, start) AS is_reference",
+    )
+
+
 def _routed_passages(pending: DataFrame, routes: DataFrame) -> DataFrame:
-    """The routed parts as passages of their own, each with its ``shard`` and whether it ``is_reference``."""
+    """The routed parts as passages of their own, with their ``shard``, whether each ``is_reference``, and ``end``."""
     wanted = rows_at(pending, routes).join(routes, ADDRESS).select("row.*", "routes")
-    result = wanted.selectExpr(*_ROW, "0L AS shard", "true AS is_reference", "start", "text").schema
+    result = wanted.selectExpr(*_ROW, "0L AS shard", "true AS is_reference", "start", "0L AS end", "text").schema
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -151,36 +177,63 @@ def _routed_passages(pending: DataFrame, routes: DataFrame) -> DataFrame:
             shards, is_reference, starts, ends = batch["routes"].flatten().flatten()
             shift = words.bounds[owners] - batch["start"].to_numpy()[owners]
             texts = words.passages(starts.to_numpy() + shift, ends.to_numpy() + shift)
-            columns = [*batch.select(_ROW).take(owners).columns, shards, is_reference, starts, texts]
+            columns = [*batch.select(_ROW).take(owners).columns, shards, is_reference, starts, ends, texts]
             yield pa.record_batch(columns, result.names)
 
     return wanted.mapInArrow(cut, result)
 
 
-def _streamed(passages: DataFrame, min_words: int) -> DataFrame:
+def _streamed(passages: DataFrame, min_words: int, broadcast_bytes: int) -> DataFrame:
     """For each passage outside the reference, its ``matched`` spans and its ``unmatched`` passages."""
+    planned = passages.join(F.broadcast(_most_wanted(passages, broadcast_bytes)), "shard", "left").fillna({"tasks": 1})
+    automata = _broadcast_automata(planned.where("tasks = 0 AND is_reference"))
+    tasks = "if(is_reference, sequence(0, tasks - 1), array(pmod(xxhash64(file, position, start), tasks)))"
+    shuffled = planned.where("tasks > 0").withColumn("tasks", F.explode(F.expr(tasks))).repartition("shard", "tasks")
+    met = planned.where("tasks = 0 AND NOT is_reference").unionByName(shuffled)
+
+    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            outcomes, columns = [], batch.select(["shard", "is_reference", "start", "text"]).to_pydict()
+            for shard, is_reference, start, text in zip(*columns.values()):
+                if shard != current:
+                    current, reference, automaton = shard, set(), None
+                if is_reference:
+                    reference.add(text)
+                    continue
+                if automaton is None and reference:
+                    automaton = SuffixAutomaton.of(map(bytes.split, reference))
+                elif automaton is None:
+                    automaton = SuffixAutomaton.unpack(automata.value[shard])
+                outcomes.append(_match(automaton, start, text.split(), min_words))
+            rows = batch.select(_ROW).filter(pc.invert(batch["is_reference"]))
+            yield pa.record_batch([*rows.columns, *pa.array(outcomes, _OUTCOME).flatten()], result.names)
+
+    result = StructType([*met.select(_ROW).schema, *from_arrow_schema(pa.schema(_OUTCOME))])
+    return met.sortWithinPartitions("shard", F.desc("is_reference")).mapInArrow(stream, result)
+
+
+def _most_wanted(passages: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The shards that most text is routed to, and how many ``tasks`` build each: none if it is broadcast."""
+    demand = passages.groupBy("shard").agg(
+        F.expr("sum(if(is_reference, 0, octet_length(text))) AS wanted"),
+        F.expr(f"sum(if(is_reference, octet_length(text) + {PACKED_BYTES_PER_WORD} * (end - start + 2), 0)) AS size"),
+    )
+    shards, wanted, sizes = demand.orderBy(F.desc("wanted"), "shard").limit(_FREQUENT).toArrow().columns
+    tasks = np.where(np.cumsum(sizes.to_numpy()) <= broadcast_bytes, 0, 1 + wanted.to_numpy() // TASK_BYTES)
+    return passages.sparkSession.createDataFrame(pa.table({"shard": shards, "tasks": tasks}))
+
 
-    @F.arrow_udf(from_arrow_type(suffix_automaton.STORED_FORM))
+def _broadcast_automata(reference: DataFrame) -> Broadcast:
+    """The packed automaton of each shard, built on the executors."""
+
+    @F.arrow_udf("binary")
     def build(shards: pa.Array) -> pa.Array:
-        built = [suffix_automaton.build(map(bytes.split, shard.as_py())) for shard in shards]
-        return pa.array(built, suffix_automaton.STORED_FORM)
-
-    outcome = pa.struct({"matched": pa.list_(_SPAN), "unmatched": pa.list_(_PASSAGE)})
-
-    @F.arrow_udf(from_arrow_type(outcome))
-    def stream(shards: pa.Array, automata: pa.Array, starts: pa.Array, texts: pa.Array) -> pa.Array:
-        shards, outcomes, loaded = shards.to_pylist(), [None] * len(texts), None
-        for row in sorted(range(len(texts)), key=shards.__getitem__):
-            if shards[row] != loaded:
-                loaded, automaton = shards[row], SuffixAutomaton.load(automata[row].as_py())
-            outcomes[row] = _match(automaton, starts[row].as_py(), texts[row].as_py().split(), min_words)
-        return pa.array(outcomes, outcome)
-
-    shards = passages.where("is_reference").groupBy("shard").agg(F.collect_list("text").alias("texts"))
-    automata = shards.select("shard", build("texts").alias("automaton")).select("shard", "automaton.*")
-    met = lookup(passages.where("NOT is_reference"), automata, ["shard"])
-    streamed = stream("shard", F.struct(*suffix_automaton.STORED_FORM.names), "start", "text")
-    return met.select(*_ROW, streamed.alias("outcome")).select(*_ROW, "outcome.*")
+        return pa.array([SuffixAutomaton.of(map(bytes.split, shard.as_py())).pack() for shard in shards], pa.binary())
+
+    shards = reference.groupBy("shard").agg(F.collect_list("text").alias("texts"))
+    built = shards.select("shard", build("texts").alias("automaton")).toArrow().to_pydict()
+    return reference.sparkSession.sparkContext.broadcast(dict(zip(*built.values())))
 
 
 def _match(automaton: SuffixAutomaton, start: int, words: list[bytes], min_words: int) -> dict:

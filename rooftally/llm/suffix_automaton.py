@@ -1,12 +1,11 @@
-"""Suffix automata over words (Blumer and others, 1985), in a form that fits in a table's row."""
+"""Suffix automata over words (Blumer and others, 1985)."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-
-STORED_FORM = pa.struct({"words": pa.binary(), "number_type": pa.string(), "states": pa.binary(), "moves": pa.binary()})
+# A word adds under two states and three moves. Packed, they take at most so many bytes beside its own.
+PACKED_BYTES_PER_WORD = 64
 
 # Stands between passages. No word is empty, so no match reaches across it.
 _BREAK = b""
@@ -16,74 +15,59 @@ class SuffixAutomaton(NamedTuple):
     """Accepts the stretches of some passages. State 0 is the start.
 
     A state stands for stretches of up to ``lengths[state]`` words, and ``links`` leads to the state of
-    their next shorter suffixes. ``moves`` is keyed by ``state * len(codes) + code``.
+    their next shorter suffixes.
     """
 
-    codes: dict[bytes, int]
     lengths: list[int]
     links: list[int]
-    moves: dict[int, int]
+    moves: list[dict[bytes, int]]
 
     @classmethod
-    def load(cls, stored: dict) -> "SuffixAutomaton":
-        """The automaton that :func:`build` has described."""
-        words = stored["words"].split(b" ")
-        lengths, links = np.frombuffer(stored["states"], stored["number_type"]).reshape(2, -1).tolist()
-        sources, codes, targets = np.frombuffer(stored["moves"], stored["number_type"]).reshape(3, -1)
-        keys = sources.astype(np.int64) * len(words) + codes
-        return cls(dict(zip(words, range(len(words)))), lengths, links, dict(zip(keys.tolist(), targets.tolist())))
+    def of(cls, passages: Iterable[list[bytes]]) -> "SuffixAutomaton":
+        """The automaton of some passages, built in linear time."""
+        known: dict[bytes, bytes] = {}
+        words = [known.setdefault(word, word) for passage in passages for word in (_BREAK, *passage)]
+        lengths, links, moves, last = [0], [-1], [{}], 0
+        for word in words:
+            state, last = last, len(lengths)
+            lengths.append(lengths[state] + 1)
+            links.append(0)
+            moves.append({})
+            while state >= 0 and word not in moves[state]:
+                moves[state][word] = last
+                state = links[state]
+            if state < 0:
+                continue
+            links[last] = target = moves[state][word]
+            if lengths[target] > lengths[state] + 1:
+                # Only the target's shorter stretches have occurred again, so they get a state of their own.
+                shorter = len(lengths)
+                lengths.append(lengths[state] + 1)
+                links.append(links[target])
+                moves.append(moves[target].copy())
+                links[target] = links[last] = shorter
+                while state >= 0 and moves[state][word] == target:
+                    moves[state][word] = shorter
+                    state = links[state]
+        return cls(lengths, links, moves)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "SuffixAutomaton":
+        """The automaton that :meth:`pack` has turned into bytes."""
+        return cls(*pickle.loads(packed))
+
+    def pack(self) -> bytes:
+        """The automaton as bytes for a broadcast, which take a tenth of its memory."""
+        return pickle.dumps(tuple(self))
 
     def matching_statistics(self, words: Iterable[bytes]) -> Iterator[int]:
         """For each word, the length of the longest accepted stretch that ends with it."""
-        codes, lengths, links, moves = self
-        alphabet, state, length = len(codes), 0, 0
-        for code in map(codes.get, words):
-            if code is None:
-                state = length = 0
-            else:
-                # The start has a move for every known word.
-                while (target := moves.get(state * alphabet + code)) is None:
-                    state = links[state]
-                    length = lengths[state]
+        lengths, links, moves = self
+        state = length = 0
+        for word in words:
+            while (target := moves[state].get(word)) is None and state:
+                state = links[state]
+                length = lengths[state]
+            if target is not None:
                 state, length = target, length + 1
             yield length
-
-
-def build(passages: Iterable[list[bytes]]) -> dict:
-    """The :data:`STORED_FORM` of the passages' automaton: under two states and three moves for each word."""
-    codes: dict[bytes, int] = {}
-    symbols = [codes.setdefault(word, len(codes)) for passage in passages for word in (_BREAK, *passage)]
-    lengths, links, moves, last = [0], [-1], [{}], 0
-    for symbol in symbols:
-        state, last = last, len(lengths)
-        lengths.append(lengths[state] + 1)
-        links.append(0)
-        moves.append({})
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
-            state = links[state]
-        if state < 0:
-            continue
-        links[last] = target = moves[state][symbol]
-        if lengths[target] > lengths[state] + 1:
-            # Only the target's shorter stretches have occurred again, so they get a state of their own.
-            shorter = len(lengths)
-            lengths.append(lengths[state] + 1)
-            links.append(links[target])
-            moves.append(moves[target].copy())
-            links[target] = links[last] = shorter
-            while state >= 0 and moves[state][symbol] == target:
-                moves[state][symbol] = shorter
-                state = links[state]
-
-    links[0] = 0
-    number_type = np.min_scalar_type(len(lengths))
-    sources = [state for state, of_state in enumerate(moves) for _ in of_state]
-    symbols = [symbol for of_state in moves for symbol in of_state]
-    targets = [target for of_state in moves for target in of_state.values()]
-    return {
-        "words": b" ".join(codes),
-        "number_type": number_type.str,
-        "states": np.array([lengths, links], number_type).tobytes(),
-        "moves": np.array([sources, symbols, targets], number_type).tobytes(),
-    }
