@@ -16,7 +16,7 @@ from datetime import date
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.days import Day, on_days
@@ -46,10 +46,10 @@ def typed(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def values_written(rows: DataFrame, columns: Sequence[str], write: Callable[[DataFrame], None]) -> list[list[str]]:
     """Run a write, and learn from it which values of some partition columns its rows had, as text."""
-    seen, texts = Observation(), ", ".join(f"string({name})" for name in columns)
+    seen = Observation()
     with parallel_small_writes(rows.sparkSession):
-        write(rows.observe(seen, F.expr(f"to_json(collect_set(array({texts}))) AS found")))
-    return json.loads(seen.get["found"])
+        write(rows.observe(seen, F.expr(f"to_json(collect_set(struct({', '.join(columns)}))) AS found")))
+    return [[values[name] for name in columns] for values in json.loads(seen.get["found"])]
 
 
 def days_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> set[Day]:
@@ -229,14 +229,17 @@ class CityTable(_Table):
 def without_copies(listings: DataFrame, sizes: Mapping[Day, int], rows_per_file: int = LISTINGS_PER_FILE) -> DataFrame:
     """Merge repeated rows in the same shuffle that lays them out as files.
 
-    Each day is cut by ID into as many buckets as its city's largest day needs.
+    Each day is cut by ID into as many buckets as its city's largest day needs. Rows of one listing and
+    day are copies, so sorting by ID finds them, and no full row is hashed or compared.
     """
     buckets: dict[str, int] = {}
     for (city, _), size in sizes.items():
         buckets[city] = max(buckets.get(city, 1), math.ceil(size / rows_per_file))
     of_city = F.coalesce(*[F.when(F.col("city") == city, n) for city, n in buckets.items() if n > 1], F.lit(1))
     bucketed = listings.withColumn("_bucket", F.pmod(F.xxhash64("listing_id"), of_city))
-    return bucketed.repartition(*DayTable.partition_by, "_bucket").distinct().drop("_bucket")
+    copy = F.row_number().over(Window.partitionBy("listing_id", *DAY, "_bucket").orderBy("listing_id"))
+    numbered = bucketed.repartition(*DayTable.partition_by, "_bucket").withColumn("_copy", copy)
+    return numbered.where("_copy = 1").drop("_bucket", "_copy")
 
 
 def in_cities(cities: Iterable[str]) -> Column:
