@@ -140,7 +140,10 @@ SENTENCES = {
 # tried from the top and use up what they match, so a rule comes before any that it contains. No
 # other text may follow a required sentence within a licence, unless "..." says so.
 RULES = [
-    ("BSD-4-Clause", "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_credit? bsd_endorsement no_warranty"),
+    (
+        "BSD-4-Clause",
+        "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_credit? bsd_endorsement no_warranty",
+    ),
     ("BSD-3-Clause", "reserved? bsd_grant bsd_source bsd_binary bsd_endorsement no_warranty"),
     ("BSD-2-Clause", "reserved? bsd_grant bsd_source bsd_binary no_warranty"),
     ("JSON", "reserved? mit_grant mit_notice json_use no_warranty"),

@@ -6,7 +6,6 @@ neighbouring word continues. Words are cut at ASCII white space and compared exa
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

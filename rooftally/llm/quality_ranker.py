@@ -88,7 +88,8 @@ class _Examples(NamedTuple):
         features = np.empty((len(rows), N_FEATURES), np.float32)
         for place, values in zip(np.argsort(order), rows["features"]):
             features[place] = np.concatenate(np.frombuffer(values.as_buffer(), _SENT).item())
-        mean, spread, shape = np.zeros(N_FEATURES), np.full(N_FEATURES, BUCKET_SPREAD, float), slice(len(SHAPE_FEATURES))
+        mean, spread = np.zeros(N_FEATURES), np.full(N_FEATURES, BUCKET_SPREAD, float)
+        shape = slice(len(SHAPE_FEATURES))
         if len(rows):
             mean, spread[shape] = features.mean(axis=0, dtype=float), np.maximum(features[:, shape].std(axis=0), 1e-2)
         features -= mean

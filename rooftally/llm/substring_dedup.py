@@ -239,7 +239,8 @@ def _broadcast_automata(reference: DataFrame) -> Broadcast:
 def _match(automaton: SuffixAutomaton, start: int, words: list[bytes], min_words: int) -> dict:
     """Windows of one kind that touch are joined, or periodic text would fall into as many pieces as windows."""
     matched, unmatched, first = [], [], 0
-    for is_known, windows in groupby(islice(automaton.matching_statistics(words), min_words - 1, None), min_words.__le__):
+    at_window_ends = islice(automaton.matching_statistics(words), min_words - 1, None)
+    for is_known, windows in groupby(at_window_ends, min_words.__le__):
         spans, following = matched if is_known else unmatched, first + len(list(windows))
         opening = spans.pop()[0] if spans and spans[-1][1] >= first else first
         spans.append((opening, following + min_words - 1))

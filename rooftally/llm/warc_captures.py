@@ -153,7 +153,9 @@ def _places(records: DataFrame, responses: DataFrame, records_per_row: int) -> D
     named = salted_join(ties, responses.distinct().withColumn("other", F.col("capture_id")), ["other"], "left")
     offers = named.selectExpr("id", "capture_id", "true AS is_record")
     offers = offers.union(stated.where("is_response AND other IS NOT NULL").selectExpr("other", "id", "false"))
-    direct = offers.groupBy("id").agg(F.min("capture_id").alias("capture_id"), F.bool_or("is_record").alias("is_record"))
+    direct = offers.groupBy("id").agg(
+        F.min("capture_id").alias("capture_id"), F.bool_or("is_record").alias("is_record")
+    )
     places = stored(direct.where("is_record").drop("is_record"))
     if not places.where("capture_id IS NULL").isEmpty():
         places = places.dropna().union(stored(_chained(places, ties.dropna())))
@@ -177,7 +179,9 @@ def _chained(places: DataFrame, ties: DataFrame) -> DataFrame:
     # A component takes the least offer of the best kind.
     offers = [
         ties.where("capture_id IS NULL AND other_capture IS NOT NULL").selectExpr("id", "0", "other_capture"),
-        ties.where("capture_id IS NOT NULL AND other_capture IS NULL AND is_record").selectExpr("other", "0", "capture_id"),
+        ties.where("capture_id IS NOT NULL AND other_capture IS NULL AND is_record").selectExpr(
+            "other", "0", "capture_id"
+        ),
         inner.where("is_record IS NULL").selectExpr("id", "1", "other"),
         places.where("capture_id IS NULL").selectExpr("id", "2", "id"),
     ]
