@@ -38,7 +38,9 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_copies(docs)
 
 
-def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def remove_near_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Of texts whose SimHashes of three-word shingles are chained by so many bits or fewer, keep the smallest ID."""
     prefer_small_batches(spark)
     return drop_near_copies(docs, max_distance=max_distance)
