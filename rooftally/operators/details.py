@@ -91,7 +91,7 @@ def judged(picked: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def unknown_labels() -> Column:
-    """From :data:`PICKS` and :data:`LABEL_PICKS` to the ``block``, ``label`` and ``piece`` of each label of no field."""
+    """From :data:`PICKS` and :data:`LABEL_PICKS` to each unknown label's ``block``, ``label`` and ``piece``."""
     known = [*BASE_LABELS.values(), *AREA_LABELS.values(), FLOOR_LABEL, *TRANSACTION_LABELS.values()]
 
     def of_block(block: str) -> Column:

@@ -42,7 +42,9 @@ def renames(offered: DataFrame, listings: DataFrame) -> DataFrame:
     """The labels and fields whose :func:`candidates` agree with over half of the values that they had a day earlier."""
     yesterday = listings.selectExpr("listing_id", "city", "snapshot_date + 1 AS snapshot_date", *_FIELDS).distinct()
     compared = offered.join(yesterday, BY_LISTING_DAY).withColumn("was", _value_of("field"))
-    votes = compared.groupBy("label", "field").agg(F.expr("count(was) AS compared"), F.expr("count_if(was = value) AS agreed"))
+    votes = compared.groupBy("label", "field").agg(
+        F.expr("count(was) AS compared"), F.expr("count_if(was = value) AS agreed")
+    )
     return votes.where("2 * agreed > compared")
 
 
@@ -73,7 +75,8 @@ def filled_snapshots(snapshots: DataFrame, found: DataFrame) -> DataFrame:
 def filled_values(filled: DataFrame, found: DataFrame) -> DataFrame:
     """One row per field that :func:`filled_snapshots` filled, with its value and the evidence for its label."""
     fills = filled.selectExpr("*", "explode(filled_from) AS (field, label)")
-    values = lookup(fills.select(*LISTING_DAY, "field", "label", _value_of("field").alias("value")), found, ["label", "field"])
+    values = fills.select(*LISTING_DAY, "field", "label", _value_of("field").alias("value"))
+    values = lookup(values, found, ["label", "field"])
     return values.select(*LISTING_DAY, "field", "label", "value", "compared", "agreed")
 
 

@@ -71,7 +71,8 @@ def similar_homes(homes: DataFrame, count: int = 5, curves: int = CURVES, block:
     found = batches.select("city", F.inline(_nearest(count, "askers", "offers"))).repartition(*BY_LISTING)
     pairs = found.groupBy(*BY_LISTING, "similar_id").agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy(BY_LISTING).orderBy("distance", "similar_id"))
-    return pairs.select(*LISTING, rank.alias("similar_rank"), "similar_id", "distance").where(f"similar_rank <= {count}")
+    ranked = pairs.select(*LISTING, rank.alias("similar_rank"), "similar_id", "distance")
+    return ranked.where(f"similar_rank <= {count}")
 
 
 def _points(homes: DataFrame) -> DataFrame:

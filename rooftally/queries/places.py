@@ -43,7 +43,8 @@ def geocode_catchup(spark: SparkSession, data_dir: str, out: str | None = None)
     locator.load(inputs.listings, earlier, replies.where("attempt <= 1"), load_no=1)
     locator.load(replies=replies.where("attempt > 1"), load_no=2)
     locator.load(inputs.listings, newest, load_no=3)
-    return located_listings(warehouse).read().select(*LISTING_DAY, "address", "lng", "lat", "located_in", "day_written_in")
+    stored = located_listings(warehouse).read()
+    return stored.select(*LISTING_DAY, "address", "lng", "lat", "located_in", "day_written_in")
 
 
 def geocode_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,7 +196,7 @@ class SnapshotTable(VersionedTable):
 
         The records tell which days those are, so no other is opened. A few dates are read by bucket.
         """
-        old, new = ({part for each in versions for part in _filled(each.parts(self.name))} for versions in (earlier, later))
+        old, new = ({part for each in side for part in _filled(each.parts(self.name))} for side in (earlier, later))
         is_by_bucket = len({day.date for day, _ in old ^ new}) <= DATES_PER_BUCKET_SCAN
         rows = (self._scan_by_bucket if is_by_bucket else self._scan)(old ^ new)
         return rows.withColumn("is_new", _is_among(new - old) if new - old else F.lit(False)).drop(*WRITE)

@@ -101,7 +101,8 @@ class PriceAlerts(DayLogJob):
         return logged.groupBy(BY_LISTING_DAY).agg(*latest)
 
     def derive(self, folded: DataFrame) -> DataFrame:
-        return folded.where("NOT withdrawn").withColumn("off_peak_pct", percent("peak_price - total_price", "peak_price"))
+        off_peak = percent("peak_price - total_price", "peak_price")
+        return folded.where("NOT withdrawn").withColumn("off_peak_pct", off_peak)
 
     def _new_lows(self, prices: str) -> str:
         """SQL for the alerts of one listing, from one walk through its prices by date."""

@@ -1,6 +1,5 @@
 """The batch jobs on a lasting warehouse: stops, restarts, reruns and late days."""
 
-from collections import defaultdict
 from decimal import Decimal
 
 import pytest
