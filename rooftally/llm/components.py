@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.rows import stored
 
+# About the most links of one node that a task joins. A node with more is a hub.
+LINKS_PER_TASK = 100_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+# So many hubs are broadcast at most. Any other node has under two such parts of all links.
+_MAX_HUBS = 10_000
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label the nodes of ``links(node, other)`` as ``(node, component)``, after one of their nodes.
 
     In each pass every node merges into the neighbour with the least hash, until no link is left.
     That shrinks a graph by a constant factor however long its chains are (Łącki, Mirrokni and
     Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). A hub's links are
-    folded within each task, and adaptive execution splits its side of the joins. A node that is
-    linked only to itself is left out.
+    folded within each task before they are grouped, and spread over several tasks to be joined. A
+    node that is linked only to itself is left out.
     """
     merges = []
     for seed in count():
@@ -23,12 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(ordered.toDF("node", "other").distinct())
         if links.isEmpty():
             break
-        merges.append(stored(_merge_targets(links, seed)))
-        links = _renamed(_renamed(links, "node", merges[-1]), "other", merges[-1])
+        nodes = stored(_merge_targets(links, seed))
+        targets, hubs = nodes.drop("degree"), _hubs(nodes, links_per_task)
+        merges.append((targets, hubs))
+        links = _renamed(_renamed(links, "node", targets, hubs), "other", targets, hubs)
 
-    labels = merges.pop() if merges else links.toDF("node", "component")
-    for targets in reversed(merges):
-        labels = stored(_renamed(targets, "component", labels))
+    # Only its neighbours merge into a node, so a target of many is one of that pass's hubs.
+    labels = merges.pop()[0] if merges else links.toDF("node", "component")
+    for targets, hubs in reversed(merges):
+        labels = stored(_renamed(targets, "component", labels, hubs))
     return labels
 
 
@@ -38,9 +47,24 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
     target = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
     ends = links.select(target.alias("target"), F.explode(F.array("node", "other")).alias("node"))
-    return ends.groupBy("node").agg(F.min_by("target", priority("target")).alias("component"))
+    component = F.min_by("target", priority("target")).alias("component")
+    return ends.groupBy("node").agg(component, F.count("*").alias("degree"))
+
+
+def _hubs(nodes: DataFrame, links_per_task: int) -> DataFrame:
+    """The nodes with the most links, and how many ``tasks`` share those."""
+    busiest = nodes.where(F.col("degree") > links_per_task).orderBy(F.desc("degree"), "node").limit(_MAX_HUBS)
+    return busiest.select("node", F.ceil(F.col("degree") / links_per_task).alias("tasks"))
+
+
+def _renamed(frame: DataFrame, column: str, labels: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their labels. A hub's label is copied to each of its tasks."""
 
+    def with_tasks(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hubs.toDF(column, "tasks")), column, "left").fillna({"tasks": 1})
 
-def _renamed(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = frame.join(labels.toDF(column, "label").hint("merge"), column, "left")
+    spread = with_tasks(frame).withColumn("salt", F.pmod(F.xxhash64(*frame.columns), "tasks"))
+    salts = F.expr("explode(sequence(0L, tasks - 1)) AS salt")
+    copied = with_tasks(labels.toDF(column, "label")).select(column, "label", salts)
+    joined = spread.join(copied.hint("merge"), [column, "salt"], "left")
     return joined.withColumn(column, F.coalesce("label", column)).select(frame.columns)

@@ -5,11 +5,10 @@ Parquet file that holds it and its position there. Addresses survive task retrie
 ID, and a set of them is a bitmap that can be sent to the tasks which scan those files.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.llm.running import Ordering, sum_of
 from rooftally.sources.files import discard_on_exit
 from rooftally.sources.scratch import materialize, new_folder
 
@@ -89,17 +88,15 @@ def _filter_by_bitmaps(rows: DataFrame, addresses: DataFrame, listed: bool, per_
     bit = F.expr("getbit(bitmap[int(position >> 6 & 63)], int(position & 63))")
 
     def filtered(in_wave: Column) -> DataFrame:
-        blocked = rows.where(in_wave).withColumn("block", F.shiftright("position", 12))
+        blocked = rows.withColumn("block", F.shiftright("position", 12)).where(in_wave)
         joined = blocked.join(F.broadcast(bitmaps.where(in_wave)), ["file", "block"], "left")
         return joined.where(F.coalesce(bit, F.lit(0)) == int(listed)).select(rows.columns)
 
-    waves = list(_waves(bitmaps, per_broadcast))
-    if len(waves) == 1:
+    if bitmaps.count() <= per_broadcast:
         return filtered(F.lit(True))
 
     # Each wave is written before the next starts, so executors hold one broadcast at a time.
-    without_bitmaps = ~_in_files([file for files in waves for file in files])
-    return stored(*map(filtered, [*map(_in_files, waves), without_bitmaps]))
+    return stored(*map(filtered, _waves(bitmaps, per_broadcast)))
 
 
 def _bitmaps(addresses: DataFrame) -> DataFrame:
@@ -110,17 +107,16 @@ def _bitmaps(addresses: DataFrame) -> DataFrame:
     return blocks.selectExpr("file", "block", "transform(sequence(0, 63), i -> coalesce(words[i], 0L)) AS bitmap")
 
 
-def _waves(bitmaps: DataFrame, per_broadcast: int) -> Iterator[list[int]]:
-    """Groups of files whose bitmaps fit in a broadcast. One number per file is collected."""
-    files, size = [], 0
-    for file, count in sorted(bitmaps.groupBy("file").count().collect()):
-        if files and size + count > per_broadcast:
-            yield files
-            files, size = [], 0
-        files.append(file)
-        size += count
-    yield files
-
+def _waves(bitmaps: DataFrame, per_broadcast: int) -> list[Column]:
+    """Filters that cut all addresses into ranges, each with at most so many bitmaps.
 
-def _in_files(files: list[int]) -> Column:
-    return F.expr(f"file IN ({', '.join(f'{file}L' for file in files)})")
+    Only the cuts are collected, however many files there are, and a cut may lie within a file. The
+    terms on ``file`` alone are those that Spark applies to its list of files.
+    """
+    in_order = Ordering([], ["file", "part"])
+    blocks = in_order.in_blocks(bitmaps.selectExpr("file", "block AS part"))
+    numbered = in_order.before(blocks, ahead=sum_of(F.lit(1)))
+    cuts = sorted(numbered.where(f"ahead > 0 AND ahead % {per_broadcast} = 0").select("file", "part").collect())
+    starts = [f"file >= {file}L AND (file > {file}L OR block >= {block})" for file, block in cuts]
+    ends = [f"file <= {file}L AND (file < {file}L OR block < {block})" for file, block in cuts]
+    return [F.expr(f"{start} AND {end}") for start, end in zip(["true", *starts], [*ends, "true"])]

@@ -4,10 +4,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.llm import components
 from rooftally.llm.components import connected_components
-from rooftally.llm.rows import addressed, rows_at, rows_not_at, stored, stored_once, unpacked
+from rooftally.llm.rows import _bitmaps, _waves, addressed, rows_at, rows_not_at, stored, stored_once, unpacked
 from rooftally.llm.running import Ordering, min_of, sum_of
 from tests.llm.corpus import plan_of, tuples
+from tests.support.tables import settings
 
 
 @pytest.mark.parametrize("per_broadcast", [1000, 3])
@@ -36,6 +38,22 @@ def test_a_wave_opens_only_its_own_files(spark):
     assert (rows.rdd.getNumPartitions(), wave.rdd.getNumPartitions()) == (4, 1)
 
 
+def test_waves_share_out_all_rows_and_open_few_files_each(spark):
+    rows = addressed(spark.range(0, 800, numPartitions=8))
+    blocked = rows.withColumn("block", F.shiftright("position", 12))
+    waves = [blocked.where(wave) for wave in _waves(_bitmaps(rows), per_broadcast=2)]
+    assert [wave.count() for wave in waves] == [200] * 4
+    assert [wave.rdd.getNumPartitions() for wave in waves] == [3, 3, 3, 2]
+
+
+def test_a_file_with_too_many_bitmaps_for_a_broadcast_is_cut(spark):
+    rows = addressed(spark.range(0, 5 * 4096, numPartitions=1))
+    bitmaps = _bitmaps(rows)
+    assert [bitmaps.where(wave).count() for wave in _waves(bitmaps, per_broadcast=2)] == [2, 2, 1]
+    left = rows_not_at(rows, rows.where("row.id % 4096 NOT IN (0, 4095)"), per_broadcast=2)
+    assert tuples(unpacked(left)) == [(4096 * block + edge,) for block in range(5) for edge in (0, 4095)]
+
+
 def test_only_a_plain_scan_is_addressed_in_place(spark):
     scan = stored(spark.range(5))
     assert addressed(scan.where("id > 0").withColumn("twice", F.col("id") * 2)).inputFiles() == scan.inputFiles()
@@ -62,9 +80,21 @@ def test_running_totals_carry_over_the_blocks_of_a_hot_group(spark):
         assert tuples(totals.select("number", "total", "least")) == sorted(expected)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+def test_no_task_joins_most_links_of_a_hub(spark):
+    star = spark.range(1, 4001).selectExpr("0L AS node", "id AS other")
+    hubs = components._hubs(components._merge_targets(star, seed=0), links_per_task=100)
+    assert tuples(hubs) == [(0, 40)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        renamed = components._renamed(star, "node", spark.sql("SELECT 0L, -7L"), hubs)
+        tasks = renamed.groupBy("node", F.spark_partition_id()).count().collect()
+    assert {task["node"] for task in tasks} == {-7} and sum(task["count"] for task in tasks) == 4000
+    assert max(task["count"] for task in tasks) < 4000 / 3
+
+
+@pytest.mark.parametrize("links_per_task", [components.LINKS_PER_TASK, 20])
+def test_components_of_a_long_chain_and_a_hub(spark, links_per_task):
     chain = random.Random(0).sample(range(1000), 150)
     links = [*zip(chain, chain[1:]), *[(-1, -number) for number in range(2, 500)], (5000, 5000)]
-    labels = connected_components(spark.createDataFrame(links, "node long, other long"))
+    labels = connected_components(spark.createDataFrame(links, "node long, other long"), links_per_task)
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in groups.collect()) == [list(range(-499, 0)), sorted(chain)]
