@@ -13,19 +13,19 @@ from rooftally.schemas import Schema
 from rooftally.sources.commits import CommitLog, Pinned, Versions
 from rooftally.sources.scratch import new_folder
 from rooftally.sources.tables import CityTable, DayTable, FlatTable
-from rooftally.sources.versioned import HistoryTable, SnapshotTable, VersionedTable
+from rooftally.sources.versioned import CompactTable, HistoryTable, SnapshotTable, VersionedTable
 
 T = TypeVar("T", bound=VersionedTable)
 
 SOURCE = {"source": "string"}
 REJECT_REASON = {"reject_reason": "string"}
-_MARK = {"stage": "string", "from_pages": "boolean", "captures": "bigint"}
+_MARK = {"stage": "string", "from_pages": "boolean", "captures": "bigint", "to_redo": "boolean"}
 
 
 class Warehouse:
     """The tables that several jobs share. A job adds its own with ``by_day``, ``by_city`` and the like.
 
-    Snapshots and history are versioned. The reports can be made from those again, and are plain files.
+    Snapshots, history and marks are versioned. The reports can be made from those again, and are plain files.
     Without a ``root``, a new warehouse is made in the session's shared checkpoint folder.
     """
 
@@ -38,12 +38,14 @@ class Warehouse:
         self.snapshots = self.versioned("snapshots", schemas.LISTINGS | SOURCE, SnapshotTable)
         self.history = self.versioned("history", schemas.DAILY_STATS | SOURCE, HistoryTable)
         self.district_history = self.versioned("district_history", schemas.DISTRICT_PRICES, HistoryTable)
+        # The marks have a log of their own: they must outlast a draft that fails, and use no version number.
+        marks_log = CommitLog(spark, self.path("progress_commits"))
+        self.progress = CompactTable(spark, self.path("progress"), schemas.DAYS | _MARK, marks_log)
 
         self.changes = {
             name: self.by_day(name, schema) for name, schema in schemas.CHANGE_TABLES.items()
         }
         self.stats = self.by_day("stats", schemas.DAILY_STATS)
-        self.progress = self.by_day("progress", schemas.DAYS | _MARK)
         self.city_trend = self.by_city("city_trend", schemas.CITY_TREND)
         self.district_trend = self.by_city("district_trend", schemas.DISTRICT_TREND)
         self.digests = self.by_day("digests", schemas.DIGESTS)
