@@ -8,6 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from rooftally.days import days_of
+from rooftally.plans.audit import audit, reopen_faulty_days
 from rooftally.plans.backfill import backfill
 from rooftally.plans.daily import DailyJob
 from rooftally.plans.locations import Locator, address_days, located_listings
@@ -98,6 +100,17 @@ def _restore(arguments: argparse.Namespace) -> None:
     print(f"{arguments.city} is at version {warehouse.log.current()[arguments.city].number}")
 
 
+def _audit(arguments: argparse.Namespace) -> None:
+    """Check the stored reports against the snapshots. Fails on a fault, unless its day is reopened."""
+    inputs, warehouse = _open(arguments)
+    found = audit(inputs, warehouse, arguments.since, arguments.through)
+    _show_or_save(found, arguments.save)
+    if arguments.reopen:
+        print(f"reopened {len(reopen_faulty_days(warehouse, found))} city-days")
+    elif faulty := days_of(found):
+        raise SystemExit(f"the reports of {len(faulty)} city-days have faults")
+
+
 def _locate(arguments: argparse.Namespace) -> None:
     """Take in late geocoder replies, and rewrite the located days whose coordinates they change."""
     inputs, warehouse = _open(arguments)
@@ -157,6 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     job("publish", _publish)
     job("locate", _locate)
 
+    auditing = job("audit", _audit)
+    for name, no_limit in (("--since", date.min), ("--through", date.max)):
+        auditing.add_argument(name, type=date.fromisoformat, default=no_limit, metavar="DATE")
+    auditing.add_argument("--save", help="new folder for the faults, as Parquet")
+    auditing.add_argument("--reopen", action="store_true", help="have the next daily job redo the faulty days")
+
     versions = job("versions", _versions, needs_data=False)
     versions.add_argument("--unused-by-last", type=int, metavar="N", help="list what the last N versions do not read")
     changes = job("changes", _changes, needs_data=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rooftally import schemas
 from rooftally.days import Day, days_frame, days_of, newest_days, on_days
 from rooftally.operators import diff, history, stats
-from rooftally.operators.joins import measured
+from rooftally.operators.joins import Size, measured
 from rooftally.parallel import together
 from rooftally.schemas import DAY
 from rooftally.sources.inputs import Inputs
@@ -46,7 +46,7 @@ def compare_stored(warehouse: Warehouse, days: Set[Day], *fields: str) -> DataFr
         rows = warehouse.snapshots.read_by_bucket(needed_days(some, stored))
         return diff.compare(rows, day_pairs(warehouse.spark, some, stored), *fields)
 
-    return reduce(DataFrame.union, map(compare, [*_in_passes(days, DATES_PER_BUCKET_SCAN)] or [days]))
+    return reduce(DataFrame.union, map(compare, [*in_passes(days, DATES_PER_BUCKET_SCAN)] or [days]))
 
 
 def gather_snapshots(inputs: Inputs, warehouse: Warehouse, days: Set[Day]) -> tuple[DataFrame, set[Day]]:
@@ -90,24 +90,30 @@ def write_reports(
     A day is compared if the day before it is in ``finished``. Without ``site`` figures, the days
     keep those that they have in the warehouse.
     """
-    for in_pass in _in_passes(days, DATES_PER_PASS):
+    for in_pass in in_passes(days, DATES_PER_PASS):
         _write_pass(warehouse, listings, in_pass, finished, site)
 
 
-def _in_passes(days: Set[Day], dates_per_pass: int) -> Iterator[set[Day]]:
+def in_passes(days: Set[Day], dates_per_pass: int) -> Iterator[set[Day]]:
+    """The days in groups of so many dates, oldest first."""
     dates = sorted({day.date for day in days})
     for start in range(0, len(dates), dates_per_pass):
         in_pass = set(dates[start : start + dates_per_pass])
         yield {day for day in days if day.date in in_pass}
 
 
+def folded_changes(listings: DataFrame, days: Set[Day], finished: Set[Day]) -> tuple[DataFrame, DataFrame, Size]:
+    """What all reports of some days start from: their :func:`day_pairs`, and their folded changes with their size."""
+    pairs = day_pairs(listings.sparkSession, days, finished)
+    changes = diff.compare(listings, pairs, "unit_price", "gross_area")
+    return pairs, *measured(diff.fold_unchanged(changes, on_days({day for day in days if day.before in finished})))
+
+
 def _write_pass(
     warehouse: Warehouse, listings: DataFrame, days: Set[Day], finished: Set[Day], site: DataFrame | None
 ) -> None:
-    spark, pairs = warehouse.spark, day_pairs(warehouse.spark, days, finished)
-    listings = listings.where(on_days(needed_days(days, finished)))
-    changes = diff.compare(listings, pairs, "unit_price", "gross_area")
-    changes, size = measured(diff.fold_unchanged(changes, on_days({day for day in days if day.before in finished})))
+    spark, listings = warehouse.spark, listings.where(on_days(needed_days(days, finished)))
+    pairs, changes, size = folded_changes(listings, days, finished)
 
     def write_change_tables() -> None:
         # The changed rows are laid out by day once, and each table takes its own from there.
