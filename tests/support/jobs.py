@@ -1,10 +1,12 @@
 """Watching jobs: their plans, the Spark jobs that they start, and what a stop at any write leaves."""
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -72,6 +74,14 @@ def capture_day(folder: str, day_number: int, prices: dict[int, str]) -> None:
         add_file(folder, table, rows)
 
 
+def make_unreadable(folder: str, tables: str = "*_pages") -> None:
+    """Overwrite the files of some input tables with zeros, which only a reader would notice."""
+    for path in Path(folder).glob(f"{tables}.parquet/*"):
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def dates_touched(before: dict, root: str) -> dict[str, set[str]]:
     """For each table with a folder per day, the dates whose files are not as they were."""
     touched = defaultdict(set)
