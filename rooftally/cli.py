@@ -12,7 +12,7 @@ from rooftally.days import days_of
 from rooftally.plans.audit import audit, reopen_faulty_days
 from rooftally.plans.backfill import backfill
 from rooftally.plans.daily import DailyJob
-from rooftally.plans.locations import Locator, address_days, located_listings
+from rooftally.plans.locations import address_days, load_with_new_replies, located_listings
 from rooftally.plans.publishing import Publisher, changes_between, restore
 from rooftally.plans.reruns import apply_reruns
 from rooftally.queries import all_queries
@@ -113,8 +113,7 @@ def _audit(arguments: argparse.Namespace) -> None:
 
 def _locate(arguments: argparse.Namespace) -> None:
     """Take in late geocoder replies, and rewrite the located days whose coordinates they change."""
-    inputs, warehouse = _open(arguments)
-    print(f"rewrote {len(Locator(warehouse, inputs.cities).load(replies=inputs.geocode_replies))} city-days")
+    print(f"rewrote {len(load_with_new_replies(*_open(arguments)))} city-days")
 
 
 def _stream(arguments: argparse.Namespace) -> None:
