@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm import byte_bpe
-from rooftally.llm.batches import prefer_small_batches, tokenizer_path
+from rooftally.llm.batches import tokenizer_path
 from rooftally.llm.columns import word_count
 from rooftally.llm.exact_dedup import drop_copies
 from rooftally.llm.mixing import id_or_text, mix
@@ -24,7 +24,7 @@ from rooftally.llm.queries import BYTE_BPE_FILE, read_table, standard_ranker, st
 from rooftally.llm.resuming import computed_once, version_of
 from rooftally.llm.rows import packed, stored_once, unpacked
 from rooftally.llm.simhash import MAX_DISTANCE, drop_near_copies
-from rooftally.session import build_session
+from rooftally.session import build_session, prefer_small_batches
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

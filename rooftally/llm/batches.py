@@ -7,9 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The bytes that can begin a white-space character in UTF-8: the ASCII controls and space, and the
 # lead bytes of U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
@@ -24,15 +21,6 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have a session send Python 8 MB at a time, unless it names a size itself.
-
-    A task holds several copies of a batch outside the heap, and texts fill Spark's default of 64 MB.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, or else in the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm import byte_bpe, mixing, quality_rules
-from rooftally.llm.batches import prefer_small_batches, tokenizer_path
+from rooftally.llm.batches import tokenizer_path
 from rooftally.llm.chats import format_chats
 from rooftally.llm.columns import text_of, word_count, words_of
 from rooftally.llm.exact_dedup import find_copies
@@ -23,6 +23,7 @@ from rooftally.llm.substring_dedup import remove_repeated_passages
 from rooftally.llm.token_counts import count_tokens, prove_whole_tokens
 from rooftally.llm.warc_captures import archive_pages, assemble_captures, metadata_field, with_originals
 from rooftally.llm.warc_files import read_records, sha1_base32
+from rooftally.session import prefer_small_batches
 from rooftally.sources.scratch import materialize, new_folder
 
 # The mix: sources weigh 5, 2, 1, 5, ... by name, share 150% of all words, and are taken twice at most.
