@@ -5,7 +5,7 @@ from collections.abc import Callable
 import pytest
 
 from rooftally.functions.markup import first, pick_elements, text
-from rooftally.queries import capture
+from rooftally.queries import capture, daily
 from tests.support import site
 from tests.support.tables import add_file, settings, values, write_tables
 
@@ -14,6 +14,7 @@ MB = 1 << 20
 
 PAGE_QUERIES = [
     capture.run_funnel,
+    daily.detail_fetch_plan,
 ]
 
 
