@@ -11,17 +11,20 @@ city's largest address against all others, and one has no sides.
 """
 
 import sys
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.sphere import EARTH_RADIUS_M, position
 from rooftally.operators.joins import lookup
 from rooftally.operators.ordered import running_totals
 from rooftally.schemas import BY_LISTING, LISTING
+from rooftally.session import prefer_small_batches
 from rooftally.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -37,6 +40,7 @@ _DIMENSIONS = 5
 _STEPS_PER_KM = 512
 _SEARCH = ["city", "curve", "side"]
 _ALONG_CURVE = ["high_code", "low_code", "listing_id", "is_asking"]
+_FOUND = "listing_id long, similar_id long, distance double, city string"
 
 
 def similar_homes(homes: DataFrame, count: int = 5, curves: int = CURVES, block: int = HOMES_PER_BLOCK) -> DataFrame:
@@ -44,7 +48,7 @@ def similar_homes(homes: DataFrame, count: int = 5, curves: int = CURVES, block:
 
     ``homes`` has one row per listing, with ``address``, coordinates, and a positive price and area. The
     ``distance`` combines great-circle kilometres and both log ratios like three sides of a box. Work and
-    shuffle are proportional to the homes, and a task holds under three blocks at a time.
+    shuffle are proportional to the homes, and a task compares one block at a time.
     """
     if curves < 2 or block < 8 * count:
         raise ValueError("too few curves, or too small a block, to find enough homes")
@@ -68,8 +72,9 @@ def similar_homes(homes: DataFrame, count: int = 5, curves: int = CURVES, block:
         [*_SEARCH, "block"],
     )
 
-    found = batches.select("city", F.inline(_nearest(count, "askers", "offers"))).repartition(*BY_LISTING)
-    pairs = found.groupBy(*BY_LISTING, "similar_id").agg(F.min("distance").alias("distance"))
+    prefer_small_batches(homes.sparkSession)
+    found = batches.select("city", "askers", "offers").mapInArrow(partial(_nearest, count), _FOUND)
+    pairs = found.repartition(*BY_LISTING).groupBy(*BY_LISTING, "similar_id").agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy(BY_LISTING).orderBy("distance", "similar_id"))
     ranked = pairs.select(*LISTING, rank.alias("similar_rank"), "similar_id", "distance")
     return ranked.where(f"similar_rank <= {count}")
@@ -116,14 +121,12 @@ def _on_curves(points: DataFrame, curves: int) -> DataFrame:
     )
 
 
-def _nearest(count: int, askers: str, offers: str) -> Column:
-    @F.arrow_udf("array<struct<listing_id: long, similar_id: long, distance: double>>")
-    def nearest(batches: pa.Array, blocks: pa.Array) -> pa.Array:
-        found = [_nearest_in_block(batch.values, block.values, count) for batch, block in zip(batches, blocks)]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), pa.concat_arrays(found))
-
-    # Spark would otherwise run the search once more to see whether its result is empty.
-    return nearest.asNondeterministic()(askers, offers)
+def _nearest(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search block by block, and hand on each one's pairs before the next is searched."""
+    for batch in batches:
+        for city, askers, offers in zip(*batch.columns):
+            pairs = pa.RecordBatch.from_struct_array(_nearest_in_block(askers.values, offers.values, count))
+            yield pairs.append_column("city", pa.repeat(city, pairs.num_rows))
 
 
 def _nearest_in_block(askers: pa.StructArray, offers: pa.StructArray, count: int) -> pa.StructArray:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 import pytest
 
 from rooftally.functions.markup import first, pick_elements, text
+from rooftally.operators import similarity
 from rooftally.queries import capture, daily
 from tests.support import site
 from tests.support.tables import add_file, settings, values, write_tables
@@ -62,3 +63,12 @@ def test_a_session_keeps_its_own_batch_size_and_pages_are_still_read_in_slices(s
         assert spark.conf.get(BATCH_BYTES) == "64m"
     assert sorted(picked) == [(n, str(n) if n % 7 else None) for n in range(1000)]
     assert largest("num_rows") <= 256
+
+
+def test_similar_homes_are_searched_and_handed_on_block_by_block(spark, largest):
+    place = ["string(id % 400) AS address", "116 + id % 20 / 100 AS lng", "40 + id % 400 / 2000 AS lat"]
+    home = ["'aa' AS city", "id AS listing_id", "200 + id % 501 AS total_price", "40 + id % 121 AS gross_area"]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert similarity.similar_homes(spark.range(8000).selectExpr(*place, *home)).count() == 5 * 8000
+    assert MB < largest("nbytes") < 10 * MB
+    assert largest("num_rows") <= 5 * similarity.HOMES_PER_BLOCK
