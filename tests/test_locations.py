@@ -1,5 +1,6 @@
 """Reading geocoder replies, and keeping stored listings located as replies and days arrive."""
 
+import re
 from decimal import Decimal
 from random import Random
 
@@ -8,10 +9,12 @@ import pytest
 from rooftally.cli import main
 from rooftally.days import Day, day_sizes
 from rooftally.operators import geocoding
+from rooftally.operators.joins import BROADCAST_SETTING
 from rooftally.plans import locations
 from rooftally.plans.daily import DailyJob
 from rooftally.plans.publishing import restore
 from rooftally.sources.inputs import Inputs
+from rooftally.sources.versioned import VersionedTable
 from tests.support.jobs import capture_day, dates_touched, make_unreadable, plan, stops_of
 from tests.support.tables import (
     add_file,
@@ -21,6 +24,7 @@ from tests.support.tables import (
     frame,
     listing,
     read_table,
+    settings,
     sql_rows,
     values,
     write_tables,
@@ -88,6 +92,33 @@ def test_a_late_reply_reads_and_rewrites_only_the_days_of_its_address(inputs, wa
     assert dates_touched(before, warehouse.root) == {"located_listings": {str(day(3))}}
 
 
+def test_full_rows_are_shuffled_on_arrival_and_never_for_a_late_reply(spark, inputs, warehouse, monkeypatch):
+    shuffled, publish = [], VersionedTable._publish
+
+    def watched(table, rows, *others):
+        shuffled.extend(re.findall(r"\) Exchange\nInput (.*mortgage.*)", plan(rows)))
+        publish(table, rows, *others)
+
+    monkeypatch.setattr(VersionedTable, "_publish", watched)
+    locations.write_located_listings(inputs, warehouse)
+    locations.Locator(warehouse, inputs.cities).load(replies=frame(spark, "geocode_replies", [reply("oaks", 1, 7)]))
+    assert located(warehouse) == [(1, 1, 2), (7, 2, 2), (7, 2, 2), (1, 1, 1)]
+    assert len(shuffled) == 1 and "address" not in shuffled[0]
+
+
+@pytest.mark.parametrize("limit", [{}, {BROADCAST_SETTING: "0"}], ids=["broadcast", "shuffled"])
+def test_one_load_both_adds_and_moves_days_without_copies(spark, inputs, warehouse, limit):
+    locations.write_located_listings(inputs, warehouse)
+    arrived = frame(spark, "listings", [listing(4, 1), listing(4, 2, community="firs")] * 2)
+    late = frame(spark, "geocode_replies", [reply("oaks", 1, 7)] * 2)
+    locator = locations.Locator(warehouse, inputs.cities.union(inputs.cities))
+    with settings(spark, limit):
+        written = locator.load(arrived, day_sizes(arrived), late)
+    assert written == {Day("aa", day(n)) for n in (1, 2, 4)}
+    assert located(warehouse) == [(1, 1, 2), (7, 2, 2), (7, 2, 2), (1, 1, 1), (1, 2, 2), (None, None, 2)]
+    assert unlocated(warehouse) == [("甲市north区firs", 1)]
+
+
 def test_a_day_that_comes_again_is_written_only_if_it_differs(spark, inputs, warehouse):
     locator, sizes = locations.Locator(warehouse, inputs.cities), day_sizes(inputs.listings)
     assert locator.load(inputs.listings, sizes) == sizes.keys()
