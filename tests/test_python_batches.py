@@ -15,6 +15,7 @@ MB = 1 << 20
 
 PAGE_QUERIES = [
     capture.run_funnel,
+    daily.daily_run_resume,
     daily.detail_fetch_plan,
 ]
 
