@@ -17,6 +17,7 @@ PAGE_QUERIES = [
     capture.run_funnel,
     daily.daily_run_resume,
     daily.detail_fetch_plan,
+    capture.resolve_attempts,
 ]
 
 
