@@ -18,6 +18,7 @@ PAGE_QUERIES = [
     daily.daily_run_resume,
     daily.detail_fetch_plan,
     capture.resolve_attempts,
+    daily.run_for_date,
 ]
 
 
