@@ -6,7 +6,7 @@ import pytest
 
 from rooftally.functions.markup import first, pick_elements, text
 from rooftally.operators import similarity
-from rooftally.queries import capture, daily
+from rooftally.queries import capture, daily, pages
 from tests.support import site
 from tests.support.tables import add_file, settings, values, write_tables
 
@@ -19,6 +19,7 @@ PAGE_QUERIES = [
     daily.detail_fetch_plan,
     capture.resolve_attempts,
     daily.run_for_date,
+    pages.listing_transaction_attrs,
 ]
 
 
