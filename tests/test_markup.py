@@ -1,6 +1,7 @@
 """The HTML reader on broken markup, all of it made up for these tests."""
 
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +65,26 @@ def test_time_grows_only_linearly_on_hostile_pages(filler):
     assert time.perf_counter() - started < 5
 
 
+@pytest.mark.parametrize(
+    "own_markup",
+    [
+        lambda n: f"<script>page = {n}; {'x' * 100_000}房</script>",
+        lambda n: f'<img src="data:{n},{"x" * 200_000}">',
+        lambda n: "<br>" * (12_000 + n),
+    ],
+    ids=["script", "inline_image", "outline"],
+)
+def test_a_reader_keeps_little_of_the_pages_that_it_has_read(own_markup):
+    read = page_reader([text(first("b"))])
+    tracemalloc.start()
+    try:
+        for n in range(100):
+            assert read(f"{own_markup(n)}<b>{n}</b>") == [str(n)]
+            assert tracemalloc.get_traced_memory()[0] < 4 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_an_endless_entity_does_not_fail_the_page():
     entity = "&#" + "1" * 5000
     assert page_reader([text(first("b"))])(f"<b>{entity}") == [entity]

@@ -1,7 +1,9 @@
 """How much a Python worker holds at a time. The pages and homes are made up for these tests."""
 
+import tracemalloc
 from collections.abc import Callable
 
+import pyarrow as pa
 import pytest
 
 from rooftally.functions.markup import first, pick_elements, text
@@ -22,6 +24,11 @@ PAGE_QUERIES = [
     pages.listing_transaction_attrs,
 ]
 
+# Queries with the number of rows that they make of the scripted pages.
+SCRIPTED_PAGE_ROWS = {
+    daily.daily_run_resume: 10,
+}
+
 
 @pytest.fixture
 def largest(spark, monkeypatch, tmp_path) -> Callable[[str], int]:
@@ -54,6 +61,49 @@ def long_pages_dir(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture
+def most_held(spark, monkeypatch, tmp_path) -> Callable[[], int]:
+    """Tells the most bytes of Python objects that a task held at once."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+    peaks = tmp_path / "peaks"
+
+    def traced(batches):
+        pa.array([])  # A worker's first array imports pandas, which is not the task's memory.
+        tracemalloc.start()
+        try:
+            yield from batches
+            with peaks.open("a") as log:
+                log.write(f"{tracemalloc.get_traced_memory()[1]}\n")
+        finally:
+            tracemalloc.stop()
+
+    def watched(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: traced(step(batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    return lambda: max(map(int, peaks.read_text().split()))
+
+
+@pytest.fixture(scope="module")
+def scripted_pages_dir(tmp_path_factory) -> str:
+    """A day of 800 homes on which each page has a long script of its own, and a small day after it."""
+    tables = site.whole_day(1, dict.fromkeys(range(1, 801), "500"))
+    for page in tables["listing_pages"]:
+        page["html"] += f"<script>show('{page['url']}', '房{' ' * 64_000}')</script>"
+    folder = write_tables(tmp_path_factory.mktemp("scripted_pages"), **tables)
+    for name, rows in site.whole_day(2, {1: "500"}).items():
+        add_file(folder, name, rows)
+    return folder
+
+
+@pytest.mark.parametrize("query", SCRIPTED_PAGE_ROWS)
+def test_a_task_does_not_pile_up_the_scripts_of_its_pages(spark, scripted_pages_dir, most_held, query):
+    with settings(spark, {BATCH_BYTES: "256k"}):
+        assert len(query(spark, scripted_pages_dir).collect()) == SCRIPTED_PAGE_ROWS[query]
+    assert most_held() < 4 * MB
+
+
 @pytest.mark.parametrize("query", PAGE_QUERIES)
 def test_pages_reach_python_a_few_megabytes_at_a_time(spark, long_pages_dir, largest, query):
     assert query(spark, long_pages_dir).collect()
