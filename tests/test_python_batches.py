@@ -27,6 +27,7 @@ PAGE_QUERIES = [
 # Queries with the number of rows that they make of the scripted pages.
 SCRIPTED_PAGE_ROWS = {
     daily.daily_run_resume: 10,
+    daily.detail_fetch_plan: 801,
 }
 
 
