@@ -28,6 +28,7 @@ PAGE_QUERIES = [
 SCRIPTED_PAGE_ROWS = {
     daily.daily_run_resume: 10,
     daily.detail_fetch_plan: 801,
+    capture.resolve_attempts: 803,
 }
 
 
