@@ -29,6 +29,7 @@ SCRIPTED_PAGE_ROWS = {
     daily.daily_run_resume: 10,
     daily.detail_fetch_plan: 801,
     capture.resolve_attempts: 803,
+    pages.listing_transaction_attrs: 801,
 }
 
 
