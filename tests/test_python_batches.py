@@ -30,6 +30,7 @@ SCRIPTED_PAGE_ROWS = {
     daily.detail_fetch_plan: 801,
     capture.resolve_attempts: 803,
     pages.listing_transaction_attrs: 801,
+    daily.run_for_date: 1,
 }
 
 
