@@ -108,6 +108,25 @@ def test_a_task_does_not_pile_up_the_scripts_of_its_pages(spark, scripted_pages_
     assert most_held() < 4 * MB
 
 
+def test_a_task_does_not_pile_up_the_prices_of_items_left_open(spark, tmp_path, most_held):
+    adverts = '<li class="clear"><div class="totalPrice">春季专题 from 99万' * 150
+    tables = site.whole_day(1, {1: "500"})
+    tables["overview_pages"][2]["html"] = site.count_html(400, pages=400)
+    tables["listing_pages"] = [
+        site.capture(1, f"/ershoufang/n/pg{n}p1", site.results_html([n], {n: n + 100}) + adverts) for n in range(1, 401)
+    ]
+    plan = daily.detail_fetch_plan(spark, write_tables(tmp_path, **tables))
+    assert sorted(values(plan, "listing_id", "shown_price")) == [(n, n + 100) for n in range(1, 401)]
+    assert most_held() < 8 * MB
+
+
+def test_picks_longer_than_a_slice_stay_whole_and_with_their_page(spark):
+    lengths = [1, 3 * MB, 0, 2, MB // 2, MB // 2, 3]
+    bodies = spark.createDataFrame([(n, "<b>" + "房" * length) for n, length in enumerate(lengths)], ["id", "html"])
+    picked = pick_elements(bodies.coalesce(1), {"bold": text(first("b"))}, ["id"])
+    assert sorted(values(picked, "id", "bold")) == [(n, "房" * length) for n, length in enumerate(lengths)]
+
+
 @pytest.mark.parametrize("query", PAGE_QUERIES)
 def test_pages_reach_python_a_few_megabytes_at_a_time(spark, long_pages_dir, largest, query):
     assert query(spark, long_pages_dir).collect()
