@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rooftally.functions.markup import attribute, every, first, page_reader, text, text_node
+from rooftally.functions.markup import attribute, every, first, leading, page_reader, text, text_node
 from tests.support.tree import parse
 
 FRAGMENTS = [
@@ -39,6 +39,13 @@ def test_picks_agree_with_a_full_element_tree(html):
     ]
 
 
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+def test_leading_elements_are_the_first_of_all(html):
+    some, all_links = page_reader([text(leading(2, "a")), text(every("a"))])(html)
+    assert some == all_links[:2]
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [

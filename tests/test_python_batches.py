@@ -120,6 +120,14 @@ def test_a_task_does_not_pile_up_the_prices_of_items_left_open(spark, tmp_path,
     assert most_held() < 8 * MB
 
 
+def test_links_left_open_after_the_place_names_cost_little_memory(spark, tmp_path, most_held):
+    html = site.detail_html().replace("<a>quay</a>", "<a>quay</a>" + "<a>附近的小区和地铁站" * 2000)
+    folder = write_tables(tmp_path, listing_pages=[site.capture(1, "/ershoufang/1.html", html)])
+    assert values(capture.resolve_attempts(spark, folder), "chosen_attempt", "outcome") == [(1, "first_try")]
+    assert values(pages.listing_headline(spark, folder), "district", "subarea") == [("north", "quay")]
+    assert most_held() < 4 * MB
+
+
 def test_picks_longer_than_a_slice_stay_whole_and_with_their_page(spark):
     lengths = [1, 3 * MB, 0, 2, MB // 2, MB // 2, 3]
     bodies = spark.createDataFrame([(n, "<b>" + "房" * length) for n, length in enumerate(lengths)], ["id", "html"])
