@@ -128,6 +128,17 @@ def test_links_left_open_after_the_place_names_cost_little_memory(spark, tmp_pat
     assert most_held() < 4 * MB
 
 
+def test_markup_inside_a_script_is_not_cut_into_pieces(spark, tmp_path, most_held):
+    tables = site.whole_day(1, {1: "500"})
+    for page in tables["listing_pages"]:
+        page["html"] += f"<script>show('{'<b>房</b>' * 50_000}')</script>"
+    folder = write_tables(tmp_path, **tables)
+    for name, rows in site.whole_day(2, {1: "500"}).items():
+        add_file(folder, name, rows)
+    assert values(daily.run_for_date(spark, folder), "total_count", "source") == [(1, "pages")]
+    assert most_held() < 6 * MB
+
+
 def test_picks_longer_than_a_slice_stay_whole_and_with_their_page(spark):
     lengths = [1, 3 * MB, 0, 2, MB // 2, MB // 2, 3]
     bodies = spark.createDataFrame([(n, "<b>" + "房" * length) for n, length in enumerate(lengths)], ["id", "html"])
