@@ -26,6 +26,12 @@ def shuffle_keys(result: DataFrame | str) -> list[str]:
     return re.findall(r"Arguments: hashpartitioning\((.*)\)", result if isinstance(result, str) else plan(result))
 
 
+def shuffled_columns(result: DataFrame | str) -> list[set[str]]:
+    """The names of the columns that each shuffle moves."""
+    inputs = re.findall(r"\d\) Exchange\nInput \[\d+\]: (.*)", result if isinstance(result, str) else plan(result))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs an action takes."""
     context, group = spark.sparkContext, uuid4().hex

@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from rooftally.operators import details, diff, geocoding, history, identity, repair, stats
+from rooftally.operators import details, diff, geocoding, history, identity, quality, repair, stats
 from rooftally.operators.calendar import compared_days
 from rooftally.queries import statistics
 from tests.support import site
@@ -103,6 +103,21 @@ def test_a_slipped_digit_is_mended_before_it_is_copied_into_a_hole(spark):
     ]
 
 
+def test_a_profile_counts_copies_once_and_other_rows_of_one_id_apart(spark):
+    # Made-up rows: a copy, one ID with two different texts, and rows without an ID or a city.
+    texts = [(1, "a"), (1, "a"), (2, "a"), (2, "A"), (3, None), (4, ""), (None, " \u3000"), (None, "有暂无数据")]
+    rows = [listing(1, listing_id, mortgage=text) for listing_id, text in texts]
+    rows += [listing(1, 5, city=None), listing(2, 1)]
+    profile = quality.column_profile(frame(spark, "listings", rows), frame(spark, "runs", runs(1, 3)))
+    counts = ["row_count", "null_count", "no_data_count", "blank_count", "distinct_count"]
+    assert profile.count() == 27
+    assert values(profile.where("field IN ('heating', 'mortgage', 'total_price')"), "field", *counts) == [
+        ("heating", 7, 7, 0, 0, 0),
+        ("mortgage", 7, 1, 1, 2, 5),
+        ("total_price", 7, 0, 0, 0, 1),
+    ]
+
+
 def read_pages(spark, bodies: list[str | None]) -> list[dict]:
     pages = [site.capture(1, "/ershoufang/7.html", html, attempt) for attempt, html in enumerate(bodies)]
     return rows_of(details.read_details(frame(spark, "listing_pages", pages)).orderBy("attempt"))
